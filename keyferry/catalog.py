@@ -6,6 +6,8 @@ and the union of all value columns, null where a row's table lacks the column.
 
 from dataclasses import dataclass
 
+CLOCK_COLUMNS = ["created_at", "updated_at"]
+
 
 @dataclass(frozen=True)
 class Column:
@@ -33,6 +35,11 @@ class Table:
     def column_names(self) -> list[str]:
         return [column.name for column in self.columns]
 
+    @property
+    def data_columns(self) -> list[Column]:
+        """The columns that a write may set: all but the clocks."""
+        return [column for column in self.columns if column.name not in CLOCK_COLUMNS]
+
     @property
     def schema(self) -> str:
         return ", ".join(["id bigint", *(f"{column.name} {column.type}" for column in self.columns)])
@@ -112,20 +119,23 @@ PAYMENTS = Table(
 TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, PAYMENTS)
 TABLE_NAMES = [table.name for table in TABLES]
 TOPICS = [table.topic for table in TABLES]
+AUDITED_TABLES = [table for table in TABLES if table.amount]
 FOREIGN_KEYS = [(table, column) for table in TABLES for column in table.columns if column.parent]
 
 # The order that applications rewrite constantly to show that changes flow.
 MARKER_ID = 999_999
 MARKER_STATUS = "PAID"
+IS_MARKER = f"(table_name = '{ORDERS.name}' AND id = {MARKER_ID})"
 
 CONSUMER_GROUP = "cdc-consumer-group"
 CHUNK_WIDTH = 10_000
+CHECKSUM_WIDTH = 100_000
 
 KEY = ["table_name", "id"]
-CLOCK_COLUMNS = [_CREATED_AT.name, _UPDATED_AT.name]
 COLUMN_TYPES = {column.name: column.type for table in TABLES for column in table.columns}
 DATA_COLUMNS = [name for name in COLUMN_TYPES if name not in CLOCK_COLUMNS]
 VALUE_COLUMNS = [*DATA_COLUMNS, *CLOCK_COLUMNS]
+VERSION_COLUMNS = [*VALUE_COLUMNS, "source_ts"]
 MONEY_COLUMNS = [name for name in VALUE_COLUMNS if COLUMN_TYPES[name].startswith("decimal")]
 ROW_COLUMNS = [*KEY, *VALUE_COLUMNS]
 ROW_SCHEMA = "table_name string, id bigint, " + ", ".join(f"{n} {COLUMN_TYPES[n]}" for n in VALUE_COLUMNS)

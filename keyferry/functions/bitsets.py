@@ -20,11 +20,6 @@ def holds(bits: str, number: str) -> str:
     return f"(bit_get({bits}, int({number} & 63)) = 1)"
 
 
-def count_below(bits: str, number: str) -> str:
-    """How many members of ``bits``, the word of ``number``, are lower than it."""
-    return f"bit_count({bits} & ~shiftleft(-1L, int({number} & 63)))"
-
-
 def members(word: str, bits: str) -> str:
     """The array of the numbers that a word holds."""
     first = f"shiftleft({word}, 6)"

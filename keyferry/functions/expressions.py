@@ -4,14 +4,18 @@ Row-level logic is written as SQL text rather than ``Column`` chains: the plans
 projection over twenty columns is built in milliseconds instead of thousands of calls into the JVM.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MIN_LONG = f"{-(2**63)}L"
-MAX_LONG = f"{2**63 - 1}L"
+MIN_LONG = -(2**63)
+MAX_LONG = 2**63 - 1
+
+ROWS_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -21,10 +25,31 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def quoted(names: Iterable[str]) -> str:
+    """Identifiers as a list of string literals."""
+    return ", ".join(f"'{name}'" for name in names)
+
+
 def one_of(expression: str, names: Iterable[str]) -> str:
     """Whether ``expression`` equals one of the given identifiers."""
-    listed = ", ".join(f"'{name}'" for name in names)
-    return f"{expression} IN ({listed})"
+    return f"{expression} IN ({quoted(names)})"
+
+
+def record(*columns: str, **fields: str) -> str:
+    """A struct of the given columns and named expressions."""
+    return f"struct({', '.join([*columns, *(f'{value} AS {name}' for name, value in fields.items())])})"
+
+
+def one_row_each(records: Iterable[str]) -> str:
+    """A generator that turns a row into one row per ``record``."""
+    return f"inline(array({', '.join(records)}))"
+
+
+def over(by: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
+    """The ``OVER`` clause of a window function."""
+    partitioning = f"PARTITION BY {', '.join(by)}" if by else ""
+    ordering = f"ORDER BY {', '.join(order)}" if order else ""
+    return f"OVER ({partitioning} {ordering} {frame})"
 
 
 def choose(expression: str, cases: Mapping[str, str], otherwise: str = "NULL") -> str:
@@ -61,3 +86,17 @@ def window_start(time: str, seconds: int) -> str:
 def seconds_between(start: str, end: str) -> str:
     """Fractional seconds from ``start`` to ``end``."""
     return f"((unix_micros({end}) - unix_micros({start})) / 1e6)"
+
+
+def quantiles(integer: str, fractions: Iterable[float]) -> str:
+    """An aggregate: the array of approximate quantiles, each a value that occurs, off by under 0.1% in rank.
+
+    A KLL sketch keeps 64-bit integers exact, where ``percentile_approx`` would pass them through a double.
+    """
+    ranks = ", ".join(f"{fraction}D" for fraction in fractions)
+    return f"kll_sketch_get_quantile_bigint(kll_sketch_agg_bigint({integer}, 4096), array({ranks}))"
+
+
+def pass_if(condition: str) -> str:
+    """The verdict of a check."""
+    return f"IF({condition}, 'PASS', 'FAIL')"

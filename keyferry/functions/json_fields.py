@@ -15,7 +15,6 @@ read as its column's type is *unfit* and reads as null.
   strings get a leading colon beforehand, which the text reader strips.
 """
 
-from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -46,11 +45,6 @@ _FIRST_MICROS = epoch_micros(datetime.min)
 _LAST_MICROS = epoch_micros(datetime.max)
 
 
-def field_struct(names: Iterable[str]) -> str:
-    """A shape that keeps only the named fields. Unlike ``FIELD_MAP`` it cannot tell absent from null."""
-    return f"struct<{','.join(f'{name}:string' for name in names)}>"
-
-
 def with_json(
     frame: DataFrame, text: str, name: str, shape: str = FIELD_MAP, keep_spelling: bool = True
 ) -> DataFrame:
@@ -101,7 +95,7 @@ def json_type(blanked_raw: str) -> str:
 
 
 def _is_structure_or_boolean(raw: str) -> str:
-    return rf"{raw} RLIKE r'^(?:[\[{{]|(?:true|false)\z)'"
+    return f"(startswith({raw}, '[') OR startswith({raw}, '{{') OR {raw} IN ('true', 'false'))"
 
 
 def _read_text(raw: str) -> str:

@@ -79,10 +79,10 @@ def delivered_changes(log: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
 
     ``columns`` may name columns of the log, of ``classify`` and of ``with_values``.
     """
-    whole_image = not {"image", *VALUE_COLUMNS}.isdisjoint(columns)
-    decoded = classify(log.where(SUBSCRIBED), whole_image).where("id IS NOT NULL")
-    if whole_image:
-        decoded = with_values(decoded, "image")
+    values = [name for name in VALUE_COLUMNS if name in columns]
+    decoded = classify(log.where(SUBSCRIBED), whole_image=bool(values)).where("id IS NOT NULL")
+    if values:
+        decoded = with_values(decoded, "image", values)
     return decoded.selectExpr(*KEY, *LOG_ORDER, *columns)
 
 
@@ -95,6 +95,13 @@ def changes(log: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     return delivered_changes(log, columns).distinct()
 
 
+def typed_changes(log: DataFrame) -> DataFrame:
+    """Each change with its operation, all its values, its source time and the origin of that time."""
+    details = [*VALUE_COLUMNS, "source_ts", "time_origin"]
+    decoded = changes(log, ["op", *details])
+    return decoded.selectExpr("table_name", "partition_no", "offset_no", "op", "id", *details)
+
+
 def route(log: DataFrame) -> DataFrame:
     """Each message on any topic, with its table and what a consumer subscribed to it would do."""
     action = (

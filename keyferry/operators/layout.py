@@ -5,11 +5,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import COLUMN_TYPES, TABLES, VALUE_COLUMNS, Table, tables_with
+from keyferry.catalog import COLUMN_TYPES, KEY, TABLES, VALUE_COLUMNS, Table, tables_with
 from keyferry.functions.expressions import named, one_of
 from keyferry.functions.json_fields import read_as
 
 TOTAL = "TOTAL"
+FLAW_MASKS = ["absent", "unfit"]
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -22,19 +23,29 @@ def in_tables(tables: Iterable[Table] = TABLES) -> str:
     return one_of("table_name", (table.name for table in tables))
 
 
-def to_common_layout(rows: DataFrame, table: Table) -> DataFrame:
-    """Rows of one table in the common layout."""
+def to_common_layout(rows: DataFrame, table: Table, *more: str) -> DataFrame:
+    """Rows of one table in the common layout, followed by the expressions ``more``."""
     values = [
         name if name in table.column_names else f"CAST(NULL AS {COLUMN_TYPES[name]}) AS {name}"
         for name in VALUE_COLUMNS
     ]
-    return rows.selectExpr(f"'{table.name}' AS table_name", "id", *values)
+    return rows.selectExpr(f"'{table.name}' AS table_name", "id", *values, *more)
+
+
+def prefixed(rows: DataFrame, prefix: str, *more: str) -> DataFrame:
+    """``rows`` with every column but the key renamed, ready to be joined to rows of the same layout."""
+    return rows.selectExpr(*KEY, *(f"{n} AS {prefix}{n}" for n in rows.columns if n not in KEY), *more)
+
+
+def both_sides(source: DataFrame, target: DataFrame) -> DataFrame:
+    """The rows of both sides, told apart by ``is_source``, so that one aggregation can compare them."""
+    return union_all([source.selectExpr("*", "true AS is_source"), target.selectExpr("*", "false AS is_source")])
 
 
 def column_mask(condition: Callable[[str], str], columns: Sequence[str] = VALUE_COLUMNS) -> str:
     """An integer with one bit per value column, set where ``condition(column)`` holds."""
-    bits = (f"IF({condition(name)}, {1 << VALUE_COLUMNS.index(name)}L, 0L)" for name in columns)
-    return f"({' | '.join(bits)})"
+    bits = [f"IF({condition(name)}, {1 << VALUE_COLUMNS.index(name)}L, 0L)" for name in columns]
+    return f"({' | '.join(bits or ['0L'])})"
 
 
 def in_mask(mask: str, column: str) -> str:
@@ -48,14 +59,16 @@ def with_values(frame: DataFrame, fields: str, columns: Sequence[str] = VALUE_CO
     Also adds the column masks ``absent`` and ``unfit``, which tell why a value is null.
     """
     owned = {name: in_tables(tables_with(name)) for name in columns}
-    raw = {name: f"_raw_{name}" for name in columns}
-    absent = column_mask(lambda n: f"{owned[n]} AND map_contains_key({fields}, '{n}') IS NOT TRUE", columns)
-    unfit = column_mask(lambda n: f"{raw[n]} IS NOT NULL AND {n} IS NULL", columns)
-    return (
-        frame.selectExpr("*", *(f"IF({owned[n]}, {fields}['{n}'], NULL) AS {raw[n]}" for n in columns))
-        .selectExpr("*", *(f"{read_as(raw[n], COLUMN_TYPES[n])} AS {n}" for n in columns))
-        .selectExpr(f"* EXCEPT ({', '.join(raw.values())})", f"{absent} AS absent", f"{unfit} AS unfit")
+    raw = frame.selectExpr("*", *(f"IF({owned[n]}, {fields}['{n}'], NULL) AS _raw_{n}" for n in columns))
+    readers = {name: read_as(f"_raw_{name}", COLUMN_TYPES[name]) for name in columns}
+    if len(columns) > 6:
+        readers[columns[0]] = f"IF(_raw_{columns[0]} IS NULL, NULL, transform(array({readers[columns[0]]}), value -> value)[0])"
+    typed = raw.selectExpr("*", *(f"{reader} AS {name}" for name, reader in readers.items()))
+    absent = column_mask(
+        lambda n: f"_raw_{n} IS NULL AND {owned[n]} AND map_contains_key({fields}, '{n}') IS NOT TRUE", columns
     )
+    unfit = column_mask(lambda n: f"_raw_{n} IS NOT NULL AND {n} IS NULL", columns)
+    return typed.selectExpr(*frame.columns, *columns, f"{absent} AS absent", f"{unfit} AS unfit")
 
 
 def per_table(rows: DataFrame, tables: Sequence[Table] = TABLES, /, **aggregates: str) -> DataFrame:
