@@ -29,7 +29,7 @@ _MISLEADING_STRING = r'"(?:[\[{:]|true"|false"|[a-z]*+\\u00(?:3[aA]|[5-7]))'
 # A quote after a word character always closes a string, so the colon matched is never inside one.
 _VALUE_TO_PROTECT = (
     rf':(?=\s*+(?:{_MISLEADING_STRING}|{_RESPELLED_NUMBER}))(?<=\w"\s{{0,255}}:)'
-    rf'(?:(?<=(:))\s*+"({_STRING_BODY})"|\s*+([-+.eE\d]++))'
+    rf'(?:(?=\s*+")(?<=(:))\s*+"({_STRING_BODY})"|\s*+([-+.eE\d]++))'
 )
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
