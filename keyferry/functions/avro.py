@@ -1,0 +1,96 @@
+"""Reading one value in Avro's binary encoding, as the Avro specification defines it.
+
+Spark's ``from_avro`` takes one writer schema per query and needs an extra package, whereas on a topic the
+schema changes from message to message. Values come out as the JSON envelopes write them: decimals as text,
+times as epoch microseconds, other bytes as hexadecimal.
+"""
+
+import struct
+from collections.abc import Callable, Iterator
+from decimal import Decimal
+from io import BytesIO
+from typing import Any
+
+Reader = Callable[[BytesIO], Any]
+
+
+def reader_for(schema: Any, named: dict[str, Reader] | None = None, namespace: str = "") -> Reader:
+    """The reader for a parsed writer schema. It raises ValueError or LookupError on bytes that do not fit."""
+    named = {} if named is None else named
+    if isinstance(schema, list):
+        branches = dict(enumerate(reader_for(branch, named, namespace) for branch in schema))
+        return lambda data: branches[_long(data)](data)
+    if isinstance(schema, str):
+        return _PRIMITIVES.get(schema) or (lambda data, name=_full_name(schema, namespace): named[name](data))
+    if "name" not in schema:
+        return _complex_reader(schema, named, namespace)
+    name = _full_name(schema["name"], schema.get("namespace", namespace))
+    named[name] = _complex_reader(schema, named, name.rpartition(".")[0])
+    return named[name]
+
+
+def _complex_reader(schema: dict, named: dict[str, Reader], namespace: str) -> Reader:
+    match schema:
+        case {"type": "record", "fields": fields}:
+            readers = [(field["name"], reader_for(field["type"], named, namespace)) for field in fields]
+            return lambda data: {name: read(data) for name, read in readers}
+        case {"type": "enum", "symbols": symbols}:
+            return lambda data, by_number=dict(enumerate(symbols)): by_number[_long(data)]
+        case {"type": "array", "items": items}:
+            read = reader_for(items, named, namespace)
+            return lambda data: [read(data) for _ in _items(data)]
+        case {"type": "map", "values": values}:
+            read = reader_for(values, named, namespace)
+            return lambda data: {_bytes(data).decode(): read(data) for _ in _items(data)}
+        case {"type": "bytes" | "fixed", "logicalType": "decimal"}:
+            size, scale = schema.get("size"), schema.get("scale", 0)
+            return lambda data: format(Decimal(f"{int.from_bytes(_bytes(data, size), signed=True)}e-{scale}"), "f")
+        case {"type": "fixed", "size": size}:
+            return lambda data: _bytes(data, size).hex()
+        case {"type": "long", "logicalType": "timestamp-millis"}:
+            return lambda data: _long(data) * 1000
+    return reader_for(schema["type"], named, namespace)
+
+
+def _full_name(name: str, namespace: str) -> str:
+    return name if "." in name or not namespace else f"{namespace}.{name}"
+
+
+def _long(data: BytesIO) -> int:
+    """A zig-zag integer, seven bits to the byte."""
+    bits = 0
+    for shift in range(0, 70, 7):
+        byte = data.read(1)[0]
+        bits |= (byte & 0x7F) << shift
+        if byte < 0x80:
+            return (bits >> 1) ^ -(bits & 1)
+    raise ValueError("integer longer than 64 bits")
+
+
+def _bytes(data: BytesIO, size: int | None = None) -> bytes:
+    size = _long(data) if size is None else size
+    if not 0 <= size < 2**31 or len(content := data.read(size)) < size:
+        raise ValueError("value is cut off")
+    return content
+
+
+def _items(data: BytesIO) -> Iterator[int]:
+    """Steps through the items of an array or map, which come in counted blocks."""
+    while count := _long(data):
+        if abs(count) > len(data.getvalue()):
+            raise ValueError("more items than bytes")
+        if count < 0:
+            _long(data)
+        yield from range(abs(count))
+
+
+_PRIMITIVES: dict[str, Reader] = {
+    "null": lambda data: None,
+    "boolean": lambda data: data.read(1)[0] != 0,
+    "int": _long,
+    "long": _long,
+    "float": lambda data: struct.unpack("<f", _bytes(data, 4))[0],
+    "double": lambda data: struct.unpack("<d", _bytes(data, 8))[0],
+    "bytes": lambda data: _bytes(data).hex(),
+    "string": lambda data: _bytes(data).decode(),
+}

@@ -1,0 +1,64 @@
+"""Turning a log of binary Avro messages into the JSON log that all other jobs read.
+
+A key or value is a zero byte, the four-byte id under which a schema registry holds its writer schema, and
+the Avro body. Fields are matched by name afterwards, so schemas may add, drop, reorder and retype them.
+"""
+
+import json
+from collections.abc import Iterator
+from functools import cache
+from io import BytesIO
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keyferry.functions import avro
+
+BROADCAST_BYTES = 32 << 20
+_JOIN_SALTS = 64
+
+# The reader travels with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(avro)
+
+
+def from_avro_log(log: DataFrame, schemas: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``log``, at rest or streaming, with its binary ``msg_key`` and ``msg_value`` as JSON text.
+
+    ``schemas`` is a copy of the registry with ``schema_id`` and ``schema_json``. Bytes that cannot be decoded
+    become ``0x...`` text, so the consumer quarantines them with their content intact.
+    """
+    size = schemas.selectExpr("coalesce(sum(octet_length(schema_json)), 0)").first()[0]
+    shipped = dict(schemas.select("schema_id", "schema_json").collect()) if size <= broadcast_bytes else {}
+    registry = log.sparkSession.sparkContext.broadcast(shipped)
+
+    @F.pandas_udf("string")
+    def to_json(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        reader = cache(lambda schema_json: avro.reader_for(json.loads(schema_json)))
+
+        def convert(framed: bytes | None, schema_json: str | None) -> str | None:
+            if not framed:
+                return None if framed is None else ""
+            body = BytesIO(framed[5:])
+            try:
+                value = reader(schema_json or registry.value[int.from_bytes(framed[1:5])])(body)
+            except (ValueError, LookupError, RecursionError):
+                return f"0x{framed.hex()}"
+            return json.dumps(value) if framed[0] == 0 and not body.read(1) else f"0x{framed.hex()}"
+
+        for values, schema_texts in batches:
+            yield pd.Series(map(convert, values, schema_texts), dtype=object)
+
+    for column in ("msg_key", "msg_value"):
+        framed = log.selectExpr("*", "string(NULL) AS schema_json") if shipped else _with_schema(log, column, schemas)
+        log = framed.withColumn(column, to_json(column, "schema_json")).select(*log.columns)
+    return log
+
+
+def _with_schema(log: DataFrame, column: str, schemas: DataFrame) -> DataFrame:
+    """Join a registry that is too large to broadcast. A few schemas own all messages, hence the salt."""
+    schema_id = f"bigint(conv(hex(substr({column}, 2, 4)), 16, 10)) AS schema_id"
+    messages = log.selectExpr("*", schema_id, f"int(pmod(offset_no, {_JOIN_SALTS})) AS salt")
+    copies = schemas.selectExpr("schema_id", "schema_json", f"explode(sequence(0, {_JOIN_SALTS - 1})) AS salt")
+    return messages.join(copies, ["schema_id", "salt"], "left")

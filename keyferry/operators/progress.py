@@ -7,7 +7,8 @@ from keyferry.catalog import CHUNK_WIDTH, TABLE_NAMES
 from keyferry.functions.expressions import choose, named, quoted, seconds_between
 from keyferry.functions.json_fields import read_as, with_json
 from keyferry.operators.chunks import CHUNK, DONE, chunk_start
-from keyferry.operators.layout import TOTAL, both_sides, per_table, union_all, with_total
+from keyferry.operators.keys import SIDE_COUNTS
+from keyferry.operators.layout import both_sides, per_table, union_all, with_total
 from keyferry.operators.ordered import look_along, max_before, sum_before, time_block
 
 CHECKPOINT_RECORD = {
@@ -43,25 +44,14 @@ def checkpoint_states(files: DataFrame) -> DataFrame:
 
 def migration_status(source_keys: DataFrame, target_keys: DataFrame, files: DataFrame) -> DataFrame:
     """Per table and in total: the rows on both sides, percent complete, and the latest run's checkpoint."""
-    tables = per_table(
-        union_all([both_sides(source_keys, target_keys), checkpoint_states(files)])
-        .groupBy("table_name", "is_source", "run_no", "state", "records_processed")
-        .count(),
-        source_rows="sum(IF(is_source, count, 0))",
-        target_rows="sum(IF(NOT is_source, count, 0))",
-        state="coalesce(max_by(state, run_no), 'PENDING')",
-        records="max_by(IF(state = 'IN_PROGRESS', coalesce(records_processed, 0), NULL), run_no)",
-    )
-    return with_total(tables, state="max(state)", records="max(records)").select(
-        "table_name",
-        "source_rows",
-        "target_rows",
-        *named(
-            percent="IF(source_rows > 0, 100D * target_rows / source_rows, 0D)",
-            checkpoint=f"IF(table_name = '{TOTAL}', NULL, state)",
-            records_processed=f"IF(table_name = '{TOTAL}', NULL, records)",
-        ),
+    counts = with_total(per_table(both_sides(source_keys, target_keys), **SIDE_COUNTS))
+    one_per_table = per_table(
+        checkpoint_states(files),
+        checkpoint="coalesce(max_by(state, run_no), 'PENDING')",
+        records_processed="max_by(IF(state = 'IN_PROGRESS', coalesce(records_processed, 0), NULL), run_no)",
     )
+    percent = "IF(source_rows > 0, 100D * target_rows / source_rows, 0D) AS percent"
+    return counts.selectExpr("*", percent).join(F.broadcast(one_per_table), "table_name", "left")
 
 
 def copy_progress(source_keys: DataFrame, attempts: DataFrame, width: int = CHUNK_WIDTH) -> DataFrame:

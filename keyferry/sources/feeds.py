@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from keyferry.catalog import TOPICS
+from keyferry.operators.avro import from_avro_log
 from keyferry.sources.logs import CHANGE_LOG, parsing_tasks
 
 # Default batch sizes, per core of the cluster: large enough that a batch's fixed cost does not matter.
@@ -55,11 +56,19 @@ class FileFeed(Feed):
 class KafkaFeed(Feed):
     """The subscribed topics of a Kafka cluster. Needs Spark's Kafka connector on the class path.
 
-    Spark itself reports this feed's lag, as ``offsetsBehindLatest`` in the query's progress.
+    Messages are JSON, or Avro if the registry's ``schemas`` are given. Spark itself reports this feed's lag,
+    as ``maxOffsetsBehindLatest`` in the query's progress.
     """
 
-    def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        servers: str,
+        schemas: DataFrame | None = None,
+        options: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
+        self.schemas = schemas
         self.options = {
             "kafka.bootstrap.servers": servers,
             "subscribe": ",".join(TOPICS),
@@ -69,16 +78,18 @@ class KafkaFeed(Feed):
         }
 
     def stream(self) -> DataFrame:
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.options).load())
+        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.options).load(), self.schemas)
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
+def from_kafka_records(records: DataFrame, schemas: DataFrame | None = None) -> DataFrame:
     """Rows of Spark's Kafka source with the columns of the change log."""
-    return records.selectExpr(
+    content_type = "string" if schemas is None else "binary"
+    log = records.selectExpr(
         "topic",
         "bigint(partition) AS partition_no",
         "offset AS offset_no",
-        "string(key) AS msg_key",
-        "string(value) AS msg_value",
+        f"{content_type}(key) AS msg_key",
+        f"{content_type}(value) AS msg_value",
         "timestamp AS msg_ts",
     )
+    return log if schemas is None else from_avro_log(log, schemas)

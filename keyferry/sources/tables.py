@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyferry.catalog import TABLES, Table
 from keyferry.functions.expressions import instant
 from keyferry.operators.layout import to_common_layout
+from keyferry.storage.files import Files
 
 
 class Source(ABC):
@@ -62,3 +63,9 @@ class ParquetSource(Source):
 
 def table_path(folder: str, table: Table) -> str:
     return f"{folder}/src_{table.name}.parquet"
+
+
+def export_time(spark: SparkSession, folder: str) -> datetime:
+    """When the first table of a Parquet export was written, for lack of a recorded time."""
+    files = Files(spark, folder)
+    return min(files.modified_at(table_path(folder, table)) for table in TABLES)

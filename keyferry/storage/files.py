@@ -23,6 +23,9 @@ class Files:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def modified_at(self, path: str) -> datetime:
+        return datetime.fromtimestamp(self._system.getFileStatus(self._path(path)).getModificationTime() / 1000, UTC)
+
     def names(self, folder: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
