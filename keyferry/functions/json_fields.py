@@ -6,8 +6,8 @@ read as its column's type is *unfit* and reads as null.
 
 ``from_json`` alone falls short of this in four ways, which ``with_json`` makes up for:
 
-* It ignores whatever follows the first value. The text is therefore parsed as the first of two array
-  elements, which fails unless it is exactly one value.
+* It ignores whatever follows the first value. The text is therefore parsed as an array element followed
+  by a seal, which comes second only if the text is exactly one value.
 * It recovers from some syntax errors as it does from a field of the wrong type. The few texts that
   raise either are parsed again, into a shape that takes any field.
 * It respells numbers (``12345678.90`` becomes ``1.23456789E7``). Such numbers are quoted beforehand.
@@ -23,6 +23,7 @@ from keyferry.functions.expressions import epoch_micros, instant
 
 FIELD_MAP = "map<string,string>"
 
+_SEAL = "kf#9c41"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _RESPELLED_NUMBER = r"(?:-?+(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)\s*+[,}]"
 _MISLEADING_STRING = r'"(?:[\[{:]|true"|false"|[a-z]*+\\u00(?:3[aA]|[5-7]))'
@@ -46,20 +47,24 @@ _LAST_MICROS = epoch_micros(datetime.max)
 
 
 def with_json(
-    frame: DataFrame, text: str, name: str, shape: str = FIELD_MAP, keep_spelling: bool = True
+    frame: DataFrame, text: str, name: str, fields: str | None = None, keep_spelling: bool = True
 ) -> DataFrame:
     """Add column ``name``: the JSON object in ``text``, or null unless it is exactly one well-formed object.
 
-    ``shape`` is a map or struct type with string leaves, the *raw* values that ``read_as`` takes. Callers
-    that read neither text nor money can turn ``keep_spelling`` off and save a pass over the text.
+    The object is a ``FIELD_MAP``, or a struct of the declared ``fields``. Its leaves are strings, the *raw*
+    values that ``read_as`` takes. Callers that read neither text nor money can turn ``keep_spelling`` off
+    and save a pass over the text.
     """
     if keep_spelling:
         text = f"""regexp_replace({text}, r'{_VALUE_TO_PROTECT}', ':"$1$2$3"')"""
-    wrapper = f"struct<elements:array<{shape}>,rejected:string>"
-    parsed = f"""from_json(concat('{{"elements":[', {text}, ',null]}}'), '{wrapper}', {_STRICT})"""
-    well_formed = f"from_json(concat('[', {text}, ',null]'), 'array<{FIELD_MAP}>', {_STRICT}) IS NOT NULL"
-    usable = f"size(parsed.elements) = 2 AND (parsed.rejected IS NULL OR {well_formed})"
-    result = f"transform(array({parsed}), parsed -> IF({usable}, parsed.elements[0], NULL))"
+    shape = f"struct<{fields},seal:string>" if fields else FIELD_MAP
+    sealed = f"""'[', {text}, ',{{"seal":"{_SEAL}"}}]'"""
+    wrapper = f"struct<`{_SEAL}`:array<{shape}>,rejected:string>"
+    parsed = f"""from_json(concat('{{"{_SEAL}":', {sealed}, '}}'), '{wrapper}', {_STRICT})"""
+    well_formed = f"from_json(concat({sealed}), 'array<{FIELD_MAP}>', {_STRICT}) IS NOT NULL"
+    pair = f"parsed['{_SEAL}']"
+    usable = f"get({pair}, 1)['seal'] = '{_SEAL}' AND (parsed.rejected IS NULL OR {well_formed})"
+    result = f"transform(array({parsed}), parsed -> IF({usable}, {pair}[0], NULL))"
     # Filters cannot be pushed through a generator, so the text is parsed once however the result is used.
     return frame.selectExpr("*", f"explode({result}) AS {name}")
 

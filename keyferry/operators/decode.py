@@ -35,9 +35,9 @@ def classify(log: DataFrame, whole_image: bool = False) -> DataFrame:
     and ``image``, the raw after image. Unless ``whole_image`` is set, only its id and clocks are parsed.
     """
     after = FIELD_MAP if whole_image else _KEY_AND_CLOCKS
-    shape = f"struct<op:string,before:struct<id:string>,after:{after},source:struct<ts_ms:string>>"
+    fields = f"op:string,before:struct<id:string>,after:{after},source:struct<ts_ms:string>"
     raw_clock = choose(TABLE_OF_TOPIC, {table.name: f"envelope.after['{table.clock}']" for table in TABLES})
-    raw = with_json(log, "msg_value", "envelope", shape, keep_spelling=whole_image).select(
+    raw = with_json(log, "msg_value", "envelope", fields, keep_spelling=whole_image).select(
         "*",
         *named(
             table_name=TABLE_OF_TOPIC,

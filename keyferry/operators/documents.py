@@ -40,5 +40,7 @@ def _document_value(column: Column) -> str:
 
 def _iso_text(time: str) -> str:
     """``2025-03-03T08:00:00.120000+00:00`` in any session time zone; a zero fraction is left out."""
-    wall_clock = f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * unix_micros({time})"
-    return f"""replace(date_format({wall_clock}, r"yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"), '.000000')"""
+    micros = f"pmod(unix_micros({time}), 1000000)"
+    wall_clock = f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * (unix_micros({time}) - {micros})"
+    fraction = f"IF({micros} = 0, '', concat('.', lpad({micros}, 6, '0')))"
+    return f"concat(replace(string({wall_clock}), ' ', 'T'), {fraction}, '+00:00')"

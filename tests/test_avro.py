@@ -1,0 +1,102 @@
+"""Avro messages, written by the Avro library that ships with Spark, decode under evolving schemas."""
+
+import json
+from decimal import Decimal
+from io import BytesIO
+
+import pytest
+
+from keyferry.functions.avro import reader_for
+from keyferry.operators.avro import BROADCAST_BYTES, from_avro_log
+from keyferry.operators.decode import classify, dead_letters, typed_changes
+from tests.support.results import rows
+from tests.support.tables import START, at, frame
+
+LOG = "topic string, partition_no bigint, offset_no bigint, msg_key binary, msg_value binary, msg_ts timestamp"
+
+
+def record(type_name, **fields):
+    return {"type": "record", "name": type_name, "fields": [{"name": n, "type": t} for n, t in fields.items()]}
+
+
+def envelope(**row):
+    return record("shop.Envelope", before=["null", record("Value", **row)], after=["null", "Value"], op="string")
+
+
+SCHEMAS = {
+    1: record("Key", id="int"),
+    7: envelope(id="int", status="string", total_amount="string", updated_at="string"),
+    70_000: envelope(
+        tags={"type": "array", "items": "string"},
+        updated_at={"type": "long", "logicalType": "timestamp-millis"},
+        total_amount={"type": "bytes", "logicalType": "decimal", "precision": 12, "scale": 2},
+        id="long",
+    ),
+}
+
+
+def encode(spark, schema, value):
+    """The binary form of a value that is given in Avro's JSON form."""
+    avro = spark._jvm.org.apache.avro
+    parsed = avro.Schema.Parser().parse(json.dumps(schema))
+    decoder = avro.io.DecoderFactory.get().jsonDecoder(parsed, json.dumps(value))
+    out = spark._jvm.java.io.ByteArrayOutputStream()
+    encoder = avro.io.EncoderFactory.get().directBinaryEncoder(out, None)
+    avro.generic.GenericDatumWriter(parsed).write(avro.generic.GenericDatumReader(parsed).read(None, decoder), encoder)
+    return bytes(out.toByteArray())
+
+
+def test_every_type_reads_back(spark):
+    schema = record(
+        "Node",
+        flag="boolean",
+        longs={"type": "array", "items": "long"},
+        ratios={"type": "map", "values": "double"},
+        half="float",
+        text="string",
+        suit={"type": "enum", "name": "Suit", "symbols": ["A", "B"]},
+        code={"type": "fixed", "name": "Code", "size": 2},
+        next=["null", "Node"],
+    )
+    leaf = {"flag": True, "longs": [0, -1, 64, 2**63 - 1, -(2**63)], "ratios": {"é": 0.1}, "half": 0.5, "text": "名😀"}
+    leaf |= {"suit": "B", "next": None}
+    written = encode(spark, schema, leaf | {"code": "ab", "next": {"Node": leaf | {"code": "cd"}}})
+    assert reader_for(schema)(BytesIO(written)) == leaf | {"code": "6162", "next": leaf | {"code": "6364"}}
+    for length in range(len(written)):
+        with pytest.raises((ValueError, LookupError)):
+            reader_for(schema)(BytesIO(written[:length]))
+
+
+def test_blocks_that_state_their_size_are_read():
+    assert reader_for({"type": "array", "items": "int"})(BytesIO(bytes([3, 4, 2, 4, 2, 6, 0]))) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
+def test_each_message_is_read_with_the_schema_it_names(spark, broadcast_bytes):
+    def framed(schema_id, value):
+        return schema_id.to_bytes(5) + encode(spark, SCHEMAS[schema_id], value)
+
+    old = {"shop.Value": {"id": 1, "status": "PAID", "total_amount": "9.50", "updated_at": "2025-03-03T08:00:01Z"}}
+    new = {"shop.Value": {"id": 2**40, "tags": ["x"], "total_amount": "\xff\x38", "updated_at": 1740988802000}}
+    first = framed(7, {"before": None, "after": old, "op": "c"})
+    # Made up for the test: cut off, with a trailing byte, under an unknown schema, and without the zero byte.
+    damaged = [first[:-1], first + b"\0", b"\0\0\0\0\x08" + first[5:], b"\1" + first[1:]]
+    values = [
+        first,
+        framed(70_000, {"before": None, "after": new, "op": "u"}),
+        framed(7, {"before": old, "after": None, "op": "d"}),
+        None,
+        b"",
+        *damaged,
+    ]
+    log = [("postgres.public.orders", 0, n, framed(1, {"id": 1}), value, START) for n, value in enumerate(values)]
+    registry = frame(spark, "schema_id bigint, schema_json string", [(n, json.dumps(s)) for n, s in SCHEMAS.items()])
+
+    converted = from_avro_log(frame(spark, LOG, log), registry, broadcast_bytes)
+    assert rows(typed_changes(converted), "offset_no", "op", "id", "status", "total_amount", "source_ts") == [
+        (0, "c", 1, "PAID", Decimal("9.50"), at(1)),
+        (1, "u", 2**40, None, Decimal("-2.00"), at(2)),
+        (2, "d", 1, None, None, START),
+    ]
+    letters = rows(dead_letters(classify(converted)), "offset_no", "reason", "msg_key", "msg_value")
+    assert letters == [(n, "undecodable", '{"id": 1}', f"0x{value.hex()}") for n, value in enumerate(damaged, 5)]
