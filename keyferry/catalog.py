@@ -1,9 +1,12 @@
 """The migrated tables: columns, constraints and defaults. Every job is derived from these declarations.
 
-Jobs handle all tables in one plan by giving their rows one *common layout*: ``table_name``, ``id``
-and the union of all value columns, null where a row's table lacks the column.
+Jobs handle all tables in one plan, with rows keyed by ``table_name`` and ``id``. Stored tables and results use
+the *named layout*: every column of every table, null where a row's table lacks it. Operators use the *packed
+layout*, in which columns of one type that never occur in the same table share a *slot*. That nearly halves
+the rows that are shuffled, and keeps generated code small enough for the JVM to compile.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 CLOCK_COLUMNS = ["created_at", "updated_at"]
@@ -131,16 +134,41 @@ CONSUMER_GROUP = "cdc-consumer-group"
 CHUNK_WIDTH = 10_000
 CHECKSUM_WIDTH = 100_000
 
-KEY = ["table_name", "id"]
-COLUMN_TYPES = {column.name: column.type for table in TABLES for column in table.columns}
-DATA_COLUMNS = [name for name in COLUMN_TYPES if name not in CLOCK_COLUMNS]
-VALUE_COLUMNS = [*DATA_COLUMNS, *CLOCK_COLUMNS]
-VERSION_COLUMNS = [*VALUE_COLUMNS, "source_ts"]
-MONEY_COLUMNS = [name for name in VALUE_COLUMNS if COLUMN_TYPES[name].startswith("decimal")]
-ROW_COLUMNS = [*KEY, *VALUE_COLUMNS]
-ROW_SCHEMA = "table_name string, id bigint, " + ", ".join(f"{n} {COLUMN_TYPES[n]}" for n in VALUE_COLUMNS)
-
 
 def tables_with(column_name: str) -> list[Table]:
     """The tables that have a column of this name."""
     return [table for table in TABLES if column_name in table.column_names]
+
+
+def _share_slots(types: dict[str, str]) -> dict[str, list[str]]:
+    """Put each column into the first slot of its type that is free in all its tables."""
+    slots: list[list[str]] = []
+    for name in types:
+        taken = {other for table in tables_with(name) for other in table.column_names}
+        free = [slot for slot in slots if types[slot[0]] == types[name] and taken.isdisjoint(slot)]
+        if free and name not in CLOCK_COLUMNS:
+            free[0].append(name)
+        else:
+            slots.append([name])
+    return {"_or_".join(slot): slot for slot in slots}
+
+
+KEY = ["table_name", "id"]
+COLUMN_TYPES = {column.name: column.type for table in TABLES for column in table.data_columns}
+COLUMN_TYPES |= dict.fromkeys(CLOCK_COLUMNS, "timestamp")
+VALUE_COLUMNS = list(COLUMN_TYPES)
+MONEY_COLUMNS = [name for name, kind in COLUMN_TYPES.items() if kind.startswith("decimal")]
+ROW_COLUMNS = [*KEY, *VALUE_COLUMNS]
+ROW_SCHEMA = "table_name string, id bigint, " + ", ".join(f"{name} {kind}" for name, kind in COLUMN_TYPES.items())
+
+SLOT_COLUMNS = _share_slots(COLUMN_TYPES)
+SLOT_OF = {name: slot for slot, names in SLOT_COLUMNS.items() for name in names}
+SLOT_TYPES = {slot: COLUMN_TYPES[name] for name, slot in SLOT_OF.items()}
+SLOTS = list(SLOT_COLUMNS)
+DATA_SLOTS = [slot for slot in SLOTS if slot not in CLOCK_COLUMNS]
+VERSION_COLUMNS = [*SLOTS, "source_ts"]
+
+
+def slots_of(column_names: Iterable[str]) -> list[str]:
+    """The slots that hold these columns, each once."""
+    return list(dict.fromkeys(SLOT_OF[name] for name in column_names))

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import FOREIGN_KEYS, KEY, TABLES
-from keyferry.functions.expressions import named, one_row_each, record
-from keyferry.operators.layout import column_mask, in_mask, in_tables, per_table
+from keyferry.catalog import FOREIGN_KEYS, KEY, SLOT_OF, SLOTS, TABLES, Table, slots_of
+from keyferry.functions.expressions import choose, named, one_row_each, record
+from keyferry.operators.keys import SIDE_COUNTS
+from keyferry.operators.layout import both_sides, in_tables, padded, slot_mask, union_all, value_of
 from keyferry.operators.skew import salted_join
 from keyferry.storage.scratch import computed_once
 
@@ -12,56 +13,57 @@ LINK_COLUMNS = {column.name: column.parent for _, column in FOREIGN_KEYS}
 CHILD_TABLES = [table for table in TABLES if any(column.parent for column in table.columns)]
 PARENT_TABLES = [table for table in TABLES if table.name in LINK_COLUMNS.values()]
 REQUIRED_COLUMNS = list(dict.fromkeys(c.name for table in TABLES for c in table.columns if c.required))
-
-_PARENT = ["parent_table", "parent_id"]
+PARENT = ["parent_table", "parent_id"]
 
 
 def orphans(children: DataFrame, target_keys: DataFrame, source_keys: DataFrame) -> DataFrame:
     """Each foreign key of ``children`` whose parent the target lacks, and whether the source has that parent."""
     each_link = one_row_each(
-        record(column_name=f"'{name}'", parent_table=f"'{parent}'", parent_id=name)
+        record(column_name=f"'{name}'", parent_table=f"'{parent}'", parent_id=value_of(name))
         for name, parent in LINK_COLUMNS.items()
     )
     links = computed_once(children.selectExpr(*KEY, each_link).where("parent_id IS NOT NULL"))
-    held, restorable = (keys.where(in_tables(PARENT_TABLES)).select(*KEY).toDF(*_PARENT) for keys in (target_keys, source_keys))
-    absent = links.select(*_PARENT).distinct().join(held.selectExpr("*", "true AS held"), _PARENT, "left").where("held IS NULL")
-    described = absent.join(restorable.selectExpr("*", "true AS in_source"), _PARENT, "left")
-    return salted_join(links, described, _PARENT, spread_by="id").selectExpr(
-        *KEY, "column_name", *_PARENT, "in_source IS NOT NULL AS parent_in_source"
+    held = both_sides(source_keys, target_keys).where(in_tables(PARENT_TABLES)).toDF(*PARENT, "is_source")
+    parents = union_all([held, links.select(*PARENT)]).groupBy(*PARENT)
+    parents = parents.agg(*named(**SIDE_COUNTS, children="count_if(is_source IS NULL)"))
+    absent = parents.where("children > 0 AND target_rows = 0")
+    return salted_join(links, absent, PARENT, spread_by="id").selectExpr(
+        *KEY, "column_name", *PARENT, "source_rows > 0 AS parent_in_source"
     )
 
 
 def shared_values(target: DataFrame, source: DataFrame, column: str) -> DataFrame:
     """Each row of one table that shares its value of a unique ``column``, and who has it in the source."""
-    values = computed_once(target.select("id", column).where(f"{column} IS NOT NULL"))
+    value = f"{value_of(column)} AS {column}"
+    values = computed_once(target.selectExpr("id", value).where(f"{column} IS NOT NULL"))
     shared = values.groupBy(column).agg(*named(holders="count(*)")).where("holders > 1")
-    owners = source.groupBy(column).agg(*named(source_owner_id="min(id)"))
+    owners = source.selectExpr("id", value).groupBy(column).agg(*named(source_owner_id="min(id)"))
     clashes = salted_join(values, shared.join(owners, column, "left"), [column], spread_by="id")
     return clashes.select("id", column, "holders", "source_owner_id")
 
 
 def null_violations(target: DataFrame) -> DataFrame:
     """Per required column, the target rows without a value in it, by why they have none."""
-    empty = column_mask(lambda name: f"{name} IS NULL", REQUIRED_COLUMNS)
-    patterns = target.groupBy("table_name", "absent", "unfit", *named(empty=empty))
-    patterns = patterns.agg(*named(count="count(*)", lowest="min(id)"))
 
-    def audit(name: str) -> str:
-        counts = {mask: f"sum(IF({in_mask(mask, name)}, count, 0))" for mask in ("absent", "unfit", "empty")}
-        requiring = [t for t in TABLES if any(c.required and c.name == name for c in t.columns)]
-        first_id = f"min(IF({in_mask('empty', name)}, lowest, NULL))"
-        return record(column_name=f"'{name}'", required=in_tables(requiring), first_id=first_id, **counts)
+    def required(table: Table) -> str:
+        slot_numbers = {c.name: SLOTS.index(SLOT_OF[c.name]) for c in table.columns if c.required}
+        return f"map({', '.join(f'{name!r}, {number}' for name, number in slot_numbers.items())})"
 
-    audits = f"array({', '.join(map(audit, REQUIRED_COLUMNS))})"
-    tables = per_table(patterns, documents="coalesce(sum(count), 0)", audits=audits)
-    columns = tables.selectExpr("table_name", "documents", "inline(audits)").where("required")
-    return columns.selectExpr(
-        "table_name",
-        "column_name",
-        "documents",
-        "absent",
-        "empty - absent - unfit AS nulls",
-        "unfit",
-        "empty AS violations",
-        "first_id",
+    def rows_in(mask: str) -> str:
+        return f"coalesce(sum(count * bit_get({mask}, slot_no)), 0)"
+
+    empty = slot_mask(lambda slot: f"{slot} IS NULL", slots_of(REQUIRED_COLUMNS))
+    patterns = target.groupBy("table_name", "absent", "unfit", *named(empty=empty))
+    patterns = padded(patterns.agg(*named(count="count(*)", lowest="min(id)")))
+    each_column = choose("table_name", {table.name: required(table) for table in TABLES})
+    columns = patterns.selectExpr("*", f"explode({each_column}) AS (column_name, slot_no)")
+    return columns.groupBy("table_name", "column_name").agg(
+        *named(
+            documents="coalesce(sum(count), 0)",
+            absent=rows_in("absent"),
+            nulls=rows_in("empty & ~absent & ~unfit"),
+            unfit=rows_in("unfit"),
+            violations=rows_in("empty"),
+            first_id="min(IF(bit_get(empty, slot_no) = 1, lowest, NULL))",
+        )
     )

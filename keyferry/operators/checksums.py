@@ -6,10 +6,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyferry.catalog import AUDITED_TABLES, CHECKSUM_WIDTH, KEY, VALUE_COLUMNS
+from keyferry.catalog import AUDITED_TABLES, CHECKSUM_WIDTH, KEY, SLOT_OF, SLOTS
 from keyferry.functions.expressions import choose, floor_to, named
 from keyferry.operators.keys import SIDE_COUNTS
-from keyferry.operators.layout import both_sides, column_mask, in_mask, in_tables, per_table
+from keyferry.operators.layout import both_sides, in_mask, in_tables, per_table, slot_mask, value_of
 
 # Totals that differ by less than this agree.
 TOTAL_TOLERANCE = Decimal("0.10")
@@ -18,7 +18,7 @@ DRILLDOWN_WIDTHS = (100_000, 10_000, 1_000, 100)
 
 def audited_amount(prefix: str = "") -> str:
     """The value of a row's audited money column."""
-    return choose("table_name", {table.name: prefix + table.amount for table in AUDITED_TABLES})
+    return choose("table_name", {table.name: prefix + SLOT_OF[table.amount] for table in AUDITED_TABLES})
 
 
 def with_range(rows: DataFrame, source_keys: DataFrame, width: int = CHECKSUM_WIDTH) -> DataFrame:
@@ -52,7 +52,7 @@ def range_checksums(source_keys: DataFrame, target_keys: DataFrame, width: int =
 def content_checksums(source: DataFrame, target: DataFrame, width: int = CHECKSUM_WIDTH) -> DataFrame:
     """A 128-bit digest of both sides' ids and values per key range, independent of row order."""
     # Hash functions skip nulls, so the mask keeps a value from moving to a neighbouring column unnoticed.
-    content = ", ".join(["id", column_mask(lambda name: f"{name} IS NULL"), *VALUE_COLUMNS])
+    content = ", ".join(["id", slot_mask(lambda slot: f"{slot} IS NULL"), *SLOTS])
     halves = {"high": f"xxhash64(1, {content})", "low": f"xxhash64(2, {content})"}
 
     def digest(side: str) -> str:
@@ -82,7 +82,7 @@ def drilldown(source: DataFrame, target: DataFrame, widths: Sequence[int] = DRIL
 def amount_totals(source: DataFrame, target: DataFrame, tolerance: Decimal = TOTAL_TOLERANCE) -> DataFrame:
     """The exact totals of the audited money columns on both sides."""
     amount = f"{audited_amount()} AS amount"
-    unfit = choose("table_name", {table.name: in_mask("unfit", table.amount) for table in AUDITED_TABLES})
+    unfit = choose("table_name", {table.name: in_mask("unfit", SLOT_OF[table.amount]) for table in AUDITED_TABLES})
     amounts = both_sides(
         source.selectExpr("table_name", amount), target.selectExpr("table_name", amount, f"{unfit} AS unfit")
     )
@@ -105,6 +105,6 @@ def amount_totals(source: DataFrame, target: DataFrame, tolerance: Decimal = TOT
 
 def value_counts(source: DataFrame, target: DataFrame, column: str) -> DataFrame:
     """How often each value of ``column``, null included, occurs per table on both sides."""
-    values = both_sides(source.select("table_name", column), target.select("table_name", column))
+    values = both_sides(*(side.selectExpr("table_name", f"{value_of(column)} AS {column}") for side in (source, target)))
     counts = values.groupBy("table_name", column).agg(*named(**SIDE_COUNTS))
     return counts.selectExpr("*", "source_rows = target_rows AS matches")

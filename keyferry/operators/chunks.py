@@ -32,6 +32,12 @@ def filled_chunks(keys: DataFrame, width: int = CHUNK_WIDTH) -> DataFrame:
     return chunks.select(*CHUNK, *bounds, "row_count", "min_id", "max_id")
 
 
+def unfinished_chunks(keys: DataFrame, attempts: DataFrame, width: int = CHUNK_WIDTH) -> DataFrame:
+    """The pending chunks and their ``row_count``."""
+    chunks = union_all([with_chunk(keys, width), attempts.where(DONE).select(*CHUNK, "status")]).groupBy(*CHUNK)
+    return chunks.agg(*named(row_count="count(id)", done="count(status)")).where("done = 0").drop("done")
+
+
 def chunk_start(chunk_id: str, width: int = CHUNK_WIDTH) -> str:
     """A chunk's first id; null beyond the range of bigint."""
     return f"try_multiply({chunk_id}, {width})"
@@ -75,7 +81,7 @@ def pending_chunks(keys: DataFrame, attempts: DataFrame, width: int = CHUNK_WIDT
 def resume_points(keys: DataFrame, attempts: DataFrame, width: int = CHUNK_WIDTH) -> DataFrame:
     """Per table: where to resume safely, and what resuming after the highest finished chunk would skip."""
     one_per_table = attempts.where(DONE).groupBy("table_name").agg(*named(highest="max(chunk_id)"))
-    pending = filled_chunks(keys, width).join(finished_chunks(attempts), CHUNK, "anti")
+    pending = unfinished_chunks(keys, attempts, width)
     return per_table(
         union_all([pending.join(F.broadcast(one_per_table), "table_name", "left"), one_per_table]),
         highest_finished_end=chunk_start("max(highest) + 1", width),

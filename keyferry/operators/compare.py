@@ -9,20 +9,9 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import (
-    COLUMN_TYPES,
-    IS_MARKER,
-    KEY,
-    MARKER_ID,
-    MARKER_STATUS,
-    MONEY_COLUMNS,
-    TABLES,
-    VALUE_COLUMNS,
-    Table,
-    tables_with,
-)
+from keyferry.catalog import IS_MARKER, KEY, MARKER_ID, MARKER_STATUS, SLOT_OF, SLOT_TYPES, SLOTS, TABLES, Table
 from keyferry.functions.expressions import choose, instant, named, one_row_each, pass_if, record, seconds_between
-from keyferry.operators.layout import FLAW_MASKS, both_sides, column_mask, in_mask, in_tables, per_table, prefixed
+from keyferry.operators.layout import FLAW_MASKS, both_sides, column_names, in_mask, padded, per_table, prefixed, slot_mask
 
 MONEY_TOLERANCE = Decimal("0.01")
 KINDS = ["same", "changed", "missing", "extra"]
@@ -31,19 +20,20 @@ KINDS = ["same", "changed", "missing", "extra"]
 def pair(source: DataFrame, target: DataFrame, tolerance: Decimal = MONEY_TOLERANCE) -> DataFrame:
     """One row per key of either side: the source's columns, and the target's with the prefix ``target_``.
 
-    Adds ``kind`` (same, changed, missing or extra), ``compared`` (the key is on both sides) and the column
+    Adds ``kind`` (same, changed, missing or extra), ``compared`` (the key is on both sides) and the slot
     mask ``differs``. The target's masks ``absent`` and ``unfit`` are used if it has them.
     """
 
-    def unequal(name: str) -> str:
-        exactly = f"NOT {name} <=> target_{name}"
-        return f"coalesce(abs({name} - target_{name}) > {tolerance}, {exactly})" if name in MONEY_COLUMNS else exactly
+    def unequal(slot: str) -> str:
+        if SLOT_TYPES[slot].startswith("decimal"):
+            return f"NOT {slot} <=> target_{slot} AND (abs({slot} - target_{slot}) <= {tolerance}) IS NOT TRUE"
+        return f"NOT {slot} <=> target_{slot}"
 
     flaws = [f"coalesce(target_{mask}, 0L)" for mask in FLAW_MASKS if mask in target.columns]
     joined = source.selectExpr("*", "true AS in_source").join(
         prefixed(target, "target_", "true AS in_target"), KEY, "full"
     )
-    masked = joined.selectExpr("*", f"{' | '.join([column_mask(unequal), *flaws])} AS differs")
+    masked = joined.selectExpr("*", f"{' | '.join([slot_mask(unequal), *flaws])} AS differs")
     return masked.selectExpr(
         "*",
         "in_source IS NOT NULL AND in_target IS NOT NULL AS compared",
@@ -56,7 +46,7 @@ def table_diff(pairs: DataFrame) -> DataFrame:
     """Every key with its kind and, if it changed, the differing columns in the table's order."""
 
     def listed(table: Table) -> str:
-        names = (f"IF({in_mask('differs', name)}, '{name}', NULL)" for name in table.column_names)
+        names = (f"IF({in_mask('differs', SLOT_OF[name])}, '{name}', NULL)" for name in table.column_names)
         return f"concat_ws(',', {', '.join(names)})"
 
     differing = choose("table_name", {table.name: listed(table) for table in TABLES})
@@ -85,38 +75,30 @@ def diff_as_of(pairs: DataFrame, cutoff: datetime) -> DataFrame:
 def field_mismatches(pairs: DataFrame) -> DataFrame:
     """Each differing field with the reason (absent, unfit or value) and both values as text."""
 
-    def mismatch(name: str) -> str:
-        shown = "string(unix_micros({}))" if COLUMN_TYPES[name] == "timestamp" else "string({})"
-        details = record(
-            column_name=f"'{name}'",
-            reason=f"CASE WHEN {in_mask('target_absent', name)} THEN 'absent'"
-            f" WHEN {in_mask('target_unfit', name)} THEN 'unfit' ELSE 'value' END",
-            source_value=shown.format(name),
-            target_value=shown.format(f"target_{name}"),
-        )
-        return f"IF({in_mask('differs', name)}, {details}, NULL)"
-
-    fields = pairs.where("compared AND differs != 0").selectExpr(*KEY, one_row_each(map(mismatch, VALUE_COLUMNS)))
-    return fields.where("column_name IS NOT NULL")
+    def mismatch(slot: str) -> str:
+        shown = "string(unix_micros({}))" if SLOT_TYPES[slot] == "timestamp" else "string({})"
+        values = record(source_value=shown.format(slot), target_value=shown.format(f"target_{slot}"))
+        return f"IF({in_mask('differs', slot)}, {values}, NULL)"
+
+    each_slot = f"posexplode(array({', '.join(map(mismatch, SLOTS))})) AS (slot_no, shown)"
+    fields = pairs.where("compared AND differs != 0").selectExpr("*", each_slot).where("shown IS NOT NULL")
+    return fields.selectExpr(
+        *KEY,
+        f"get({column_names()}, slot_no) AS column_name",
+        "CASE WHEN bit_get(target_absent, slot_no) = 1 THEN 'absent'"
+        " WHEN bit_get(target_unfit, slot_no) = 1 THEN 'unfit' ELSE 'value' END AS reason",
+        "shown.*",
+    )
 
 
 def column_match_rates(pairs: DataFrame) -> DataFrame:
     """Per table and column, the share of the compared rows that match; ``*`` stands for whole rows."""
-    patterns = pairs.where("compared").groupBy("table_name", "differs").count()
-    tables = per_table(
-        patterns,
-        compared="coalesce(sum(count), 0)",
-        whole_rows="sum(IF(differs = 0, count, 0))",
-        **{name: f"sum(IF(NOT {in_mask('differs', name)}, count, 0))" for name in VALUE_COLUMNS},
-    )
-    columns = [
-        record(column_name="'*'", matched="whole_rows", exists="true"),
-        *(record(column_name=f"'{n}'", matched=n, exists=in_tables(tables_with(n))) for n in VALUE_COLUMNS),
-    ]
-    rates = tables.selectExpr("table_name", "compared", one_row_each(columns)).where("exists")
-    return rates.selectExpr(
-        "table_name", "column_name", "compared", "matched", "try_divide(matched, compared) AS match_ratio"
-    )
+    patterns = padded(pairs.where("compared").groupBy("table_name", "differs").count())
+    columns = patterns.selectExpr("*", f"posexplode(array_append({column_names()}, '*')) AS (slot_no, column_name)")
+    matching = "IF(column_name = '*', differs, bit_get(differs, slot_no)) = 0"
+    counts = named(compared="coalesce(sum(count), 0)", matched=f"sum(IF({matching}, count, 0))")
+    rates = columns.where("column_name IS NOT NULL").groupBy("table_name", "column_name").agg(*counts)
+    return rates.selectExpr("*", "try_divide(matched, compared) AS match_ratio")
 
 
 def staleness(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -136,7 +118,8 @@ def staleness(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def marker_state(source: DataFrame, target: DataFrame) -> DataFrame:
     """One row: the marker order's status and time on both sides, whether or not they have it."""
-    sides = both_sides(*(side.where(IS_MARKER).select("status", "source_ts") for side in (source, target)))
+    status = f"{SLOT_OF['status']} AS status"
+    sides = both_sides(*(side.where(IS_MARKER).selectExpr(status, "source_ts") for side in (source, target)))
     marker = sides.agg(
         *named(
             order_id=f"{MARKER_ID}L",
@@ -161,4 +144,4 @@ def repair_plan(pairs: DataFrame, exported_at: datetime) -> DataFrame:
     """
     mend = choose("kind", {"missing": "'insert'", "extra": "'delete'"}, "'replace'")
     action = f"IF(target_source_ts > {instant(exported_at)}, 'skip', {mend}) AS action"
-    return pairs.where("kind != 'same'").selectExpr(*KEY, *VALUE_COLUMNS, "source_ts", action)
+    return pairs.where("kind != 'same'").selectExpr(*KEY, *SLOTS, "source_ts", action)

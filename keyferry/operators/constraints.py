@@ -1,12 +1,14 @@
 """What the source's constraints do to requested writes: refused inserts, and deletes along foreign keys."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import FOREIGN_KEYS, KEY, TABLES, Column
+from keyferry.catalog import FOREIGN_KEYS, KEY, SLOT_OF, TABLES, Column, Table
 from keyferry.functions.expressions import choose, named, record
-from keyferry.operators.audits import PARENT_TABLES
+from keyferry.operators.audits import PARENT, PARENT_TABLES
 from keyferry.operators.layout import in_mask, in_tables, union_all
-from keyferry.operators.skew import salted_join
+from keyferry.operators.skew import lookup, salted_join
 from keyferry.operators.writes import with_payload
 from keyferry.sources.tables import Source
 from keyferry.storage.scratch import computed_once
@@ -24,8 +26,8 @@ def insert_violations(inserts: DataFrame, source: Source) -> DataFrame:
     open_points = computed_once(columns.where("coalesce(violation, string(parent_id), claimed) IS NOT NULL"))
     undecided = open_points.where("violation IS NULL")
 
-    parents = source.keys(PARENT_TABLES).toDF("parent_table", "parent_id")
-    dangling = salted_join(undecided.where("parent_id IS NOT NULL"), parents, parents.columns, "request_id", "anti")
+    parents = source.keys(PARENT_TABLES).toDF(*PARENT)
+    dangling = salted_join(undecided.where("parent_id IS NOT NULL"), parents, PARENT, "request_id", "anti")
     return union_all(
         [
             open_points.where("violation IS NOT NULL").select(*_FINDING, "violation"),
@@ -41,43 +43,54 @@ def cascade(deletes: DataFrame, source: Source) -> DataFrame:
     A delete follows cascading foreign keys; ``depth`` counts the steps from the nearest named row. Any other
     foreign key blocks the delete of its parent for as long as the child survives.
     """
-    named_rows = computed_once(source.keys().join(deletes.select(*KEY).distinct(), KEY, "semi"))
-    doomed: dict[str, DataFrame] = {}
-    for table in TABLES:
-        rows = named_rows.where(in_tables([table])).selectExpr("id", "0 AS depth")
-        for column in (column for column in table.columns if column.cascades):
-            parents = doomed[column.parent].selectExpr(f"id AS {column.name}", "depth + 1 AS depth")
-            children = salted_join(source.read(table).select("id", column.name), parents, [column.name], "id")
-            rows = rows.union(children.select("id", "depth")).groupBy("id").agg(*named(depth="min(depth)"))
-            rows = computed_once(rows)
-        doomed[table.name] = rows
-
-    needed = union_all(
-        source.read(table)
-        .join(doomed[table.name], "id", "anti")
-        .selectExpr(f"'{column.parent}' AS table_name", f"{column.name} AS id", "true AS needed")
-        for table, column in FOREIGN_KEYS
-        if not column.cascades
-    )
-    everything = union_all(rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in doomed.items())
-    return everything.join(needed.distinct(), KEY, "left").selectExpr(
+    doomed = computed_once(source.keys().join(deletes.select(*KEY).distinct(), KEY).selectExpr("*", "0 AS depth"))
+    for foreign_keys in _cascade_levels():
+        parents = doomed.selectExpr("table_name AS parent_table", "id AS parent_id", "depth + 1 AS depth")
+        children = lookup(_links(source, foreign_keys), parents, PARENT, "id", "inner").select(*doomed.columns)
+        doomed = computed_once(doomed.union(children).groupBy(*KEY).agg(*named(depth="min(depth)")))
+
+    restricting = _links(source, [(table, column) for table, column in FOREIGN_KEYS if not column.cascades])
+    needed = restricting.join(doomed, KEY, "anti").select(*PARENT).toDF(*KEY).distinct()
+    return doomed.join(needed.selectExpr("*", "true AS needed"), KEY, "left").selectExpr(
         *KEY, "IF(needed, 'blocked', 'deleted') AS outcome", "depth"
     )
 
 
+def _cascade_levels() -> list[list[tuple[Table, Column]]]:
+    """The cascading foreign keys in groups, such that the parents of a group are settled by the groups before."""
+    levels: list[list[tuple[Table, Column]]] = []
+    for table, column in FOREIGN_KEYS:
+        if column.cascades:
+            if not levels or any(child.name == column.parent for child, _ in levels[-1]):
+                levels.append([])
+            levels[-1].append((table, column))
+    return levels
+
+
+def _links(source: Source, foreign_keys: Sequence[tuple[Table, Column]]) -> DataFrame:
+    """The key of each child row and that of its parent."""
+    return union_all(
+        source.read(table).select(
+            "id", *named(table_name=f"'{table.name}'", parent_table=f"'{column.parent}'", parent_id=column.name)
+        )
+        for table, column in foreign_keys
+    )
+
+
 def _check(column: Column) -> str:
     """What a request alone says about one column: a violation, or a parent or unique value to look up."""
-    rules = {"bad_type": in_mask("unfit", column.name)}
+    value = SLOT_OF[column.name]
+    rules = {"bad_type": in_mask("unfit", value)}
     if column.required:
-        rules["not_null"] = f"{column.name} IS NULL"
+        rules["not_null"] = f"{value} IS NULL"
     if column.max_length:
-        rules["too_long"] = f"length({column.name}) > {column.max_length}"
+        rules["too_long"] = f"length({value}) > {column.max_length}"
     return record(
         column_name=f"'{column.name}'",
         violation=f"CASE {' '.join(f'WHEN {broken} THEN {rule!r}' for rule, broken in rules.items())} END",
         parent_table=f"'{column.parent}'" if column.parent else "string(NULL)",
-        parent_id=column.name if column.parent else "bigint(NULL)",
-        claimed=f"string({column.name if column.unique else 'NULL'})",
+        parent_id=value if column.parent else "bigint(NULL)",
+        claimed=f"string({value if column.unique else 'NULL'})",
     )
 
 

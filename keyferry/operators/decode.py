@@ -10,10 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import KEY, TABLES, TOPICS, VALUE_COLUMNS
+from keyferry.catalog import KEY, SLOTS, TABLES, TOPICS
 from keyferry.functions.expressions import choose, named, one_of
 from keyferry.functions.json_fields import FIELD_MAP, from_epoch_millis, read_as, with_json
-from keyferry.operators.layout import with_values
+from keyferry.operators.layout import named_values, with_values
 
 PARTITION = ["topic", "partition_no"]
 MESSAGE = [*PARTITION, "offset_no"]
@@ -79,7 +79,7 @@ def delivered_changes(log: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
 
     ``columns`` may name columns of the log, of ``classify`` and of ``with_values``.
     """
-    values = [name for name in VALUE_COLUMNS if name in columns]
+    values = [slot for slot in SLOTS if slot in columns]
     decoded = classify(log.where(SUBSCRIBED), whole_image=bool(values)).where("id IS NOT NULL")
     if values:
         decoded = with_values(decoded, "image", values)
@@ -97,9 +97,9 @@ def changes(log: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
 
 def typed_changes(log: DataFrame) -> DataFrame:
     """Each change with its operation, all its values, its source time and the origin of that time."""
-    details = [*VALUE_COLUMNS, "source_ts", "time_origin"]
-    decoded = changes(log, ["op", *details])
-    return decoded.selectExpr("table_name", "partition_no", "offset_no", "op", "id", *details)
+    timing = ["source_ts", "time_origin"]
+    decoded = changes(log, ["op", *SLOTS, *timing])
+    return decoded.selectExpr("table_name", "partition_no", "offset_no", "op", "id", *named_values(), *timing)
 
 
 def route(log: DataFrame) -> DataFrame:

@@ -4,21 +4,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import KEY, VALUE_COLUMNS, Column, Table
+from keyferry.catalog import KEY, SLOT_TYPES, SLOTS, Column, Table
 from keyferry.functions.expressions import record
 from keyferry.functions.json_fields import read_as, with_json
-from keyferry.operators.layout import with_values
+from keyferry.operators.layout import FLAW_MASKS, unpack, with_values
 
 ID_FIELD = "_id"
 STORED_TIME_FIELD = "_source_ts"
 
 
-def read_documents(documents: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
-    """Documents as rows: the key, ``columns``, the stored time as ``source_ts``, ``absent`` and ``unfit``."""
-    parsed = with_json(documents, "doc", "fields", keep_spelling=bool(columns))
+def read_documents(documents: DataFrame, slots: Sequence[str] = SLOTS) -> DataFrame:
+    """Documents as packed rows: the key, ``slots``, the stored time as ``source_ts``, ``absent`` and ``unfit``."""
+    has_text_or_money = any(SLOT_TYPES[slot].startswith(("string", "decimal")) for slot in slots)
+    parsed = with_json(documents, "doc", "fields", keep_spelling=has_text_or_money)
     stamped = parsed.selectExpr(*KEY, "fields", f"fields['{STORED_TIME_FIELD}'] AS _stamp")
-    return with_values(stamped, "fields", columns).selectExpr(
-        *KEY, *columns, f"{read_as('_stamp', 'timestamp')} AS source_ts", "absent", "unfit"
+    return with_values(stamped, "fields", slots).selectExpr(
+        *KEY, *slots, f"{read_as('_stamp', 'timestamp')} AS source_ts", *FLAW_MASKS
     )
 
 
@@ -29,7 +30,7 @@ def to_documents(rows: DataFrame, table: Table) -> DataFrame:
         **{column.name: _document_value(column) for column in table.columns},
         STORED_TIME_FIELD: _iso_text("source_ts"),
     }
-    return rows.selectExpr(f"to_json({record(**fields)}, map('ignoreNullFields', 'false')) AS doc")
+    return unpack(rows, table).selectExpr(f"to_json({record(**fields)}, map('ignoreNullFields', 'false')) AS doc")
 
 
 def _document_value(column: Column) -> str:

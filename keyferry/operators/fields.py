@@ -9,16 +9,16 @@ from keyferry.functions.expressions import named
 from keyferry.operators.layout import in_mask
 
 
-def latest_fields(writes: DataFrame, order: str, columns: Sequence[str], **aggregates: str) -> DataFrame:
-    """Per row, ``new_<column>`` from the last write that does not list the column as ``absent``.
+def latest_fields(writes: DataFrame, order: str, slots: Sequence[str], **aggregates: str) -> DataFrame:
+    """Per row, ``new_<slot>`` from the last write that does not list the slot as ``absent``.
 
-    The column mask ``unwritten`` names the columns that no write sets. This is a plain aggregation, so the
+    The mask ``unwritten`` names the slots that no write sets. This is a plain aggregation, so the
     writes to a hot row are merged before they are shuffled.
     """
-    latest = {f"new_{n}": f"max_by({n}, IF({in_mask('absent', n)}, NULL, {order}))" for n in columns}
+    latest = {f"new_{n}": f"max_by({n}, IF({in_mask('absent', n)}, NULL, {order}))" for n in slots}
     return writes.groupBy(*KEY).agg(*named(**latest, unwritten="bit_and(absent)", **aggregates))
 
 
-def patched_values(columns: Sequence[str]) -> list[str]:
+def patched_values(slots: Sequence[str]) -> list[str]:
     """The values of stored rows that are outer-joined to their ``latest_fields``."""
-    return [f"IF(NOT {in_mask('unwritten', n)}, new_{n}, {n}) AS {n}" for n in columns]
+    return [f"IF(NOT {in_mask('unwritten', n)}, new_{n}, {n}) AS {n}" for n in slots]

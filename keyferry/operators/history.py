@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import KEY, VALUE_COLUMNS
+from keyferry.catalog import KEY, SLOTS
 from keyferry.functions.expressions import ROWS_BEFORE, ROWS_SO_FAR, named, over, record, seconds_between
 from keyferry.operators.decode import LOG_ORDER, changes
 from keyferry.operators.fields import latest_fields, patched_values
-from keyferry.operators.layout import per_table, union_all, with_total
+from keyferry.operators.layout import named_values, per_table, union_all, with_total
 from keyferry.operators.ordered import following, look_along, sum_before
 from keyferry.operators.replay import GUARD_COLUMNS, OFFSET_BLOCK, POSITION, REPLAY_COLUMNS
+from keyferry.storage.scratch import computed_once
 
 OUTCOMES = ["inserted", "updated", "rejected", "deleted", "delete_noop"]
 
@@ -41,9 +42,14 @@ def with_outcomes(applied: DataFrame, base: DataFrame | None = None) -> DataFram
     )
 
 
+def log_outcomes(log: DataFrame, columns: Sequence[str] = (), base: DataFrame | None = None) -> DataFrame:
+    """The changes of a raw log with ``columns`` and their outcomes. Both passes share one decoding."""
+    return with_outcomes(computed_once(changes(log, [*columns, *GUARD_COLUMNS])), base)
+
+
 def catchup_summary(base: DataFrame, log: DataFrame) -> DataFrame:
     """Per table and in total, the outcomes of replaying ``log`` on ``base`` and the rows before and after."""
-    outcomes = with_outcomes(changes(log, GUARD_COLUMNS), base).select("table_name", "outcome")
+    outcomes = log_outcomes(log, base=base).select("table_name", "outcome")
     counts = per_table(
         union_all([outcomes, base.selectExpr("table_name", "true AS in_base")]),
         rows_before="count(in_base)",
@@ -63,7 +69,7 @@ def late_changes(applied: DataFrame, base: DataFrame | None = None) -> DataFrame
 
 def row_versions(log: DataFrame) -> DataFrame:
     """Every version that an initially empty target held, numbered per row, with when and how it ended."""
-    effective = with_outcomes(changes(log, REPLAY_COLUMNS)).where("outcome != 'rejected'")
+    effective = log_outcomes(log, SLOTS).where("outcome != 'rejected'")
     linked = look_along(
         effective,
         KEY,
@@ -75,7 +81,7 @@ def row_versions(log: DataFrame) -> DataFrame:
     return linked.where("NOT deleted").selectExpr(
         *KEY,
         "earlier_versions + 1 AS version_no",
-        *VALUE_COLUMNS,
+        *named_values(),
         "source_ts AS valid_from",
         "successor.source_ts AS valid_to",
         "CASE successor.deleted WHEN true THEN 'delete' WHEN false THEN 'update' END AS ended_by",
@@ -84,17 +90,17 @@ def row_versions(log: DataFrame) -> DataFrame:
 
 def replay_by_field(base: DataFrame, log: DataFrame) -> DataFrame:
     """The live rows if an accepted upsert sets only the fields that its image holds."""
-    judged = with_outcomes(changes(log, [*REPLAY_COLUMNS, "absent"]), base)
+    judged = log_outcomes(log, [*SLOTS, "absent"], base)
     # A delete sets every column to null.
     writes = judged.where("outcome != 'rejected'").selectExpr(
         *KEY, *REPLAY_COLUMNS, "IF(deleted, 0L, absent) AS absent", f"{POSITION} AS position"
     )
     merged = latest_fields(
-        writes, "position", VALUE_COLUMNS, last=f"max_by({record(*GUARD_COLUMNS)}, position)"
+        writes, "position", SLOTS, last=f"max_by({record(*GUARD_COLUMNS)}, position)"
     )
     live = base.join(merged, KEY, "full").where("last.deleted IS NOT TRUE")
     return live.selectExpr(
-        *KEY, *patched_values(VALUE_COLUMNS), "coalesce(last.source_ts, source_ts) AS source_ts"
+        *KEY, *patched_values(SLOTS), "coalesce(last.source_ts, source_ts) AS source_ts"
     )
 
 

@@ -1,12 +1,12 @@
-"""Bringing rows of different tables into the common layout, and reporting per table."""
+"""Converting between the named and the packed layout, and reporting per table."""
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import COLUMN_TYPES, KEY, TABLES, VALUE_COLUMNS, Table, tables_with
-from keyferry.functions.expressions import named, one_of
+from keyferry.catalog import KEY, SLOT_COLUMNS, SLOT_OF, SLOT_TYPES, SLOTS, TABLES, VALUE_COLUMNS, Table, tables_with
+from keyferry.functions.expressions import choose, named, one_of
 from keyferry.functions.json_fields import read_as
 
 TOTAL = "TOTAL"
@@ -23,13 +23,42 @@ def in_tables(tables: Iterable[Table] = TABLES) -> str:
     return one_of("table_name", (table.name for table in tables))
 
 
-def to_common_layout(rows: DataFrame, table: Table, *more: str) -> DataFrame:
-    """Rows of one table in the common layout, followed by the expressions ``more``."""
+def pack(rows: DataFrame) -> DataFrame:
+    """Rows with named columns in the packed layout. Value columns that they lack are null."""
+    present = rows.columns
     values = [
-        name if name in table.column_names else f"CAST(NULL AS {COLUMN_TYPES[name]}) AS {name}"
-        for name in VALUE_COLUMNS
+        f"coalesce({', '.join([*(name for name in names if name in present), f'CAST(NULL AS {SLOT_TYPES[slot]})'])})"
+        f" AS {slot}"
+        for slot, names in SLOT_COLUMNS.items()
     ]
-    return rows.selectExpr(f"'{table.name}' AS table_name", "id", *values, *more)
+    return rows.selectExpr(*KEY, *values, *(name for name in present if name not in {*KEY, *VALUE_COLUMNS}))
+
+
+def value_of(column: str, prefix: str = "") -> str:
+    """The value of a named column in a packed row."""
+    tables, slot = tables_with(column), prefix + SLOT_OF[column]
+    return slot if SLOT_OF[column] == column else f"IF({in_tables(tables)}, {slot}, NULL)"
+
+
+def named_values() -> list[str]:
+    """The expressions that select all value columns of the named layout from packed rows."""
+    return [f"{value_of(name)} AS {name}" for name in VALUE_COLUMNS]
+
+
+def unpack(rows: DataFrame, table: Table | None = None) -> DataFrame:
+    """Packed rows in the named layout, or with only the columns of the one ``table`` that they belong to."""
+    values = [f"{SLOT_OF[name]} AS {name}" for name in table.column_names] if table else named_values()
+    return rows.selectExpr(*KEY, *values, *(name for name in rows.columns if name not in {*KEY, *SLOTS}))
+
+
+def column_names(slots: Sequence[str] = SLOTS) -> str:
+    """An array of the columns that a row's table keeps in ``slots``, with null for a slot that it leaves empty."""
+
+    def of_table(table: Table) -> str:
+        names = {SLOT_OF[name]: f"'{name}'" for name in table.column_names}
+        return f"array({', '.join(names.get(slot, 'NULL') for slot in slots)})"
+
+    return choose("table_name", {table.name: of_table(table) for table in TABLES})
 
 
 def prefixed(rows: DataFrame, prefix: str, *more: str) -> DataFrame:
@@ -42,50 +71,56 @@ def both_sides(source: DataFrame, target: DataFrame) -> DataFrame:
     return union_all([source.selectExpr("*", "true AS is_source"), target.selectExpr("*", "false AS is_source")])
 
 
-def column_mask(condition: Callable[[str], str], columns: Sequence[str] = VALUE_COLUMNS) -> str:
-    """An integer with one bit per value column, set where ``condition(column)`` holds."""
-    bits = [f"IF({condition(name)}, {1 << VALUE_COLUMNS.index(name)}L, 0L)" for name in columns]
+def slot_mask(condition: Callable[[str], str], slots: Sequence[str] = SLOTS) -> str:
+    """An integer with one bit per slot, set where ``condition(slot)`` holds."""
+    bits = [f"IF({condition(slot)}, {1 << SLOTS.index(slot)}L, 0L)" for slot in slots]
     return f"({' | '.join(bits or ['0L'])})"
 
 
-def in_mask(mask: str, column: str) -> str:
-    """Whether a ``column_mask`` has the bit of ``column`` set."""
-    return f"({mask} & {1 << VALUE_COLUMNS.index(column)}L != 0)"
+def in_mask(mask: str, slot: str) -> str:
+    """Whether a ``slot_mask`` has the bit of ``slot`` set."""
+    return f"({mask} & {1 << SLOTS.index(slot)}L != 0)"
 
 
-def with_values(frame: DataFrame, fields: str, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
-    """Read value columns from the raw JSON field map ``fields``, by the types of each row's table.
+def with_values(frame: DataFrame, fields: str, slots: Sequence[str] = SLOTS) -> DataFrame:
+    """Fill ``slots`` from the raw JSON field map ``fields``, by the declared schema of each row's table.
 
-    Also adds the column masks ``absent`` and ``unfit``, which tell why a value is null.
+    Also adds the slot masks ``absent`` and ``unfit``, which tell why a value is null.
     """
-    owned = {name: in_tables(tables_with(name)) for name in columns}
-    raw = frame.selectExpr("*", *(f"IF({owned[n]}, {fields}['{n}'], NULL) AS _raw_{n}" for n in columns))
-    readers = {name: read_as(f"_raw_{name}", COLUMN_TYPES[name]) for name in columns}
-    if len(columns) > 6:
-        readers[columns[0]] = f"IF(_raw_{columns[0]} IS NULL, NULL, transform(array({readers[columns[0]]}), value -> value)[0])"
-    typed = raw.selectExpr("*", *(f"{reader} AS {name}" for name, reader in readers.items()))
-    absent = column_mask(
-        lambda n: f"_raw_{n} IS NULL AND {owned[n]} AND map_contains_key({fields}, '{n}') IS NOT TRUE", columns
+    name = {slot: f"get(_names, {index})" for index, slot in enumerate(slots)}
+    absent = slot_mask(
+        lambda slot: f"_raw_{slot} IS NULL AND {name[slot]} IS NOT NULL"
+        f" AND map_contains_key({fields}, {name[slot]}) IS NOT TRUE",
+        slots,
+    )
+    unfit = slot_mask(lambda slot: f"_raw_{slot} IS NOT NULL AND {slot} IS NULL", slots)
+    return (
+        frame.selectExpr("*", f"{column_names(slots)} AS _names")
+        .selectExpr("*", *(f"{fields}[{name[slot]}] AS _raw_{slot}" for slot in slots))
+        .selectExpr("*", *(f"{read_as(f'_raw_{slot}', SLOT_TYPES[slot])} AS {slot}" for slot in slots), f"{absent} AS absent")
+        .selectExpr(*frame.columns, *slots, "absent", f"{unfit} AS unfit")
     )
-    unfit = column_mask(lambda n: f"_raw_{n} IS NOT NULL AND {n} IS NULL", columns)
-    return typed.selectExpr(*frame.columns, *columns, f"{absent} AS absent", f"{unfit} AS unfit")
-
 
-def per_table(rows: DataFrame, tables: Sequence[Table] = TABLES, /, **aggregates: str) -> DataFrame:
-    """Aggregate by ``table_name``, with a result row for empty tables too.
 
-    Each table gets one padding row of nulls, so count a column rather than ``*``.
-    """
+def padded(rows: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
+    """``rows`` and one row of nulls per table, so that an aggregation gives a result for empty tables too."""
     names = ", ".join(f"('{table.name}')" for table in tables)
     padding = rows.sparkSession.sql(f"SELECT * FROM VALUES {names} AS padding(table_name)")
-    return union_all([rows, padding.coalesce(1)]).groupBy("table_name").agg(*named(**aggregates))
+    return union_all([rows, padding.coalesce(1)])
+
+
+def per_table(rows: DataFrame, tables: Sequence[Table] = TABLES, /, **aggregates: str) -> DataFrame:
+    """Aggregate the ``padded`` rows by ``table_name``. Because of the padding, count a column rather than ``*``."""
+    return padded(rows, tables).groupBy("table_name").agg(*named(**aggregates))
 
 
 def with_total(report: DataFrame, **aggregates: str) -> DataFrame:
     """Add a ``TOTAL`` row to a per-table report. Columns are summed unless ``aggregates`` says otherwise."""
     measures = [name for name in report.columns if name != "table_name"]
+    # A report has one row per table, so it is totalled in the task that finishes it, without another shuffle.
     return (
-        report.selectExpr(f"explode(array(table_name, '{TOTAL}')) AS table_name", *measures)
+        report.coalesce(1)
+        .selectExpr(f"explode(array(table_name, '{TOTAL}')) AS table_name", *measures)
         .groupBy("table_name")
         .agg(*named(**{name: aggregates.get(name, f"sum({name})") for name in measures}))
     )

@@ -11,7 +11,7 @@ are first worked off per block of offsets, so a hot row never ends up in one tas
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyferry.catalog import DATA_COLUMNS, KEY, VALUE_COLUMNS, VERSION_COLUMNS
+from keyferry.catalog import DATA_SLOTS, KEY, SLOTS, VERSION_COLUMNS
 from keyferry.functions.expressions import ALL_ROWS, ROWS_BEFORE, named, one_row_each, over, record
 from keyferry.operators.decode import CONTENT, LOG_ORDER, MESSAGE, changes
 from keyferry.operators.layout import FLAW_MASKS, per_table, prefixed, union_all
@@ -20,7 +20,7 @@ from keyferry.operators.ordered import counter_block, first_per_group
 POSITION = record(*LOG_ORDER)
 OFFSET_BLOCK = counter_block("offset_no")
 GUARD_COLUMNS = ["deleted", "source_ts"]
-REPLAY_COLUMNS = [*VALUE_COLUMNS, *GUARD_COLUMNS]
+REPLAY_COLUMNS = [*SLOTS, *GUARD_COLUMNS]
 
 _LATEST_FIRST = [f"{column} DESC" for column in LOG_ORDER]
 _BEST_FIRST = ["deleted", "source_ts DESC", *_LATEST_FIRST]
@@ -56,7 +56,7 @@ def contenders(applied: DataFrame) -> DataFrame:
 def overlay(base: DataFrame | None, resolved: DataFrame) -> DataFrame:
     """The rows that are live after replaying ``resolve``-d changes on ``base``, which has one row per key.
 
-    Returns the common layout, ``source_ts`` and the winner's log position, null where the base row stays.
+    Returns the packed layout, ``source_ts`` and the winner's log position, null where the base row stays.
     """
     if base is None:
         return resolved.where("NOT deleted").selectExpr(*KEY, *VERSION_COLUMNS, *LOG_ORDER)
@@ -104,8 +104,8 @@ def deleted_keys(log: DataFrame, target_keys: DataFrame) -> DataFrame:
 
 def ordering_conflicts(log: DataFrame) -> DataFrame:
     """The rows where the guard keeps another upsert than the one committed last."""
-    images = changes(log, ["op", *DATA_COLUMNS, *GUARD_COLUMNS]).selectExpr(
-        *KEY, *LOG_ORDER, "op", *GUARD_COLUMNS, f"{record(*DATA_COLUMNS)} AS content"
+    images = changes(log, ["op", *DATA_SLOTS, *GUARD_COLUMNS]).selectExpr(
+        *KEY, *LOG_ORDER, "op", *GUARD_COLUMNS, f"{record(*DATA_SLOTS)} AS content"
     )
     resolved = resolve(images, last=record(*LOG_ORDER, "source_ts", "op", "content"))
     return resolved.where("offset_no != last.offset_no OR partition_no != last.partition_no").select(

@@ -35,8 +35,8 @@ def salted_join(
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
-def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
-    """Left-join ``facts`` that are usually few: broadcast if a count shows that they are, else salted."""
+def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+    """Join ``facts`` that are usually few: broadcast if a count shows that they are, else as ``salted_join``."""
     if facts.count() <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(facts), list(on), "left")
-    return salted_join(rows, facts, on, spread_by, "left")
+        return rows.join(F.broadcast(facts), list(on), how)
+    return salted_join(rows, facts, on, spread_by, how)

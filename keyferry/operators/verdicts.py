@@ -4,15 +4,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import AUDITED_TABLES, IS_MARKER, KEY, MARKER_STATUS, ORDERS, TABLES
+from keyferry.catalog import AUDITED_TABLES, IS_MARKER, KEY, MARKER_STATUS, ORDERS, SLOT_OF, TABLES
 from keyferry.functions.expressions import instant, named, one_row_each, pass_if, record
 from keyferry.operators.checksums import TOTAL_TOLERANCE, audited_amount, with_range
-from keyferry.operators.chunks import CHUNK, filled_chunks, finished_chunks, with_chunk
+from keyferry.operators.chunks import CHUNK, finished_chunks, unfinished_chunks, with_chunk
 from keyferry.operators.decode import SUBSCRIBED, TABLE_OF_TOPIC, delivered_changes
 from keyferry.operators.layout import in_tables, per_table, union_all, with_total
 from keyferry.operators.offsets import offset_words, with_consumed
 
 OVERALL = "overall"
+ALL_TABLES = "ALL"
 # This check is reported but does not count towards the overall verdict.
 ADVISORY_CHECK = "marker"
 
@@ -60,10 +61,11 @@ def validation_checks(pairs: DataFrame, source_keys: DataFrame) -> DataFrame:
         )
         for name, (tables, failures, details) in _CHECKS.items()
     ]
-    results = _table_measures(pairs, source_keys).selectExpr("table_name", one_row_each(checks)).where("applies")
+    one_per_table = _table_measures(pairs, source_keys).coalesce(1)
+    results = one_per_table.selectExpr("table_name", one_row_each(checks)).where("applies")
     towards_overall = record(
         check_name=f"'{OVERALL}'",
-        table_name="'ALL'",
+        table_name=f"'{ALL_TABLES}'",
         failures=f"bigint(failures > 0 AND check_name != '{ADVISORY_CHECK}')",
         details="'{}'",
     )
@@ -92,7 +94,7 @@ def cutover_readiness(
     pairs: DataFrame, source_keys: DataFrame, log: DataFrame, positions: DataFrame, attempts: DataFrame
 ) -> DataFrame:
     """Per table and in total, whether the copy has finished, the log is drained and the data are equal."""
-    pending = filled_chunks(source_keys).join(finished_chunks(attempts), CHUNK, "anti")
+    pending = unfinished_chunks(source_keys, attempts)
     waiting = offset_words(with_consumed(log.where(SUBSCRIBED), positions).where("NOT consumed"))
     obstacles = union_all(
         [
@@ -125,8 +127,8 @@ def _table_measures(pairs: DataFrame, source_keys: DataFrame) -> DataFrame:
         "kind = 'changed' AS changed",
         f"{audited_amount()} AS source_amount",
         f"{audited_amount('target_')} AS target_amount",
-        f"IF({in_tables([ORDERS])}, status, NULL) AS source_status",
-        f"IF({in_tables([ORDERS])}, target_status, NULL) AS target_status",
+        f"IF({in_tables([ORDERS])}, {SLOT_OF['status']}, NULL) AS source_status",
+        f"IF({in_tables([ORDERS])}, target_{SLOT_OF['status']}, NULL) AS target_status",
     )
     cells = with_range(rows, source_keys).groupBy("table_name", "range_start", "source_status", "target_status")
     facets = [

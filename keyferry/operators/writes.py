@@ -9,15 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyferry.catalog import DATA_COLUMNS, KEY, TABLES, Table, tables_with
-from keyferry.functions.expressions import named, record
+from keyferry.catalog import DATA_SLOTS, KEY, SLOT_OF, TABLES, Table, tables_with
+from keyferry.functions.expressions import choose, named, record
 from keyferry.functions.json_fields import with_json
 from keyferry.operators.fields import latest_fields, patched_values
 from keyferry.operators.layout import in_mask, in_tables, per_table, with_values
 from keyferry.operators.ordered import counter_block, look_along, sum_before
 from keyferry.operators.skew import salted_join
 
-_DEFAULTS = {column.name: column.default for table in TABLES for column in table.columns if column.default}
 _HAS_UPDATED_AT = in_tables(tables_with("updated_at"))
 
 
@@ -28,9 +27,9 @@ def requests_to(requests: DataFrame, verb: str, tables: Sequence[Table] = TABLES
     return chosen.selectExpr("request_id", "table_name", "row_id AS id", *payload).distinct()
 
 
-def with_payload(requests: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
-    """Add the payload's ``columns`` as ``with_values`` does, and ``fields``, null if it is no JSON object."""
-    return with_values(with_json(requests, "payload", "fields"), "fields", columns)
+def with_payload(requests: DataFrame) -> DataFrame:
+    """Add the payload's values as ``with_values`` does, and ``fields``, which is null if it is no JSON object."""
+    return with_values(with_json(requests, "payload", "fields"), "fields", DATA_SLOTS)
 
 
 def new_rows(inserts: DataFrame, keys: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def new_rows(inserts: DataFrame, keys: DataFrame) -> DataFrame:
         "request_id",
         "table_name",
         "highest + ahead + 1 AS id",
-        *(f"{_or_default(name)} AS {name}" for name in DATA_COLUMNS),
+        *(f"{_or_default(slot)} AS {slot}" for slot in DATA_SLOTS),
         "requested_at AS created_at",
         f"IF({_HAS_UPDATED_AT}, requested_at, NULL) AS updated_at",
     )
@@ -55,9 +54,9 @@ def upserted(rows: DataFrame, table: Table, upserts: DataFrame, on_conflict: Seq
     An upsert inserts its whole payload; if the id exists it sets only ``on_conflict`` and updated_at.
     """
     columns = [column.name for column in table.data_columns]
-    values = {name: _or_default(name) if name in columns else "requested_at" for name in table.column_names}
+    values = {name: _or_default(SLOT_OF[name]) if name in columns else "requested_at" for name in table.column_names}
     reset = {name: value for name, value in values.items() if name in {*on_conflict, "updated_at"}}
-    net = with_payload(upserts.where("id IS NOT NULL"), columns).groupBy("id")
+    net = with_payload(upserts.where("id IS NOT NULL")).groupBy("id")
     net = net.agg(
         *named(first=f"min_by({record(**values)}, request_id)", last=f"max_by({record(**reset)}, request_id)")
     )
@@ -74,14 +73,14 @@ def upserted(rows: DataFrame, table: Table, upserts: DataFrame, on_conflict: Seq
 
 
 def patched(rows: DataFrame, updates: DataFrame) -> DataFrame:
-    """Rows in the common layout after updates by id, each with the number of ``patches`` applied to it."""
+    """Packed rows after updates by id, each with the number of ``patches`` applied to it."""
     readable = with_payload(updates.where("id IS NOT NULL")).where("fields IS NOT NULL")
     net = latest_fields(
-        readable, "request_id", DATA_COLUMNS, applied="count(*)", touched_at="max_by(requested_at, request_id)"
+        readable, "request_id", DATA_SLOTS, applied="count(*)", touched_at="max_by(requested_at, request_id)"
     )
     return rows.join(net, KEY, "left").selectExpr(
         *KEY,
-        *patched_values(DATA_COLUMNS),
+        *patched_values(DATA_SLOTS),
         "created_at",
         f"IF({_HAS_UPDATED_AT}, coalesce(touched_at, updated_at), NULL) AS updated_at",
         "coalesce(applied, 0) AS patches",
@@ -100,6 +99,7 @@ def delete_outcomes(keys: DataFrame, deletes: DataFrame) -> DataFrame:
     )
 
 
-def _or_default(name: str) -> str:
+def _or_default(slot: str) -> str:
     """Only an absent field takes its column's default; a null or unfit one stays null."""
-    return f"IF({in_mask('absent', name)}, {_DEFAULTS[name]}, {name})" if name in _DEFAULTS else name
+    defaults = {t.name: c.default for t in TABLES for c in t.columns if c.default and SLOT_OF[c.name] == slot}
+    return f"IF({in_mask('absent', slot)}, {choose('table_name', defaults)}, {slot})" if defaults else slot

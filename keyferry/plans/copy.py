@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, Observation
 from keyferry.catalog import CHUNK_WIDTH, KEY, TABLES, Table
 from keyferry.functions.expressions import MAX_LONG, MIN_LONG, instant, named
 from keyferry.operators.chunks import CHUNK, balanced_cuts, finished_chunks, with_chunk
-from keyferry.operators.layout import TOTAL, in_tables
+from keyferry.operators.layout import TOTAL, in_tables, unpack
 from keyferry.operators.snapshot import merge_guarded, with_late_fates, with_offer_actions
 from keyferry.session import overlapped
 from keyferry.sources.logs import CHECKPOINT_FILES, CHUNK_LOG
 from keyferry.sources.tables import Source
 from keyferry.storage.files import write_report
 from keyferry.storage.store import ConflictError, Dataset, Transaction
-from keyferry.storage.target import BASE, CHANGES, Target
+from keyferry.storage.target import BASE, Target
 
 logger = logging.getLogger(__name__)
 
@@ -125,8 +125,7 @@ class BulkCopy:
         # Rows beyond everything copied so far cannot clash, so they go to the base without a shuffle.
         appended = wave.first_id > self.target.copied_up_to(table)
         if appended:
-            own_columns = rows.selectExpr(*KEY, *table.column_names, "source_ts")
-            stored = transaction.append(BASE, own_columns, table).selectExpr(*KEY, "'inserted' AS action")
+            stored = transaction.append(BASE, unpack(rows, table), table).selectExpr(*KEY, "'inserted' AS action")
         else:
             offered = with_offer_actions(rows, self.target.rows(table).where(in_wave))
             stored = self.target.offer(transaction, offered, table)
@@ -194,7 +193,7 @@ def merge_snapshot(source: Source, target: Target) -> DataFrame:
     written = Observation()
     counts = {t.name: f"count_if({in_tables([t])} AND action IN ('inserted', 'updated'))" for t in TABLES}
     with target.begin() as transaction:
-        merged = merge_guarded(source.rows(), target.read(BASE))
+        merged = merge_guarded(source.rows(), target.base())
         stored = target.rebase(transaction, merged.observe(written, *named(**counts)))
     write_report(source.spark, target.reports, "merge", {"rows_written": written.get})
     return stored
@@ -206,7 +205,7 @@ def land_late_snapshot(source: Source, target: Target) -> DataFrame:
     Returns each source row's key with its ``fate``.
     """
     with target.begin() as transaction:
-        fates = with_late_fates(source.rows(), target.read(CHANGES))
+        fates = with_late_fates(source.rows(), target.changes())
         admitted = fates.where("fate IN ('inserted', 'stored')").drop("fate")
         if target.has_snapshot():
             target.offer(transaction, admitted)

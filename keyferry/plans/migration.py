@@ -13,11 +13,12 @@ from keyferry.operators.layout import FLAW_MASKS
 from keyferry.operators.offsets import committed_positions
 from keyferry.plans.copy import BulkCopy
 from keyferry.plans.validate import Verdict, validate
+from keyferry.session import side_by_side
 from keyferry.sources.feeds import Feed
 from keyferry.sources.inputs import Inputs
 from keyferry.sources.tables import Source
 from keyferry.storage.target import Target
-from keyferry.streaming.consumer import catch_up, consume
+from keyferry.streaming.consumer import catch_up, consume, progress
 
 
 class UnreachableError(RuntimeError):
@@ -28,10 +29,15 @@ def migrate(source: Source, feed: Feed, target: Target) -> Verdict:
     """Copy the tables, replay the feed until it is drained, and validate.
 
     Capture must have begun before the source was exported, so that the feed holds all that the copy misses.
+    Copied rows always rank before changes, so the backlog is replayed while the copy runs; what has arrived
+    meanwhile is replayed afterwards.
     """
     check_reachable(source, feed, target)
-    BulkCopy(source, target).run()
-    consume(feed, target)
+    copy = BulkCopy(source, Target(target.spark, target.path))
+    side_by_side(target.spark, [copy.run, partial(consume, feed, target)])
+    if feed.lag(progress(target).get("deliveries", 0)) != 0:
+        consume(feed, target)
+    target.refresh()
     return validate(source, target.rows(), target.reports)
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from keyferry.catalog import KEY, ROW_SCHEMA
 from keyferry.operators.compare import pair, repair_plan
-from keyferry.operators.verdicts import OVERALL, validation_checks
+from keyferry.operators.layout import pack, unpack
+from keyferry.operators.verdicts import ALL_TABLES, OVERALL, validation_checks
 from keyferry.sources.tables import Source
 from keyferry.storage.files import write_report
-from keyferry.storage.scratch import computed_once
 from keyferry.storage.store import Dataset
 from keyferry.storage.target import Target
 
@@ -31,16 +31,16 @@ class Verdict:
 
 def validate(source: Source, target_rows: DataFrame, report_folder: str) -> Verdict:
     """Run every check, whether or not others fail, and write the report. Neither side is changed."""
-    checks = computed_once(validation_checks(pair(source.rows(), target_rows), source.keys()))
-    lines = {(line.check_name, line.table_name): line for line in checks.collect()}
-    status = lines.pop((OVERALL, "ALL")).status
+    # There is one line per check and table, however large the tables are.
+    lines = validation_checks(pair(source.rows(), target_rows), source.keys()).toArrow()
     report: dict[str, dict] = {}
-    for (check_name, table_name), line in sorted(lines.items()):
-        details = json.loads(line.details, parse_float=str)
-        report.setdefault(check_name, {})[table_name] = {"status": line.status, "failures": line.failures, **details}
+    for line in lines.to_pylist():
+        check_name, table_name, details = (line.pop(name) for name in ("check_name", "table_name", "details"))
+        report.setdefault(check_name, {})[table_name] = line | json.loads(details, parse_float=str)
+    status = report.pop(OVERALL)[ALL_TABLES]["status"]
     path = write_report(source.spark, report_folder, "validation", {"status": status, "checks": report})
     logger.info("validation: %s, see %s", status, path)
-    return Verdict(status == "PASS", checks.drop("details"), path)
+    return Verdict(status == "PASS", source.spark.createDataFrame(lines).drop("details"), path)
 
 
 def repair(source: Source, target: Target) -> tuple[DataFrame, Verdict]:
@@ -50,6 +50,7 @@ def repair(source: Source, target: Target) -> tuple[DataFrame, Verdict]:
     """
     target.compact()
     with target.begin() as transaction:
-        plan = transaction.append(REPAIRS, repair_plan(pair(source.rows(), target.rows()), source.exported_at))
+        plan = repair_plan(pair(source.rows(), target.rows()), source.exported_at)
+        plan = pack(transaction.append(REPAIRS, unpack(plan)))
         target.overwrite(transaction, plan.where("action != 'skip'").selectExpr("*", "action = 'delete' AS deleted"))
     return plan.select(*KEY, "action"), validate(source, target.rows(), target.reports)

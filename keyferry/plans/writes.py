@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyferry.catalog import KEY, TABLES, Table
+from keyferry.catalog import KEY, ROW_COLUMNS, TABLES, Table
 from keyferry.operators import constraints, writes
-from keyferry.operators.layout import in_tables, per_table
+from keyferry.operators.layout import in_tables, per_table, unpack
 from keyferry.session import side_by_side
 from keyferry.storage.store import Dataset, Transaction
 from keyferry.storage.working_copy import ROWS, WorkingCopy
@@ -24,9 +24,9 @@ def insert_rows(copy: WorkingCopy, requests: DataFrame) -> DataFrame:
         inserts = writes.requests_to(requests, "insert").join(copy.store.read(INSERTED), "request_id", "anti")
 
         def append() -> DataFrame:
-            added = transaction.append(ROWS, writes.new_rows(inserts, copy.keys()))
+            added = transaction.append(ROWS, unpack(writes.new_rows(inserts, copy.keys())))
             transaction.append(INSERTED, added.select("request_id", *KEY))
-            return added
+            return added.selectExpr("request_id", *ROW_COLUMNS)
 
         first_writes = [
             partial(copy.replace, transaction, copy.read(t), [t]) for t in TABLES if not copy.is_stored(t)
@@ -46,7 +46,8 @@ def upsert_rows(copy: WorkingCopy, requests: DataFrame, table: Table, on_conflic
 def patch_rows(copy: WorkingCopy, requests: DataFrame) -> DataFrame:
     """Apply the update requests. Returns all stored tables with each row's number of ``patches``."""
     with copy.store.begin() as transaction:
-        return copy.replace(transaction, writes.patched(copy.rows(), writes.requests_to(requests, "update")), TABLES)
+        rows = writes.patched(copy.rows(), writes.requests_to(requests, "update"))
+        return copy.replace(transaction, unpack(rows), TABLES)
 
 
 def delete_rows(copy: WorkingCopy, requests: DataFrame, tables: Sequence[Table]) -> DataFrame:

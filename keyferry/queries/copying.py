@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyferry.catalog import CLOCK_COLUMNS, MONEY_COLUMNS, ROW_COLUMNS
+from keyferry.catalog import CLOCK_COLUMNS, KEY, MONEY_COLUMNS, ROW_COLUMNS
 from keyferry.functions.expressions import named
 from keyferry.operators import chunks, progress
 from keyferry.operators.documents import ID_FIELD, STORED_TIME_FIELD
+from keyferry.operators.layout import named_values
 from keyferry.plans.copy import BulkCopy, merge_snapshot
 from keyferry.plans.export import export_documents
 from keyferry.sources.inputs import Inputs
@@ -17,7 +18,7 @@ def bulk_copy(spark: SparkSession, folder: str, output: str | None = None) -> Da
     """Copy the source tables into a target, with checkpoints. Returns the stored rows."""
     target = Target(spark, output or scratch_folder(spark))
     BulkCopy(Inputs(spark, folder).source, target).run()
-    return target.rows().selectExpr(*ROW_COLUMNS, "source_ts")
+    return target.rows().selectExpr(*KEY, *named_values(), "source_ts")
 
 
 def bulk_copy_guarded(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyferry.catalog import ROW_COLUMNS
+from keyferry.catalog import KEY
 from keyferry.operators import progress, verdicts
 from keyferry.operators.compare import pair
 from keyferry.operators.documents import read_documents
+from keyferry.operators.layout import named_values
 from keyferry.operators.offsets import committed_positions
 from keyferry.operators.snapshot import with_liveness
 from keyferry.plans.export import generate_tables
@@ -21,7 +22,7 @@ def migration_run(spark: SparkSession, folder: str, output: str | None = None) -
     """Copy the tables, replay the change log and validate. Returns the target's rows, whatever the verdict."""
     inputs, target = Inputs(spark, folder), Target(spark, output or scratch_folder(spark))
     migrate(inputs.source, inputs.change_feed(), target)
-    return target.rows().selectExpr(*ROW_COLUMNS, "source_ts")
+    return target.rows().selectExpr(*KEY, *named_values(), "source_ts")
 
 
 def crash_recovery(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -77,4 +78,4 @@ def synthetic_tables(spark: SparkSession, folder: str, output: str | None = None
     """Write stand-in tables as large as the source, for a rehearsal without real data. Returns their rows."""
     source, output = Inputs(spark, folder).source, output or scratch_folder(spark)
     generate_tables(spark, output, source.sizes(), seed)
-    return ParquetSource(spark, output, source.exported_at).rows().drop("source_ts")
+    return ParquetSource(spark, output, source.exported_at).rows().selectExpr(*KEY, *named_values())

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyferry.catalog import AUDITED_TABLES, CUSTOMERS, KEY, ORDERS, TABLES, VALUE_COLUMNS, Table, tables_with
+from keyferry.catalog import AUDITED_TABLES, CUSTOMERS, KEY, ORDERS, TABLES, VALUE_COLUMNS, Table, slots_of, tables_with
 from keyferry.functions.expressions import choose, instant
 from keyferry.operators import audits, checksums, compare, drift, keys
 from keyferry.operators.chunks import with_chunk
@@ -57,7 +57,7 @@ def missing_keys(spark: SparkSession, folder: str) -> DataFrame:
 def extra_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without a source row, and whether it was written after the export."""
     inputs = Inputs(spark, folder)
-    extra = read_documents(inputs.documents().join(inputs.source.keys(), KEY, "anti"), columns=[])
+    extra = read_documents(inputs.documents().join(inputs.source.keys(), KEY, "anti"), slots=[])
     after_export = f"(source_ts > {instant(inputs.source.exported_at)}) IS TRUE AS after_export"
     return extra.selectExpr(*KEY, "source_ts AS stored_ts", after_export)
 
@@ -157,7 +157,7 @@ def duplicate_emails(spark: SparkSession, folder: str) -> DataFrame:
 
 def not_null_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many documents lack a value in each required column."""
-    return audits.null_violations(read_documents(Inputs(spark, folder).documents(), audits.REQUIRED_COLUMNS))
+    return audits.null_violations(read_documents(Inputs(spark, folder).documents(), slots_of(audits.REQUIRED_COLUMNS)))
 
 
 def _keys(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -170,4 +170,4 @@ def _rows(
 ) -> tuple[DataFrame, DataFrame]:
     """The source rows of ``tables`` and their documents, of which only ``columns`` are read."""
     inputs = Inputs(spark, folder)
-    return inputs.source.rows(tables), read_documents(inputs.documents().where(in_tables(tables)), columns)
+    return inputs.source.rows(tables), read_documents(inputs.documents().where(in_tables(tables)), slots_of(columns))

@@ -5,11 +5,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyferry.catalog import ROW_COLUMNS
+from keyferry.catalog import KEY, ROW_COLUMNS
 from keyferry.functions.expressions import instant
 from keyferry.operators import history, replay
 from keyferry.operators.decode import CONTENT, MESSAGE, changes, classify, delivered_changes
-from keyferry.operators.replay import GUARD_COLUMNS, REPLAY_COLUMNS
+from keyferry.operators.layout import named_values, unpack
+from keyferry.operators.replay import REPLAY_COLUMNS
 from keyferry.operators.snapshot import with_liveness
 from keyferry.plans.copy import land_late_snapshot
 from keyferry.plans.export import export_compacted_log
@@ -23,7 +24,7 @@ DEFAULT_RESTORE_POINT = datetime(2025, 3, 3, 10, 30, tzinfo=UTC)
 
 def change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """What each change does to an initially empty target, and the stored time that it meets."""
-    judged = history.with_outcomes(changes(Inputs(spark, folder).change_log(), ["op", *GUARD_COLUMNS]))
+    judged = history.log_outcomes(Inputs(spark, folder).change_log(), ["op"])
     return judged.select("table_name", "partition_no", "offset_no", "id", "op", "source_ts", "stored_ts", "outcome")
 
 
@@ -53,7 +54,8 @@ def target_as_of(spark: SparkSession, folder: str, moment: datetime = DEFAULT_RE
     """The tables as the snapshot and the changes published before ``moment`` leave them."""
     inputs = Inputs(spark, folder)
     published = changes(inputs.change_log().where(f"msg_ts < {instant(moment)}"), REPLAY_COLUMNS)
-    return replay.overlay(inputs.source.rows(), replay.resolve(published)).selectExpr(*ROW_COLUMNS, "source_ts")
+    restored = replay.overlay(inputs.source.rows(), replay.resolve(published))
+    return restored.selectExpr(*KEY, *named_values(), "source_ts")
 
 
 def replay_in_log_order(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -90,7 +92,7 @@ def target_compaction(spark: SparkSession, folder: str, output: str | None = Non
     if not target.has_snapshot():
         with target.begin() as transaction:
             store_base = partial(target.rebase, transaction, inputs.source.rows())
-            store_changes = partial(transaction.append, CHANGES, changes(inputs.change_log(), REPLAY_COLUMNS))
+            store_changes = partial(transaction.append, CHANGES, unpack(changes(inputs.change_log(), REPLAY_COLUMNS)))
             side_by_side(spark, [store_base, store_changes])
     base, applied = target.read(BASE), target.read(CHANGES)
     target.compact()

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyferry.catalog import ROW_COLUMNS
+from keyferry.catalog import KEY
+from keyferry.operators.layout import named_values
 from keyferry.operators.offsets import committed_positions, partition_lag
 from keyferry.operators.readings import QUIET_SECONDS
 from keyferry.sources.feeds import Feed
@@ -19,7 +20,7 @@ def change_replay(spark: SparkSession, folder: str, output: str | None = None) -
     """Consume the log into a target. Returns the live rows with the position of the change that won."""
     target = Target(spark, output or scratch_folder(spark))
     consume(Inputs(spark, folder).change_feed(), target)
-    return target.rows().selectExpr(*ROW_COLUMNS, "source_ts", "partition_no", "offset_no")
+    return target.rows().selectExpr(*KEY, *named_values(), "source_ts", "partition_no", "offset_no")
 
 
 def change_replay_resume(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -27,7 +28,7 @@ def change_replay_resume(spark: SparkSession, folder: str, output: str | None =
     inputs, target = Inputs(spark, folder), Target(spark, output or scratch_folder(spark))
     target.adopt(inputs.documents(), committed_positions(inputs.offset_commits()))
     consume(inputs.change_feed(), target)
-    return target.rows().selectExpr(*ROW_COLUMNS, "source_ts", "IF(offset_no IS NULL, 'target', 'log') AS origin")
+    return target.rows().selectExpr(*KEY, *named_values(), "source_ts", "IF(offset_no IS NULL, 'target', 'log') AS origin")
 
 
 def replay_timed_run(

@@ -33,6 +33,7 @@ class FileFeed(Feed):
         self.spark = spark
         self.path = path.rstrip("/")
         self.batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        self._counted_files: set[str] = set()
         self._published = 0
 
     def stream(self) -> DataFrame:
@@ -44,9 +45,11 @@ class FileFeed(Feed):
         return deliveries.repartition(tasks, "partition_no", "offset_no") if tasks else deliveries
 
     def lag(self, deliveries_read: int) -> int:
-        """The backlog as last counted. The files are counted again only once that has been worked off."""
+        """The backlog as last counted. It is counted again only once that is worked off and there are new files."""
         if deliveries_read >= self._published:
-            self._published = self._at_rest().count()
+            log = self._at_rest()
+            if (files := set(log.inputFiles())) != self._counted_files:
+                self._counted_files, self._published = files, log.count()
         return max(self._published - deliveries_read, 0)
 
     def _at_rest(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyferry.catalog import TABLES, Table
 from keyferry.functions.expressions import instant
-from keyferry.operators.layout import to_common_layout
+from keyferry.operators.layout import pack
 from keyferry.storage.files import Files
 
 
@@ -35,7 +35,7 @@ class Source(ABC):
         return {table.name: counted.get(table.name, 0) for table in tables}
 
     def rows(self, tables: Sequence[Table] = TABLES) -> DataFrame:
-        """Every row in the common layout, with its *row clock* as ``source_ts``.
+        """Every row in the packed layout, with its *row clock* as ``source_ts``.
 
         The row clock is updated_at, else created_at, else the export time.
         """
@@ -43,7 +43,7 @@ class Source(ABC):
 
     def _stamped(self, table: Table) -> DataFrame:
         row_clock = f"coalesce({table.clock}, created_at, {instant(self.exported_at)})"
-        return to_common_layout(self.read(table), table, f"{row_clock} AS source_ts")
+        return pack(self.read(table).selectExpr(f"'{table.name}' AS table_name", "*", f"{row_clock} AS source_ts"))
 
 
 class ParquetSource(Source):

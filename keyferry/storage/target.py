@@ -7,10 +7,11 @@ size. Readers apply the guard, and ``compact`` folds the changes into a new base
 
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import KEY, ROW_COLUMNS, ROW_SCHEMA, TABLES, Table
+from keyferry.catalog import KEY, ROW_SCHEMA, TABLES, VERSION_COLUMNS, Table
 from keyferry.functions.expressions import MAX_LONG, MIN_LONG, named, one_row_each, record
 from keyferry.operators.decode import LOG_ORDER, PARTITION
 from keyferry.operators.documents import read_documents
+from keyferry.operators.layout import pack, unpack
 from keyferry.operators.replay import contenders, overlay, resolve
 from keyferry.storage.store import Dataset, Store, Transaction
 
@@ -42,12 +43,22 @@ class Target(Store):
         """The folder for reports about this target."""
         return f"{self.path}/reports"
 
+    def table(self, table: Table) -> DataFrame:
+        """The live rows of one table with its own columns, as an application reads them."""
+        return unpack(self.rows(table), table).selectExpr("id", *table.column_names, "source_ts")
+
+    def base(self, table: Table | None = None) -> DataFrame:
+        return pack(self.read(BASE, table))
+
+    def changes(self, table: Table | None = None) -> DataFrame:
+        return pack(self.read(CHANGES, table))
+
     def rows(self, table: Table | None = None) -> DataFrame:
-        """The live rows of all tables, or of one, with their ``source_ts`` and their winner's log position."""
-        base = self.read(BASE, table)
+        """The live packed rows of all tables, or of one, with their ``source_ts`` and their winner's log position."""
+        base = self.base(table)
         if not self.folders(CHANGES, table):
             return base.selectExpr("*", *(f"bigint(NULL) AS {name}" for name in LOG_ORDER))
-        return overlay(base if self.folders(BASE, table) else None, resolve(self.read(CHANGES, table)))
+        return overlay(base if self.folders(BASE, table) else None, resolve(self.changes(table)))
 
     def keys(self) -> DataFrame:
         return self.rows().select(*KEY)
@@ -81,20 +92,20 @@ class Target(Store):
         transaction.commit()
 
     def rebase(self, transaction: Transaction, rows: DataFrame) -> DataFrame:
-        """Replace the base of all tables with ``rows``, and return them as stored."""
+        """Replace the base of all tables with packed ``rows``. Returns them as stored, in the named layout."""
         transaction.retire(self.folders(BASE))
         for table in TABLES:
             self.note_copied(transaction, table)
-        return transaction.append(BASE, rows)
+        return transaction.append(BASE, unpack(rows))
 
     def apply(self, transaction: Transaction, changes: DataFrame) -> None:
         """Merge distinct decoded changes. They may arrive in any order and any number of times."""
-        transaction.append(CHANGES, contenders(changes))
+        transaction.append(CHANGES, unpack(contenders(changes)))
 
     def offer(self, transaction: Transaction, rows: DataFrame, table: Table | None = None) -> DataFrame:
         """Upsert snapshot rows under the guard, and return them as stored."""
         upserts = rows.selectExpr("*", "false AS deleted", self._before_the_log(), "0L AS partition_no")
-        return transaction.append(CHANGES, upserts, table)
+        return transaction.append(CHANGES, unpack(upserts, table), table)
 
     def overwrite(self, transaction: Transaction, rows: DataFrame) -> None:
         """Store ``rows`` whatever the guard says, or remove those flagged ``deleted``. Needs a compacted target."""
@@ -102,9 +113,8 @@ class Target(Store):
             raise RuntimeError("stop the consumer and compact the target before overwriting rows")
         # A delete clears the guard for the upsert that follows it.
         steps = [record(deleted="true", partition_no="0L"), record("deleted", partition_no="1L")]
-        transaction.append(
-            CHANGES, rows.selectExpr(*ROW_COLUMNS, "source_ts", self._before_the_log(), one_row_each(steps))
-        )
+        writes = rows.selectExpr(*KEY, *VERSION_COLUMNS, self._before_the_log(), one_row_each(steps))
+        transaction.append(CHANGES, unpack(writes))
 
     def compact(self) -> None:
         """Fold the changes into a new base, dropping delete markers and superseded versions.

@@ -92,13 +92,11 @@ def _apply(
     try:
         counts = _commit_positions(decoded, transaction)
         changes = decoded.where("kind = 'change'").selectExpr(*KEY, *LOG_ORDER, *REPLAY_COLUMNS).distinct()
-        side_by_side(
-            target.spark,
-            [
-                partial(target.apply, transaction, changes),
-                partial(transaction.append, DEAD_LETTERS, dead_letters(decoded)),
-            ],
-        )
+        writes = {
+            "applied": partial(target.apply, transaction, changes),
+            "errors": partial(transaction.append, DEAD_LETTERS, dead_letters(decoded)),
+        }
+        side_by_side(target.spark, [write for counter, write in writes.items() if counts[counter]])
     finally:
         decoded.unpersist()
     return counts

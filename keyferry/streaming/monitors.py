@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import IS_MARKER, KEY, MARKER_ID, ORDERS
+from keyferry.catalog import IS_MARKER, KEY, MARKER_ID, ORDERS, SLOT_OF
 from keyferry.functions.bitsets import bit_of, word_of
 from keyferry.functions.expressions import named, record, seconds_between, window_start
 from keyferry.operators.decode import LOG_ORDER, changes, delivered_changes
@@ -99,14 +99,14 @@ def watch_marker(feed: Feed, store: Store, seconds: int = 30, limits: Limits = U
     candidate = rf"topic = '{ORDERS.topic}' AND (contains(msg_value, '{MARKER_ID}') OR contains(msg_value, r'\u003'))"
 
     def write(batch: DataFrame, transaction: Transaction, _: int) -> None:
-        decoded = delivered_changes(batch.where(candidate), [*GUARD_COLUMNS, "status", "msg_ts"])
+        decoded = delivered_changes(batch.where(candidate), [*GUARD_COLUMNS, SLOT_OF["status"], "msg_ts"])
         beats = decoded.where(f"{IS_MARKER} AND NOT deleted").select(
             "partition_no",
             *named(
                 window_start=window_start("msg_ts", seconds),
                 word=word_of("offset_no"),
                 bits=bit_of("offset_no"),
-                newest=record("source_ts", *LOG_ORDER, "status"),
+                newest=record("source_ts", *LOG_ORDER, status=SLOT_OF["status"]),
                 delay=seconds_between("source_ts", "msg_ts"),
             ),
         )

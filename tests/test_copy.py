@@ -7,6 +7,7 @@ import pytest
 
 from keyferry.catalog import ORDERS, ROW_COLUMNS, TABLE_NAMES, TABLES
 from keyferry.operators.chunks import pending_chunks
+from keyferry.operators.layout import unpack
 from keyferry.operators.progress import checkpoint_states, copy_summary
 from keyferry.plans.copy import CHUNKS, BulkCopy, checkpoint_files
 from keyferry.queries import copying
@@ -29,7 +30,7 @@ def test_a_crashed_copy_continues_after_its_last_wave(spark, awkward_folder, tmp
     target = Target(spark, str(tmp_path))
     summary = BulkCopy(source, target).run()
     expected = stated(awkward_folder, "bulk_copy")
-    assert_same(target.rows().select(*ROW_COLUMNS, "source_ts"), expected)
+    assert_same(unpack(target.rows()).select(*ROW_COLUMNS, "source_ts"), expected)
     assert not target.folders(CHANGES)
     assert pending_chunks(source.keys(), target.read(CHUNKS)).isEmpty()
     assert ("TOTAL", expected.num_rows) in rows(copy_summary(target.read(CHUNKS)), "table_name", "records")
@@ -63,7 +64,7 @@ def test_a_fresh_run_copies_again_under_the_guard(spark, tmp_path):
         copy = BulkCopy(Inputs(spark, write_inputs(tmp_path / str(run_no), src_orders=orders)).source, target, run_no)
         copy.run()
         written.append(copy.checkpoint(ORDERS)["records_processed"])
-    assert rows(target.rows(), "id", "status") == [(-4, "new"), (1, "first"), (2, "third"), (3, "newer")]
+    assert rows(unpack(target.rows()), "id", "status") == [(-4, "new"), (1, "first"), (2, "third"), (3, "newer")]
     assert written == [3, 3, 1]
 
 

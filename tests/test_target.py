@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from keyferry.catalog import ROW_COLUMNS
+from keyferry.catalog import ORDERS, ROW_COLUMNS
+from keyferry.operators.layout import unpack
 from keyferry.plans.copy import BulkCopy
 from keyferry.plans.migration import UnreachableError
 from keyferry.plans.validate import repair, validate
@@ -34,7 +35,7 @@ def apply(target, *deliveries, before=None):
 
 
 def statuses(target):
-    return dict(rows(target.rows(), "id", "status"))
+    return dict(rows(unpack(target.rows()), "id", "status"))
 
 
 def test_a_copy_that_lands_late_neither_overwrites_nor_resurrects(source, target):
@@ -48,13 +49,13 @@ def test_a_copy_that_lands_late_neither_overwrites_nor_resurrects(source, target
 def test_a_late_snapshot_gives_the_same_target_as_an_early_one(spark, awkward_folder, target):
     replay.snapshot_after_changes(spark, awkward_folder, target.path)
     target.refresh()
-    assert_same(target.rows().select(*ROW_COLUMNS, "source_ts"), stated(awkward_folder, "migration_run"))
+    assert_same(unpack(target.rows()).select(*ROW_COLUMNS, "source_ts"), stated(awkward_folder, "migration_run"))
 
 
 def test_compaction_is_invisible_and_redeliveries_stay_harmless_after_it(source, target):
     BulkCopy(source, target).run()
     apply(target, upsert(0, 1, 9), delete(1, 1), upsert(2, 2, 9))
-    reader, expected = target.rows(), {2: "NEW", 3: "COPIED"}
+    reader, expected = target.table(ORDERS), {2: "NEW", 3: "COPIED"}
     with crash_after(commits=0):
         target.compact()
     assert statuses(Target(target.spark, target.path)) == expected

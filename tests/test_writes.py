@@ -3,6 +3,7 @@
 import pytest
 
 from keyferry.catalog import KEY, ROW_COLUMNS
+from keyferry.operators.layout import unpack
 from keyferry.plans.writes import insert_rows
 from keyferry.queries.registry import QUERIES
 from keyferry.sources.inputs import Inputs
@@ -34,8 +35,8 @@ TABLES_AFTERWARDS = {
 def test_two_runs_store_what_the_first_reports(spark, awkward_folder, tmp_path, query):
     result, _ = (QUERIES[query](spark, awkward_folder, str(tmp_path)) for _ in range(2))
     source = Inputs(spark, awkward_folder).source
-    stored = WorkingCopy(source, str(tmp_path)).rows()
-    assert_same(stored.select(ROW_COLUMNS), TABLES_AFTERWARDS[query](source.rows(), result).select(ROW_COLUMNS))
+    stored = unpack(WorkingCopy(source, str(tmp_path)).rows())
+    assert_same(stored.select(ROW_COLUMNS), TABLES_AFTERWARDS[query](unpack(source.rows()), result).select(ROW_COLUMNS))
 
 
 @pytest.mark.parametrize("query", ["insert_constraint_check", "change_dead_letters"])
@@ -49,4 +50,4 @@ def test_later_inserts_continue_the_ids(spark, tmp_path):
     requests = [(7, "orders", "insert", None, "{}", START), (9, "orders", "insert", 1, '{"status":null}', START)]
     insert_rows(copy, frame(spark, WRITE_REQUESTS, requests[:1]))
     assert rows(insert_rows(copy, frame(spark, WRITE_REQUESTS, requests)), "request_id", "id") == [(9, -3)]
-    assert rows(copy.rows(), "id", "status") == [(-5, "COPIED"), (-4, "PENDING"), (-3, None)]
+    assert rows(unpack(copy.rows()), "id", "status") == [(-5, "COPIED"), (-4, "PENDING"), (-3, None)]
