@@ -91,8 +91,8 @@ def _compact(spark: SparkSession, options: Options) -> None:
 
 
 def _export(spark: SparkSession, options: Options) -> None:
-    """Write the source as JSON documents, one folder per table."""
-    export_documents(_source(spark, options), options.output)
+    """Write the target as JSON documents for a document store, one folder per table."""
+    export_documents(Target(spark, options.target).rows(), options.output)
 
 
 def _generate(spark: SparkSession, options: Options) -> None:
@@ -160,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     for function in (_validate, _repair, _status):
         command(function, source, target)
     command(_compact, target)
-    command(_export, source, output)
+    command(_export, target, output)
     generate = command(_generate, output)
     generate.add_argument("--seed", type=int, default=0)
     for name, size in DEFAULT_SIZES.items():

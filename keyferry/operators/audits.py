@@ -12,6 +12,7 @@ from keyferry.storage.scratch import computed_once
 LINK_COLUMNS = {column.name: column.parent for _, column in FOREIGN_KEYS}
 CHILD_TABLES = [table for table in TABLES if any(column.parent for column in table.columns)]
 PARENT_TABLES = [table for table in TABLES if table.name in LINK_COLUMNS.values()]
+UNIQUE_COLUMNS = [column.name for table in TABLES for column in table.columns if column.unique]
 REQUIRED_COLUMNS = list(dict.fromkeys(c.name for table in TABLES for c in table.columns if c.required))
 PARENT = ["parent_table", "parent_id"]
 
@@ -42,6 +43,25 @@ def shared_values(target: DataFrame, source: DataFrame, column: str) -> DataFram
     return clashes.select("id", column, "holders", "source_owner_id")
 
 
+def repeated_values(rows: DataFrame) -> DataFrame:
+    """Per table and unique column, id included: its values, how many of them repeat, and the rows too many."""
+
+    def unique_values(table: Table) -> str:
+        values = {"id": "id"} | {column.name: SLOT_OF[column.name] for column in table.columns if column.unique}
+        return f"map({', '.join(f'{name!r}, string({value})' for name, value in values.items())})"
+
+    each_column = choose("table_name", {table.name: unique_values(table) for table in TABLES})
+    values = padded(rows).selectExpr("table_name", f"explode({each_column}) AS (column_name, value)")
+    holders = values.groupBy("table_name", "column_name", "value").agg(*named(holders="count(value)"))
+    return holders.groupBy("table_name", "column_name").agg(
+        *named(
+            distinct_values="count(value)",
+            repeated_values="count_if(holders > 1)",
+            surplus_rows="sum(holders) - count(value)",
+        )
+    )
+
+
 def null_violations(target: DataFrame) -> DataFrame:
     """Per required column, the target rows without a value in it, by why they have none."""
 

@@ -105,6 +105,7 @@ def amount_totals(source: DataFrame, target: DataFrame, tolerance: Decimal = TOT
 
 def value_counts(source: DataFrame, target: DataFrame, column: str) -> DataFrame:
     """How often each value of ``column``, null included, occurs per table on both sides."""
-    values = both_sides(*(side.selectExpr("table_name", f"{value_of(column)} AS {column}") for side in (source, target)))
+    value = f"{value_of(column)} AS {column}"
+    values = both_sides(source.selectExpr("table_name", value), target.selectExpr("table_name", value))
     counts = values.groupBy("table_name", column).agg(*named(**SIDE_COUNTS))
     return counts.selectExpr("*", "source_rows = target_rows AS matches")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyferry.catalog import CHUNK_WIDTH
 from keyferry.functions.expressions import floor_div, named, quantiles
+from keyferry.operators.keys import screen_missing
 from keyferry.operators.layout import per_table, union_all
 from keyferry.operators.ordered import counter_block, look_along, previous
 
@@ -91,3 +92,10 @@ def resume_points(keys: DataFrame, attempts: DataFrame, width: int = CHUNK_WIDTH
         skipped_rows="sum(IF(chunk_id < highest, row_count, 0))",
         complete="count(chunk_id) = 0",
     )
+
+
+def hollow_chunks(keys: DataFrame, target_keys: DataFrame, attempts: DataFrame, width: int = CHUNK_WIDTH) -> DataFrame:
+    """The finished chunks whose rows are not all in the target, with the span of the missing ids."""
+    missing = with_chunk(screen_missing(keys, target_keys), width).groupBy(*CHUNK)
+    gaps = missing.agg(*named(missing="count(*)", first_id="min(id)", last_id="max(id)"))
+    return gaps.join(finished_chunks(attempts), CHUNK)

@@ -10,8 +10,17 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from keyferry.catalog import IS_MARKER, KEY, MARKER_ID, MARKER_STATUS, SLOT_OF, SLOT_TYPES, SLOTS, TABLES, Table
-from keyferry.functions.expressions import choose, instant, named, one_row_each, pass_if, record, seconds_between
-from keyferry.operators.layout import FLAW_MASKS, both_sides, column_names, in_mask, padded, per_table, prefixed, slot_mask
+from keyferry.functions.expressions import choose, instant, named, pass_if, record, seconds_between
+from keyferry.operators.layout import (
+    FLAW_MASKS,
+    both_sides,
+    column_names,
+    in_mask,
+    padded,
+    per_table,
+    prefixed,
+    slot_mask,
+)
 
 MONEY_TOLERANCE = Decimal("0.01")
 KINDS = ["same", "changed", "missing", "extra"]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from keyferry.catalog import FOREIGN_KEYS, KEY, SLOT_OF, TABLES, Column, Table
 from keyferry.functions.expressions import choose, named, record
 from keyferry.operators.audits import PARENT, PARENT_TABLES
-from keyferry.operators.layout import in_mask, in_tables, union_all
+from keyferry.operators.layout import in_mask, union_all
 from keyferry.operators.skew import lookup, salted_join
 from keyferry.operators.writes import with_payload
 from keyferry.sources.tables import Source

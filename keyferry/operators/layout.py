@@ -93,11 +93,12 @@ def with_values(frame: DataFrame, fields: str, slots: Sequence[str] = SLOTS) ->
         f" AND map_contains_key({fields}, {name[slot]}) IS NOT TRUE",
         slots,
     )
+    values = [f"{read_as(f'_raw_{slot}', SLOT_TYPES[slot])} AS {slot}" for slot in slots]
     unfit = slot_mask(lambda slot: f"_raw_{slot} IS NOT NULL AND {slot} IS NULL", slots)
     return (
         frame.selectExpr("*", f"{column_names(slots)} AS _names")
         .selectExpr("*", *(f"{fields}[{name[slot]}] AS _raw_{slot}" for slot in slots))
-        .selectExpr("*", *(f"{read_as(f'_raw_{slot}', SLOT_TYPES[slot])} AS {slot}" for slot in slots), f"{absent} AS absent")
+        .selectExpr("*", *values, f"{absent} AS absent")
         .selectExpr(*frame.columns, *slots, "absent", f"{unfit} AS unfit")
     )
 

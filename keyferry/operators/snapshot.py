@@ -1,10 +1,14 @@
-"""Offering snapshot rows to a target that is not empty, without ever replacing a newer version."""
+"""Setting snapshot rows against stored rows and changes, without ever replacing a newer version."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyferry.catalog import KEY, VERSION_COLUMNS
 from keyferry.functions.expressions import named
+from keyferry.operators.decode import LOG_ORDER, delivered_changes
 from keyferry.operators.layout import FLAW_MASKS, prefixed
+from keyferry.operators.replay import GUARD_COLUMNS
+from keyferry.storage.scratch import computed_once
 
 
 def with_offer_actions(snapshot: DataFrame, stored: DataFrame) -> DataFrame:
@@ -61,3 +65,19 @@ def with_liveness(keyed: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to rows with distinct keys whether the key is ``live`` in ``stored``, and its ``source_ts`` there."""
     held = keyed.join(stored.selectExpr(*KEY, "true AS is_stored", "source_ts"), KEY, "left")
     return held.selectExpr(*keyed.columns, "is_stored IS NOT NULL AS live", "source_ts")
+
+
+def uncaptured_writes(snapshot: DataFrame, log: DataFrame) -> DataFrame:
+    """The snapshot rows written since the log's first message for which the log has no upsert of that time.
+
+    ``superseded`` tells whether a later change makes up for the lost one.
+    """
+    capture_start = log.selectExpr("min(msg_ts)").scalar()
+    recent = snapshot.where(F.coalesce("updated_at", "created_at") >= capture_start).select(*KEY, "source_ts")
+    # Reduced to one row per key or version before each join, since a hot row has a great many changes.
+    versions = computed_once(delivered_changes(log, GUARD_COLUMNS).drop(*LOG_ORDER).distinct())
+    lost = recent.join(versions.where("NOT deleted"), [*KEY, "source_ts"], "anti")
+    newest = versions.groupBy(*KEY).agg(*named(newest_ts="max(source_ts)"))
+    return lost.join(newest, KEY, "left").selectExpr(
+        *KEY, "source_ts AS row_clock", "(newest_ts > source_ts) IS TRUE AS superseded"
+    )

@@ -9,26 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyferry.catalog import TABLES, Table
 from keyferry.operators.documents import to_documents
-from keyferry.operators.layout import union_all
+from keyferry.operators.layout import in_tables, union_all
 from keyferry.operators.replay import compact_log
 from keyferry.operators.synthetic import DEFAULT_SIZES, feasible_sizes, invent_table
 from keyferry.plans.copy import throughput
 from keyferry.session import side_by_side
 from keyferry.sources.logs import CHANGE_LOG
-from keyferry.sources.tables import Source, table_path
+from keyferry.sources.tables import table_path
 from keyferry.storage.files import Files, write_report
 
 
-def export_documents(source: Source, folder: str) -> DataFrame:
-    """Write ``<folder>/<table>`` as JSON lines for a document store. Returns ``table_name`` and ``doc``."""
-    files = Files(source.spark, folder)
+def export_documents(rows: DataFrame, folder: str) -> DataFrame:
+    """Write a source's or target's rows as JSON lines to ``<folder>/<table>``. Returns table_name and doc."""
+    spark = rows.sparkSession
+    files = Files(spark, folder)
 
     def export(table: Table) -> DataFrame:
         path = f"{folder}/{table.name}"
-        files.publish_once(path, to_documents(source.rows([table]), table).write.text)
-        return source.spark.read.text(path).selectExpr(f"'{table.name}' AS table_name", "value AS doc")
+        files.publish_once(path, to_documents(rows.where(in_tables([table])), table).write.text)
+        return spark.read.text(path).selectExpr(f"'{table.name}' AS table_name", "value AS doc")
 
-    return union_all(side_by_side(source.spark, [partial(export, table) for table in TABLES]))
+    return union_all(side_by_side(spark, [partial(export, table) for table in TABLES]))
 
 
 def export_compacted_log(log: DataFrame, folder: str) -> DataFrame:

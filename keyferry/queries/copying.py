@@ -39,7 +39,7 @@ def bulk_copy_resume(spark: SparkSession, folder: str, output: str | None = None
 
 def document_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the source as JSON lines. Returns each written document with its id, money and times."""
-    written = export_documents(Inputs(spark, folder).source, output or scratch_folder(spark))
+    written = export_documents(Inputs(spark, folder).source.rows(), output or scratch_folder(spark))
     types = {ID_FIELD: "bigint", **dict.fromkeys(MONEY_COLUMNS, "double")}
     types |= dict.fromkeys([*CLOCK_COLUMNS, STORED_TIME_FIELD], "string")
     shape = ", ".join(f"{name} {kind}" for name, kind in types.items())
@@ -84,6 +84,12 @@ def resume_points(spark: SparkSession, folder: str) -> DataFrame:
     return chunks.resume_points(inputs.source.keys(), inputs.chunk_log())
 
 
+def finished_chunk_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The chunks that are logged as done although rows are missing, which a resumed copy would never mend."""
+    inputs = Inputs(spark, folder)
+    return chunks.hollow_chunks(inputs.source.keys(), inputs.document_keys(), inputs.chunk_log())
+
+
 def checkpoint_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each copy run's state and resume id per table, from checkpoint files that may be damaged."""
     return progress.checkpoint_states(Inputs(spark, folder).checkpoint_files())

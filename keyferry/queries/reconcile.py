@@ -155,6 +155,12 @@ def duplicate_emails(spark: SparkSession, folder: str) -> DataFrame:
     return audits.shared_values(target, source, "email")
 
 
+def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether ids and unique columns really are unique on each side, as copying and comparing assume."""
+    sides = zip(("source", "target"), _rows(spark, folder, columns=audits.UNIQUE_COLUMNS))
+    return union_all(audits.repeated_values(rows).selectExpr(f"'{side}' AS side", "*") for side, rows in sides)
+
+
 def not_null_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many documents lack a value in each required column."""
     return audits.null_violations(read_documents(Inputs(spark, folder).documents(), slots_of(audits.REQUIRED_COLUMNS)))

@@ -28,7 +28,8 @@ def change_replay_resume(spark: SparkSession, folder: str, output: str | None =
     inputs, target = Inputs(spark, folder), Target(spark, output or scratch_folder(spark))
     target.adopt(inputs.documents(), committed_positions(inputs.offset_commits()))
     consume(inputs.change_feed(), target)
-    return target.rows().selectExpr(*KEY, *named_values(), "source_ts", "IF(offset_no IS NULL, 'target', 'log') AS origin")
+    origin = "IF(offset_no IS NULL, 'target', 'log') AS origin"
+    return target.rows().selectExpr(*KEY, *named_values(), "source_ts", origin)
 
 
 def replay_timed_run(

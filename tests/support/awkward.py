@@ -133,7 +133,8 @@ def _chunk_log(dice):
     def attempt():
         status = dice.choice(["done", "done", "failed", "running", "DONE"])
         times = dice.choice(TIMES), dice.choice([None, *TIMES])
-        return dice.choice([*TABLE_NAMES, "coupons"]), dice.choice(IDS) // 10_000, status, dice.choice([None, 3]), *times
+        chunk = dice.choice([*TABLE_NAMES, "coupons"]), dice.choice(IDS) // 10_000
+        return *chunk, status, dice.choice([None, 3]), *times
 
     return _with_repeats(dice, [attempt() for _ in range(150)])
 

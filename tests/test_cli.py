@@ -27,7 +27,7 @@ def test_a_rehearsal(spark, tmp_path, capsys):
     assert main(["repair", source, target], spark) == 0
     assert main(["compact", target], spark) == 0
     assert f"{tmp_path}/target/changes/part=" in capsys.readouterr().out
-    assert main(["export", source, f"--output={tmp_path}/documents"], spark) == 0
+    assert main(["export", target, f"--output={tmp_path}/documents"], spark) == 0
     assert spark.read.json(f"{tmp_path}/documents/orders").count() == 20
 
 

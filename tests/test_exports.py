@@ -22,7 +22,9 @@ from tests.support.tables import write_inputs
 
 def as_document(row):
     def convert(value):
-        return value.isoformat() if isinstance(value, datetime) else float(value) if isinstance(value, Decimal) else value
+        if isinstance(value, datetime):
+            return value.isoformat()
+        return float(value) if isinstance(value, Decimal) else value
 
     table = TABLES[TABLE_NAMES.index(row["table_name"])]
     fields = {"_id": "id", "_source_ts": "source_ts"} | {name: name for name in table.column_names}
@@ -45,8 +47,8 @@ def test_each_row_is_exported_once_as_its_document(request, spark, tmp_path, inp
 
 
 def test_exported_times_are_exact_at_the_ends_of_the_calendar_and_when_clocks_change(spark, tmp_path):
-    naive = [datetime.min, datetime(1582, 10, 10), datetime(2025, 3, 9, 2, 30), datetime(2025, 11, 2, 4, 45), datetime.max]
-    times = [time.replace(tzinfo=UTC) for time in naive]
+    clock_changes = [datetime(1582, 10, 10), datetime(2025, 3, 9, 2, 30), datetime(2025, 11, 2, 4, 45)]
+    times = [time.replace(tzinfo=UTC) for time in (datetime.min, *clock_changes, datetime.max)]
     folder = write_inputs(tmp_path, src_orders=[(n, 1, None, None, time, None) for n, time in enumerate(times)])
     assert rows(copying.document_export(spark, folder), "created_text") == [(time.isoformat(),) for time in times]
     assert rows(copying.bulk_copy(spark, folder), "created_at") == [(time,) for time in times]
@@ -61,8 +63,8 @@ def test_a_compacted_log_replays_alike_and_cannot_shrink_further(spark, awkward_
 
 @pytest.fixture(scope="module")
 def invented(spark, sample_folder):
-    generated = records(migration.synthetic_tables(spark, sample_folder))
-    return {name: sorted((r for r in generated if r["table_name"] == name), key=lambda r: r["id"]) for name in TABLE_NAMES}
+    generated = sorted(records(migration.synthetic_tables(spark, sample_folder)), key=lambda row: row["id"])
+    return {name: [row for row in generated if row["table_name"] == name] for name in TABLE_NAMES}
 
 
 def column(invented, table_name, name):

@@ -64,7 +64,8 @@ def fingerprint(joined):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_a_plain_join(shuffling, how):
     children, facts = skewed_tables(shuffling)
-    assert fingerprint(skew.salted_join(children, facts, ["k"], "id", how)) == fingerprint(children.join(facts, "k", how))
+    salted = skew.salted_join(children, facts, ["k"], "id", how)
+    assert fingerprint(salted) == fingerprint(children.join(facts, "k", how))
 
 
 def test_salted_join_spreads_a_key_that_owns_half_the_rows(shuffling):

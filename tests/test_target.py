@@ -83,7 +83,8 @@ def test_repair_overrides_the_guard_and_the_consumer_can_go_on(source, target):
     failed = validate(source, target.rows(), target.reports)
     report = json.loads(Path(failed.report).read_text())
     assert (failed.passed, report["status"]) == (False, "FAIL")
-    assert report["checks"]["row_comparison"]["orders"] == {"status": "FAIL", "failures": 1, "compared": 2, "changed": 1}
+    details = report["checks"]["row_comparison"]["orders"]
+    assert details == {"status": "FAIL", "failures": 1, "compared": 2, "changed": 1}
 
     actions, verdict = repair(source, target)
     assert rows(actions, "id", "action") == [(1, "insert"), (2, "replace"), (4, "delete")]
