@@ -88,15 +88,6 @@ def seconds_between(start: str, end: str) -> str:
     return f"((unix_micros({end}) - unix_micros({start})) / 1e6)"
 
 
-def quantiles(integer: str, fractions: Iterable[float]) -> str:
-    """An aggregate: the array of approximate quantiles, each a value that occurs, off by under 0.1% in rank.
-
-    A KLL sketch keeps 64-bit integers exact, where ``percentile_approx`` would pass them through a double.
-    """
-    ranks = ", ".join(f"{fraction}D" for fraction in fractions)
-    return f"kll_sketch_get_quantile_bigint(kll_sketch_agg_bigint({integer}, 4096), array({ranks}))"
-
-
 def pass_if(condition: str) -> str:
     """The verdict of a check."""
     return f"IF({condition}, 'PASS', 'FAIL')"

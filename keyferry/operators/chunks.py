@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyferry.catalog import CHUNK_WIDTH
-from keyferry.functions.expressions import floor_div, named, quantiles
+from keyferry.functions.expressions import floor_div, named
 from keyferry.operators.keys import screen_missing
 from keyferry.operators.layout import per_table, union_all
 from keyferry.operators.ordered import counter_block, look_along, previous
+from keyferry.operators.sketches import quantiles_per_table
 
 CHUNK = ["table_name", "chunk_id"]
 DONE = "status = 'done'"
@@ -62,11 +63,10 @@ def chunk_plan(keys: DataFrame, width: int = CHUNK_WIDTH) -> DataFrame:
 
 
 def balanced_cuts(keys: DataFrame, shares: int) -> DataFrame:
-    """Per table, the ``shares - 1`` ids that end ranges of about equally many rows. One pass, no sort."""
-    cuts = quantiles("id", [cut / shares for cut in range(1, shares)])
-    tables = keys.groupBy("table_name").agg(*named(cuts=cuts, row_count="count(*)"))
-    listed = tables.selectExpr("table_name", "posexplode(cuts) AS (index, cut_id)", "row_count")
-    return listed.selectExpr("table_name", "index + 1 AS cut_no", "cut_id", "row_count")
+    """Per table, the ``shares - 1`` ids that end ranges of about equally many rows."""
+    tables = quantiles_per_table(keys, "id", [cut / shares for cut in range(1, shares)])
+    listed = tables.selectExpr("table_name", "posexplode(cuts) AS (index, cut_id)", "size")
+    return listed.selectExpr("table_name", "index + 1 AS cut_no", "cut_id", "size AS row_count")
 
 
 def pending_chunks(keys: DataFrame, attempts: DataFrame, width: int = CHUNK_WIDTH) -> DataFrame:
@@ -81,7 +81,7 @@ def pending_chunks(keys: DataFrame, attempts: DataFrame, width: int = CHUNK_WIDT
 
 def resume_points(keys: DataFrame, attempts: DataFrame, width: int = CHUNK_WIDTH) -> DataFrame:
     """Per table: where to resume safely, and what resuming after the highest finished chunk would skip."""
-    one_per_table = attempts.where(DONE).groupBy("table_name").agg(*named(highest="max(chunk_id)"))
+    one_per_table = per_table(attempts.where(DONE), highest="max(chunk_id)")
     pending = unfinished_chunks(keys, attempts, width)
     return per_table(
         union_all([pending.join(F.broadcast(one_per_table), "table_name", "left"), one_per_table]),

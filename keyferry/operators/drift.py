@@ -10,6 +10,7 @@ from keyferry.functions.expressions import choose, named, one_of, pass_if, quote
 from keyferry.functions.json_fields import blank_strings, json_type, read_as, with_json
 from keyferry.operators.decode import SUBSCRIBED, classify
 from keyferry.operators.documents import STORED_TIME_FIELD
+from keyferry.operators.layout import in_tables
 from keyferry.storage.scratch import computed_once
 
 _FIELD = ["table_name", "field_name"]
@@ -61,7 +62,7 @@ def _profile(objects: DataFrame, common_fields: Mapping[str, str], **aggregates:
     measures = named(present="count(*)", misfits=f"count_if(raw IS NOT NULL AND CASE {misfits} END)", **aggregates)
     seen = computed_once(values.groupBy(*_FIELD).agg(*measures))
 
-    one_per_table = seen.where("field_name IS NULL").selectExpr("table_name", "present AS objects")
+    one_per_table = seen.where(f"field_name IS NULL AND {in_tables()}").selectExpr("table_name", "present AS objects")
     expected = one_per_table.selectExpr("table_name", f"explode({declared}) AS field_name", "true AS expected")
     fields = seen.where("field_name IS NOT NULL").join(expected, _FIELD, "full").fillna(0).fillna(False)
     return fields.join(F.broadcast(one_per_table), "table_name").selectExpr(

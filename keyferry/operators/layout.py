@@ -111,8 +111,8 @@ def padded(rows: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
 
 
 def per_table(rows: DataFrame, tables: Sequence[Table] = TABLES, /, **aggregates: str) -> DataFrame:
-    """Aggregate the ``padded`` rows by ``table_name``. Because of the padding, count a column rather than ``*``."""
-    return padded(rows, tables).groupBy("table_name").agg(*named(**aggregates))
+    """Exactly one row of aggregates for each of ``tables``. The rows are ``padded``, so count a column, not ``*``."""
+    return padded(rows, tables).groupBy("table_name").agg(*named(**aggregates)).where(in_tables(tables))
 
 
 def with_total(report: DataFrame, **aggregates: str) -> DataFrame:

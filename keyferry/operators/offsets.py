@@ -10,6 +10,7 @@ from keyferry.operators.decode import MESSAGE, PARTITION, SUBSCRIBED
 from keyferry.operators.layout import union_all
 from keyferry.operators.ordered import counter_block, look_along, max_before, previous, runs, time_block
 from keyferry.operators.skew import lookup
+from keyferry.storage.scratch import computed_once
 
 
 def committed_positions(commits: DataFrame, group: str = CONSUMER_GROUP) -> DataFrame:
@@ -48,19 +49,27 @@ def redelivered_stretches(log: DataFrame) -> DataFrame:
 
 
 def offset_gaps(log: DataFrame) -> DataFrame:
-    """The holes between neighbouring offsets of a partition, with the publish times on either side."""
-    messages = log.select(*MESSAGE, "msg_ts").distinct()
-    neighbour = previous(record("offset_no", "msg_ts"))
-    linked = look_along(messages, PARTITION, ["offset_no"], counter_block("offset_no"), before=neighbour)
-    return linked.where("before.offset_no + 1 < offset_no").select(
+    """The holes between neighbouring offsets of a partition, with the publish times on either side.
+
+    Each message marks the border before and after its offset. Only the few borders marked from just one side
+    need to be put in order.
+    """
+    marks = [
+        record(border="offset_no", ts_before="timestamp(NULL)", ts_after="msg_ts"),
+        record(border="try_add(offset_no, 1)", ts_before="msg_ts", ts_after="timestamp(NULL)"),
+    ]
+    borders = log.selectExpr(*PARTITION, one_row_each(marks)).where("border IS NOT NULL").groupBy(*PARTITION, "border")
+    sides = borders.agg(*named(ts_before="max(ts_before)", ts_after="max(ts_after)"))
+    edges = computed_once(sides.where("ts_before IS NULL OR ts_after IS NULL"))
+    start = previous(record("border", "ts_before"))
+    gaps = look_along(edges, PARTITION, ["border"], counter_block("border"), start=start)
+    return gaps.where("ts_after IS NOT NULL AND start IS NOT NULL").selectExpr(
         *PARTITION,
-        *named(
-            first_missing="before.offset_no + 1",
-            last_missing="offset_no - 1",
-            missing="offset_no - before.offset_no - 1",
-            ts_before="before.msg_ts",
-            ts_after="msg_ts",
-        ),
+        "start.border AS first_missing",
+        "border - 1 AS last_missing",
+        "border - start.border AS missing",
+        "start.ts_before",
+        "ts_after",
     )
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from keyferry.catalog import KEY
-from keyferry.functions.expressions import ROWS_SO_FAR, floor_div, named, over, quantiles, window_start
+from keyferry.functions.expressions import ROWS_SO_FAR, floor_div, named, over, window_start
 from keyferry.functions.json_fields import from_epoch_millis, read_as, with_json
 from keyferry.operators.decode import LOG_ORDER, MESSAGE, OPS, SUBSCRIBED, changes, classify, delivered_changes
 from keyferry.operators.layout import per_table, with_total
 from keyferry.operators.ordered import look_along, sum_before, time_block
+from keyferry.operators.sketches import quantiles_per_table
 from keyferry.storage.scratch import computed_once
 
 OP_COUNTS = {name: f"count_if(op = '{op}')" for name, op in OPS.items()} | {"unusable": "count_if(op IS NULL)"}
@@ -45,10 +46,9 @@ def write_activity(log: DataFrame, seconds: int = 5) -> DataFrame:
 def capture_delays(log: DataFrame) -> DataFrame:
     """Per table, the milliseconds from commit to publication: approximate percentiles and the exact maximum."""
     delay = f"try_subtract({floor_div('unix_micros(msg_ts)', 1000)}, commit_ms) AS delay"
-    tables = changes(log, [delay]).where("delay IS NOT NULL").groupBy("table_name")
-    summary = named(changes="count(*)", cuts=quantiles("delay", [0.5, 0.95, 0.99]), max_ms="max(delay)")
-    return tables.agg(*summary).select(
-        "table_name", "changes", *named(p50_ms="cuts[0]", p95_ms="cuts[1]", p99_ms="cuts[2]"), "max_ms"
+    tables = quantiles_per_table(changes(log, [delay]).where("delay IS NOT NULL"), "delay", [0.5, 0.95, 0.99])
+    return tables.select(
+        "table_name", *named(changes="size", p50_ms="cuts[0]", p95_ms="cuts[1]", p99_ms="cuts[2]", max_ms="highest")
     )
 
 

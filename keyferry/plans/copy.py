@@ -116,7 +116,7 @@ class BulkCopy:
     def _write(self, wave: Wave) -> _WrittenWave:
         started_at, started = datetime.now(UTC), time.monotonic()
         table, transaction = wave.table, Transaction(self.target)
-        in_wave = f"{in_tables([table])} AND id >= {wave.first_id}L AND id <= {wave.last_id}L"
+        in_wave = f"id >= {wave.first_id}L AND id <= {wave.last_id}L"
         rows = self.source.rows([table]).where(in_wave)
         if self.earlier_attempts is not None:
             finished = finished_chunks(self.earlier_attempts.where(in_tables([table])))
@@ -127,7 +127,7 @@ class BulkCopy:
         if appended:
             stored = transaction.append(BASE, unpack(rows, table), table).selectExpr(*KEY, "'inserted' AS action")
         else:
-            offered = with_offer_actions(rows, self.target.rows(table).where(in_wave))
+            offered = with_offer_actions(rows, self.target.rows(table, in_wave))
             stored = self.target.offer(transaction, offered, table)
 
         chunks = with_chunk(stored, self.chunk_width).groupBy(*CHUNK)

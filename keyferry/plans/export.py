@@ -16,7 +16,7 @@ from keyferry.plans.copy import throughput
 from keyferry.session import side_by_side
 from keyferry.sources.logs import CHANGE_LOG
 from keyferry.sources.tables import table_path
-from keyferry.storage.files import Files, write_report
+from keyferry.storage.files import Files, parquet_writer, write_report
 
 
 def export_documents(rows: DataFrame, folder: str) -> DataFrame:
@@ -34,7 +34,7 @@ def export_documents(rows: DataFrame, folder: str) -> DataFrame:
 
 def export_compacted_log(log: DataFrame, folder: str) -> DataFrame:
     """Write the compacted log to ``folder`` and return it."""
-    Files(log.sparkSession, folder).publish_once(folder, compact_log(log).write.parquet)
+    Files(log.sparkSession, folder).publish_once(folder, parquet_writer(compact_log(log)).parquet)
     return log.sparkSession.read.schema(CHANGE_LOG).parquet(folder)
 
 
@@ -45,7 +45,7 @@ def generate_tables(
     sizes, files, summary = feasible_sizes(sizes), Files(spark, folder), []
     for table in TABLES:
         started = time.monotonic()
-        files.publish_once(table_path(folder, table), invent_table(spark, table, sizes, seed).write.parquet)
+        files.publish_once(table_path(folder, table), parquet_writer(invent_table(spark, table, sizes, seed)).parquet)
         summary.append(throughput(table.name, sizes[table.name], time.monotonic() - started))
     write_report(spark, f"{folder}/reports", "generate", {"seed": seed, "tables": summary})
     return summary

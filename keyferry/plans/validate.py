@@ -2,6 +2,7 @@
 
 import json
 import logging
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,7 @@ class Verdict:
 
 def validate(source: Source, target_rows: DataFrame, report_folder: str) -> Verdict:
     """Run every check, whether or not others fail, and write the report. Neither side is changed."""
+    started = time.monotonic()
     # There is one line per check and table, however large the tables are.
     lines = validation_checks(pair(source.rows(), target_rows), source.keys()).toArrow()
     report: dict[str, dict] = {}
@@ -38,7 +40,8 @@ def validate(source: Source, target_rows: DataFrame, report_folder: str) -> Verd
         check_name, table_name, details = (line.pop(name) for name in ("check_name", "table_name", "details"))
         report.setdefault(check_name, {})[table_name] = line | json.loads(details, parse_float=str)
     status = report.pop(OVERALL)[ALL_TABLES]["status"]
-    path = write_report(source.spark, report_folder, "validation", {"status": status, "checks": report})
+    content = {"status": status, "seconds": time.monotonic() - started, "checks": report}
+    path = write_report(source.spark, report_folder, "validation", content)
     logger.info("validation: %s, see %s", status, path)
     return Verdict(status == "PASS", source.spark.createDataFrame(lines).drop("details"), path)
 

@@ -1,4 +1,4 @@
-"""Metadata operations on whichever Hadoop file system a path names. Nothing here deletes or overwrites."""
+"""Files on whichever Hadoop file system a path names. Nothing here deletes or overwrites."""
 
 import json
 from collections.abc import Callable
@@ -6,7 +6,12 @@ from datetime import UTC, datetime
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from keyferry.catalog import CLOCK_COLUMNS
+
+# Nearly all values of these columns differ, and trying a dictionary on them takes a third of the writer's time.
+_WITHOUT_DICTIONARY = ["id", *CLOCK_COLUMNS, "source_ts", "offset_no", "msg_key", "msg_value", "msg_ts"]
 
 
 class Files:
@@ -62,6 +67,11 @@ class Files:
             raise OSError(f"cannot publish {draft} as {folder}")
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for Parquet that fails if its folder exists."""
+    return rows.write.options(**{f"parquet.enable.dictionary#{name}": "false" for name in _WITHOUT_DICTIONARY})
+
+
 def write_report(spark: SparkSession, folder: str, kind: str, content: dict[str, Any]) -> str:
     """Write a JSON report, stamped with the time, next to the earlier ones. Returns its path."""
     now = datetime.now(UTC)

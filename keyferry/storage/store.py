@@ -9,6 +9,7 @@ reader keeps the state it started with::
 """
 
 from collections.abc import Callable, Iterable
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import Any, Self
 from uuid import uuid4
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from keyferry.catalog import Table
-from keyferry.storage.files import Files
+from keyferry.storage.files import Files, parquet_writer
 
 # So many parts of one tier are merged into one part of the next.
 MERGE_AT = 16
@@ -93,7 +94,8 @@ class Store:
         for tier in range(1 + max(map(_tier, self.folders(dataset)), default=0)):
             folders = [folder for folder in self.folders(dataset) if _tier(folder) == tier]
             if dataset.fold and len(_parts(folders)) >= MERGE_AT:
-                with Transaction(self) as transaction:
+                # If another job has retired these parts meanwhile, there is nothing left to merge.
+                with suppress(ConflictError), Transaction(self) as transaction:
                     transaction.retire(folders)
                     transaction.append(dataset, dataset.fold(self.scan(dataset, folders)), tier=tier + 1)
 
@@ -143,12 +145,12 @@ class Transaction:
         folders = [f"{part}/table_name={table.name}" if table else part]
         path = f"{self.store.path}/{folders[0]}"
         if table:
-            rows.drop("table_name").write.parquet(path)
+            parquet_writer(rows.drop("table_name")).parquet(path)
         elif dataset.by_table:
-            rows.write.partitionBy("table_name").parquet(path)
+            parquet_writer(rows).partitionBy("table_name").parquet(path)
             folders = [f"{part}/{name}" for name in self.store.files.names(path) if "=" in name]
         else:
-            rows.write.parquet(path)
+            parquet_writer(rows).parquet(path)
         self.datasets.add(dataset)
         self._added.extend(folders)
         return self.store.scan(dataset, folders, rows.schema).selectExpr(*rows.columns)

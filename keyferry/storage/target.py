@@ -43,9 +43,19 @@ class Target(Store):
         """The folder for reports about this target."""
         return f"{self.path}/reports"
 
-    def table(self, table: Table) -> DataFrame:
-        """The live rows of one table with its own columns, as an application reads them."""
-        return unpack(self.rows(table), table).selectExpr("id", *table.column_names, "source_ts")
+    def table(self, table: Table, ids: str = "true") -> DataFrame:
+        """Like ``rows``, but with the table's own columns, as an application reads them."""
+        return unpack(self.rows(table, ids), table).selectExpr("id", *table.column_names, "source_ts")
+
+    def rows(self, table: Table | None = None, ids: str = "true") -> DataFrame:
+        """The live packed rows of all tables, or of one, with their ``source_ts`` and their winner's log position.
+
+        ``ids`` is a condition on ``id``. Unlike a filter on the result, it reaches the scans.
+        """
+        base = self.base(table).where(ids)
+        if not self.folders(CHANGES, table):
+            return base.selectExpr("*", *(f"bigint(NULL) AS {name}" for name in LOG_ORDER))
+        return overlay(base if self.folders(BASE, table) else None, resolve(self.changes(table).where(ids)))
 
     def base(self, table: Table | None = None) -> DataFrame:
         return pack(self.read(BASE, table))
@@ -53,13 +63,6 @@ class Target(Store):
     def changes(self, table: Table | None = None) -> DataFrame:
         return pack(self.read(CHANGES, table))
 
-    def rows(self, table: Table | None = None) -> DataFrame:
-        """The live packed rows of all tables, or of one, with their ``source_ts`` and their winner's log position."""
-        base = self.base(table)
-        if not self.folders(CHANGES, table):
-            return base.selectExpr("*", *(f"bigint(NULL) AS {name}" for name in LOG_ORDER))
-        return overlay(base if self.folders(BASE, table) else None, resolve(self.changes(table)))
-
     def keys(self) -> DataFrame:
         return self.rows().select(*KEY)
 

@@ -44,6 +44,7 @@ def test_a_copy_that_lands_late_neither_overwrites_nor_resurrects(source, target
         target.compact()
     BulkCopy(source, target).run()
     assert statuses(target) == {2: "tied", 3: "COPIED"}
+    assert rows(target.table(ORDERS, ids="id <= 2"), "id", "status") == [(2, "tied")]
 
 
 def test_a_late_snapshot_gives_the_same_target_as_an_early_one(spark, awkward_folder, target):
