@@ -11,6 +11,7 @@ from tests.support.tables import write_inputs
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
