@@ -58,6 +58,11 @@ def choose(expression: str, cases: Mapping[str, str], otherwise: str = "NULL") -
     return f"CASE {expression} {branches} ELSE {otherwise} END"
 
 
+def first_label(**conditions: str) -> str:
+    """The name of the first condition that holds, as text; null if none does."""
+    return f"CASE {' '.join(f'WHEN {condition} THEN {label!r}' for label, condition in conditions.items())} END"
+
+
 def floor_div(value: str, width: int) -> str:
     """Integer division towards minus infinity, exact over all of bigint (``/`` goes through double)."""
     return f"({value} DIV {width} - IF({value} % {width} < 0, 1, 0))"

@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from keyferry.catalog import IS_MARKER, KEY, MARKER_ID, MARKER_STATUS, SLOT_OF, SLOT_TYPES, SLOTS, TABLES, Table
-from keyferry.functions.expressions import choose, instant, named, pass_if, record, seconds_between
+from keyferry.functions.expressions import choose, first_label, instant, named, pass_if, record, seconds_between
 from keyferry.operators.layout import (
     FLAW_MASKS,
     both_sides,
@@ -43,12 +43,8 @@ def pair(source: DataFrame, target: DataFrame, tolerance: Decimal = MONEY_TOLERA
         prefixed(target, "target_", "true AS in_target"), KEY, "full"
     )
     masked = joined.selectExpr("*", f"{' | '.join([slot_mask(unequal), *flaws])} AS differs")
-    return masked.selectExpr(
-        "*",
-        "in_source IS NOT NULL AND in_target IS NOT NULL AS compared",
-        "CASE WHEN in_target IS NULL THEN 'missing' WHEN in_source IS NULL THEN 'extra'"
-        " WHEN differs != 0 THEN 'changed' ELSE 'same' END AS kind",
-    )
+    kind = first_label(missing="in_target IS NULL", extra="in_source IS NULL", changed="differs != 0", same="true")
+    return masked.select("*", *named(compared="in_source IS NOT NULL AND in_target IS NOT NULL", kind=kind))
 
 
 def table_diff(pairs: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from keyferry.catalog import FOREIGN_KEYS, KEY, SLOT_OF, TABLES, Column, Table
-from keyferry.functions.expressions import choose, named, record
+from keyferry.functions.expressions import choose, first_label, named, record
 from keyferry.operators.audits import PARENT, PARENT_TABLES
 from keyferry.operators.layout import in_mask, union_all
 from keyferry.operators.skew import lookup, salted_join
@@ -87,7 +87,7 @@ def _check(column: Column) -> str:
         rules["too_long"] = f"length({value}) > {column.max_length}"
     return record(
         column_name=f"'{column.name}'",
-        violation=f"CASE {' '.join(f'WHEN {broken} THEN {rule!r}' for rule, broken in rules.items())} END",
+        violation=first_label(**rules),
         parent_table=f"'{column.parent}'" if column.parent else "string(NULL)",
         parent_id=value if column.parent else "bigint(NULL)",
         claimed=f"string({value if column.unique else 'NULL'})",

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import KEY, SLOTS, TABLES, TOPICS
-from keyferry.functions.expressions import choose, named, one_of
+from keyferry.catalog import CLOCK_COLUMNS, KEY, SLOTS, TABLES, TOPICS
+from keyferry.functions.expressions import choose, first_label, named, one_of
 from keyferry.functions.json_fields import FIELD_MAP, from_epoch_millis, read_as, with_json
 from keyferry.operators.layout import named_values, with_values
 
@@ -27,63 +27,50 @@ OPS = {"inserts": "c", "updates": "u", "reads": "r", "deletes": "d"}
 _KEY_AND_CLOCKS = "struct<id:string,created_at:string,updated_at:string>"
 
 
-def classify(log: DataFrame, whole_image: bool = False) -> DataFrame:
+def classify(log: DataFrame, slots: Sequence[str] = (), whole_image: bool = False) -> DataFrame:
     """Read each delivery's envelope and add what it means. No delivery is dropped and none can fail the job.
 
     Adds ``table_name``, ``op``, ``id`` (null unless an upsert or delete), ``deleted``, ``kind`` (change,
-    tombstone or dead_letter), ``reason`` (for dead letters), ``commit_ms``, ``source_ts``, ``time_origin``
-    and ``image``, the raw after image. Unless ``whole_image`` is set, only its id and clocks are parsed.
+    tombstone or dead_letter), ``reason`` (for dead letters), ``commit_ms``, ``source_ts``, ``time_origin``,
+    the raw after ``image``, and its ``slots`` as ``with_values`` reads them. Without ``slots`` or
+    ``whole_image``, only the image's id and clocks are parsed.
     """
-    after = FIELD_MAP if whole_image else _KEY_AND_CLOCKS
-    fields = f"op:string,before:struct<id:string>,after:{after},source:struct<ts_ms:string>"
-    raw_clock = choose(TABLE_OF_TOPIC, {table.name: f"envelope.after['{table.clock}']" for table in TABLES})
-    raw = with_json(log, "msg_value", "envelope", fields, keep_spelling=whole_image).select(
+    opened = _open_envelopes(log, whole_image or bool(slots))
+    if slots:
+        opened = with_values(opened, "image", slots)
+    if set(CLOCK_COLUMNS) <= set(slots):
+        row_ts = choose("table_name", {table.name: table.clock for table in TABLES})
+    else:
+        row_ts = read_as(choose("table_name", {t.name: f"image['{t.clock}']" for t in TABLES}), "timestamp")
+    typed = opened.select(
         "*",
-        *named(
-            table_name=TABLE_OF_TOPIC,
-            op="envelope.op",
-            deleted="envelope.op = 'd'",
-            image="IF(envelope.op = 'd', NULL, envelope.after)",
-            _raw_id="CASE WHEN envelope.op = 'd' THEN envelope.before.id"
-            " WHEN envelope.op IN ('c', 'u', 'r') THEN envelope.after['id'] END",
-            _raw_clock=f"IF(envelope.op = 'd', NULL, {raw_clock})",
-        ),
-    )
-    typed = raw.select(
-        "*",
-        *named(
-            id=read_as("_raw_id", "bigint"),
-            commit_ms=read_as("envelope.source.ts_ms", "bigint"),
-            _row_ts=read_as("_raw_clock", "timestamp"),
-        ),
+        *named(id=read_as("_raw_id", "bigint"), commit_ms=read_as("envelope.source.ts_ms", "bigint"), _row_ts=row_ts),
     )
     commit_ts = from_epoch_millis("commit_ms")
-    return typed.select(
-        "*",
-        *named(
-            source_ts=f"coalesce(_row_ts, {commit_ts}, msg_ts)",
-            time_origin="CASE WHEN _row_ts IS NOT NULL THEN 'row'"
-            f" WHEN {commit_ts} IS NOT NULL THEN 'envelope' ELSE 'message' END",
-            kind="CASE WHEN coalesce(msg_value, '') = '' THEN 'tombstone'"
-            f" WHEN {SUBSCRIBED} AND id IS NOT NULL THEN 'change' ELSE 'dead_letter' END",
-            reason=f"CASE WHEN NOT {SUBSCRIBED} THEN 'unknown_topic' WHEN envelope IS NULL THEN 'undecodable'"
-            f" WHEN ({one_of('op', OPS.values())}) IS NOT TRUE THEN 'unknown_op'"
-            " WHEN IF(deleted, envelope.before IS NULL, image IS NULL) THEN 'missing_image'"
-            " WHEN id IS NULL THEN 'bad_id' END",
+    meaning = named(
+        source_ts=f"coalesce(_row_ts, {commit_ts}, msg_ts)",
+        time_origin=first_label(row="_row_ts IS NOT NULL", envelope=f"{commit_ts} IS NOT NULL", message="true"),
+        kind=first_label(
+            tombstone="coalesce(msg_value, '') = ''", change=f"{SUBSCRIBED} AND id IS NOT NULL", dead_letter="true"
+        ),
+        reason=first_label(
+            unknown_topic=f"NOT {SUBSCRIBED}",
+            undecodable="envelope IS NULL",
+            unknown_op=f"({one_of('op', OPS.values())}) IS NOT TRUE",
+            missing_image="IF(deleted, envelope.before IS NULL, envelope.after IS NULL)",
+            bad_id="id IS NULL",
         ),
-    ).drop("envelope", "_raw_id", "_raw_clock", "_row_ts")
+    )
+    return typed.select("*", *meaning).drop("envelope", "_raw_id", "_row_ts")
 
 
 def delivered_changes(log: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Every delivery of a change, with its key, its log position and ``columns``.
 
-    ``columns`` may name columns of the log, of ``classify`` and of ``with_values``.
+    ``columns`` are slots, or expressions over the columns of the log and of ``classify``.
     """
-    values = [slot for slot in SLOTS if slot in columns]
-    decoded = classify(log.where(SUBSCRIBED), whole_image=bool(values)).where("id IS NOT NULL")
-    if values:
-        decoded = with_values(decoded, "image", values)
-    return decoded.selectExpr(*KEY, *LOG_ORDER, *columns)
+    decoded = classify(log.where(SUBSCRIBED), [slot for slot in SLOTS if slot in columns])
+    return decoded.where("id IS NOT NULL").selectExpr(*KEY, *LOG_ORDER, *columns)
 
 
 def changes(log: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -104,10 +91,7 @@ def typed_changes(log: DataFrame) -> DataFrame:
 
 def route(log: DataFrame) -> DataFrame:
     """Each message on any topic, with its table and what a consumer subscribed to it would do."""
-    action = (
-        "CASE WHEN kind = 'tombstone' THEN 'tombstone' WHEN id IS NULL THEN 'ignored'"
-        " WHEN deleted THEN 'delete' ELSE 'upsert' END"
-    )
+    action = first_label(tombstone="kind = 'tombstone'", ignored="id IS NULL", delete="deleted", upsert="true")
     columns = named(subscribed=SUBSCRIBED, action=action)
     return classify(log).select(*MESSAGE, "table_name", *columns, "id").distinct()
 
@@ -115,3 +99,19 @@ def route(log: DataFrame) -> DataFrame:
 def dead_letters(classified: DataFrame) -> DataFrame:
     """Each message that cannot be applied, once, with the reason and its original content."""
     return classified.where("kind = 'dead_letter'").select(*MESSAGE, "reason", *CONTENT).distinct()
+
+
+def _open_envelopes(log: DataFrame, whole_image: bool) -> DataFrame:
+    after = FIELD_MAP if whole_image else _KEY_AND_CLOCKS
+    fields = f"op:string,before:struct<id:string>,after:{after},source:struct<ts_ms:string>"
+    return with_json(log, "msg_value", "envelope", fields, keep_spelling=whole_image).select(
+        "*",
+        *named(
+            table_name=TABLE_OF_TOPIC,
+            op="envelope.op",
+            deleted="envelope.op = 'd'",
+            image="IF(envelope.op = 'd', NULL, envelope.after)",
+            _raw_id="CASE WHEN envelope.op = 'd' THEN envelope.before.id"
+            " WHEN envelope.op IN ('c', 'u', 'r') THEN envelope.after['id'] END",
+        ),
+    )

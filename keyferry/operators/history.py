@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from keyferry.catalog import KEY, SLOTS
-from keyferry.functions.expressions import ROWS_BEFORE, ROWS_SO_FAR, named, over, record, seconds_between
+from keyferry.functions.expressions import ROWS_BEFORE, ROWS_SO_FAR, first_label, named, over, record, seconds_between
 from keyferry.operators.decode import LOG_ORDER, changes
 from keyferry.operators.fields import latest_fields, patched_values
 from keyferry.operators.layout import named_values, per_table, union_all, with_total
@@ -34,12 +34,14 @@ def with_outcomes(applied: DataFrame, base: DataFrame | None = None) -> DataFram
     stored = steps.join(starts.where("_start_ts IS NOT NULL"), in_block, "left").selectExpr(
         *applied.columns, "IF(_guard.life > 0, _guard.ts, greatest(_guard.ts, _start_ts)) AS stored_ts"
     )
-    return stored.selectExpr(
-        "*",
-        "CASE WHEN deleted THEN IF(stored_ts IS NULL, 'delete_noop', 'deleted')"
-        " WHEN stored_ts IS NULL THEN 'inserted' WHEN source_ts >= stored_ts THEN 'updated'"
-        " ELSE 'rejected' END AS outcome",
+    outcome = first_label(
+        delete_noop="deleted AND stored_ts IS NULL",
+        deleted="deleted",
+        inserted="stored_ts IS NULL",
+        updated="source_ts >= stored_ts",
+        rejected="true",
     )
+    return stored.selectExpr("*", f"{outcome} AS outcome")
 
 
 def log_outcomes(log: DataFrame, columns: Sequence[str] = (), base: DataFrame | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyferry.catalog import KEY, TABLES
 from keyferry.functions.bitsets import bit_of, members, word_of
-from keyferry.functions.expressions import named
+from keyferry.functions.expressions import first_label, named
 from keyferry.operators.layout import both_sides, in_tables, padded, per_table, union_all, with_total
 from keyferry.operators.ordered import id_block, runs
 from keyferry.operators.skew import BROADCAST_ROWS
@@ -25,7 +25,7 @@ def row_counts(source_keys: DataFrame, target_keys: DataFrame) -> DataFrame:
 
 def table_presence(target_keys: DataFrame) -> DataFrame:
     """Each migrated table as PRESENT or MISSING in the target, and each other table there as UNEXPECTED."""
-    status = f"CASE WHEN NOT {in_tables()} THEN 'UNEXPECTED' WHEN count(id) > 0 THEN 'PRESENT' ELSE 'MISSING' END"
+    status = first_label(UNEXPECTED=f"NOT {in_tables()}", PRESENT="count(id) > 0", MISSING="true")
     extent = named(status=status, documents="count(id)", min_id="min(id)", max_id="max(id)")
     return padded(target_keys).groupBy("table_name").agg(*extent)
 

@@ -26,18 +26,19 @@ def in_tables(tables: Iterable[Table] = TABLES) -> str:
 def pack(rows: DataFrame) -> DataFrame:
     """Rows with named columns in the packed layout. Value columns that they lack are null."""
     present = rows.columns
-    values = [
-        f"coalesce({', '.join([*(name for name in names if name in present), f'CAST(NULL AS {SLOT_TYPES[slot]})'])})"
-        f" AS {slot}"
-        for slot, names in SLOT_COLUMNS.items()
-    ]
-    return rows.selectExpr(*KEY, *values, *(name for name in present if name not in {*KEY, *VALUE_COLUMNS}))
 
+    def filled(slot: str) -> str:
+        candidates = [name for name in SLOT_COLUMNS[slot] if name in present]
+        return f"coalesce({', '.join(candidates)})" if candidates else f"CAST(NULL AS {SLOT_TYPES[slot]})"
 
-def value_of(column: str, prefix: str = "") -> str:
+    others = [name for name in present if name not in {*KEY, *VALUE_COLUMNS}]
+    return rows.selectExpr(*KEY, *(f"{filled(slot)} AS {slot}" for slot in SLOTS), *others)
+
+
+def value_of(column: str) -> str:
     """The value of a named column in a packed row."""
-    tables, slot = tables_with(column), prefix + SLOT_OF[column]
-    return slot if SLOT_OF[column] == column else f"IF({in_tables(tables)}, {slot}, NULL)"
+    slot = SLOT_OF[column]
+    return slot if slot == column else f"IF({in_tables(tables_with(column))}, {slot}, NULL)"
 
 
 def named_values() -> list[str]:

@@ -53,13 +53,11 @@ def contenders(applied: DataFrame) -> DataFrame:
     return judged.where("_spent IS NOT TRUE").drop("_block", "_spent")
 
 
-def overlay(base: DataFrame | None, resolved: DataFrame) -> DataFrame:
+def overlay(base: DataFrame, resolved: DataFrame) -> DataFrame:
     """The rows that are live after replaying ``resolve``-d changes on ``base``, which has one row per key.
 
     Returns the packed layout, ``source_ts`` and the winner's log position, null where the base row stays.
     """
-    if base is None:
-        return resolved.where("NOT deleted").selectExpr(*KEY, *VERSION_COLUMNS, *LOG_ORDER)
     guard = "last_delete IS NOT NULL OR (base_source_ts > source_ts) IS NOT TRUE"
     return _replace(base, resolved, guard)
 

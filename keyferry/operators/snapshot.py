@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyferry.catalog import KEY, VERSION_COLUMNS
-from keyferry.functions.expressions import named
+from keyferry.functions.expressions import first_label, named
 from keyferry.operators.decode import LOG_ORDER, delivered_changes
 from keyferry.operators.layout import FLAW_MASKS, prefixed
 from keyferry.operators.replay import GUARD_COLUMNS
@@ -14,11 +14,8 @@ from keyferry.storage.scratch import computed_once
 def with_offer_actions(snapshot: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to each snapshot row its ``action``: inserted, replaced, or kept if the stored row is newer."""
     guards = stored.selectExpr(*KEY, "source_ts AS stored_ts", "true AS is_stored")
-    return snapshot.join(guards, KEY, "left").selectExpr(
-        *snapshot.columns,
-        "CASE WHEN is_stored IS NULL THEN 'inserted' WHEN stored_ts > source_ts THEN 'kept'"
-        " ELSE 'replaced' END AS action",
-    )
+    action = first_label(inserted="is_stored IS NULL", kept="stored_ts > source_ts", replaced="true")
+    return snapshot.join(guards, KEY, "left").selectExpr(*snapshot.columns, f"{action} AS action")
 
 
 def merge_guarded(snapshot: DataFrame, stored: DataFrame) -> DataFrame:
@@ -31,14 +28,14 @@ def merge_guarded(snapshot: DataFrame, stored: DataFrame) -> DataFrame:
         prefixed(stored, "old_", "true AS is_stored"), KEY, "full"
     )
     equal = " AND ".join(f"{name} <=> old_{name}" for name in VERSION_COLUMNS)
-    judged = paired.select(
-        "*",
-        *named(
-            stays="is_offered IS NULL OR old_source_ts > source_ts",
-            action="CASE WHEN is_offered IS NULL THEN 'untouched' WHEN is_stored IS NULL THEN 'inserted'"
-            f" WHEN old_source_ts > source_ts THEN 'kept' WHEN {equal} THEN 'unchanged' ELSE 'updated' END",
-        ),
+    action = first_label(
+        untouched="is_offered IS NULL",
+        inserted="is_stored IS NULL",
+        kept="old_source_ts > source_ts",
+        unchanged=equal,
+        updated="true",
     )
+    judged = paired.select("*", *named(action=action, stays="is_offered IS NULL OR old_source_ts > source_ts"))
     return judged.selectExpr(
         *KEY,
         *(f"IF(stays, old_{name}, {name}) AS {name}" for name in VERSION_COLUMNS),
@@ -54,11 +51,10 @@ def with_late_fates(snapshot: DataFrame, applied: DataFrame) -> DataFrame:
     every upsert, and superseded otherwise.
     """
     seen = applied.groupBy(*KEY).agg(*named(was_deleted="bool_or(deleted)", newest_ts="max(source_ts)"))
-    return snapshot.join(seen, KEY, "left").selectExpr(
-        *snapshot.columns,
-        "CASE WHEN was_deleted IS NULL THEN 'inserted' WHEN was_deleted THEN 'blocked'"
-        " WHEN source_ts > newest_ts THEN 'stored' ELSE 'superseded' END AS fate",
+    fate = first_label(
+        inserted="was_deleted IS NULL", blocked="was_deleted", stored="source_ts > newest_ts", superseded="true"
     )
+    return snapshot.join(seen, KEY, "left").selectExpr(*snapshot.columns, f"{fate} AS fate")
 
 
 def with_liveness(keyed: DataFrame, stored: DataFrame) -> DataFrame:

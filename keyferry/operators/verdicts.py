@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from keyferry.catalog import AUDITED_TABLES, IS_MARKER, KEY, MARKER_STATUS, ORDERS, SLOT_OF, TABLES
-from keyferry.functions.expressions import instant, named, one_row_each, pass_if, record
+from keyferry.functions.expressions import first_label, instant, named, one_row_each, pass_if, record
 from keyferry.operators.checksums import TOTAL_TOLERANCE, audited_amount, with_range
 from keyferry.operators.chunks import CHUNK, finished_chunks, unfinished_chunks, with_chunk
 from keyferry.operators.decode import SUBSCRIBED, TABLE_OF_TOPIC, delivered_changes
@@ -83,11 +83,13 @@ def mismatch_causes(
     suspects = delivered_changes(telling, ["consumed"]).groupBy(*KEY).agg(*named(ahead="bool_and(consumed)"))
     finished = finished_chunks(attempts).selectExpr(*CHUNK, "true AS finished")
     wrong = with_chunk(pairs.where("kind != 'same'").select(*KEY, "kind"))
-    cause = (
-        "CASE WHEN NOT ahead THEN 'consumer_behind' WHEN ahead THEN 'target_ahead'"
-        " WHEN kind != 'extra' AND finished IS NULL THEN 'unfinished_chunk' ELSE 'unexplained' END AS cause"
+    cause = first_label(
+        consumer_behind="NOT ahead",
+        target_ahead="ahead",
+        unfinished_chunk="kind != 'extra' AND finished IS NULL",
+        unexplained="true",
     )
-    return wrong.join(suspects, KEY, "left").join(finished, CHUNK, "left").selectExpr(*KEY, "kind", cause)
+    return wrong.join(suspects, KEY, "left").join(finished, CHUNK, "left").select(*KEY, "kind", *named(cause=cause))
 
 
 def cutover_readiness(

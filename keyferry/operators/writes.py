@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyferry.catalog import DATA_SLOTS, KEY, SLOT_OF, TABLES, Table, tables_with
-from keyferry.functions.expressions import choose, named, record
+from keyferry.functions.expressions import choose, first_label, named, record
 from keyferry.functions.json_fields import with_json
 from keyferry.operators.fields import latest_fields, patched_values
 from keyferry.operators.layout import in_mask, in_tables, per_table, with_values
@@ -65,11 +65,8 @@ def upserted(rows: DataFrame, table: Table, upserts: DataFrame, on_conflict: Seq
         return f"IF(last IS NULL, {name}, last.{name})" if name in reset else f"IF(stored, {name}, first.{name})"
 
     joined = rows.selectExpr("*", "true AS stored").join(net, "id", "full")
-    return joined.selectExpr(
-        "id",
-        *(f"{merged(name)} AS {name}" for name in table.column_names),
-        "CASE WHEN last IS NULL THEN 'untouched' WHEN stored THEN 'updated' ELSE 'inserted' END AS action",
-    )
+    action = first_label(untouched="last IS NULL", updated="stored", inserted="true")
+    return joined.select("id", *named(**{name: merged(name) for name in table.column_names}, action=action))
 
 
 def patched(rows: DataFrame, updates: DataFrame) -> DataFrame:
@@ -89,14 +86,10 @@ def patched(rows: DataFrame, updates: DataFrame) -> DataFrame:
 
 def delete_outcomes(keys: DataFrame, deletes: DataFrame) -> DataFrame:
     """Each delete request with its ``outcome``: deleted, already_deleted or not_found."""
-    firsts = deletes.groupBy(*KEY).agg(*named(first_request="min(request_id)")).join(keys, KEY)
-    return salted_join(deletes, firsts, KEY, "request_id", "left").selectExpr(
-        "request_id",
-        "table_name",
-        "id AS row_id",
-        "CASE WHEN first_request IS NULL THEN 'not_found' WHEN first_request = request_id THEN 'deleted'"
-        " ELSE 'already_deleted' END AS outcome",
-    )
+    firsts = deletes.groupBy(*KEY).agg(*named(first="min(request_id)")).join(keys, KEY)
+    judged = salted_join(deletes, firsts, KEY, "request_id", "left")
+    outcome = first_label(not_found="first IS NULL", deleted="first = request_id", already_deleted="true")
+    return judged.select("request_id", "table_name", *named(row_id="id", outcome=outcome))
 
 
 def _or_default(slot: str) -> str:

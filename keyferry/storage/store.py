@@ -67,6 +67,10 @@ class Store:
         suffix = f"/table_name={table.name}" if table else ""
         return [f for f in self.live_folders if f.startswith(f"{dataset.name}/") and f.endswith(suffix)]
 
+    def size(self, dataset: Dataset, table: Table | None = None) -> int:
+        """The bytes in those folders."""
+        return sum(self.files.size(f"{self.path}/{folder}") for folder in self.folders(dataset, table))
+
     def read(self, dataset: Dataset, table: Table | None = None) -> DataFrame:
         """The rows of all live parts, as written."""
         return self.scan(dataset, self.folders(dataset, table))

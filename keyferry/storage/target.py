@@ -6,15 +6,21 @@ size. Readers apply the guard, and ``compact`` folds the changes into a new base
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyferry.catalog import KEY, ROW_SCHEMA, TABLES, VERSION_COLUMNS, Table
 from keyferry.functions.expressions import MAX_LONG, MIN_LONG, named, one_row_each, record
 from keyferry.operators.decode import LOG_ORDER, PARTITION
 from keyferry.operators.documents import read_documents
-from keyferry.operators.layout import pack, unpack
+from keyferry.operators.layout import pack, union_all, unpack
 from keyferry.operators.replay import contenders, overlay, resolve
 from keyferry.storage.store import Dataset, Store, Transaction
 
+# While the base is this many times larger than the changes, and these number no more than the bound, readers
+# broadcast the changed keys and the rest of the base is not shuffled.
+MOSTLY_UNCHANGED = 10
+BROADCAST_CHANGES = 2_000_000
+
 
 def _furthest(positions: DataFrame) -> DataFrame:
     return positions.groupBy(*PARTITION).agg(*named(committed_offset="max(committed_offset)"))
@@ -55,7 +61,13 @@ class Target(Store):
         base = self.base(table).where(ids)
         if not self.folders(CHANGES, table):
             return base.selectExpr("*", *(f"bigint(NULL) AS {name}" for name in LOG_ORDER))
-        return overlay(base if self.folders(BASE, table) else None, resolve(self.changes(table).where(ids)))
+        changes = self.changes(table).where(ids)
+        mostly_unchanged = self.size(BASE, table) > MOSTLY_UNCHANGED * self.size(CHANGES, table)
+        if mostly_unchanged and changes.count() <= BROADCAST_CHANGES:
+            touched = F.broadcast(changes.select(*KEY))
+            changed = overlay(base.join(touched, KEY, "semi"), resolve(changes))
+            return union_all([changed, base.join(touched, KEY, "anti")])
+        return overlay(base, resolve(changes))
 
     def base(self, table: Table | None = None) -> DataFrame:
         return pack(self.read(BASE, table))

@@ -9,10 +9,9 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from keyferry.catalog import KEY
+from keyferry.catalog import KEY, SLOTS
 from keyferry.functions.expressions import instant, named
 from keyferry.operators.decode import CONTENT, LOG_ORDER, MESSAGE, PARTITION, SUBSCRIBED, classify, dead_letters
-from keyferry.operators.layout import with_values
 from keyferry.operators.offsets import with_consumed
 from keyferry.operators.replay import REPLAY_COLUMNS
 from keyferry.session import side_by_side
@@ -79,7 +78,7 @@ def _apply(
     due = deliveries.withColumns(
         {"postponed": F.expr(postponed), "msg_value": F.expr(f"IF(consumed OR {postponed}, NULL, msg_value)")}
     )
-    decoded = with_values(classify(due, whole_image=True), "image").selectExpr(
+    decoded = classify(due, SLOTS).selectExpr(
         *MESSAGE,
         *KEY,
         *REPLAY_COLUMNS,
@@ -90,7 +89,7 @@ def _apply(
     )
     decoded.persist()
     try:
-        counts = _commit_positions(decoded, transaction)
+        counts = _stage_positions(decoded, transaction)
         changes = decoded.where("kind = 'change'").selectExpr(*KEY, *LOG_ORDER, *REPLAY_COLUMNS).distinct()
         writes = {
             "applied": partial(target.apply, transaction, changes),
@@ -102,7 +101,7 @@ def _apply(
     return counts
 
 
-def _commit_positions(decoded: DataFrame, transaction: Transaction) -> dict[str, int]:
+def _stage_positions(decoded: DataFrame, transaction: Transaction) -> dict[str, int]:
     """A partition's position moves past its last delivery, but never past one that was postponed."""
     position = "least(max(offset_no) + 1, min(IF(postponed, offset_no, NULL)))"
     partitions = decoded.groupBy(*PARTITION).agg(*named(committed_offset=position, **_COUNTERS))

@@ -5,8 +5,6 @@ need a 64th of the rows that ``dropDuplicates`` would keep in its state.
 """
 
 import time
-from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -45,7 +43,6 @@ def _add_counters(counters: DataFrame) -> DataFrame:
     )
 
 
-SEEN = Dataset("seen", "topic string, partition_no bigint, word bigint, bits bigint", fold=_merge_words)
 MESSAGES = Dataset("messages", f"{CHANGE_LOG}, table_name string", by_table=True, fold=lambda rows: rows)
 WINDOW_COUNTS = Dataset(
     "op_counts",
@@ -68,72 +65,56 @@ BATCHES = Dataset(
 def land_messages(feed: Feed, store: Store, limits: Limits = UNTIL_DRAINED) -> DataFrame:
     """Land each subscribed message once, in a folder per table. Returns all that has landed."""
 
-    def write(batch: DataFrame, transaction: Transaction, seen: "_Seen", _: int) -> None:
-        landed = seen.only_new(batch.where(SUBSCRIBED).distinct())
-        transaction.append(MESSAGES, landed.selectExpr("*", f"{TABLE_OF_TOPIC} AS table_name"))
+    def write(batch: DataFrame, transaction: Transaction, _: int) -> None:
+        messages = _with_is_new(batch.where(SUBSCRIBED).distinct(), batch, transaction, MESSAGES)
+        landed = messages.where("is_new").selectExpr(*MESSAGE, *CONTENT, f"{TABLE_OF_TOPIC} AS table_name")
+        transaction.append(MESSAGES, landed)
 
-    _run_once_each(feed, store, MESSAGES.name, write, limits)
+    run_stream(feed, store, MESSAGES.name, write, limits)
     return store.read(MESSAGES).select(*MESSAGE, "table_name", *CONTENT)
 
 
 def count_operations(feed: Feed, store: Store, seconds: int = 5, limits: Limits = UNTIL_DRAINED) -> DataFrame:
     """Keep counts of each table's operations per window of publish time. Returns the counts so far."""
 
-    def write(batch: DataFrame, transaction: Transaction, seen: "_Seen", _: int) -> None:
+    def write(batch: DataFrame, transaction: Transaction, _: int) -> None:
         operations = delivered_ops(batch, f"{window_start('msg_ts', seconds)} AS window_start")
-        windows = seen.only_new(operations.distinct()).groupBy(*_WINDOW)
-        transaction.append(WINDOW_COUNTS, windows.agg(*named(**OP_COUNTS)))
+        new = _with_is_new(operations.distinct(), batch, transaction, WINDOW_COUNTS).where("is_new")
+        transaction.append(WINDOW_COUNTS, new.groupBy(*_WINDOW).agg(*named(**OP_COUNTS)))
 
-    _run_once_each(feed, store, WINDOW_COUNTS.name, write, limits)
+    run_stream(feed, store, WINDOW_COUNTS.name, write, limits)
     return store.folded(WINDOW_COUNTS)
 
 
 def count_deliveries(feed: Feed, store: Store, limits: Limits = UNTIL_DRAINED) -> DataFrame:
     """Keep a consumer's counters per partition, and a progress record per batch. Returns the counters."""
 
-    def write(batch: DataFrame, transaction: Transaction, seen: "_Seen", batch_no: int) -> None:
+    def write(batch: DataFrame, transaction: Transaction, batch_no: int) -> None:
         started = time.monotonic()
         messages = classify(batch.where(SUBSCRIBED)).groupBy(*MESSAGE, "kind", "msg_ts").count()
         kinds = {name: f"count_if(is_new AND {condition})" for name, condition in _MESSAGE_KINDS.items()}
         counters = named(deliveries="sum(count)", **kinds, next_offset="max(offset_no) + 1", last_msg_ts="max(msg_ts)")
-        stored = transaction.append(COUNTERS, seen.with_is_new(messages).groupBy(*PARTITION).agg(*counters))
+        partitions = _with_is_new(messages, batch, transaction, COUNTERS).groupBy(*PARTITION)
+        stored = transaction.append(COUNTERS, partitions.agg(*counters))
         totals = {name: f"coalesce(sum({name}), 0)" for name in ("events", "applied", "errors")}
         rate = f"{totals['applied']} / {time.monotonic() - started}D"
         record = named(batch_no=f"{batch_no}L", read_at="current_timestamp()", **totals, rate=rate)
         transaction.append(BATCHES, stored.agg(*record))
 
-    _run_once_each(feed, store, COUNTERS.name, write, limits)
+    run_stream(feed, store, COUNTERS.name, write, limits)
     return store.folded(COUNTERS)
 
 
-class _Seen:
-    """The messages of a stream's earlier batches, as far as they can matter to ``batch``."""
-
-    def __init__(self, store: Store, ledger: Dataset, batch_words: DataFrame):
-        self._words = None
-        if store.folders(ledger):
-            # Offsets rise, so this bound lets the scan skip the old parts by their Parquet statistics.
-            lowest = batch_words.selectExpr("coalesce(min(word), 0)").first()[0]
-            self._words = store.read(ledger).where(f"word >= {lowest}L").join(batch_words, _WORD, "semi")
-
-    def with_is_new(self, messages: DataFrame) -> DataFrame:
-        if self._words is None:
-            return messages.selectExpr("*", "true AS is_new")
-        placed = messages.selectExpr("*", f"{word_of('offset_no')} AS word")
-        is_new = f"{holds('bits', 'offset_no')} IS NOT TRUE AS is_new"
-        return placed.join(_merge_words(self._words), _WORD, "left").selectExpr(*messages.columns, is_new)
-
-    def only_new(self, messages: DataFrame) -> DataFrame:
-        return self.with_is_new(messages).where("is_new").drop("is_new")
-
-
-def _run_once_each(
-    feed: Feed, store: Store, name: str, write: Callable[[DataFrame, Transaction, _Seen, int], None], limits: Limits
-) -> None:
-    ledger = replace(SEEN, name=f"{name}_{SEEN.name}")
-
-    def remember_and_write(batch: DataFrame, transaction: Transaction, batch_no: int) -> None:
-        words = transaction.append(ledger, offset_words(batch.where(SUBSCRIBED)))
-        write(batch, transaction, _Seen(store, ledger, words), batch_no)
-
-    run_stream(feed, store, name, remember_and_write, limits)
+def _with_is_new(messages: DataFrame, batch: DataFrame, transaction: Transaction, output: Dataset) -> DataFrame:
+    """Add to a batch's ``messages`` whether no earlier batch for ``output`` had them, and remember its offsets."""
+    store = transaction.store
+    schema = "topic string, partition_no bigint, word bigint, bits bigint"
+    seen = Dataset(f"{output.name}_seen", schema, fold=_merge_words)
+    batch_words = transaction.append(seen, offset_words(batch.where(SUBSCRIBED)))
+    if not store.folders(seen):
+        return messages.selectExpr("*", "true AS is_new")
+    # Offsets rise, so this bound lets the scan skip old parts by their Parquet statistics.
+    lowest = batch_words.selectExpr("coalesce(min(word), 0)").first()[0]
+    earlier = _merge_words(store.read(seen).where(f"word >= {lowest}L").join(batch_words, _WORD, "semi"))
+    placed = messages.selectExpr("*", f"{word_of('offset_no')} AS word").join(earlier, _WORD, "left")
+    return placed.selectExpr(*messages.columns, f"{holds('bits', 'offset_no')} IS NOT TRUE AS is_new")

@@ -14,7 +14,7 @@ from keyferry.operators.decode import LOG_ORDER, changes, delivered_changes
 from keyferry.operators.history import late_changes
 from keyferry.operators.ordered import COUNTER_BLOCK_BITS, first_per_group
 from keyferry.operators.replay import GUARD_COLUMNS, OFFSET_BLOCK, contenders, key_states, resolve
-from keyferry.operators.skew import salted_join
+from keyferry.operators.skew import lookup
 from keyferry.session import side_by_side
 from keyferry.sources.feeds import Feed
 from keyferry.storage.store import Dataset, Store, Transaction
@@ -66,7 +66,7 @@ def track_key_states(feed: Feed, store: Store, limits: Limits = UNTIL_DRAINED) -
         guards = transaction.append(STATE_GUARDS, contenders(changes(batch, GUARD_COLUMNS)))
         if store.folders(STATE_GUARDS):
             touched = guards.select(*KEY).distinct()
-            guards = guards.unionByName(salted_join(store.read(STATE_GUARDS), touched, KEY, OFFSET_BLOCK))
+            guards = guards.unionByName(lookup(store.read(STATE_GUARDS), touched, KEY, OFFSET_BLOCK, "inner"))
         transaction.append(KEY_STATES, key_states(guards).selectExpr("*", f"{batch_no}L AS batch_no"))
 
     run_stream(feed, store, KEY_STATES.name, write, limits)
@@ -135,7 +135,7 @@ def _revised_findings(store: Store, arrived: DataFrame) -> DataFrame:
     recent = f"offset_no >= {arrived.selectExpr(f'coalesce({block_start}, 0)').first()[0]}L"
 
     def of_touched_rows(stored: DataFrame, condition: str) -> DataFrame:
-        return salted_join(stored, reopened, KEY, OFFSET_BLOCK).where(condition).drop("since")
+        return lookup(stored, reopened, KEY, OFFSET_BLOCK, "inner").where(condition).drop("since")
 
     start = resolve(of_touched_rows(store.read(AUDIT_GUARDS), "offset_no < since")).where("NOT deleted")
     trail = of_touched_rows(store.read(AUDIT_TRAIL).where(recent), "offset_no >= since")

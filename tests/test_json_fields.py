@@ -107,7 +107,7 @@ def test_damaged_envelopes_are_judged_as_a_strict_parser_judges_them(spark):
     log = frame(spark, CHANGE_LOG, [("postgres.public.orders", 0, n, None, t, START) for n, t in enumerate(texts)])
     expected = {text for text in texts if not is_object(text)}
     for whole_image in (False, True):
-        rejected = classify(log, whole_image).where("reason = 'undecodable'")
+        rejected = classify(log, whole_image=whole_image).where("reason = 'undecodable'")
         assert {text for (text,) in rows(rejected, "msg_value")} == expected
     unreadable = with_json(log, "msg_value", "fields").where("fields IS NULL")
     assert {text for (text,) in rows(unreadable, "msg_value")} == expected

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from keyferry.catalog import ORDERS, ROW_COLUMNS
-from keyferry.operators.layout import unpack
+from keyferry.operators.layout import pack, unpack
 from keyferry.plans.copy import BulkCopy
 from keyferry.plans.migration import UnreachableError
 from keyferry.plans.validate import repair, validate
@@ -71,6 +71,16 @@ def test_compaction_is_invisible_and_redeliveries_stay_harmless_after_it(source,
     assert statuses(target) == {2: "NEW", 3: "NEW"}
 
 
+def test_a_few_changes_do_not_make_readers_shuffle_the_base(spark, target):
+    with target.begin() as transaction:
+        orders = spark.range(100_000).selectExpr("'orders' AS table_name", "id", "timestamp_seconds(id) AS source_ts")
+        target.rebase(transaction, pack(orders))
+    apply(target, delete(0, 1), upsert(1, 2, 0), upsert(2, -1, 0))
+    assert "LeftAnti, BuildRight" in target.rows()._jdf.queryExecution().executedPlan().toString()
+    assert rows(target.table(ORDERS).where("id < 3"), "id", "status") == [(-1, "NEW"), (0, None), (2, "NEW")]
+    assert target.rows().count() == 100_000
+
+
 def test_positions_never_pass_a_postponed_message(target):
     published_late = (*upsert(1, 2, 0)[:-1], at(100))
     apply(target, upsert(0, 1, 0), published_late, upsert(2, 3, 0), before=at(100))
