@@ -9,7 +9,7 @@ from keyferry.catalog import KEY, TABLES
 from keyferry.functions.bitsets import bit_of, members, word_of
 from keyferry.functions.expressions import first_label, named
 from keyferry.operators.layout import both_sides, in_tables, padded, per_table, union_all, with_total
-from keyferry.operators.ordered import id_block, runs
+from keyferry.operators.ordered import runs
 from keyferry.operators.skew import BROADCAST_ROWS
 from keyferry.storage.scratch import computed_once
 
@@ -54,7 +54,7 @@ def with_found(picked: DataFrame, other_keys: DataFrame) -> DataFrame:
 def missing_runs(source_keys: DataFrame, target_keys: DataFrame) -> DataFrame:
     """The maximal runs of source rows, neighbours by id, that the target lacks."""
     flagged = source_keys.join(target_keys.selectExpr(*KEY, "true AS held"), KEY, "left")
-    gaps = runs(flagged, ["table_name"], "id", id_block("id"), "held IS NULL")
+    gaps = runs(flagged, ["table_name"], "id", "held IS NULL")
     return gaps.select("table_name", *named(first_id="first", last_id="last", missing="members"))
 
 

@@ -39,9 +39,7 @@ def redelivered_stretches(log: DataFrame) -> DataFrame:
     and_next = [record("offset_no", "count"), record(offset_no="try_add(offset_no, 1)", count="0L")]
     probes = repeated.selectExpr(*PARTITION, one_row_each(and_next)).where("offset_no IS NOT NULL")
     offsets = probes.groupBy(*MESSAGE).agg(*named(extra="max(count) - 1", deliveries="max(count)"))
-    stretches = runs(
-        offsets, PARTITION, "offset_no", counter_block("offset_no"), "extra > 0", extra="sum", deliveries="max"
-    )
+    stretches = runs(offsets, PARTITION, "offset_no", "extra > 0", extra="sum", deliveries="max")
     return stretches.select(
         *PARTITION,
         *named(first_offset="first", last_offset="last", extra_deliveries="extra", max_deliveries="deliveries"),

@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyferry.functions.expressions import ROWS_BEFORE, ROWS_SO_FAR, named, over, record
 
 COUNTER_BLOCK_BITS = 13
-ID_BLOCK_BITS = 18
 TIME_BLOCK_BITS = 28
+# Ids can be sparse enough to leave small blocks nearly empty, so runs are joined up in two sizes of block.
+RUN_BLOCK_BITS = (14, 32)
 
 
 def counter_block(counter: str) -> str:
@@ -22,11 +24,6 @@ def counter_block(counter: str) -> str:
     return f"shiftright({counter}, {COUNTER_BLOCK_BITS})"
 
 
-def id_block(row_id: str) -> str:
-    """Blocks of 262,144 values, for ids, which can be sparse."""
-    return f"shiftright({row_id}, {ID_BLOCK_BITS})"
-
-
 def time_block(time: str) -> str:
     """Blocks of about four and a half minutes."""
     return f"shiftright(unix_micros({time}), {TIME_BLOCK_BITS})"
@@ -91,11 +88,11 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str])
     return rows.selectExpr("*", f"row_number() {over(group, order)} AS _rank").where("_rank = 1").drop("_rank")
 
 
-def runs(rows: DataFrame, by: Sequence[str], position: str, block: str, member: str, **totals: str) -> DataFrame:
+def runs(rows: DataFrame, by: Sequence[str], position: str, member: str, **totals: str) -> DataFrame:
     """The maximal runs of ``member`` rows in each group; any other row in between ends a run.
 
-    Returns ``by``, the ``first`` and ``last`` position, the number of ``members``, and each column named in
-    ``totals`` aggregated over the members by the function given for it: ``sum``, ``min`` or ``max``.
+    Returns ``by``, the ``first`` and ``last`` integer ``position``, the number of ``members``, and each column
+    named in ``totals`` aggregated over the members by the function given for it: sum, min or max.
     """
     functions = {"_start": "min", "_after_break": "max", "first": "min", "last": "max", "members": "sum"}
     combined = named(**{name: f"{function}({name})" for name, function in (functions | totals).items()})
@@ -105,13 +102,17 @@ def runs(rows: DataFrame, by: Sequence[str], position: str, block: str, member:
         breaks = f"count_if(_after_break) {over(group, ['_start'], ROWS_SO_FAR)} AS _breaks"
         return pieces.selectExpr("*", breaks).groupBy(*group, "_breaks").agg(*combined).drop("_breaks")
 
-    singles = rows.select(
+    pieces = rows.select(
         *by,
-        *named(_block=block, _start=position, _after_break=f"NOT ({member})"),
+        *named(_start=position, _after_break=f"NOT ({member})", _settled="bigint(NULL)"),
         *named(**{name: f"IF({member}, {value}, NULL)" for name, value in values.items()}),
     )
-    # Only the first and last piece of a block can continue in another. All others stay on their own.
-    at_edge = f"_start IN (min(_start) {over([*by, '_block'])}, max(_start) {over([*by, '_block'])})"
-    pieces = join_up(singles, [*by, "_block"]).selectExpr("*", f"IF({at_edge}, NULL, _start) AS _inner")
-    whole = join_up(pieces.where("members > 0 OR _inner IS NULL"), [*by, "_inner"])
-    return whole.where("members > 0").select(*by, *values)
+    # Only the first and last piece of a block can continue in another. Any other is settled, and from then on
+    # forms a group of its own.
+    group = [*by, "_block", "_settled"]
+    at_edge = f"_start IN (min(_start) {over(group)}, max(_start) {over(group)})"
+    for bits in RUN_BLOCK_BITS:
+        pieces = join_up(pieces.withColumn("_block", F.shiftright("_start", bits)), group)
+        pieces = pieces.withColumn("_settled", F.expr(f"IF({at_edge}, _settled, _start)"))
+        pieces = pieces.where("members > 0 OR _settled IS NULL")
+    return join_up(pieces, [*by, "_settled"]).where("members > 0").select(*by, *values)

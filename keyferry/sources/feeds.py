@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyferry.catalog import TOPICS
 from keyferry.operators.avro import from_avro_log
-from keyferry.sources.logs import CHANGE_LOG, parsing_tasks
+from keyferry.sources.logs import CHANGE_LOG, spread_for_parsing
 
 # Default batch sizes, per core of the cluster: large enough that a batch's fixed cost does not matter.
 BATCH_BYTES_PER_CORE = 64 << 20
@@ -37,12 +37,11 @@ class FileFeed(Feed):
         self._published = 0
 
     def stream(self) -> DataFrame:
-        tasks = parsing_tasks(self.spark, self.path, self._at_rest())
         folder, slash, name = self.path.rpartition("/")
         reader = self.spark.readStream.schema(CHANGE_LOG).option("maxBytesPerTrigger", self.batch_bytes)
         # Spark would skip files much older than the newest, and it streams a lone file only through a glob.
         deliveries = reader.option("maxFileAge", "36500d").parquet(f"{folder}{slash}{{{name}}}")
-        return deliveries.repartition(tasks, "partition_no", "offset_no") if tasks else deliveries
+        return spread_for_parsing(deliveries, self.path)
 
     def lag(self, deliveries_read: int) -> int:
         """The backlog as last counted. It is counted again only once that is worked off and there are new files."""

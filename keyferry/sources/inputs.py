@@ -27,8 +27,7 @@ class Inputs:
 
     def change_log(self) -> DataFrame:
         """Every delivery from the broker."""
-        path = self._path("change_log")
-        return logs.read_for_parsing(self.spark, path, logs.CHANGE_LOG, "partition_no", "offset_no")
+        return self._read_json("change_log", logs.CHANGE_LOG)
 
     def delivery_positions(self) -> DataFrame:
         """The change log without keys and values."""
@@ -40,8 +39,7 @@ class Inputs:
 
     def documents(self) -> DataFrame:
         """``table_name``, ``id`` and ``doc`` of the migrated tables' documents."""
-        dump = logs.read_for_parsing(self.spark, self._path("target_docs"), logs.DOCUMENTS, "doc_id")
-        return dump.where(in_tables()).withColumnRenamed("doc_id", "id")
+        return self._read_json("target_docs", logs.DOCUMENTS).where(in_tables()).withColumnRenamed("doc_id", "id")
 
     def document_keys(self) -> DataFrame:
         """``table_name`` and ``id`` of the migrated tables' documents."""
@@ -72,3 +70,6 @@ class Inputs:
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))
+
+    def _read_json(self, name: str, schema: str) -> DataFrame:
+        return logs.spread_for_parsing(self._read(name, schema), self._path(name))

@@ -29,21 +29,17 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 _JSON_BYTES_PER_TASK = 128 << 10
 
 
-def parsing_tasks(spark: SparkSession, path: str, scan: DataFrame) -> int | None:
-    """How many tasks should parse the JSON at ``path``; None unless its scan would leave cores idle."""
-    cores = spark.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores:
-        return None
-    size = Files(spark, path).size(path)
-    tasks = min(cores, size // _JSON_BYTES_PER_TASK)
-    return tasks if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else None
-
+def spread_for_parsing(scan: DataFrame, path: str) -> DataFrame:
+    """Deal the JSON rows that ``scan`` reads from ``path`` out to all cores, if it is too small to occupy them.
 
-def read_for_parsing(spark: SparkSession, path: str, schema: str, *identity: str) -> DataFrame:
-    """A Parquet table of JSON texts. A small one is dealt out by ``identity``; a large one is not shuffled."""
-    scan = spark.read.schema(schema).parquet(path)
-    tasks = parsing_tasks(spark, path, scan)
-    return scan.repartition(tasks, *identity) if tasks else scan
+    A large table is never shuffled for this.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = Files(scan.sparkSession, path).size(path)
+    tasks = min(cores, size // _JSON_BYTES_PER_TASK)
+    if tasks <= 1 or size >= cores * _SMALLEST_SPLIT_BYTES:
+        return scan
+    return scan.selectExpr("*", "_metadata.row_index").repartition(tasks, "row_index").drop("row_index")
 
 
 def read_checkpoint_folders(spark: SparkSession, folder: str) -> DataFrame:

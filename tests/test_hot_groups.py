@@ -6,7 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from keyferry.operators import skew
+from keyferry.operators import ordered, skew
 from keyferry.operators.ordered import following, look_along, max_before, previous, runs, sum_before
 from tests.support.results import rows
 from tests.support.tables import frame
@@ -36,10 +36,11 @@ def test_look_along_equals_a_window(spark, points):
     assert rows(look_along(frame(spark, SCHEMA, points), ["grp"], ["position"], TINY_BLOCKS, **looks)) == expected
 
 
-def test_runs_span_blocks(spark, points):
+def test_runs_span_blocks(spark, points, monkeypatch):
+    monkeypatch.setattr(ordered, "RUN_BLOCK_BITS", (3, 6))
     stretches = [list(run) for (_, member), run in groupby(points, lambda p: (p[0], p[2] >= 0)) if member]
     expected = [(run[0][0], run[0][1], run[-1][1], len(run), sum(p[2] for p in run)) for run in stretches]
-    found = runs(frame(spark, SCHEMA, points), ["grp"], "position", TINY_BLOCKS, "value >= 0", value="sum")
+    found = runs(frame(spark, SCHEMA, points), ["grp"], "position", "value >= 0", value="sum")
     assert rows(found) == expected
 
 
