@@ -154,6 +154,9 @@ def _share_slots(types: dict[str, str]) -> dict[str, list[str]]:
 
 
 KEY = ["table_name", "id"]
+# The key to join, group and window by. Spark sorts by the first column before it compares whole rows, so that
+# should be the column that tells rows apart.
+BY_KEY = ["id", "table_name"]
 COLUMN_TYPES = {column.name: column.type for table in TABLES for column in table.data_columns}
 COLUMN_TYPES |= dict.fromkeys(CLOCK_COLUMNS, "timestamp")
 VALUE_COLUMNS = list(COLUMN_TYPES)

@@ -25,6 +25,7 @@ from keyferry.queries.registry import QUERIES
 from keyferry.session import session_builder
 from keyferry.sources.database import DatabaseSource
 from keyferry.sources.feeds import Feed, FileFeed, KafkaFeed
+from keyferry.sources.inputs import EXPORT_TIME_SETTING
 from keyferry.sources.tables import ParquetSource, Source, export_time
 from keyferry.storage.target import Target
 from keyferry.streaming.consumer import consume, progress
@@ -103,7 +104,10 @@ def _generate(spark: SparkSession, options: Options) -> None:
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query on an input folder, and show or save its result."""
-    result = QUERIES[options.name](spark, options.inputs)
+    if options.exported_at:
+        spark.conf.set(EXPORT_TIME_SETTING, options.exported_at.isoformat())
+    query = QUERIES[options.name]
+    result = query(spark, options.inputs, **{p.name: getattr(options, p.name) for p in _own_parameters(query)})
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -165,12 +169,26 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--seed", type=int, default=0)
     for name, size in DEFAULT_SIZES.items():
         generate.add_argument(f"--{name.replace('_', '-')}", type=int, default=size, metavar="ROWS")
+    _add_queries(command(_query))
+    return parser
+
 
-    names = command(_query).add_subparsers(dest="name", required=True, metavar="NAME")
+def _add_queries(parser: argparse.ArgumentParser) -> None:
+    """A subcommand per query, with an option for each of its parameters."""
+    readers = {datetime: datetime.fromisoformat, int: int, float: float}
+    names = parser.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in QUERIES.items():
         description = inspect.getdoc(function)
         query = names.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
         query.add_argument("inputs", help="the input folder")
+        query.add_argument("--exported-at", type=datetime.fromisoformat, help="when its source tables were exported")
         query.add_argument("--save", metavar="FOLDER", help="write the whole result there as Parquet")
         query.add_argument("--show", metavar="ROWS", type=int, default=50, help="how many rows to print otherwise")
-    return parser
+        for parameter in _own_parameters(function):
+            option, reader = f"--{parameter.name.replace('_', '-')}", readers.get(parameter.annotation, str)
+            query.add_argument(option, type=reader, default=parameter.default, help="default: %(default)s")
+
+
+def _own_parameters(query: Callable) -> list[inspect.Parameter]:
+    """A query's parameters after the session and the input folder."""
+    return list(inspect.signature(query).parameters.values())[2:]

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import IS_MARKER, KEY, MARKER_ID, MARKER_STATUS, SLOT_OF, SLOT_TYPES, SLOTS, TABLES, Table
+from keyferry.catalog import BY_KEY, IS_MARKER, KEY, MARKER_ID, MARKER_STATUS, SLOTS, SLOT_OF, SLOT_TYPES, TABLES, Table
 from keyferry.functions.expressions import choose, first_label, instant, named, pass_if, record, seconds_between
 from keyferry.operators.layout import (
     FLAW_MASKS,
@@ -40,7 +40,7 @@ def pair(source: DataFrame, target: DataFrame, tolerance: Decimal = MONEY_TOLERA
 
     flaws = [f"coalesce(target_{mask}, 0L)" for mask in FLAW_MASKS if mask in target.columns]
     joined = source.selectExpr("*", "true AS in_source").join(
-        prefixed(target, "target_", "true AS in_target"), KEY, "full"
+        prefixed(target, "target_", "true AS in_target"), BY_KEY, "full"
     )
     masked = joined.selectExpr("*", f"{' | '.join([slot_mask(unequal), *flaws])} AS differs")
     kind = first_label(missing="in_target IS NULL", extra="in_source IS NULL", changed="differs != 0", same="true")
@@ -108,7 +108,7 @@ def column_match_rates(pairs: DataFrame) -> DataFrame:
 
 def staleness(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per table, how many target rows are behind, level with or ahead of their source row, and how far behind."""
-    clocks = source.select(*KEY, "source_ts").join(target.selectExpr(*KEY, "source_ts AS stored_ts"), KEY)
+    clocks = source.select(*KEY, "source_ts").join(target.selectExpr(*KEY, "source_ts AS stored_ts"), BY_KEY)
     return per_table(
         clocks.selectExpr(*KEY, f"{seconds_between('stored_ts', 'source_ts')} AS seconds"),
         compared="count(id)",

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import FOREIGN_KEYS, KEY, SLOT_OF, TABLES, Column, Table
+from keyferry.catalog import BY_KEY, FOREIGN_KEYS, KEY, SLOT_OF, TABLES, Column, Table
 from keyferry.functions.expressions import choose, first_label, named, record
 from keyferry.operators.audits import PARENT, PARENT_TABLES
 from keyferry.operators.layout import in_mask, union_all
@@ -43,15 +43,15 @@ def cascade(deletes: DataFrame, source: Source) -> DataFrame:
     A delete follows cascading foreign keys; ``depth`` counts the steps from the nearest named row. Any other
     foreign key blocks the delete of its parent for as long as the child survives.
     """
-    doomed = computed_once(source.keys().join(deletes.select(*KEY).distinct(), KEY).selectExpr("*", "0 AS depth"))
+    doomed = computed_once(source.keys().join(deletes.select(*KEY).distinct(), BY_KEY).selectExpr("*", "0 AS depth"))
     for foreign_keys in _cascade_levels():
         parents = doomed.selectExpr("table_name AS parent_table", "id AS parent_id", "depth + 1 AS depth")
         children = lookup(_links(source, foreign_keys), parents, PARENT, "id", "inner").select(*doomed.columns)
-        doomed = computed_once(doomed.union(children).groupBy(*KEY).agg(*named(depth="min(depth)")))
+        doomed = computed_once(doomed.union(children).groupBy(*BY_KEY).agg(*named(depth="min(depth)")))
 
     restricting = _links(source, [(table, column) for table, column in FOREIGN_KEYS if not column.cascades])
-    needed = restricting.join(doomed, KEY, "anti").select(*PARENT).toDF(*KEY).distinct()
-    return doomed.join(needed.selectExpr("*", "true AS needed"), KEY, "left").selectExpr(
+    needed = restricting.join(doomed, BY_KEY, "anti").select(*PARENT).toDF(*KEY).distinct()
+    return doomed.join(needed.selectExpr("*", "true AS needed"), BY_KEY, "left").selectExpr(
         *KEY, "IF(needed, 'blocked', 'deleted') AS outcome", "depth"
     )
 

@@ -19,57 +19,53 @@ PARTITION = ["topic", "partition_no"]
 MESSAGE = [*PARTITION, "offset_no"]
 CONTENT = ["msg_key", "msg_value", "msg_ts"]
 LOG_ORDER = ["offset_no", "partition_no"]
+TIMING = ["commit_ms", "source_ts", "time_origin"]
 
 SUBSCRIBED = one_of("topic", TOPICS)
 TABLE_OF_TOPIC = "substring_index(topic, '.', -1)"
 OPS = {"inserts": "c", "updates": "u", "reads": "r", "deletes": "d"}
 
-_KEY_AND_CLOCKS = "struct<id:string,created_at:string,updated_at:string>"
+_ID_ONLY = "struct<id:string>"
+_ID_AND_CLOCKS = "struct<id:string,created_at:string,updated_at:string>"
 
 
-def classify(log: DataFrame, slots: Sequence[str] = (), whole_image: bool = False) -> DataFrame:
-    """Read each delivery's envelope and add what it means. No delivery is dropped and none can fail the job.
+def classify(log: DataFrame) -> DataFrame:
+    """Add what each delivery is, parsing no more than that takes. None is dropped and none can fail the job.
 
     Adds ``table_name``, ``op``, ``id`` (null unless an upsert or delete), ``deleted``, ``kind`` (change,
-    tombstone or dead_letter), ``reason`` (for dead letters), ``commit_ms``, ``source_ts``, ``time_origin``,
-    the raw after ``image``, and its ``slots`` as ``with_values`` reads them. Without ``slots`` or
-    ``whole_image``, only the image's id and clocks are parsed.
+    tombstone or dead_letter) and, for dead letters, the ``reason``.
     """
-    opened = _open_envelopes(log, whole_image or bool(slots))
+    return _classified(with_json(log, "msg_value", "envelope", _envelope(_ID_ONLY), keep_spelling=False))
+
+
+def decode(log: DataFrame, slots: Sequence[str] = (), whole_image: bool = False) -> DataFrame:
+    """Like ``classify``, and add the ``TIMING`` columns and ``slots`` as ``with_values`` reads them.
+
+    Also adds the raw after ``image``. Without ``slots`` or ``whole_image`` that holds only the id and clocks.
+    """
+    whole_image = whole_image or bool(slots)
+    fields = f"{_envelope(FIELD_MAP if whole_image else _ID_AND_CLOCKS)},source:struct<ts_ms:string>"
+    opened = _classified(with_json(log, "msg_value", "envelope", fields, keep_spelling=whole_image))
+    opened = opened.selectExpr("*", "IF(deleted, NULL, envelope.after) AS image")
     if slots:
         opened = with_values(opened, "image", slots)
     if set(CLOCK_COLUMNS) <= set(slots):
         row_ts = choose("table_name", {table.name: table.clock for table in TABLES})
     else:
         row_ts = read_as(choose("table_name", {t.name: f"image['{t.clock}']" for t in TABLES}), "timestamp")
-    typed = opened.select(
-        "*",
-        *named(id=read_as("_raw_id", "bigint"), commit_ms=read_as("envelope.source.ts_ms", "bigint"), _row_ts=row_ts),
-    )
+    clocks = opened.select("*", *named(commit_ms=read_as("envelope.source.ts_ms", "bigint"), _row_ts=row_ts))
     commit_ts = from_epoch_millis("commit_ms")
-    meaning = named(
+    timing = named(
         source_ts=f"coalesce(_row_ts, {commit_ts}, msg_ts)",
         time_origin=first_label(row="_row_ts IS NOT NULL", envelope=f"{commit_ts} IS NOT NULL", message="true"),
-        kind=first_label(
-            tombstone="coalesce(msg_value, '') = ''", change=f"{SUBSCRIBED} AND id IS NOT NULL", dead_letter="true"
-        ),
-        reason=first_label(
-            unknown_topic=f"NOT {SUBSCRIBED}",
-            undecodable="envelope IS NULL",
-            unknown_op=f"({one_of('op', OPS.values())}) IS NOT TRUE",
-            missing_image="IF(deleted, envelope.before IS NULL, envelope.after IS NULL)",
-            bad_id="id IS NULL",
-        ),
     )
-    return typed.select("*", *meaning).drop("envelope", "_raw_id", "_row_ts")
+    return clocks.select("*", *timing).drop("_row_ts")
 
 
 def delivered_changes(log: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Every delivery of a change, with its key, its log position and ``columns``.
-
-    ``columns`` are slots, or expressions over the columns of the log and of ``classify``.
-    """
-    decoded = classify(log.where(SUBSCRIBED), [slot for slot in SLOTS if slot in columns])
+    """Every delivery of a change, with its key, its log position and ``columns`` of the log or of ``decode``."""
+    slots, subscribed = [slot for slot in SLOTS if slot in columns], log.where(SUBSCRIBED)
+    decoded = decode(subscribed, slots) if slots or set(TIMING) & set(columns) else classify(subscribed)
     return decoded.where("id IS NOT NULL").selectExpr(*KEY, *LOG_ORDER, *columns)
 
 
@@ -101,17 +97,26 @@ def dead_letters(classified: DataFrame) -> DataFrame:
     return classified.where("kind = 'dead_letter'").select(*MESSAGE, "reason", *CONTENT).distinct()
 
 
-def _open_envelopes(log: DataFrame, whole_image: bool) -> DataFrame:
-    after = FIELD_MAP if whole_image else _KEY_AND_CLOCKS
-    fields = f"op:string,before:struct<id:string>,after:{after},source:struct<ts_ms:string>"
-    return with_json(log, "msg_value", "envelope", fields, keep_spelling=whole_image).select(
-        "*",
-        *named(
-            table_name=TABLE_OF_TOPIC,
-            op="envelope.op",
-            deleted="envelope.op = 'd'",
-            image="IF(envelope.op = 'd', NULL, envelope.after)",
-            _raw_id="CASE WHEN envelope.op = 'd' THEN envelope.before.id"
-            " WHEN envelope.op IN ('c', 'u', 'r') THEN envelope.after['id'] END",
+def _envelope(after: str) -> str:
+    return f"op:string,before:{_ID_ONLY},after:{after}"
+
+
+def _classified(parsed: DataFrame) -> DataFrame:
+    known_op = one_of("envelope.op", OPS.values())
+    raw_id = f"CASE WHEN envelope.op = 'd' THEN envelope.before.id WHEN {known_op} THEN envelope.after['id'] END"
+    routed = parsed.select(
+        "*", *named(table_name=TABLE_OF_TOPIC, op="envelope.op", deleted="envelope.op = 'd'", _raw_id=raw_id)
+    )
+    meaning = named(
+        kind=first_label(
+            tombstone="coalesce(msg_value, '') = ''", change=f"{SUBSCRIBED} AND id IS NOT NULL", dead_letter="true"
+        ),
+        reason=first_label(
+            unknown_topic=f"NOT {SUBSCRIBED}",
+            undecodable="envelope IS NULL",
+            unknown_op=f"({known_op}) IS NOT TRUE",
+            missing_image="IF(deleted, envelope.before IS NULL, envelope.after IS NULL)",
+            bad_id="id IS NULL",
         ),
     )
+    return routed.selectExpr("* EXCEPT (_raw_id)", f"{read_as('_raw_id', 'bigint')} AS id").select("*", *meaning)

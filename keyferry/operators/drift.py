@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyferry.catalog import COLUMN_TYPES, TABLES
 from keyferry.functions.expressions import choose, named, one_of, pass_if, quoted
 from keyferry.functions.json_fields import blank_strings, json_type, read_as, with_json
-from keyferry.operators.decode import SUBSCRIBED, classify
+from keyferry.operators.decode import SUBSCRIBED, decode
 from keyferry.operators.documents import STORED_TIME_FIELD
 from keyferry.operators.layout import in_tables
 from keyferry.storage.scratch import computed_once
@@ -19,7 +19,7 @@ _FIELD = ["table_name", "field_name"]
 def image_drift(log: DataFrame) -> DataFrame:
     """Per table and field of the upserts' images: how often it is present, null and unfit, and when."""
     messages = log.where(SUBSCRIBED).drop("msg_key").distinct()
-    upserts = classify(messages, whole_image=True).where("id IS NOT NULL AND NOT deleted")
+    upserts = decode(messages, whole_image=True).where("id IS NOT NULL AND NOT deleted")
     fields = _profile(
         upserts.selectExpr("table_name", "image AS fields", "msg_ts"),
         {"id": "bigint"},

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import KEY
+from keyferry.catalog import BY_KEY
 from keyferry.functions.expressions import named
 from keyferry.operators.layout import in_mask
 
@@ -16,7 +16,7 @@ def latest_fields(writes: DataFrame, order: str, slots: Sequence[str], **aggrega
     writes to a hot row are merged before they are shuffled.
     """
     latest = {f"new_{n}": f"max_by({n}, IF({in_mask('absent', n)}, NULL, {order}))" for n in slots}
-    return writes.groupBy(*KEY).agg(*named(**latest, unwritten="bit_and(absent)", **aggregates))
+    return writes.groupBy(*BY_KEY).agg(*named(**latest, unwritten="bit_and(absent)", **aggregates))
 
 
 def patched_values(slots: Sequence[str]) -> list[str]:

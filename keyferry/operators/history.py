@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import KEY, SLOTS
+from keyferry.catalog import BY_KEY, KEY, SLOTS
 from keyferry.functions.expressions import ROWS_BEFORE, ROWS_SO_FAR, first_label, named, over, record, seconds_between
 from keyferry.operators.decode import LOG_ORDER, changes
 from keyferry.operators.fields import latest_fields, patched_values
@@ -22,7 +22,7 @@ def with_outcomes(applied: DataFrame, base: DataFrame | None = None) -> DataFram
     ``base`` holds the key and source time of the rows stored at the start. Each block of a row's offsets is
     replayed on its own; replaying the blocks' net effects then tells each block the state it starts from.
     """
-    in_block = [*KEY, "_block"]
+    in_block = [*BY_KEY, "_block"]
     steps = applied.select(
         "*", *named(_block=OFFSET_BLOCK, _resets="deleted", _offers="IF(deleted, NULL, source_ts)")
     )
@@ -30,7 +30,7 @@ def with_outcomes(applied: DataFrame, base: DataFrame | None = None) -> DataFram
     effects = steps.groupBy(*in_block).agg(*named(_resets="bool_or(_resets)", _offers="max(_own).ts"))
     if base is not None:
         effects = union_all([effects, base.selectExpr(*KEY, "source_ts AS _offers")])
-    starts = _with_guard(effects, KEY, ["_block"]).selectExpr(*in_block, "_guard.ts AS _start_ts")
+    starts = _with_guard(effects, BY_KEY, ["_block"]).selectExpr(*in_block, "_guard.ts AS _start_ts")
     stored = steps.join(starts.where("_start_ts IS NOT NULL"), in_block, "left").selectExpr(
         *applied.columns, "IF(_guard.life > 0, _guard.ts, greatest(_guard.ts, _start_ts)) AS stored_ts"
     )
@@ -74,7 +74,7 @@ def row_versions(log: DataFrame) -> DataFrame:
     effective = log_outcomes(log, SLOTS).where("outcome != 'rejected'")
     linked = look_along(
         effective,
-        KEY,
+        BY_KEY,
         LOG_ORDER,
         OFFSET_BLOCK,
         earlier_versions=sum_before("IF(deleted, 0, 1)"),
@@ -100,7 +100,7 @@ def replay_by_field(base: DataFrame, log: DataFrame) -> DataFrame:
     merged = latest_fields(
         writes, "position", SLOTS, last=f"max_by({record(*GUARD_COLUMNS)}, position)"
     )
-    live = base.join(merged, KEY, "full").where("last.deleted IS NOT TRUE")
+    live = base.join(merged, BY_KEY, "full").where("last.deleted IS NOT TRUE")
     return live.selectExpr(
         *KEY, *patched_values(SLOTS), "coalesce(last.source_ts, source_ts) AS source_ts"
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyferry.catalog import KEY, TABLES
+from keyferry.catalog import BY_KEY, KEY, TABLES
 from keyferry.functions.bitsets import bit_of, members, word_of
 from keyferry.functions.expressions import first_label, named
 from keyferry.operators.layout import both_sides, in_tables, padded, per_table, union_all, with_total
@@ -41,19 +41,28 @@ def newest_keys(keys: DataFrame, size: int) -> DataFrame:
 
 
 def among(rows: DataFrame, picked: DataFrame) -> DataFrame:
-    """The rows with a key from ``sample_keys`` or ``newest_keys``, found without shuffling ``rows``."""
-    return rows.join(F.broadcast(picked.select(*KEY)), KEY, "semi")
+    """The rows with a key from ``sample_keys`` or ``newest_keys``, and its number. ``rows`` is not shuffled."""
+    return rows.join(F.broadcast(picked), BY_KEY)
+
+
+def not_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is not in ``keys``.
+
+    Spark would repeat an anti join for each table in a union; an outer join shuffles ``keys`` only once.
+    """
+    flagged = rows.join(keys.selectExpr(*KEY, "true AS _listed"), BY_KEY, "left")
+    return flagged.where("_listed IS NULL").selectExpr(*rows.columns)
 
 
 def with_found(picked: DataFrame, other_keys: DataFrame) -> DataFrame:
     """Add to keys from ``sample_keys`` or ``newest_keys`` whether the other side has them."""
     hits = among(other_keys, picked).selectExpr(*KEY, "true AS hit")
-    return picked.join(F.broadcast(hits), KEY, "left").selectExpr(*picked.columns, "hit IS NOT NULL AS found")
+    return picked.join(F.broadcast(hits), BY_KEY, "left").selectExpr(*picked.columns, "hit IS NOT NULL AS found")
 
 
 def missing_runs(source_keys: DataFrame, target_keys: DataFrame) -> DataFrame:
     """The maximal runs of source rows, neighbours by id, that the target lacks."""
-    flagged = source_keys.join(target_keys.selectExpr(*KEY, "true AS held"), KEY, "left")
+    flagged = source_keys.join(target_keys.selectExpr(*KEY, "true AS held"), BY_KEY, "left")
     gaps = runs(flagged, ["table_name"], "id", "held IS NULL")
     return gaps.select("table_name", *named(first_id="first", last_id="last", missing="members"))
 

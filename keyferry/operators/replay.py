@@ -11,7 +11,7 @@ are first worked off per block of offsets, so a hot row never ends up in one tas
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyferry.catalog import DATA_SLOTS, KEY, SLOTS, VERSION_COLUMNS
+from keyferry.catalog import BY_KEY, DATA_SLOTS, KEY, SLOTS, VERSION_COLUMNS
 from keyferry.functions.expressions import ALL_ROWS, ROWS_BEFORE, named, one_row_each, over, record
 from keyferry.operators.decode import CONTENT, LOG_ORDER, MESSAGE, changes
 from keyferry.operators.layout import FLAW_MASKS, per_table, prefixed, union_all
@@ -34,7 +34,7 @@ def resolve(applied: DataFrame, **maxima: str) -> DataFrame:
     """
     maxima = {"last_delete": f"IF(deleted, {POSITION}, NULL)", **maxima}
     rows = applied.select("*", *named(_block=OFFSET_BLOCK, **maxima))
-    for group in ([*KEY, "_block"], KEY):
+    for group in ([*BY_KEY, "_block"], BY_KEY):
         whole_group = over(group, _BEST_FIRST, ALL_ROWS)
         rows = rows.withColumns({name: F.expr(f"max({name}) {whole_group}") for name in maxima})
         rows = first_per_group(rows.where(f"last_delete IS NULL OR {POSITION} >= last_delete"), group, _BEST_FIRST)
@@ -47,7 +47,7 @@ def contenders(applied: DataFrame) -> DataFrame:
     Keeping just the current winner would not do: a delete that arrives late can cut it off and promote an
     upsert that it had beaten. A change is spent only once a delete, or an upsert at least as new, follows it.
     """
-    later = over([*KEY, "_block"], _LATEST_FIRST, ROWS_BEFORE)
+    later = over([*BY_KEY, "_block"], _LATEST_FIRST, ROWS_BEFORE)
     spent = f"bool_or(deleted) {later} OR (NOT deleted AND source_ts <= max(source_ts) {later})"
     judged = applied.selectExpr("*", f"{OFFSET_BLOCK} AS _block").selectExpr("*", f"{spent} AS _spent")
     return judged.where("_spent IS NOT TRUE").drop("_block", "_spent")
@@ -64,7 +64,7 @@ def overlay(base: DataFrame, resolved: DataFrame) -> DataFrame:
 
 def replay_by_position(base: DataFrame, applied: DataFrame) -> DataFrame:
     """The live rows if each row's last change decides and source times play no role."""
-    return _replace(base, first_per_group(applied, KEY, _LATEST_FIRST), "true")
+    return _replace(base, first_per_group(applied, BY_KEY, _LATEST_FIRST), "true")
 
 
 def key_states(applied: DataFrame) -> DataFrame:
@@ -84,11 +84,11 @@ def key_states(applied: DataFrame) -> DataFrame:
 def deleted_keys(log: DataFrame, target_keys: DataFrame) -> DataFrame:
     """The rows whose last change is a delete, with that delete and whether the target still holds them."""
     last = f"max({record(*LOG_ORDER, *GUARD_COLUMNS)})"
-    rows = changes(log, GUARD_COLUMNS).groupBy(*KEY).agg(*named(last=last, deletes="count_if(deleted)"))
+    rows = changes(log, GUARD_COLUMNS).groupBy(*BY_KEY).agg(*named(last=last, deletes="count_if(deleted)"))
     held = target_keys.selectExpr(*KEY, "true AS held")
     return (
         rows.where("last.deleted")
-        .join(held, KEY, "left")
+        .join(held, BY_KEY, "left")
         .selectExpr(
             *KEY,
             "last.partition_no",
@@ -130,7 +130,7 @@ def compact_log(log: DataFrame) -> DataFrame:
 
 def compaction_summary(base: DataFrame, applied: DataFrame, new_base: DataFrame) -> DataFrame:
     """Per table, what a compaction folded together and what it left."""
-    tombstones = first_per_group(applied, KEY, _LATEST_FIRST).where("deleted")
+    tombstones = first_per_group(applied, BY_KEY, _LATEST_FIRST).where("deleted")
     roles = {"base_rows": base, "changes": applied, "tombstones_dropped": tombstones}
     inputs = [rows.selectExpr("table_name", f"'{role}' AS role") for role, rows in roles.items()]
     return per_table(
@@ -144,7 +144,7 @@ def compaction_summary(base: DataFrame, applied: DataFrame, new_base: DataFrame)
 
 def _replace(base: DataFrame, deciding: DataFrame, guard: str) -> DataFrame:
     """``base`` with each row's one deciding change applied: a delete always, an upsert if ``guard`` holds."""
-    paired = prefixed(base, "base_").join(deciding, KEY, "full")
+    paired = prefixed(base, "base_").join(deciding, BY_KEY, "full")
     live = paired.where("deleted IS NOT TRUE").selectExpr("*", f"deleted IS NOT NULL AND ({guard}) AS _wins")
     return live.selectExpr(
         *KEY,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyferry.catalog import KEY, VERSION_COLUMNS
+from keyferry.catalog import BY_KEY, KEY, VERSION_COLUMNS
 from keyferry.functions.expressions import first_label, named
 from keyferry.operators.decode import LOG_ORDER, delivered_changes
 from keyferry.operators.layout import FLAW_MASKS, prefixed
@@ -15,7 +15,7 @@ def with_offer_actions(snapshot: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to each snapshot row its ``action``: inserted, replaced, or kept if the stored row is newer."""
     guards = stored.selectExpr(*KEY, "source_ts AS stored_ts", "true AS is_stored")
     action = first_label(inserted="is_stored IS NULL", kept="stored_ts > source_ts", replaced="true")
-    return snapshot.join(guards, KEY, "left").selectExpr(*snapshot.columns, f"{action} AS action")
+    return snapshot.join(guards, BY_KEY, "left").selectExpr(*snapshot.columns, f"{action} AS action")
 
 
 def merge_guarded(snapshot: DataFrame, stored: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def merge_guarded(snapshot: DataFrame, stored: DataFrame) -> DataFrame:
     and untouched (not in the snapshot).
     """
     paired = snapshot.selectExpr("*", "true AS is_offered").join(
-        prefixed(stored, "old_", "true AS is_stored"), KEY, "full"
+        prefixed(stored, "old_", "true AS is_stored"), BY_KEY, "full"
     )
     equal = " AND ".join(f"{name} <=> old_{name}" for name in VERSION_COLUMNS)
     action = first_label(
@@ -50,16 +50,16 @@ def with_late_fates(snapshot: DataFrame, applied: DataFrame) -> DataFrame:
     It is inserted if its id has no change, blocked if the id was ever deleted, stored if it is newer than
     every upsert, and superseded otherwise.
     """
-    seen = applied.groupBy(*KEY).agg(*named(was_deleted="bool_or(deleted)", newest_ts="max(source_ts)"))
+    seen = applied.groupBy(*BY_KEY).agg(*named(was_deleted="bool_or(deleted)", newest_ts="max(source_ts)"))
     fate = first_label(
         inserted="was_deleted IS NULL", blocked="was_deleted", stored="source_ts > newest_ts", superseded="true"
     )
-    return snapshot.join(seen, KEY, "left").selectExpr(*snapshot.columns, f"{fate} AS fate")
+    return snapshot.join(seen, BY_KEY, "left").selectExpr(*snapshot.columns, f"{fate} AS fate")
 
 
 def with_liveness(keyed: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to rows with distinct keys whether the key is ``live`` in ``stored``, and its ``source_ts`` there."""
-    held = keyed.join(stored.selectExpr(*KEY, "true AS is_stored", "source_ts"), KEY, "left")
+    held = keyed.join(stored.selectExpr(*KEY, "true AS is_stored", "source_ts"), BY_KEY, "left")
     return held.selectExpr(*keyed.columns, "is_stored IS NOT NULL AS live", "source_ts")
 
 
@@ -73,7 +73,7 @@ def uncaptured_writes(snapshot: DataFrame, log: DataFrame) -> DataFrame:
     # Reduced to one row per key or version before each join, since a hot row has a great many changes.
     versions = computed_once(delivered_changes(log, GUARD_COLUMNS).drop(*LOG_ORDER).distinct())
     lost = recent.join(versions.where("NOT deleted"), [*KEY, "source_ts"], "anti")
-    newest = versions.groupBy(*KEY).agg(*named(newest_ts="max(source_ts)"))
-    return lost.join(newest, KEY, "left").selectExpr(
+    newest = versions.groupBy(*BY_KEY).agg(*named(newest_ts="max(source_ts)"))
+    return lost.join(newest, BY_KEY, "left").selectExpr(
         *KEY, "source_ts AS row_clock", "(newest_ts > source_ts) IS TRUE AS superseded"
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import KEY
+from keyferry.catalog import BY_KEY, KEY
 from keyferry.functions.expressions import ROWS_SO_FAR, floor_div, named, over, window_start
 from keyferry.functions.json_fields import from_epoch_millis, read_as, with_json
 from keyferry.operators.decode import LOG_ORDER, MESSAGE, OPS, SUBSCRIBED, changes, classify, delivered_changes
@@ -26,7 +26,7 @@ def delivered_ops(log: DataFrame, *columns: str) -> DataFrame:
 def op_counts(log: DataFrame) -> DataFrame:
     """Per table and in total: the messages by kind of operation, and the exact number of rows changed."""
     counts = {"messages": "count(*)", **OP_COUNTS}
-    rows = delivered_ops(log, "id").drop("topic").distinct().groupBy(*KEY).agg(*named(**counts))
+    rows = delivered_ops(log, "id").drop("topic").distinct().groupBy(*BY_KEY).agg(*named(**counts))
     sums = {name: f"coalesce(sum({name}), 0)" for name in counts}
     return with_total(per_table(rows, **sums, changed_ids="count(id)"))
 
@@ -34,9 +34,9 @@ def op_counts(log: DataFrame) -> DataFrame:
 def write_activity(log: DataFrame, seconds: int = 5) -> DataFrame:
     """The source's inserts, updates and deletes per window of commit time, with rate and running total."""
     start = window_start(f"coalesce({from_epoch_millis('commit_ms')}, msg_ts)", seconds)
-    writes = changes(log, ["op", f"{start} AS window_start"]).where(f"op != '{OPS['reads']}'")
+    writes = changes(log, ["op", "commit_ms", "msg_ts"]).where(f"op != '{OPS['reads']}'")
     counts = {name: OP_COUNTS[name] for name in ("inserts", "updates", "deletes")}
-    windows = computed_once(writes.groupBy("window_start").agg(*named(**counts, ops="count(*)")))
+    windows = computed_once(writes.groupBy(*named(window_start=start)).agg(*named(**counts, ops="count(*)")))
     running = look_along(windows, [], ["window_start"], time_block("window_start"), earlier=sum_before("ops"))
     return running.select(
         "window_start", *counts, *named(ops_per_second=f"ops / {seconds}", total_ops="earlier + ops")
@@ -46,7 +46,8 @@ def write_activity(log: DataFrame, seconds: int = 5) -> DataFrame:
 def capture_delays(log: DataFrame) -> DataFrame:
     """Per table, the milliseconds from commit to publication: approximate percentiles and the exact maximum."""
     delay = f"try_subtract({floor_div('unix_micros(msg_ts)', 1000)}, commit_ms) AS delay"
-    tables = quantiles_per_table(changes(log, [delay]).where("delay IS NOT NULL"), "delay", [0.5, 0.95, 0.99])
+    delays = changes(log, ["commit_ms", "msg_ts"]).selectExpr("table_name", delay)
+    tables = quantiles_per_table(delays.where("delay IS NOT NULL"), "delay", [0.5, 0.95, 0.99])
     return tables.select(
         "table_name", *named(changes="size", p50_ms="cuts[0]", p95_ms="cuts[1]", p99_ms="cuts[2]", max_ms="highest")
     )

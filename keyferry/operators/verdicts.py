@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import AUDITED_TABLES, IS_MARKER, KEY, MARKER_STATUS, ORDERS, SLOT_OF, TABLES
+from keyferry.catalog import AUDITED_TABLES, BY_KEY, IS_MARKER, KEY, MARKER_STATUS, ORDERS, SLOT_OF, TABLES
 from keyferry.functions.expressions import first_label, instant, named, one_row_each, pass_if, record
 from keyferry.operators.checksums import TOTAL_TOLERANCE, audited_amount, with_range
 from keyferry.operators.chunks import CHUNK, finished_chunks, unfinished_chunks, with_chunk
@@ -80,7 +80,7 @@ def mismatch_causes(
     """Each wrong key with the first cause that explains it; what stays ``unexplained`` is a real fault."""
     # Only messages on the wrong side of the export can explain anything, so only those are decoded.
     telling = with_consumed(log, positions).where(f"consumed = (msg_ts >= {instant(exported_at)})")
-    suspects = delivered_changes(telling, ["consumed"]).groupBy(*KEY).agg(*named(ahead="bool_and(consumed)"))
+    suspects = delivered_changes(telling, ["consumed"]).groupBy(*BY_KEY).agg(*named(ahead="bool_and(consumed)"))
     finished = finished_chunks(attempts).selectExpr(*CHUNK, "true AS finished")
     wrong = with_chunk(pairs.where("kind != 'same'").select(*KEY, "kind"))
     cause = first_label(
@@ -89,7 +89,7 @@ def mismatch_causes(
         unfinished_chunk="kind != 'extra' AND finished IS NULL",
         unexplained="true",
     )
-    return wrong.join(suspects, KEY, "left").join(finished, CHUNK, "left").select(*KEY, "kind", *named(cause=cause))
+    return wrong.join(suspects, BY_KEY, "left").join(finished, CHUNK, "left").select(*KEY, "kind", *named(cause=cause))
 
 
 def cutover_readiness(

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyferry.catalog import DATA_SLOTS, KEY, SLOT_OF, TABLES, Table, tables_with
+from keyferry.catalog import BY_KEY, DATA_SLOTS, KEY, SLOT_OF, TABLES, Table, tables_with
 from keyferry.functions.expressions import choose, first_label, named, record
 from keyferry.functions.json_fields import with_json
 from keyferry.operators.fields import latest_fields, patched_values
@@ -75,7 +75,7 @@ def patched(rows: DataFrame, updates: DataFrame) -> DataFrame:
     net = latest_fields(
         readable, "request_id", DATA_SLOTS, applied="count(*)", touched_at="max_by(requested_at, request_id)"
     )
-    return rows.join(net, KEY, "left").selectExpr(
+    return rows.join(net, BY_KEY, "left").selectExpr(
         *KEY,
         *patched_values(DATA_SLOTS),
         "created_at",
@@ -86,8 +86,8 @@ def patched(rows: DataFrame, updates: DataFrame) -> DataFrame:
 
 def delete_outcomes(keys: DataFrame, deletes: DataFrame) -> DataFrame:
     """Each delete request with its ``outcome``: deleted, already_deleted or not_found."""
-    firsts = deletes.groupBy(*KEY).agg(*named(first="min(request_id)")).join(keys, KEY)
-    judged = salted_join(deletes, firsts, KEY, "request_id", "left")
+    firsts = deletes.groupBy(*BY_KEY).agg(*named(first="min(request_id)")).join(keys, BY_KEY)
+    judged = salted_join(deletes, firsts, BY_KEY, "request_id", "left")
     outcome = first_label(not_found="first IS NULL", deleted="first = request_id", already_deleted="true")
     return judged.select("request_id", "table_name", *named(row_id="id", outcome=outcome))
 

@@ -41,11 +41,12 @@ def export_compacted_log(log: DataFrame, folder: str) -> DataFrame:
 def generate_tables(
     spark: SparkSession, folder: str, sizes: Mapping[str, int] = DEFAULT_SIZES, seed: int = 0
 ) -> list[dict[str, Any]]:
-    """Write invented tables, parents first, as a ``ParquetSource``. Returns and reports rows and seconds."""
+    """Write invented tables, parents first, as a ``ParquetSource``. Returns and reports the rows written."""
     sizes, files, summary = feasible_sizes(sizes), Files(spark, folder), []
     for table in TABLES:
         started = time.monotonic()
-        files.publish_once(table_path(folder, table), parquet_writer(invent_table(spark, table, sizes, seed)).parquet)
-        summary.append(throughput(table.name, sizes[table.name], time.monotonic() - started))
+        writer = parquet_writer(invent_table(spark, table, sizes, seed))
+        written = sizes[table.name] if files.publish_once(table_path(folder, table), writer.parquet) else 0
+        summary.append(throughput(table.name, written, time.monotonic() - started))
     write_report(spark, f"{folder}/reports", "generate", {"seed": seed, "tables": summary})
     return summary

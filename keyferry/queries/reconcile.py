@@ -5,7 +5,6 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyferry.catalog import AUDITED_TABLES, CUSTOMERS, KEY, ORDERS, TABLES, VALUE_COLUMNS, Table, slots_of, tables_with
 from keyferry.functions.expressions import choose, instant
@@ -50,14 +49,14 @@ def newest_keys_check(spark: SparkSession, folder: str, size: int = 1000) -> Dat
 def missing_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every source row without a document, with its chunk and row clock."""
     inputs = Inputs(spark, folder)
-    missing = inputs.source.rows().join(inputs.document_keys(), KEY, "anti")
+    missing = keys.not_among(inputs.source.rows(), inputs.document_keys())
     return with_chunk(missing).selectExpr(*KEY, "chunk_id", "source_ts AS row_clock")
 
 
 def extra_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without a source row, and whether it was written after the export."""
     inputs = Inputs(spark, folder)
-    extra = read_documents(inputs.documents().join(inputs.source.keys(), KEY, "anti"), slots=[])
+    extra = read_documents(keys.not_among(inputs.documents(), inputs.source.keys()), slots=[])
     after_export = f"(source_ts > {instant(inputs.source.exported_at)}) IS TRUE AS after_export"
     return extra.selectExpr(*KEY, "source_ts AS stored_ts", after_export)
 
@@ -116,8 +115,8 @@ def row_sample_check(spark: SparkSession, folder: str, size: int = 100, seed: in
     """Whether a repeatable random sample of each table's rows matches. Only their documents are parsed."""
     inputs = Inputs(spark, folder)
     sample = keys.sample_keys(inputs.source.keys(), size, seed)
-    sampled_rows = inputs.source.rows().join(F.broadcast(sample), KEY)
-    pairs = compare.pair(sampled_rows, read_documents(keys.among(inputs.documents(), sample)))
+    rows, documents = (keys.among(side, sample) for side in (inputs.source.rows(), inputs.documents()))
+    pairs = compare.pair(rows, read_documents(documents))
     result = choose("kind", {"same": "'match'", "changed": "'mismatch'"}, "kind")
     return pairs.selectExpr(*KEY, "sample_no", f"{result} AS result")
 

@@ -53,18 +53,19 @@ class Files:
         finally:
             stream.close()
 
-    def publish_once(self, folder: str, write: Callable[[str], object]) -> None:
+    def publish_once(self, folder: str, write: Callable[[str], object]) -> bool:
         """Make ``folder`` appear whole or not at all: ``write`` fills a hidden draft, which is then renamed.
 
-        A folder that exists is left as it is. Should two writers race, the loser's draft ends up hidden
-        inside the winner's folder, where readers ignore it.
+        Returns False, and leaves the folder as it is, if it exists. Should two writers race, the loser's draft
+        ends up hidden inside the winner's folder, where readers ignore it.
         """
         if self.exists(folder):
-            return
+            return False
         draft = f"{folder.rstrip('/').rpartition('/')[0] or '.'}/_draft-{uuid4().hex}"
         write(draft)
         if not self._system.rename(self._path(draft), self._path(folder)):
             raise OSError(f"cannot publish {draft} as {folder}")
+        return True
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:

@@ -8,7 +8,7 @@ size. Readers apply the guard, and ``compact`` folds the changes into a new base
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyferry.catalog import KEY, ROW_SCHEMA, TABLES, VERSION_COLUMNS, Table
+from keyferry.catalog import BY_KEY, KEY, ROW_SCHEMA, TABLES, VERSION_COLUMNS, Table
 from keyferry.functions.expressions import MAX_LONG, MIN_LONG, named, one_row_each, record
 from keyferry.operators.decode import LOG_ORDER, PARTITION
 from keyferry.operators.documents import read_documents
@@ -65,8 +65,8 @@ class Target(Store):
         mostly_unchanged = self.size(BASE, table) > MOSTLY_UNCHANGED * self.size(CHANGES, table)
         if mostly_unchanged and changes.count() <= BROADCAST_CHANGES:
             touched = F.broadcast(changes.select(*KEY))
-            changed = overlay(base.join(touched, KEY, "semi"), resolve(changes))
-            return union_all([changed, base.join(touched, KEY, "anti")])
+            changed = overlay(base.join(touched, BY_KEY, "semi"), resolve(changes))
+            return union_all([changed, base.join(touched, BY_KEY, "anti")])
         return overlay(base, resolve(changes))
 
     def base(self, table: Table | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keyferry.catalog import KEY, SLOTS
 from keyferry.functions.expressions import instant, named
-from keyferry.operators.decode import CONTENT, LOG_ORDER, MESSAGE, PARTITION, SUBSCRIBED, classify, dead_letters
+from keyferry.operators.decode import CONTENT, LOG_ORDER, MESSAGE, PARTITION, SUBSCRIBED, dead_letters, decode
 from keyferry.operators.offsets import with_consumed
 from keyferry.operators.replay import REPLAY_COLUMNS
 from keyferry.session import side_by_side
@@ -78,7 +78,7 @@ def _apply(
     due = deliveries.withColumns(
         {"postponed": F.expr(postponed), "msg_value": F.expr(f"IF(consumed OR {postponed}, NULL, msg_value)")}
     )
-    decoded = classify(due, SLOTS).selectExpr(
+    decoded = decode(due, SLOTS).selectExpr(
         *MESSAGE,
         *KEY,
         *REPLAY_COLUMNS,

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import IS_MARKER, KEY, MARKER_ID, ORDERS, SLOT_OF
+from keyferry.catalog import BY_KEY, IS_MARKER, KEY, MARKER_ID, ORDERS, SLOT_OF
 from keyferry.functions.bitsets import bit_of, word_of
 from keyferry.functions.expressions import named, record, seconds_between, window_start
 from keyferry.operators.decode import LOG_ORDER, changes, delivered_changes
@@ -40,7 +40,7 @@ KEY_STATES = Dataset(
     "key_states",
     "table_name string, id bigint, live boolean, source_ts timestamp, winner_offset bigint,"
     " last_delete_offset bigint, last_offset bigint, batch_no bigint",
-    fold=lambda states: first_per_group(states, KEY, ["batch_no DESC"]),
+    fold=lambda states: first_per_group(states, BY_KEY, ["batch_no DESC"]),
 )
 AUDIT_GUARDS = Dataset("late_change_guards", _GUARD_SCHEMA, fold=contenders)
 AUDIT_TRAIL = Dataset("late_change_trail", f"{_GUARD_SCHEMA}, op string", fold=lambda trail: trail.distinct())
@@ -66,7 +66,7 @@ def track_key_states(feed: Feed, store: Store, limits: Limits = UNTIL_DRAINED) -
         guards = transaction.append(STATE_GUARDS, contenders(changes(batch, GUARD_COLUMNS)))
         if store.folders(STATE_GUARDS):
             touched = guards.select(*KEY).distinct()
-            guards = guards.unionByName(lookup(store.read(STATE_GUARDS), touched, KEY, OFFSET_BLOCK, "inner"))
+            guards = guards.unionByName(lookup(store.read(STATE_GUARDS), touched, BY_KEY, OFFSET_BLOCK, "inner"))
         transaction.append(KEY_STATES, key_states(guards).selectExpr("*", f"{batch_no}L AS batch_no"))
 
     run_stream(feed, store, KEY_STATES.name, write, limits)
@@ -131,11 +131,11 @@ def _revised_findings(store: Store, arrived: DataFrame) -> DataFrame:
     if not store.folders(AUDIT_TRAIL):
         return late_changes(arrived).selectExpr("*", "1L AS weight")
     block_start = f"shiftleft(min({OFFSET_BLOCK}), {COUNTER_BLOCK_BITS})"
-    reopened = arrived.groupBy(*KEY).agg(*named(since=block_start))
+    reopened = arrived.groupBy(*BY_KEY).agg(*named(since=block_start))
     recent = f"offset_no >= {arrived.selectExpr(f'coalesce({block_start}, 0)').first()[0]}L"
 
     def of_touched_rows(stored: DataFrame, condition: str) -> DataFrame:
-        return lookup(stored, reopened, KEY, OFFSET_BLOCK, "inner").where(condition).drop("since")
+        return lookup(stored, reopened, BY_KEY, OFFSET_BLOCK, "inner").where(condition).drop("since")
 
     start = resolve(of_touched_rows(store.read(AUDIT_GUARDS), "offset_no < since")).where("NOT deleted")
     trail = of_touched_rows(store.read(AUDIT_TRAIL).where(recent), "offset_no >= since")

@@ -4,7 +4,7 @@ import pytest
 
 from keyferry.cli import main
 from keyferry.queries.registry import QUERIES
-from tests.support.tables import delete, publish
+from tests.support.tables import delete, publish, write_inputs
 
 
 def test_a_rehearsal(spark, tmp_path, capsys):
@@ -36,6 +36,14 @@ def test_a_query_can_be_saved(spark, awkward_folder, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/counts").count() == 6
 
 
+def test_a_query_takes_its_parameters_and_the_export_time(spark, tmp_path, capsys):
+    folder = write_inputs(tmp_path, src_orders=[(1, 1, None, None, None, None)])
+    for exported_at, counts in [("2031-01-01T00:00Z", "|1|0|0|0|0|PASS|"), ("2029-01-01T00:00Z", "|0|0|0|1|0|FAIL|")]:
+        options = ["--cutoff=2030-01-01T00:00Z", f"--exported-at={exported_at}"]
+        main(["query", "validate_as_of", folder, *options], spark.newSession())
+        assert f"|orders{counts}" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from keyferry.functions.json_fields import read_as, with_json
-from keyferry.operators.decode import classify
+from keyferry.operators.decode import classify, decode
 from keyferry.sources.logs import CHANGE_LOG
 from tests.support.results import rows
 from tests.support.tables import START, at, frame
@@ -106,8 +106,8 @@ def test_damaged_envelopes_are_judged_as_a_strict_parser_judges_them(spark):
     texts += [whole + tail for tail in (",null]}", ",null]", "]", "]}", "," + whole)]
     log = frame(spark, CHANGE_LOG, [("postgres.public.orders", 0, n, None, t, START) for n, t in enumerate(texts)])
     expected = {text for text in texts if not is_object(text)}
-    for whole_image in (False, True):
-        rejected = classify(log, whole_image=whole_image).where("reason = 'undecodable'")
+    for judged in (classify(log), decode(log), decode(log, whole_image=True)):
+        rejected = judged.where("reason = 'undecodable'")
         assert {text for (text,) in rows(rejected, "msg_value")} == expected
     unreadable = with_json(log, "msg_value", "fields").where("fields IS NULL")
     assert {text for (text,) in rows(unreadable, "msg_value")} == expected
