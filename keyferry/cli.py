@@ -68,7 +68,7 @@ def _replay(spark: SparkSession, options: Options) -> None:
 def _validate(spark: SparkSession, options: Options) -> Verdict:
     """Compare the target with the source and write a report."""
     target = Target(spark, options.target)
-    return validate(_source(spark, options), target.rows(), target.reports)
+    return validate(_source(spark, options), target.rows(), target.reports, options.screen)
 
 
 def _repair(spark: SparkSession, options: Options) -> Verdict:
@@ -161,8 +161,10 @@ def _parser() -> argparse.ArgumentParser:
     replay = command(_replay, feed, target)
     replay.add_argument("--follow", action="store_true", help="keep reading until SIGINT or SIGTERM")
     replay.add_argument("--timeout", type=float, help=f"follow for so many seconds, or until idle for {QUIET_SECONDS}")
-    for function in (_validate, _repair, _status):
-        command(function, source, target)
+    validation = command(_validate, source, target)
+    validation.add_argument("--screen", action="store_true", help="compare rows only where digests differ")
+    command(_repair, source, target)
+    command(_status, source, target)
     command(_compact, target)
     command(_export, target, output)
     generate = command(_generate, output)

@@ -6,10 +6,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyferry.catalog import AUDITED_TABLES, CHECKSUM_WIDTH, KEY, SLOT_OF, SLOTS
-from keyferry.functions.expressions import choose, floor_to, named
+from keyferry.catalog import AUDITED_TABLES, CHECKSUM_WIDTH, CHUNK_WIDTH, KEY, MARKER_ID, ORDERS, SLOT_OF, SLOTS
+from keyferry.functions.expressions import MIN_LONG, choose, floor_to, named
 from keyferry.operators.keys import SIDE_COUNTS
-from keyferry.operators.layout import both_sides, in_mask, in_tables, per_table, slot_mask, value_of
+from keyferry.operators.layout import FLAW_MASKS, both_sides, in_mask, in_tables, per_table, slot_mask, value_of
+from keyferry.operators.skew import lookup
+from keyferry.storage.scratch import computed_once
 
 # Totals that differ by less than this agree.
 TOTAL_TOLERANCE = Decimal("0.10")
@@ -49,20 +51,44 @@ def range_checksums(source_keys: DataFrame, target_keys: DataFrame, width: int =
     return sums.select("table_name", "range_start", *SIDE_COUNTS, *named(**id_sums, matches=matches))
 
 
-def content_checksums(source: DataFrame, target: DataFrame, width: int = CHECKSUM_WIDTH) -> DataFrame:
-    """A 128-bit digest of both sides' ids and values per key range, independent of row order."""
-    # Hash functions skip nulls, so the mask keeps a value from moving to a neighbouring column unnoticed.
-    content = ", ".join(["id", slot_mask(lambda slot: f"{slot} IS NULL"), *SLOTS])
-    halves = {"high": f"xxhash64(1, {content})", "low": f"xxhash64(2, {content})"}
+def content_checksums(
+    source: DataFrame, target: DataFrame, width: int = CHECKSUM_WIDTH, with_flaws: bool = False
+) -> DataFrame:
+    """A 128-bit digest of both sides' ids and values per key range, independent of row order.
+
+    An absent or unfit field counts as null, unless ``with_flaws`` makes it change the digest.
+    """
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        flaws = [f"nullif({mask}, 0)" for mask in FLAW_MASKS if with_flaws and mask in rows.columns]
+        # Hash functions skip nulls, so the mask keeps a value from moving to a neighbouring column unnoticed.
+        content = ", ".join(["id", slot_mask(lambda slot: f"{slot} IS NULL"), *SLOTS, *flaws])
+        return rows.select(*KEY, *named(high=f"xxhash64(1, {content})", low=f"xxhash64(2, {content})"))
 
     def digest(side: str) -> str:
-        return " || ".join(f"lpad(hex(bit_xor(IF({side}, {half}, 0L))), 16, '0')" for half in halves)
+        return " || ".join(f"lpad(hex(bit_xor(IF({side}, {half}, 0L))), 16, '0')" for half in ("high", "low"))
 
-    hashed = both_sides(*(side.select(*KEY, *named(**halves)) for side in (source, target)))
-    digests = hashed.groupBy("table_name", *named(range_start=floor_to("id", width))).agg(
-        *named(**SIDE_COUNTS, source_digest=digest("is_source"), target_digest=digest("NOT is_source"))
-    )
-    return digests.selectExpr("*", "source_digest = target_digest AS matches")
+    ranges = both_sides(hashed(source), hashed(target)).groupBy("table_name", *named(range_start=floor_to("id", width)))
+    digests = named(**SIDE_COUNTS, source_digest=digest("is_source"), target_digest=digest("NOT is_source"))
+    return ranges.agg(*digests).selectExpr("*", "source_digest = target_digest AS matches")
+
+
+def suspect_rows(source: DataFrame, target: DataFrame, width: int = CHUNK_WIDTH) -> tuple[DataFrame, DataFrame]:
+    """Both sides without the key ranges that their digests show to be equal. The marker's range always stays.
+
+    This costs a second scan, and spares a row comparison nearly all its shuffle if the sides mostly agree.
+    """
+    has_marker = f"{in_tables([ORDERS])} AND range_start = {MARKER_ID // width * width}"
+    digests = content_checksums(source, target, width, with_flaws=True)
+    # The lowest range starts below all bigints, and a null would not join.
+    start = f"coalesce(range_start, {MIN_LONG}L) AS _start"
+    suspects = computed_once(digests.where(f"NOT matches OR {has_marker}").selectExpr("table_name", start))
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        placed = rows.selectExpr("*", f"{floor_to('id', width)} AS range_start").selectExpr("*", start)
+        return lookup(placed, suspects, suspects.columns, "id", "inner").selectExpr(*rows.columns)
+
+    return narrowed(source), narrowed(target)
 
 
 def drilldown(source: DataFrame, target: DataFrame, widths: Sequence[int] = DRILLDOWN_WIDTHS) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from keyferry.catalog import KEY, ROW_SCHEMA
+from keyferry.operators.checksums import suspect_rows
 from keyferry.operators.compare import pair, repair_plan
 from keyferry.operators.layout import pack, unpack
 from keyferry.operators.verdicts import ALL_TABLES, OVERALL, validation_checks
@@ -30,17 +31,22 @@ class Verdict:
     report: str
 
 
-def validate(source: Source, target_rows: DataFrame, report_folder: str) -> Verdict:
-    """Run every check, whether or not others fail, and write the report. Neither side is changed."""
+def validate(source: Source, target_rows: DataFrame, report_folder: str, screen: bool = False) -> Verdict:
+    """Run every check, whether or not others fail, and write the report. Neither side is changed.
+
+    With ``screen``, only key ranges whose digests differ are compared row by row, which is far cheaper for
+    large tables that mostly agree. It finds the same failures; the report's details cover only those ranges.
+    """
     started = time.monotonic()
+    sides = suspect_rows(source.rows(), target_rows) if screen else (source.rows(), target_rows)
     # There is one line per check and table, however large the tables are.
-    lines = validation_checks(pair(source.rows(), target_rows), source.keys()).toArrow()
+    lines = validation_checks(pair(*sides), source.keys()).toArrow()
     report: dict[str, dict] = {}
     for line in lines.to_pylist():
         check_name, table_name, details = (line.pop(name) for name in ("check_name", "table_name", "details"))
         report.setdefault(check_name, {})[table_name] = line | json.loads(details, parse_float=str)
     status = report.pop(OVERALL)[ALL_TABLES]["status"]
-    content = {"status": status, "seconds": time.monotonic() - started, "checks": report}
+    content = {"status": status, "screened": screen, "seconds": time.monotonic() - started, "checks": report}
     path = write_report(source.spark, report_folder, "validation", content)
     logger.info("validation: %s, see %s", status, path)
     return Verdict(status == "PASS", source.spark.createDataFrame(lines).drop("details"), path)

@@ -20,6 +20,7 @@ def test_a_rehearsal(spark, tmp_path, capsys):
     publish(tmp_path, [delete(1, 3)])
     assert main(["replay", log, target], spark) == 0
     assert main(["validate", source, target], spark) == 1
+    assert main(["validate", source, target, "--screen"], spark) == 1
     capsys.readouterr()
     assert main(["status", source, target], spark) == 0
     assert "|orders|20|19|95.0|COMPLETE|" in capsys.readouterr().out.replace(" ", "")
