@@ -1,5 +1,6 @@
 """The change log as a stream of bounded batches, from files or from Kafka."""
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
@@ -8,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from keyferry.catalog import TOPICS
 from keyferry.operators.avro import from_avro_log
 from keyferry.sources.logs import CHANGE_LOG, spread_for_parsing
+from keyferry.storage.files import Files
 
 # Default batch sizes, per core of the cluster: large enough that a batch's fixed cost does not matter.
 BATCH_BYTES_PER_CORE = 64 << 20
 BATCH_MESSAGES_PER_CORE = 500_000
 
+RECOUNT_SECONDS = 60
+
 
 class Feed(ABC):
     """A replayable stream of deliveries with the columns of the change log, from the earliest one."""
@@ -33,8 +37,8 @@ class FileFeed(Feed):
         self.spark = spark
         self.path = path.rstrip("/")
         self.batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        self._counted_files: set[str] = set()
-        self._published = 0
+        self._published = self._counted_bytes = 0
+        self._next_count = time.monotonic()
 
     def stream(self) -> DataFrame:
         folder, slash, name = self.path.rpartition("/")
@@ -43,17 +47,16 @@ class FileFeed(Feed):
         deliveries = reader.option("maxFileAge", "36500d").parquet(f"{folder}{slash}{{{name}}}")
         return spread_for_parsing(deliveries, self.path)
 
-    def lag(self, deliveries_read: int) -> int:
-        """The backlog as last counted. It is counted again only once that is worked off and there are new files."""
-        if deliveries_read >= self._published:
-            log = self._at_rest()
-            if (files := set(log.inputFiles())) != self._counted_files:
-                self._counted_files, self._published = files, log.count()
+    def lag(self, deliveries_read: int) -> int | None:
+        """Counting opens every file, so a growing log is counted once a minute and its lag is unknown between."""
+        size = Files(self.spark, self.path).size(self.path)
+        if size != self._counted_bytes:
+            if time.monotonic() < self._next_count:
+                return None
+            self._published = self.spark.read.schema(CHANGE_LOG).parquet(self.path).count()
+            self._counted_bytes, self._next_count = size, time.monotonic() + RECOUNT_SECONDS
         return max(self._published - deliveries_read, 0)
 
-    def _at_rest(self) -> DataFrame:
-        return self.spark.read.schema(CHANGE_LOG).parquet(self.path)
-
 
 class KafkaFeed(Feed):
     """The subscribed topics of a Kafka cluster. Needs Spark's Kafka connector on the class path.

@@ -39,7 +39,9 @@ def spread_for_parsing(scan: DataFrame, path: str) -> DataFrame:
     tasks = min(cores, size // _JSON_BYTES_PER_TASK)
     if tasks <= 1 or size >= cores * _SMALLEST_SPLIT_BYTES:
         return scan
-    return scan.selectExpr("*", "_metadata.row_index").repartition(tasks, "row_index").drop("row_index")
+    numbered = scan.selectExpr("*", "_metadata.row_index")
+    # A stream's later batches may be larger than all that is there now.
+    return numbered.repartition(cores if scan.isStreaming else tasks, "row_index").drop("row_index")
 
 
 def read_checkpoint_folders(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,16 +90,18 @@ def stop_on_signals() -> Iterator[threading.Event]:
 
 
 def _watch(query: StreamingQuery, limits: Limits, last_batch: Callable[[], int | None]) -> str:
+    """Wait until the query ends by itself or a limit applies, and say which."""
     started = active_at = time.monotonic()
     seen_batch = last_batch()
     while not query.awaitTermination(_WATCH_SECONDS):
         now = time.monotonic()
-        if query.lastProgress is None or query.status["isDataAvailable"] or last_batch() != seen_batch:
-            active_at, seen_batch = now, last_batch()
         if limits.stop is not None and limits.stop.is_set():
             return "stopped"
         if limits.max_seconds is not None and now - started >= limits.max_seconds:
             return "timeout"
-        if limits.idle_seconds is not None and now - active_at >= limits.idle_seconds:
-            return "idle"
+        if limits.idle_seconds is not None:
+            if query.lastProgress is None or query.status["isDataAvailable"] or last_batch() != seen_batch:
+                active_at, seen_batch = now, last_batch()
+            elif now - active_at >= limits.idle_seconds:
+                return "idle"
     return "drained"

@@ -103,6 +103,18 @@ def test_a_followed_stream_reads_what_arrives_and_ends_when_idle(spark, feed, tm
     assert sizes == [2, 3, 1]
 
 
+def test_a_followed_stream_with_nothing_left_to_read_ends_when_idle(spark, feed, tmp_path):
+    store, limits = Store(spark, f"{tmp_path}/s"), Limits(follow=True, idle_seconds=1, max_seconds=8)
+    assert run_stream(feed, store, "s", lambda *_: None) == "drained"
+    assert run_stream(feed, store, "s", lambda *_: None, limits) == "idle"
+
+
+def test_a_grown_log_is_not_reported_as_drained(feed, tmp_path):
+    assert (feed.lag(2), feed.lag(5)) == (3, 0)
+    publish(tmp_path, [delete(4, 2)])
+    assert feed.lag(5) is None
+
+
 def test_a_run_that_times_out_in_a_batch_loses_nothing(spark, feed, tmp_path):
     def timed_run(**limits):
         return rows(QUERIES["replay_timed_run"](spark, str(tmp_path), f"{tmp_path}/target", **limits))
