@@ -1,22 +1,26 @@
 """Intermediate data, kept in the folder that the cluster shares so that it outlives any executor."""
 
-import tempfile
+import re
+from functools import cache
+from tempfile import TemporaryDirectory
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``. Only a single-process session may go without one."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="keyferry-")
+        folder = _folder_until_exit().name
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -31,3 +35,44 @@ def computed_once(frame: DataFrame) -> DataFrame:
     """``frame``, checkpointed, for results that are costly to compute and read more than once."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def written(frame: DataFrame) -> DataFrame:
+    """``frame`` as Parquet in the shared folder. Unlike a checkpoint, it is compact and read column by column."""
+    return _written_to(scratch_folder(frame.sparkSession), frame)
+
+
+class Workspace:
+    """Room for the steps of one long job, given back when the ``with`` block ends.
+
+    A step's shuffle files are released as soon as its result is stored, so the job needs disk for its largest
+    step and not for all of them. Whatever must outlive the block has to be ``written``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder = scratch_folder(spark)
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Compute ``frame`` now and return it as stored."""
+        return _written_to(f"{self._folder}/{uuid4().hex}", frame)
+
+    def __enter__(self) -> Self:
+        self._cleanup_before = self.spark.conf.get(_SHUFFLE_CLEANUP)
+        self.spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.spark.conf.set(_SHUFFLE_CLEANUP, self._cleanup_before)
+        own = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
+        own.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
+@cache
+def _folder_until_exit() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="keyferry-", ignore_cleanup_errors=True)
+
+
+def _written_to(path: str, frame: DataFrame) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
