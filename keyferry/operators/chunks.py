@@ -11,7 +11,7 @@ from keyferry.catalog import CHUNK_WIDTH
 from keyferry.functions.expressions import floor_div, named
 from keyferry.operators.keys import screen_missing
 from keyferry.operators.layout import per_table, union_all
-from keyferry.operators.ordered import counter_block, look_along, previous
+from keyferry.operators.ordered import look_along, previous
 from keyferry.operators.sketches import quantiles_per_table
 
 CHUNK = ["table_name", "chunk_id"]
@@ -56,9 +56,7 @@ def key_extent(keys: DataFrame, width: int = CHUNK_WIDTH) -> DataFrame:
 def chunk_plan(keys: DataFrame, width: int = CHUNK_WIDTH) -> DataFrame:
     """``filled_chunks``, each with the number of empty chunks since the previous one."""
     chunks = filled_chunks(keys, width)
-    linked = look_along(
-        chunks, ["table_name"], ["chunk_id"], counter_block("chunk_id"), before=previous("chunk_id")
-    )
+    linked = look_along(chunks, ["table_name"], ["chunk_id"], before=previous("chunk_id"))
     return linked.selectExpr(*chunks.columns, "coalesce(chunk_id - before - 1, 0) AS empty_before")
 
 

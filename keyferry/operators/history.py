@@ -9,9 +9,8 @@ from keyferry.functions.expressions import ROWS_BEFORE, ROWS_SO_FAR, first_label
 from keyferry.operators.decode import LOG_ORDER, changes
 from keyferry.operators.fields import latest_fields, patched_values
 from keyferry.operators.layout import named_values, per_table, union_all, with_total
-from keyferry.operators.ordered import following, look_along, sum_before
-from keyferry.operators.replay import GUARD_COLUMNS, OFFSET_BLOCK, POSITION, REPLAY_COLUMNS
-from keyferry.storage.scratch import computed_once
+from keyferry.operators.ordered import following, in_blocks, look_along, sum_before
+from keyferry.operators.replay import GUARD_COLUMNS, POSITION, REPLAY_COLUMNS
 
 OUTCOMES = ["inserted", "updated", "rejected", "deleted", "delete_noop"]
 
@@ -19,12 +18,12 @@ OUTCOMES = ["inserted", "updated", "rejected", "deleted", "delete_noop"]
 def with_outcomes(applied: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """Add to distinct changes their ``outcome`` and ``stored_ts``, the row's source time just before.
 
-    ``base`` holds the key and source time of the rows stored at the start. Each block of a row's offsets is
+    ``base`` holds the key and source time of the rows stored at the start. Each block of a row's changes is
     replayed on its own; replaying the blocks' net effects then tells each block the state it starts from.
     """
     in_block = [*BY_KEY, "_block"]
-    steps = applied.select(
-        "*", *named(_block=OFFSET_BLOCK, _resets="deleted", _offers="IF(deleted, NULL, source_ts)")
+    steps = in_blocks(applied, BY_KEY, LOG_ORDER).select(
+        "*", *named(_resets="deleted", _offers="IF(deleted, NULL, source_ts)")
     )
     steps = _with_guard(steps, in_block, LOG_ORDER)
     effects = steps.groupBy(*in_block).agg(*named(_resets="bool_or(_resets)", _offers="max(_own).ts"))
@@ -45,8 +44,8 @@ def with_outcomes(applied: DataFrame, base: DataFrame | None = None) -> DataFram
 
 
 def log_outcomes(log: DataFrame, columns: Sequence[str] = (), base: DataFrame | None = None) -> DataFrame:
-    """The changes of a raw log with ``columns`` and their outcomes. Both passes share one decoding."""
-    return with_outcomes(computed_once(changes(log, [*columns, *GUARD_COLUMNS])), base)
+    """The changes of a raw log with ``columns`` and their outcomes."""
+    return with_outcomes(changes(log, [*columns, *GUARD_COLUMNS]), base)
 
 
 def catchup_summary(base: DataFrame, log: DataFrame) -> DataFrame:
@@ -76,7 +75,6 @@ def row_versions(log: DataFrame) -> DataFrame:
         effective,
         BY_KEY,
         LOG_ORDER,
-        OFFSET_BLOCK,
         earlier_versions=sum_before("IF(deleted, 0, 1)"),
         successor=following(record(*GUARD_COLUMNS)),
     )

@@ -8,9 +8,8 @@ from keyferry.functions.bitsets import bit_of, word_of
 from keyferry.functions.expressions import named, one_row_each, record
 from keyferry.operators.decode import MESSAGE, PARTITION, SUBSCRIBED
 from keyferry.operators.layout import union_all
-from keyferry.operators.ordered import counter_block, look_along, max_before, previous, runs, time_block
+from keyferry.operators.ordered import look_along, max_before, previous, runs
 from keyferry.operators.skew import lookup
-from keyferry.storage.scratch import computed_once
 
 
 def committed_positions(commits: DataFrame, group: str = CONSUMER_GROUP) -> DataFrame:
@@ -58,9 +57,9 @@ def offset_gaps(log: DataFrame) -> DataFrame:
     ]
     borders = log.selectExpr(*PARTITION, one_row_each(marks)).where("border IS NOT NULL").groupBy(*PARTITION, "border")
     sides = borders.agg(*named(ts_before="max(ts_before)", ts_after="max(ts_after)"))
-    edges = computed_once(sides.where("ts_before IS NULL OR ts_after IS NULL"))
+    edges = sides.where("ts_before IS NULL OR ts_after IS NULL")
     start = previous(record("border", "ts_before"))
-    gaps = look_along(edges, PARTITION, ["border"], counter_block("border"), start=start)
+    gaps = look_along(edges, PARTITION, ["border"], start=start)
     return gaps.where("ts_after IS NOT NULL AND start IS NOT NULL").selectExpr(
         *PARTITION,
         "start.border AS first_missing",
@@ -81,7 +80,8 @@ def partition_lag(log: DataFrame, positions: DataFrame) -> DataFrame:
 def lag_history(log: DataFrame, commits: DataFrame, group: str = CONSUMER_GROUP) -> DataFrame:
     """The group's backlog at each of its commits, and whether the commit moved backwards.
 
-    This as-of join lays commits and messages on one time line per partition instead of pairing them.
+    This as-of join lays commits and messages on one time line per partition instead of pairing them. The
+    time line is cut by volume, so a burst in one partition is shared by many tasks.
     """
     own = commits.where(F.col("group_name") == group).where("committed_offset >= 0")
     events = union_all(
@@ -97,7 +97,6 @@ def lag_history(log: DataFrame, commits: DataFrame, group: str = CONSUMER_GROUP)
         moments,
         PARTITION,
         ["moment"],
-        time_block("moment"),
         published_before=max_before("published"),
         last_commit=max_before("IF(committed_offset IS NULL, NULL, struct(moment, committed_offset))"),
     )

@@ -12,21 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyferry.functions.expressions import ROWS_BEFORE, ROWS_SO_FAR, named, over, record
+from keyferry.storage.scratch import computed_once
 
-COUNTER_BLOCK_BITS = 13
-TIME_BLOCK_BITS = 28
 # Ids can be sparse enough to leave small blocks nearly empty, so runs are joined up in two sizes of block.
 RUN_BLOCK_BITS = (14, 32)
 
 
-def counter_block(counter: str) -> str:
-    """Blocks of 8,192 values, for numbers that are handed out in sequence, such as offsets."""
-    return f"shiftright({counter}, {COUNTER_BLOCK_BITS})"
+def in_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``rows``, checkpointed, with a ``_block`` number that never falls as ``order`` rises within a group.
 
-
-def time_block(time: str) -> str:
-    """Blocks of about four and a half minutes."""
-    return f"shiftright(unix_micros({time}), {TIME_BLOCK_BITS})"
+    Blocks are Spark's range partitions, so they are of even size however dense or sparse the order is. There are
+    at most as many as shuffle partitions, and only a group at the edge of one can go on in the next.
+    """
+    return computed_once(rows.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id()))
 
 
 @dataclass(frozen=True)
@@ -64,12 +62,9 @@ def following(value: str) -> Look:
     return Look(value, "min_by({value}, {order})", "lead", "", "coalesce({near}, {far})")
 
 
-def look_along(rows: DataFrame, by: Sequence[str], order: Sequence[str], block: str, **looks: Look) -> DataFrame:
-    """Add one column per look, as a window over ``by`` and ``order`` would.
-
-    ``block`` must never fall as ``order`` rises. None of the three may be null.
-    """
-    blocked = rows.selectExpr("*", f"{block} AS _block")
+def look_along(rows: DataFrame, by: Sequence[str], order: Sequence[str], **looks: Look) -> DataFrame:
+    """Add one column per look, as a window over ``by`` and ``order`` would. Neither may be null."""
+    blocked = in_blocks(rows, by, order)
     in_block = [*by, "_block"]
     position = record(*order) if len(order) > 1 else order[0]
     summaries, far, near, merged = {}, {}, {}, {}
@@ -79,7 +74,8 @@ def look_along(rows: DataFrame, by: Sequence[str], order: Sequence[str], block:
         near[f"_near_{name}"] = f"{look.window}({look.value}) {over(in_block, order, look.frame)}"
         merged[name] = look.merge.format(near=f"_near_{name}", far=f"_far_{name}")
     carried = blocked.groupBy(*in_block).agg(*named(**summaries)).select(*in_block, *named(**far))
-    joined = blocked.select("*", *named(**near)).join(carried, in_block, "left")
+    two_per_block = carried.where(" OR ".join(f"{name} IS NOT NULL" for name in far))
+    joined = blocked.select("*", *named(**near)).join(F.broadcast(two_per_block), in_block, "left")
     return joined.select(*rows.columns, *named(**merged))
 
 

@@ -9,7 +9,7 @@ from keyferry.functions.json_fields import read_as, with_json
 from keyferry.operators.chunks import CHUNK, DONE, chunk_start
 from keyferry.operators.keys import SIDE_COUNTS
 from keyferry.operators.layout import both_sides, per_table, union_all, with_total
-from keyferry.operators.ordered import look_along, max_before, sum_before, time_block
+from keyferry.operators.ordered import look_along, max_before, sum_before
 
 CHECKPOINT_RECORD = {
     "status": "string",
@@ -65,7 +65,6 @@ def copy_progress(source_keys: DataFrame, attempts: DataFrame, width: int = CHUN
         moments,
         ["table_name"],
         ["finished_at"],
-        time_block("finished_at"),
         written_before=sum_before("written"),
         top_before=max_before("top_chunk"),
     ).selectExpr("*", "written_before + written AS records_processed")

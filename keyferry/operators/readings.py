@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from keyferry.functions.expressions import named, over, record, seconds_between, window_start
-from keyferry.operators.ordered import Look, look_along, max_before, previous, time_block
+from keyferry.operators.ordered import Look, look_along, max_before, previous
 
 QUIET_SECONDS = 10
 # A lag that falls by less than this many messages per second counts as flat.
@@ -79,4 +79,4 @@ def catchup_forecast(readings: DataFrame) -> DataFrame:
 
 
 def _along_runs(readings: DataFrame, **looks: Look) -> DataFrame:
-    return look_along(readings, ["run_id"], ["read_at"], time_block("read_at"), **looks)
+    return look_along(readings, ["run_id"], ["read_at"], **looks)

@@ -4,21 +4,24 @@ The rule, per row and in log order: a delete removes the row whatever its time,
 whole image unless the stored one has a later source time. So in the end a row holds, of the upserts after
 its last delete, the one with the latest source time; ties go to the later change.
 
-Every function takes changes with the key, the log position, ``deleted`` and ``source_ts``. A row's changes
-are first worked off per block of offsets, so a hot row never ends up in one task.
+Every function takes changes with the key, the log position, ``deleted`` and ``source_ts``. They read
+them more than once, so the changes should be stored. A hot row's changes shrink before they are shuffled or are
+dealt out by their number, so they never end up in one task, however far apart their offsets lie.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keyferry.catalog import BY_KEY, DATA_SLOTS, KEY, SLOTS, VERSION_COLUMNS
-from keyferry.functions.expressions import ALL_ROWS, ROWS_BEFORE, named, one_row_each, over, record
-from keyferry.operators.decode import CONTENT, LOG_ORDER, MESSAGE, changes
+from keyferry.functions.expressions import ROWS_BEFORE, named, one_row_each, over, record
+from keyferry.operators.decode import CONTENT, LOG_ORDER, MESSAGE, changes, delivered_changes
 from keyferry.operators.layout import FLAW_MASKS, per_table, prefixed, union_all
-from keyferry.operators.ordered import counter_block, first_per_group
+from keyferry.operators.ordered import first_per_group
+from keyferry.operators.skew import salted_join, with_salt
+from keyferry.storage.scratch import computed_once
 
 POSITION = record(*LOG_ORDER)
-OFFSET_BLOCK = counter_block("offset_no")
 GUARD_COLUMNS = ["deleted", "source_ts"]
 REPLAY_COLUMNS = [*SLOTS, *GUARD_COLUMNS]
 
@@ -30,15 +33,18 @@ def resolve(applied: DataFrame, **maxima: str) -> DataFrame:
     """One change per row: the upsert that wins, or the last delete if no upsert follows it.
 
     Adds ``last_delete``, the position of the row's last delete, and for each keyword the maximum of that
-    expression over all the row's changes.
+    expression over all the row's changes. Redeliveries do no harm.
     """
     maxima = {"last_delete": f"IF(deleted, {POSITION}, NULL)", **maxima}
-    rows = applied.select("*", *named(_block=OFFSET_BLOCK, **maxima))
-    for group in ([*BY_KEY, "_block"], BY_KEY):
-        whole_group = over(group, _BEST_FIRST, ALL_ROWS)
-        rows = rows.withColumns({name: F.expr(f"max({name}) {whole_group}") for name in maxima})
-        rows = first_per_group(rows.where(f"last_delete IS NULL OR {POSITION} >= last_delete"), group, _BEST_FIRST)
-    return rows.drop("_block")
+    telling = applied if len(maxima) > 1 else applied.where("deleted")
+    marks = telling.groupBy(*BY_KEY).agg(*named(**{name: f"max({value})" for name, value in maxima.items()}))
+    marked = salted_join(applied, marks, BY_KEY, "offset_no", "left")
+    return first_per_group(marked.where(f"last_delete IS NULL OR {POSITION} >= last_delete"), BY_KEY, _BEST_FIRST)
+
+
+def resolve_log(log: DataFrame, columns: Sequence[str], **maxima: str) -> DataFrame:
+    """``resolve`` for the changes of a raw log, with ``columns``. The log is decoded once."""
+    return resolve(computed_once(delivered_changes(log, [*columns, *GUARD_COLUMNS])), **maxima)
 
 
 def contenders(applied: DataFrame) -> DataFrame:
@@ -46,11 +52,12 @@ def contenders(applied: DataFrame) -> DataFrame:
 
     Keeping just the current winner would not do: a delete that arrives late can cut it off and promote an
     upsert that it had beaten. A change is spent only once a delete, or an upsert at least as new, follows it.
+    That holds among any of a row's changes, so a hot row is thinned out share by share. Redeliveries go too.
     """
-    later = over([*BY_KEY, "_block"], _LATEST_FIRST, ROWS_BEFORE)
+    later = over([*BY_KEY, "_salt"], _LATEST_FIRST, ROWS_BEFORE)
     spent = f"bool_or(deleted) {later} OR (NOT deleted AND source_ts <= max(source_ts) {later})"
-    judged = applied.selectExpr("*", f"{OFFSET_BLOCK} AS _block").selectExpr("*", f"{spent} AS _spent")
-    return judged.where("_spent IS NOT TRUE").drop("_block", "_spent")
+    judged = with_salt(applied, BY_KEY, "offset_no").selectExpr("*", f"{spent} AS _spent")
+    return judged.where("_spent IS NOT TRUE").drop("_salt", "_spent")
 
 
 def overlay(base: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -102,10 +109,8 @@ def deleted_keys(log: DataFrame, target_keys: DataFrame) -> DataFrame:
 
 def ordering_conflicts(log: DataFrame) -> DataFrame:
     """The rows where the guard keeps another upsert than the one committed last."""
-    images = changes(log, ["op", *DATA_SLOTS, *GUARD_COLUMNS]).selectExpr(
-        *KEY, *LOG_ORDER, "op", *GUARD_COLUMNS, f"{record(*DATA_SLOTS)} AS content"
-    )
-    resolved = resolve(images, last=record(*LOG_ORDER, "source_ts", "op", "content"))
+    content = record(*DATA_SLOTS)
+    resolved = resolve_log(log, ["op", *DATA_SLOTS], last=record(*LOG_ORDER, "source_ts", "op", content=content))
     return resolved.where("offset_no != last.offset_no OR partition_no != last.partition_no").select(
         *KEY,
         *named(
@@ -114,18 +119,19 @@ def ordering_conflicts(log: DataFrame) -> DataFrame:
             log_offset="last.offset_no",
             log_ts="last.source_ts",
             log_op="last.op",
-            values_differ="NOT content <=> last.content",
+            values_differ=f"NOT {content} <=> last.content",
         ),
     )
 
 
 def compact_log(log: DataFrame) -> DataFrame:
-    """Per row, its last delete and the upsert that wins after it: a log that replays as the whole one does."""
-    message = record(*LOG_ORDER, *CONTENT)
-    messages = changes(log, ["topic", *CONTENT, *GUARD_COLUMNS])
-    resolved = resolve(messages, removal=f"IF(deleted, {message}, NULL)")
-    kept = resolved.selectExpr("topic", one_row_each(["removal", f"IF(deleted, NULL, {message})"]))
-    return kept.where("offset_no IS NOT NULL").select(*MESSAGE, *CONTENT)
+    """Per row, its last delete and the upsert that wins after it: a log that replays as the whole one does.
+
+    The messages are chosen by their positions alone, and their content is then fetched in one join.
+    """
+    positions = one_row_each(["last_delete", f"IF(deleted, NULL, {POSITION})"])
+    kept = resolve_log(log, ["topic"]).selectExpr("topic", positions)
+    return first_per_group(log.select(*MESSAGE, *CONTENT), MESSAGE, ["msg_ts"]).join(kept, MESSAGE, "left_semi")
 
 
 def compaction_summary(base: DataFrame, applied: DataFrame, new_base: DataFrame) -> DataFrame:

@@ -20,19 +20,15 @@ def salted_join(
     A hot key's rows are dealt out by the expression ``spread_by`` and its facts are repeated for each share;
     other facts are not repeated. ``rows`` is read twice, so it should be cheap to compute.
     """
-    busy = rows.groupBy(*on).count().where(f"count > {ROWS_PER_SALT}")
-    hot = busy.orderBy(F.desc("count"), *on).limit(HOT_KEYS)
-    hot = hot.selectExpr(
-        *(f"{key} AS _hot_{key}" for key in on), f"least(count DIV {ROWS_PER_SALT} + 1, {MAX_SALTS}) AS _salts"
-    )
-    same_key = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in on))
+    hot = _hot_keys(rows, on)
+    left = _salted(rows, hot, on, _share(spread_by))
+    right = _salted(facts, hot, on, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    return left.join(right, [*on, "_salt"], how).drop("_salt")
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(F.broadcast(hot), same_key, "left").selectExpr(*side.columns, f"{salt} AS _salt")
 
-    left = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))")
-    right = salted(facts, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+def with_salt(rows: DataFrame, by: Sequence[str], spread_by: str) -> DataFrame:
+    """Add ``_salt``, which deals a hot key's rows out by ``spread_by`` and is 0 for others. Reads ``rows`` twice."""
+    return _salted(rows, _hot_keys(rows, by), by, _share(spread_by))
 
 
 def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
@@ -40,3 +36,20 @@ def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: str,
     if facts.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(facts), list(on), how)
     return salted_join(rows, facts, on, spread_by, how)
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    busy = rows.groupBy(*on).count().where(f"count > {ROWS_PER_SALT}")
+    hot = busy.orderBy(F.desc("count"), *on).limit(HOT_KEYS)
+    return hot.selectExpr(
+        *(f"{key} AS _hot_{key}" for key in on), f"least(count DIV {ROWS_PER_SALT} + 1, {MAX_SALTS}) AS _salts"
+    )
+
+
+def _share(spread_by: str) -> str:
+    return f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))"
+
+
+def _salted(side: DataFrame, hot: DataFrame, on: Sequence[str], salt: str) -> DataFrame:
+    same_key = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in on))
+    return side.join(F.broadcast(hot), same_key, "left").selectExpr(*side.columns, f"{salt} AS _salt")

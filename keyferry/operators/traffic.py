@@ -7,7 +7,7 @@ from keyferry.functions.expressions import ROWS_SO_FAR, floor_div, named, over,
 from keyferry.functions.json_fields import from_epoch_millis, read_as, with_json
 from keyferry.operators.decode import LOG_ORDER, MESSAGE, OPS, SUBSCRIBED, changes, classify, delivered_changes
 from keyferry.operators.layout import per_table, with_total
-from keyferry.operators.ordered import look_along, sum_before, time_block
+from keyferry.operators.ordered import look_along, sum_before
 from keyferry.operators.sketches import quantiles_per_table
 from keyferry.storage.scratch import computed_once
 
@@ -36,8 +36,8 @@ def write_activity(log: DataFrame, seconds: int = 5) -> DataFrame:
     start = window_start(f"coalesce({from_epoch_millis('commit_ms')}, msg_ts)", seconds)
     writes = changes(log, ["op", "commit_ms", "msg_ts"]).where(f"op != '{OPS['reads']}'")
     counts = {name: OP_COUNTS[name] for name in ("inserts", "updates", "deletes")}
-    windows = computed_once(writes.groupBy(*named(window_start=start)).agg(*named(**counts, ops="count(*)")))
-    running = look_along(windows, [], ["window_start"], time_block("window_start"), earlier=sum_before("ops"))
+    windows = writes.groupBy(*named(window_start=start)).agg(*named(**counts, ops="count(*)"))
+    running = look_along(windows, [], ["window_start"], earlier=sum_before("ops"))
     return running.select(
         "window_start", *counts, *named(ops_per_second=f"ops / {seconds}", total_ops="earlier + ops")
     )

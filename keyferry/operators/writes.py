@@ -14,7 +14,7 @@ from keyferry.functions.expressions import choose, first_label, named, record
 from keyferry.functions.json_fields import with_json
 from keyferry.operators.fields import latest_fields, patched_values
 from keyferry.operators.layout import in_mask, in_tables, per_table, with_values
-from keyferry.operators.ordered import counter_block, look_along, sum_before
+from keyferry.operators.ordered import look_along, sum_before
 from keyferry.operators.skew import salted_join
 
 _HAS_UPDATED_AT = in_tables(tables_with("updated_at"))
@@ -34,9 +34,7 @@ def with_payload(requests: DataFrame) -> DataFrame:
 
 def new_rows(inserts: DataFrame, keys: DataFrame) -> DataFrame:
     """The row that each insert adds: consecutive ids above its table's highest, and defaults filled in."""
-    queued = look_along(
-        inserts.drop("id"), ["table_name"], ["request_id"], counter_block("request_id"), ahead=sum_before("1")
-    )
+    queued = look_along(inserts.drop("id"), ["table_name"], ["request_id"], ahead=sum_before("1"))
     one_per_table = per_table(keys, highest="coalesce(max(id), 0)")
     return with_payload(queued.join(F.broadcast(one_per_table), "table_name", "left")).selectExpr(
         "request_id",

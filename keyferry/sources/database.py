@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyferry.catalog import CHUNK_WIDTH, TABLES, Table
 from keyferry.functions.expressions import floor_div, named
-from keyferry.operators.ordered import counter_block, look_along, sum_before
+from keyferry.operators.ordered import look_along, sum_before
 from keyferry.sources.tables import Source
 from keyferry.storage.scratch import computed_once
 
@@ -52,8 +52,7 @@ class DatabaseSource(Source):
             counts = f"SELECT MAX(id) AS last_id, COUNT(*) AS n FROM {table.name} GROUP BY FLOOR(id / {CHUNK_WIDTH})"
             chunks = self.spark.read.jdbc(self.url, f"({counts}) chunks", properties=self.properties)
             chunks = computed_once(chunks.select(*named(last_id="bigint(last_id)", n="bigint(n)")))
-            block = counter_block(floor_div("last_id", CHUNK_WIDTH))
-            placed = look_along(chunks, [], ["last_id"], block, earlier=sum_before("n"))
+            placed = look_along(chunks, [], ["last_id"], earlier=sum_before("n"))
             ranges = placed.groupBy(*named(range_no=f"earlier DIV {self.range_rows}"))
             bounds = ranges.agg(*named(last_id="max(last_id)", n="sum(n)")).collect()
             self._ranges[table] = sorted((bound.last_id, bound.n) for bound in bounds)

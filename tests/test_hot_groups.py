@@ -33,7 +33,7 @@ def test_look_along_equals_a_window(spark, points):
         later = [v for g, p, v in points if g == group and p > position]
         seen = sum(earlier), max(earlier, default=None), [None, *earlier][-1], [*later, None][0]
         expected.append((group, position, value, *seen))
-    assert rows(look_along(frame(spark, SCHEMA, points), ["grp"], ["position"], TINY_BLOCKS, **looks)) == expected
+    assert rows(look_along(frame(spark, SCHEMA, points), ["grp"], ["position"], **looks)) == expected
 
 
 def test_runs_span_blocks(spark, points, monkeypatch):
