@@ -12,8 +12,8 @@ from keyferry.functions.bitsets import bit_of, word_of
 from keyferry.functions.expressions import named, record, seconds_between, window_start
 from keyferry.operators.decode import LOG_ORDER, changes, delivered_changes
 from keyferry.operators.history import late_changes
-from keyferry.operators.ordered import COUNTER_BLOCK_BITS, first_per_group
-from keyferry.operators.replay import GUARD_COLUMNS, OFFSET_BLOCK, contenders, key_states, resolve
+from keyferry.operators.ordered import first_per_group
+from keyferry.operators.replay import GUARD_COLUMNS, contenders, key_states, resolve
 from keyferry.operators.skew import lookup
 from keyferry.session import side_by_side
 from keyferry.sources.feeds import Feed
@@ -66,7 +66,7 @@ def track_key_states(feed: Feed, store: Store, limits: Limits = UNTIL_DRAINED) -
         guards = transaction.append(STATE_GUARDS, contenders(changes(batch, GUARD_COLUMNS)))
         if store.folders(STATE_GUARDS):
             touched = guards.select(*KEY).distinct()
-            guards = guards.unionByName(lookup(store.read(STATE_GUARDS), touched, BY_KEY, OFFSET_BLOCK, "inner"))
+            guards = guards.unionByName(lookup(store.read(STATE_GUARDS), touched, BY_KEY, "offset_no", "inner"))
         transaction.append(KEY_STATES, key_states(guards).selectExpr("*", f"{batch_no}L AS batch_no"))
 
     run_stream(feed, store, KEY_STATES.name, write, limits)
@@ -130,14 +130,14 @@ def _revised_findings(store: Store, arrived: DataFrame) -> DataFrame:
     """
     if not store.folders(AUDIT_TRAIL):
         return late_changes(arrived).selectExpr("*", "1L AS weight")
-    block_start = f"shiftleft(min({OFFSET_BLOCK}), {COUNTER_BLOCK_BITS})"
+    block_start = "min(offset_no)"
     reopened = arrived.groupBy(*BY_KEY).agg(*named(since=block_start))
     recent = f"offset_no >= {arrived.selectExpr(f'coalesce({block_start}, 0)').first()[0]}L"
 
     def of_touched_rows(stored: DataFrame, condition: str) -> DataFrame:
-        return lookup(stored, reopened, BY_KEY, OFFSET_BLOCK, "inner").where(condition).drop("since")
+        return lookup(stored, reopened, BY_KEY, "offset_no", "inner").where(condition).drop("since")
 
-    start = resolve(of_touched_rows(store.read(AUDIT_GUARDS), "offset_no < since")).where("NOT deleted")
+    start = resolve(of_touched_rows(store.read(AUDIT_TRAIL), "offset_no < since")).where("NOT deleted")
     trail = of_touched_rows(store.read(AUDIT_TRAIL).where(recent), "offset_no >= since")
     found = late_changes(trail.unionByName(arrived).distinct(), start).selectExpr("*", "1L AS weight")
     earlier = of_touched_rows(store.read(LATE_CHANGES).where(recent), "offset_no >= since")
