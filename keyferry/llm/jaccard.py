@@ -87,6 +87,11 @@ def _at_least(part: str, share: Fraction, whole: str) -> Column:
     return F.expr(f"{share.denominator}L * ({part}) >= {share.numerator}L * ({whole})")
 
 
+def _could_link(overlap: str, size: str, other_size: str, least: Fraction) -> Column:
+    """Whether sets of these sizes with this overlap are similar."""
+    return _at_least(overlap, least / (1 + least), f"{size} + {other_size}")
+
+
 def _nodes(docs: DataFrame, words: int, share: float) -> DataFrame:
     texts = docs.select(text_digest().alias("digest"), "doc_id", _shingles(words, share).alias("set"))
     nodes = texts.groupBy("digest").agg(F.min("doc_id").alias("label"), F.first("set").alias("set"))
@@ -118,7 +123,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     others = sets.selectExpr("node AS other", "size AS other_size", "tokens AS other_tokens")
     both = pairs.join(sets.select("node", "size", "tokens"), "node").join(others, "other")
     alike_in_size = _at_least("least(size, other_size)", least, "greatest(size, other_size)")
-    overlapping = _at_least("size(array_intersect(tokens, other_tokens))", least / (1 + least), "size + other_size")
+    overlapping = _could_link("size(array_intersect(tokens, other_tokens))", "size", "other_size", least)
     return both.where(alike_in_size & overlapping).select(pairs.columns)
 
 
@@ -126,22 +131,19 @@ def _links_between_groups(work: Workspace, sets: DataFrame, groups: DataFrame, l
     """``home`` and ``target`` for every two groups that hold a similar pair."""
     grouped = sets.join(groups, "node", "left").selectExpr("node", "coalesce(root, node) AS home", "size", "tokens")
     cells = work.keep(_shared_tokens(work, grouped, least))
-    members = work.keep(cells.where("remaining = 1").select("node", "home", "size"))
-    profiles = work.keep(members.groupBy("home").agg(F.count("*").alias("members"), F.min("size").alias("smallest")))
+    one_per_node = cells.where("remaining = 1").groupBy("home")
+    profiles = work.keep(one_per_node.agg(F.count("*").alias("members"), F.min("size").alias("smallest")))
     matrix = work.keep(_matrix(cells, least))
     pending = work.keep(_qualifying(_group_pairs(matrix, profiles, least), cells, matrix, least))
 
+    rare = cells.where(_at_least("remaining", least, "size"))
     place = F.greatest(hash_fraction("node") * F.col("members"), F.lit(1))
-    others = members.join(profiles, "home").select(
-        F.col("home").alias("target"),
-        F.col("node").alias("other"),
-        F.floor(F.log(float(_MEMBERS_OPENED_FIRST), place)).alias("turn"),
-    )
+    openable = rare.join(profiles, "home").withColumn("turn", F.floor(F.log(float(_MEMBERS_OPENED_FIRST), place)))
     links = pending.select("home", "target").limit(0)
     for turn in count():
         if pending.isEmpty():
             return links
-        pairs = pending.join(others.where(F.col("turn") == turn), "target")
+        pairs = _opened(pending.join(rare, ["node", "home"]), openable.where(F.col("turn") == turn), least)
         found = work.keep(_verified(pairs, sets, least).select("home", "target").distinct())
         links = links.union(found)
         unfinished = pending.where(F.col("members") >= _MEMBERS_OPENED_FIRST ** (turn + 1))
@@ -163,27 +165,25 @@ def _shared_tokens(work: Workspace, grouped: DataFrame, least: Fraction) -> Data
 
 
 def _matrix(cells: DataFrame, least: Fraction) -> DataFrame:
-    """The token unions, with the sizes of the members for which the token could be the rarest of a linked pair.
+    """The token unions.
 
-    The smaller node of a pair has to share more of its tokens than the larger one.
+    Two nodes share no more tokens than remain from their rarest common one. Over the members for which a token is
+    rare enough to be that one, its cell has the ``shortest`` size and the most tokens ``remaining``.
     """
-    as_smaller = F.when(_at_least("remaining", 2 * least / (1 + least), "size"), F.col("size"))
-    as_larger = F.when(_at_least("remaining", least, "size"), F.col("size"))
+    rare = _at_least("remaining", least, "size")
     return cells.groupBy("token", "home").agg(
-        F.min(as_smaller).alias("smaller_from"),
-        F.max(as_smaller).alias("smaller_to"),
-        F.min(as_larger).alias("larger_from"),
-        F.max(as_larger).alias("larger_to"),
+        F.min(F.when(rare, F.col("size"))).alias("shortest"),
+        F.max(F.when(rare, F.col("remaining"))).alias("remaining"),
+        F.bool_or(_could_link("remaining", "size", "size", least)).alias("suits_the_smaller"),
     )
 
 
 def _group_pairs(matrix: DataFrame, profiles: DataFrame, least: Fraction) -> DataFrame:
     """The groups that share a rare enough token. The ``target`` is the one with more members."""
-    smaller = matrix.where("smaller_from IS NOT NULL").selectExpr("token", "home AS one", "smaller_from", "smaller_to")
-    larger = matrix.where("larger_from IS NOT NULL").selectExpr("token", "home AS two", "larger_from", "larger_to")
-    sizes_fit = F.expr("larger_to >= smaller_from") & _at_least("smaller_to", least, "larger_from")
-    pairs = smaller.join(larger, "token").where(sizes_fit).where("one != two")
-    pairs = pairs.selectExpr("least(one, two) AS one", "greatest(one, two) AS two").distinct()
+    smaller, larger = matrix.where("suits_the_smaller").alias("a"), matrix.where("shortest IS NOT NULL").alias("b")
+    possible = _could_link("least(a.remaining, b.remaining)", "a.shortest", "b.shortest", least)
+    pairs = smaller.join(larger, "token").where(possible).where("a.home != b.home")
+    pairs = pairs.selectExpr("least(a.home, b.home) AS one", "greatest(a.home, b.home) AS two").distinct()
     for side in ("one", "two"):
         pairs = pairs.join(profiles.selectExpr(f"home AS {side}", f"struct(members, home, smallest) of_{side}"), side)
     oriented = pairs.selectExpr("least(of_one, of_two).home AS home", "greatest(of_one, of_two) AS large")
@@ -195,5 +195,13 @@ def _qualifying(group_pairs: DataFrame, cells: DataFrame, matrix: DataFrame, lea
     unions = matrix.selectExpr("token", "home AS target")
     hits = cells.join(group_pairs, "home").join(unions, ["token", "target"], "left_semi")
     bounds = hits.groupBy("node", "home", "size", "target", "members", "smallest").agg(F.count("*").alias("bound"))
-    enough = _at_least("bound", least, "size") & _at_least("bound", least / (1 + least), "size + smallest")
-    return bounds.where(enough).select("node", "home", "target", "members")
+    enough = _at_least("bound", least, "size") & _could_link("bound", "size", "smallest", least)
+    return bounds.where(enough).drop("size", "bound")
+
+
+def _opened(queries: DataFrame, members: DataFrame, least: Fraction) -> DataFrame:
+    """Each querying node with the members of its target that share a rare enough token with it."""
+    probes = queries.where(_could_link("remaining", "size", "smallest", least))
+    others = members.selectExpr("token", "home target", "node other", "size other_size", "remaining other_remaining")
+    possible = _could_link("least(remaining, other_remaining)", "size", "other_size", least)
+    return probes.join(others, ["token", "target"]).where(possible).select("node", "home", "other", "target").distinct()
