@@ -25,7 +25,7 @@ from keyferry.llm.frames import distinct_texts, hash_fraction, per_text, text_di
 from keyferry.storage.scratch import Workspace, written
 
 # These three steer the cost only; the result is the same for any values.
-_LEADERS_TRIED = 6
+_LEADERS_TRIED = 8
 _MEMBERS_OPENED_FIRST = 32
 _SCREEN_MARGIN = 1.4
 
@@ -44,7 +44,8 @@ def with_jaccard_components(docs: DataFrame, threshold: float = 0.75, shingle_wo
     with Workspace(docs.sparkSession) as work:
         nodes = work.keep(_nodes(docs, shingle_words, min(1.0, _SCREEN_MARGIN * (1 - threshold))))
         texts = distinct_texts(docs, work.keep(_not_too_unusual(nodes, least)))
-        sets = work.keep(texts.select("node", "size", "own", _shingles(shingle_words).tokens.alias("tokens")))
+        whole_sets = work.keep(texts.select("node", "size", _shingles(shingle_words).tokens.alias("tokens")))
+        sets = work.keep(_shared_tokens(work, whole_sets, least))
         groups = roots(work, _verified(_leader_pairs(work, sets), sets, least))
         links = groups.union(_links_between_groups(work, sets, groups, least))
         labelled = with_smallest_label(work, nodes.where("size > 0"), links)
@@ -110,11 +111,27 @@ def _not_too_unusual(nodes: DataFrame, least: Fraction) -> DataFrame:
     return counted.where(_at_least("size - own", least, "size"))
 
 
+def _shared_tokens(work: Workspace, sets: DataFrame, least: Fraction) -> DataFrame:
+    """Each node's tokens that others have too, from rare to common, and how ``typical`` they make it."""
+    cells = sets.select("node", "size", F.explode("tokens").alias("token"))
+    counts = work.keep(cells.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
+    of_node = cells.join(counts, "token").repartition("node").groupBy("node", "size")
+    shared = of_node.agg(
+        F.sort_array(F.collect_list(F.struct("holders", "token"))).token.alias("tokens"),
+        (F.sum(F.ln("holders")) / F.col("size")).alias("typical"),
+    )
+    return shared.where(_at_least("size(tokens)", least, "size"))
+
+
 def _leader_pairs(work: Workspace, sets: DataFrame) -> DataFrame:
-    """Pairs each node with the most typical of the nodes that share one of its smallest tokens."""
-    keyed = sets.select("node", "size", "own", F.explode(F.slice("tokens", 1, _LEADERS_TRIED)).alias("token"))
-    leader = F.expr("min(struct(own / size, xxhash64(token, node), node)).node AS other")
-    leaders = keyed.groupBy("token").agg(leader, F.count("*").alias("holders")).where("holders > 1")
+    """Pairs each node with the most typical holders of a few of its tokens.
+
+    Rare tokens lead to its closest relatives, common ones to the centre of a crowd.
+    """
+    tried = F.array_compact(F.array(*(F.get("tokens", 2**step - 1) for step in range(_LEADERS_TRIED))))
+    keyed = sets.select("node", F.explode(tried).alias("token"))
+    leaders = _cells(sets).groupBy("token").agg(F.max_by("node", "typical").alias("other"))
+    leaders = leaders.join(keyed.select("token").distinct(), "token")
     return keyed.join(work.keep(leaders), "token").where("node != other").select("node", "other").distinct()
 
 
@@ -130,13 +147,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
 def _links_between_groups(work: Workspace, sets: DataFrame, groups: DataFrame, least: Fraction) -> DataFrame:
     """``home`` and ``target`` for every two groups that hold a similar pair."""
     grouped = sets.join(groups, "node", "left").selectExpr("node", "coalesce(root, node) AS home", "size", "tokens")
-    cells = work.keep(_shared_tokens(work, grouped, least))
-    one_per_node = cells.where("remaining = 1").groupBy("home")
-    profiles = work.keep(one_per_node.agg(F.count("*").alias("members"), F.min("size").alias("smallest")))
-    matrix = work.keep(_matrix(cells, least))
-    pending = work.keep(_qualifying(_group_pairs(matrix, profiles, least), cells, matrix, least))
+    grouped = work.keep(grouped)
+    profiles = work.keep(grouped.groupBy("home").agg(F.count("*").alias("members"), F.min("size").alias("smallest")))
+    matrix = work.keep(_matrix(_cells(grouped), least))
+    pending = work.keep(_qualifying(grouped.join(_group_pairs(matrix, profiles, least), "home"), matrix, least))
 
-    rare = cells.where(_at_least("remaining", least, "size"))
+    rare = _cells(grouped).where(_at_least("remaining", least, "size"))
     place = F.greatest(hash_fraction("node") * F.col("members"), F.lit(1))
     openable = rare.join(profiles, "home").withColumn("turn", F.floor(F.log(float(_MEMBERS_OPENED_FIRST), place)))
     links = pending.select("home", "target").limit(0)
@@ -150,18 +166,10 @@ def _links_between_groups(work: Workspace, sets: DataFrame, groups: DataFrame, l
         pending = unfinished.join(found, ["home", "target"], "left_anti")
 
 
-def _shared_tokens(work: Workspace, grouped: DataFrame, least: Fraction) -> DataFrame:
-    """The tokens that other groups have too, for the nodes with enough of them to link there.
-
-    With all tokens ordered from rare to common, ``remaining`` counts this one and the node's later ones.
-    """
-    cells = grouped.select("node", "home", "size", F.explode("tokens").alias("token"))
-    spread = cells.groupBy("token").agg(F.count("*").alias("holders"), F.expr("min(home) < max(home) AS shared"))
-    cells = cells.join(work.keep(spread.where("shared").drop("shared")), "token")
-    of_node = Window.partitionBy("node")
-    remaining = F.row_number().over(of_node.orderBy(F.desc("holders"), "token"))
-    ranked = cells.withColumns({"remaining": remaining, "shared": F.count("*").over(of_node)})
-    return ranked.where(_at_least("shared", least, "size")).drop("holders", "shared")
+def _cells(sets: DataFrame) -> DataFrame:
+    """One row per token of a set. ``remaining`` counts it and the set's commoner tokens."""
+    cells = sets.select("*", F.posexplode("tokens").alias("at", "token"))
+    return cells.withColumn("remaining", F.size("tokens") - F.col("at")).drop("tokens", "at")
 
 
 def _matrix(cells: DataFrame, least: Fraction) -> DataFrame:
@@ -190,10 +198,10 @@ def _group_pairs(matrix: DataFrame, profiles: DataFrame, least: Fraction) -> Dat
     return oriented.selectExpr("home", "large.home AS target", "large.members", "large.smallest")
 
 
-def _qualifying(group_pairs: DataFrame, cells: DataFrame, matrix: DataFrame, least: Fraction) -> DataFrame:
+def _qualifying(queries: DataFrame, matrix: DataFrame, least: Fraction) -> DataFrame:
     """The nodes and target groups whose overlap bound admits a link with some member."""
     unions = matrix.selectExpr("token", "home AS target")
-    hits = cells.join(group_pairs, "home").join(unions, ["token", "target"], "left_semi")
+    hits = _cells(queries).join(unions, ["token", "target"], "left_semi")
     bounds = hits.groupBy("node", "home", "size", "target", "members", "smallest").agg(F.count("*").alias("bound"))
     enough = _at_least("bound", least, "size") & _could_link("bound", "size", "smallest", least)
     return bounds.where(enough).drop("size", "bound")
