@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from keyferry.llm.frames import let, with_fields
 from keyferry.llm.license_templates import TEMPLATES, Template
 
-# A word of lower-cased text: digits, small letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What lies between the words of lower-cased text: all of ASCII but digits and small letters.
+_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _RAREST_WORDS = 8
 _INDEX = "map<string, array<struct<template: int, offset: int>>>"
 _DETAILS = (
@@ -54,11 +54,11 @@ def with_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
 def _words() -> Column:
     lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    return F.array_remove(F.split(lowered, _GAP), "")
 
 
 def _words_of(wording: str) -> list[str]:
-    return re.findall(_WORD, wording.encode().lower().decode())
+    return [word for word in re.split(_GAP, wording.encode().lower().decode()) if word]
 
 
 def _constant(value: dict | list, kind: str) -> Column:
