@@ -29,12 +29,13 @@ _RESPELLED_NUMBER = r"(?:-?+(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)
 _MISLEADING_STRING = r'"(?:[\[{:]|true"|false"|[a-z]*+\\u00(?:3[aA]|[5-7]))'
 # A quote after a word character always closes a string, so the colon matched is never inside one.
 _VALUE_TO_PROTECT = (
-    rf':(?=\s*+(?:{_MISLEADING_STRING}|{_RESPELLED_NUMBER}))(?<=\w"\s{{0,255}}:)'
+    rf'"(?<=\w")\s*+:(?=\s*+(?:{_MISLEADING_STRING}|{_RESPELLED_NUMBER}))'
     rf'(?:(?=\s*+")(?<=(:))\s*+"({_STRING_BODY})"|\s*+([-+.eE\d]++))'
 )
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    f" 'maxStringLen', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}', 'columnNameOfCorruptRecord', 'rejected')"
+    f" 'maxStringLen', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}', 'maxNestingDepth', '{2**31 - 1}',"
+    " 'columnNameOfCorruptRecord', 'rejected')"
 )
 
 _INTEGER = r"^-?\d++\z"
@@ -56,7 +57,7 @@ def with_json(
     and save a pass over the text.
     """
     if keep_spelling:
-        text = f"""regexp_replace({text}, r'{_VALUE_TO_PROTECT}', ':"$1$2$3"')"""
+        text = f"""regexp_replace({text}, r'{_VALUE_TO_PROTECT}', '":"$1$2$3"')"""
     shape = f"struct<{fields},seal:string>" if fields else FIELD_MAP
     sealed = f"""'[', {text}, ',{{"seal":"{_SEAL}"}}]'"""
     wrapper = f"struct<`{_SEAL}`:array<{shape}>,rejected:string>"

@@ -22,7 +22,7 @@ CHECKPOINT_RECORD = {
 def checkpoint_states(files: DataFrame) -> DataFrame:
     """Per copy run and table, what the file ``<table>.json`` says. A damaged file gives the state ERROR."""
     declared = ",".join(f"{name}:string" for name in CHECKPOINT_RECORD)
-    records = with_json(files, "content", "fields", declared, keep_spelling=False).select(
+    records = with_json(files, "content", "fields", declared).select(
         "run_no",
         "file_name",
         *named(damaged="fields IS NULL"),

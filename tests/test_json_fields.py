@@ -111,3 +111,19 @@ def test_damaged_envelopes_are_judged_as_a_strict_parser_judges_them(spark):
         assert {text for (text,) in rows(rejected, "msg_value")} == expected
     unreadable = with_json(log, "msg_value", "fields").where("fields IS NULL")
     assert {text for (text,) in rows(unreadable, "msg_value")} == expected
+
+
+def test_any_amount_of_space_may_precede_a_colon(spark):
+    text = '{"phone"%s: 555.10, "amount"%s:12345678.90}' % (" " * 256, "\n" * 5000)
+    parsed = with_json(frame(spark, "text string", [(text,)]), "text", "fields")
+    read = parsed.selectExpr(read_as("fields['phone']", "string"), read_as("fields['amount']", "decimal(12,2)"))
+    assert rows(read) == [("555.10", Decimal("12345678.90"))]
+
+
+def test_a_deeply_nested_extra_field_is_skipped_or_quarantined_but_never_lost(spark):
+    text = '{"after":{"extra":%s,"id":7,"status":"PAID"},"op":"u"}' % ("[" * 1100 + "]" * 1100)
+    log = frame(spark, CHANGE_LOG, [("postgres.public.orders", 0, 0, None, text, START)])
+    assert rows(classify(log), "kind", "id") == [("change", 7)]
+    assert rows(decode(log), "kind", "id") == [("change", 7)]
+    # Spark cannot copy a value nested over 1,000 deep out of an image, so there the message is quarantined.
+    assert rows(decode(log, whole_image=True), "kind", "reason") == [("dead_letter", "undecodable")]
