@@ -26,6 +26,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_folder():
     """A recorded migration of realistic shape."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
