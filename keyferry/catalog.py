@@ -132,6 +132,7 @@ IS_MARKER = f"(table_name = '{ORDERS.name}' AND id = {MARKER_ID})"
 
 CONSUMER_GROUP = "cdc-consumer-group"
 CHUNK_WIDTH = 10_000
+COPY_WORKERS = 8
 CHECKSUM_WIDTH = 100_000
 
 

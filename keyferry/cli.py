@@ -13,21 +13,21 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from keyferry.catalog import CHUNK_WIDTH, TABLE_NAMES
+from keyferry.catalog import CHUNK_WIDTH, CONSUMER_GROUP, COPY_WORKERS, TABLE_NAMES
 from keyferry.operators.progress import migration_status
 from keyferry.operators.readings import QUIET_SECONDS
 from keyferry.operators.synthetic import DEFAULT_SIZES
 from keyferry.plans.copy import BulkCopy, checkpoint_files
-from keyferry.plans.export import export_documents, generate_tables
+from keyferry.plans.export import DeltaExport, export_documents, generate_tables
 from keyferry.plans.migration import migrate
 from keyferry.plans.validate import Verdict, repair, validate
 from keyferry.queries.registry import QUERIES
 from keyferry.session import session_builder
 from keyferry.sources.database import DatabaseSource
-from keyferry.sources.feeds import Feed, FileFeed, KafkaFeed
+from keyferry.sources.feeds import ChangeFeed, FileFeed, KafkaFeed
 from keyferry.sources.inputs import EXPORT_TIME_SETTING
-from keyferry.sources.tables import ParquetSource, Source, export_time
-from keyferry.storage.target import Target
+from keyferry.sources.tables import ParquetSource, Source, recorded_export_time
+from keyferry.storage.target import FIELD_CHANGES, FieldTarget, Target
 from keyferry.streaming.consumer import consume, progress
 from keyferry.streaming.runner import Limits, stop_on_signals
 
@@ -48,13 +48,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _migrate(spark: SparkSession, options: Options) -> Verdict:
     """Copy the tables, replay the log until it is drained, and validate."""
-    return migrate(_source(spark, options), _feed(spark, options), Target(spark, options.target))
+    return migrate(_bulk_copy(spark, options), _feed(spark, options), options.group)
 
 
 def _copy(spark: SparkSession, options: Options) -> None:
     """Copy the tables into the target, or continue an interrupted copy."""
-    target = Target(spark, options.target)
-    _print_summary(BulkCopy(_source(spark, options), target, options.run, chunk_width=options.chunk_width).run())
+    _print_summary(_bulk_copy(spark, options).run())
 
 
 def _replay(spark: SparkSession, options: Options) -> None:
@@ -62,23 +61,23 @@ def _replay(spark: SparkSession, options: Options) -> None:
     timed = options.timeout is not None
     with stop_on_signals() as stop:
         limits = Limits(options.follow or timed, options.timeout, QUIET_SECONDS if timed else None, stop)
-        consume(_feed(spark, options), Target(spark, options.target), limits)
+        consume(_feed(spark, options), _target(spark, options), limits, options.group)
 
 
 def _validate(spark: SparkSession, options: Options) -> Verdict:
     """Compare the target with the source and write a report."""
-    target = Target(spark, options.target)
+    target = _target(spark, options)
     return validate(_source(spark, options), target.rows(), target.reports, options.screen)
 
 
 def _repair(spark: SparkSession, options: Options) -> Verdict:
     """Rewrite the target's wrong rows from the source and validate again."""
-    return repair(_source(spark, options), Target(spark, options.target))[1]
+    return repair(_source(spark, options), _target(spark, options))[1]
 
 
 def _status(spark: SparkSession, options: Options) -> None:
     """Show counts, percent complete, checkpoints and the consumer's counters."""
-    target = Target(spark, options.target)
+    target = _target(spark, options)
     status = migration_status(_source(spark, options).keys(), target.keys(), checkpoint_files(target))
     status.orderBy("table_name").show(truncate=False)
     print("consumer:", progress(target) or "not started")
@@ -86,14 +85,18 @@ def _status(spark: SparkSession, options: Options) -> None:
 
 def _compact(spark: SparkSession, options: Options) -> None:
     """Fold the target's changes into its base, and list the folders that can be expired afterwards."""
-    target = Target(spark, options.target)
+    target = _target(spark, options)
     target.compact()
     print(*target.unused_parts(), sep="\n")
 
 
 def _export(spark: SparkSession, options: Options) -> None:
     """Write the target as JSON documents for a document store, one folder per table."""
-    export_documents(Target(spark, options.target).rows(), options.output)
+    rows = _target(spark, options).rows()
+    if options.delta:
+        DeltaExport(spark, options.output).export(rows)
+    else:
+        export_documents(rows, options.output)
 
 
 def _generate(spark: SparkSession, options: Options) -> None:
@@ -115,16 +118,34 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 
 def _source(spark: SparkSession, options: Options) -> Source:
-    if not options.source.startswith("jdbc:"):
-        return ParquetSource(spark, options.source, options.exported_at or export_time(spark, options.source))
-    login = {"user": os.environ.get("KEYFERRY_DB_USER"), "password": os.environ.get("KEYFERRY_DB_PASSWORD")}
-    return DatabaseSource(spark, options.source, {name: value for name, value in login.items() if value})
+    if options.source.startswith("jdbc:"):
+        login = {"user": os.environ.get("KEYFERRY_DB_USER"), "password": os.environ.get("KEYFERRY_DB_PASSWORD")}
+        given = {name: value for name, value in login.items() if value}
+        return DatabaseSource(spark, options.source, given, connections=getattr(options, "workers", COPY_WORKERS))
+    exported_at = options.exported_at or recorded_export_time(spark, options.source)
+    if exported_at is None:
+        raise SystemExit(f"{options.source} has no export.json, so say with --exported-at when it was exported")
+    return ParquetSource(spark, options.source, exported_at)
+
+
+def _target(spark: SparkSession, options: Options) -> Target:
+    """A target keeps the way of merging that its consumer began with."""
+    target, asked = Target(spark, options.target), getattr(options, "merge_fields", False)
+    if asked and progress(target).get("applied") and not target.folders(FIELD_CHANGES):
+        raise SystemExit(f"{options.target} has been merging whole rows, so --merge-fields needs a new target")
+    return FieldTarget(spark, options.target) if asked or target.folders(FIELD_CHANGES) else target
+
+
+def _bulk_copy(spark: SparkSession, options: Options) -> BulkCopy:
+    source = _source(spark, options)
+    waves = 1 if isinstance(source, DatabaseSource) else options.workers
+    return BulkCopy(source, _target(spark, options), options.run, chunk_width=options.chunk_width, workers=waves)
 
 
-def _feed(spark: SparkSession, options: Options) -> Feed:
+def _feed(spark: SparkSession, options: Options) -> ChangeFeed:
     if options.log:
-        return FileFeed(spark, options.log)
-    return KafkaFeed(spark, options.kafka, spark.read.parquet(options.schemas) if options.schemas else None)
+        return FileFeed(spark, options.log, batch_size=options.batch_size)
+    return KafkaFeed(spark, options.kafka, options.batch_size)
 
 
 def _print_summary(summary: list[dict[str, Any]]) -> None:
@@ -133,15 +154,20 @@ def _print_summary(summary: list[dict[str, Any]]) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, feed, target, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source, copy, feed, target, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     source.add_argument("--source", required=True, help="a folder of src_<table>.parquet, or a JDBC URL")
     source.add_argument(
-        "--exported-at", type=datetime.fromisoformat, help="when the folder was exported (default: its files' age)"
+        "--exported-at", type=datetime.fromisoformat, help="the time of the export (default: from export.json)"
     )
     origin = feed.add_mutually_exclusive_group(required=True)
     origin.add_argument("--log", help="a Parquet file or folder of deliveries")
     origin.add_argument("--kafka", metavar="SERVERS", help="the bootstrap servers of a Kafka cluster")
-    feed.add_argument("--schemas", help="for Avro topics on Kafka: a Parquet table of schema_id and schema_json")
+    feed.add_argument("--batch-size", type=int, metavar="MESSAGES", help="about how many to commit at a time")
+    feed.add_argument("--group", default=CONSUMER_GROUP, help="the consumer group; a new one reads from the start")
+    feed.add_argument("--merge-fields", action="store_true", help="let an upsert set only the fields that it holds")
+    copy.add_argument("--run", type=int, default=1, help="a new number disregards the checkpoints of earlier runs")
+    copy.add_argument("--chunk-width", type=int, default=CHUNK_WIDTH, help="ids per recorded chunk")
+    copy.add_argument("--workers", type=int, default=COPY_WORKERS, help="database connections, or waves at a time")
     target.add_argument("--target", required=True, help="the target's folder")
     output.add_argument("--output", required=True, help="the folder to write to")
 
@@ -154,10 +180,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=function)
         return added
 
-    command(_migrate, source, feed, target)
-    copy = command(_copy, source, target)
-    copy.add_argument("--run", type=int, default=1, help="a new number disregards the checkpoints of earlier runs")
-    copy.add_argument("--chunk-width", type=int, default=CHUNK_WIDTH, help="ids per recorded chunk")
+    command(_migrate, source, copy, feed, target)
+    command(_copy, source, copy, target)
     replay = command(_replay, feed, target)
     replay.add_argument("--follow", action="store_true", help="keep reading until SIGINT or SIGTERM")
     replay.add_argument("--timeout", type=float, help=f"follow for so many seconds, or until idle for {QUIET_SECONDS}")
@@ -166,7 +190,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_repair, source, target)
     command(_status, source, target)
     command(_compact, target)
-    command(_export, target, output)
+    export = command(_export, target, output)
+    export.add_argument("--delta", action="store_true", help="write only what changed since the last such export")
     generate = command(_generate, output)
     generate.add_argument("--seed", type=int, default=0)
     for name, size in DEFAULT_SIZES.items():
@@ -178,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_queries(parser: argparse.ArgumentParser) -> None:
     """A subcommand per query, with an option for each of its parameters."""
     readers = {datetime: datetime.fromisoformat, int: int, float: float}
+    readers |= {kind | None: reader for kind, reader in readers.items()}
     names = parser.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in QUERIES.items():
         description = inspect.getdoc(function)

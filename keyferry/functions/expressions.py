@@ -15,7 +15,6 @@ MAX_LONG = 2**63 - 1
 
 ROWS_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -40,6 +39,11 @@ def record(*columns: str, **fields: str) -> str:
     return f"struct({', '.join([*columns, *(f'{value} AS {name}' for name, value in fields.items())])})"
 
 
+def json_object(**fields: str) -> str:
+    """The named expressions as JSON text, nulls included."""
+    return f"to_json({record(**fields)}, map('ignoreNullFields', 'false'))"
+
+
 def one_row_each(records: Iterable[str]) -> str:
     """A generator that turns a row into one row per ``record``."""
     return f"inline(array({', '.join(records)}))"

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from keyferry.catalog import CLOCK_COLUMNS, KEY, SLOTS, TABLES, TOPICS
-from keyferry.functions.expressions import choose, first_label, named, one_of
+from keyferry.functions.expressions import choose, first_label, named, one_of, quoted
 from keyferry.functions.json_fields import FIELD_MAP, from_epoch_millis, read_as, with_json
 from keyferry.operators.layout import named_values, with_values
 
@@ -25,6 +25,15 @@ SUBSCRIBED = one_of("topic", TOPICS)
 TABLE_OF_TOPIC = "substring_index(topic, '.', -1)"
 OPS = {"inserts": "c", "updates": "u", "reads": "r", "deletes": "d"}
 
+_DECLARED = choose("table_name", {table.name: f"array({quoted(['id', *table.column_names])})" for table in TABLES})
+# For a message decoded with its whole image: each field that its table has no column for, as a JSON object of
+# its own. Only the few messages that have one are parsed a second time.
+EXTRA_FIELDS = (
+    f"IF(size(array_except(map_keys(image), {_DECLARED})) > 0, transform("
+    "filter(map_entries(from_json(msg_value, 'after map<string,variant>').after),"
+    f" field -> NOT array_contains({_DECLARED}, field.key)), field -> to_json(map(field.key, field.value))), NULL)"
+)
+
 _ID_ONLY = "struct<id:string>"
 _ID_AND_CLOCKS = "struct<id:string,created_at:string,updated_at:string>"
 

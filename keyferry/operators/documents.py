@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import KEY, SLOT_TYPES, SLOTS, Column, Table
-from keyferry.functions.expressions import record
+from keyferry.catalog import KEY, SLOT_OF, SLOT_TYPES, SLOTS, Column, Table
+from keyferry.functions.expressions import json_object
 from keyferry.functions.json_fields import read_as, with_json
-from keyferry.operators.layout import FLAW_MASKS, unpack, with_values
+from keyferry.operators.layout import FLAW_MASKS, with_values
 
 ID_FIELD = "_id"
 STORED_TIME_FIELD = "_source_ts"
@@ -23,20 +23,21 @@ def read_documents(documents: DataFrame, slots: Sequence[str] = SLOTS) -> DataFr
     )
 
 
-def to_documents(rows: DataFrame, table: Table) -> DataFrame:
-    """One line of JSON, ``doc``, per row of ``table``: money as floating point, times as ISO text in UTC."""
+def document_text(table: Table) -> str:
+    """A packed row of ``table`` as one line of JSON: money as floating point, times as ISO text in UTC."""
     fields = {
         ID_FIELD: "id",
         **{column.name: _document_value(column) for column in table.columns},
         STORED_TIME_FIELD: _iso_text("source_ts"),
     }
-    return unpack(rows, table).selectExpr(f"to_json({record(**fields)}, map('ignoreNullFields', 'false')) AS doc")
+    return json_object(**fields)
 
 
 def _document_value(column: Column) -> str:
+    slot = SLOT_OF[column.name]
     if column.type == "timestamp":
-        return _iso_text(column.name)
-    return f"double({column.name})" if column.type.startswith("decimal") else column.name
+        return _iso_text(slot)
+    return f"double({slot})" if column.type.startswith("decimal") else slot
 
 
 def _iso_text(time: str) -> str:

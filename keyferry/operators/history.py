@@ -9,7 +9,7 @@ from keyferry.functions.expressions import ROWS_BEFORE, ROWS_SO_FAR, first_label
 from keyferry.operators.decode import LOG_ORDER, changes
 from keyferry.operators.fields import latest_fields, patched_values
 from keyferry.operators.layout import named_values, per_table, union_all, with_total
-from keyferry.operators.ordered import following, in_blocks, look_along, sum_before
+from keyferry.operators.ordered import following, in_blocks, look_along, one_task_per_block, sum_before
 from keyferry.operators.replay import GUARD_COLUMNS, POSITION, REPLAY_COLUMNS
 
 OUTCOMES = ["inserted", "updated", "rejected", "deleted", "delete_noop"]
@@ -22,7 +22,7 @@ def with_outcomes(applied: DataFrame, base: DataFrame | None = None) -> DataFram
     replayed on its own; replaying the blocks' net effects then tells each block the state it starts from.
     """
     in_block = [*BY_KEY, "_block"]
-    steps = in_blocks(applied, BY_KEY, LOG_ORDER).select(
+    steps = one_task_per_block(in_blocks(applied, BY_KEY, LOG_ORDER)).select(
         "*", *named(_resets="deleted", _offers="IF(deleted, NULL, source_ts)")
     )
     steps = _with_guard(steps, in_block, LOG_ORDER)
@@ -30,7 +30,7 @@ def with_outcomes(applied: DataFrame, base: DataFrame | None = None) -> DataFram
     if base is not None:
         effects = union_all([effects, base.selectExpr(*KEY, "source_ts AS _offers")])
     starts = _with_guard(effects, BY_KEY, ["_block"]).selectExpr(*in_block, "_guard.ts AS _start_ts")
-    stored = steps.join(starts.where("_start_ts IS NOT NULL"), in_block, "left").selectExpr(
+    stored = steps.join(one_task_per_block(starts.where("_start_ts IS NOT NULL")), in_block, "left").selectExpr(
         *applied.columns, "IF(_guard.life > 0, _guard.ts, greatest(_guard.ts, _start_ts)) AS stored_ts"
     )
     outcome = first_label(
@@ -90,17 +90,33 @@ def row_versions(log: DataFrame) -> DataFrame:
 
 def replay_by_field(base: DataFrame, log: DataFrame) -> DataFrame:
     """The live rows if an accepted upsert sets only the fields that its image holds."""
-    judged = log_outcomes(log, [*SLOTS, "absent"], base)
+    return merge_fields(base, log_outcomes(log, [*SLOTS, "absent"], base)).drop("last_delete")
+
+
+def merge_fields(base: DataFrame, judged: DataFrame) -> DataFrame:
+    """``base`` after changes with outcomes have set the fields they hold. Adds the position of the ``last_delete``."""
     # A delete sets every column to null.
     writes = judged.where("outcome != 'rejected'").selectExpr(
         *KEY, *REPLAY_COLUMNS, "IF(deleted, 0L, absent) AS absent", f"{POSITION} AS position"
     )
-    merged = latest_fields(
-        writes, "position", SLOTS, last=f"max_by({record(*GUARD_COLUMNS)}, position)"
-    )
+    last = f"max_by({record(*GUARD_COLUMNS)}, position)"
+    merged = latest_fields(writes, "position", SLOTS, last=last, last_delete="max(IF(deleted, position, NULL))")
     live = base.join(merged, BY_KEY, "full").where("last.deleted IS NOT TRUE")
-    return live.selectExpr(
-        *KEY, *patched_values(SLOTS), "coalesce(last.source_ts, source_ts) AS source_ts"
+    return live.selectExpr(*KEY, *patched_values(SLOTS), "coalesce(last.source_ts, source_ts) source_ts", "last_delete")
+
+
+def with_extra_fields(merged: DataFrame, judged: DataFrame) -> DataFrame:
+    """Add to ``merge_fields`` the latest value of each of the changes' ``extras`` since the row's last delete."""
+    fields = judged.where("outcome != 'rejected'").selectExpr(*KEY, f"{POSITION} AS position", "explode(extras) field")
+    by_name = fields.groupBy(*BY_KEY, *named(name="json_object_keys(field)[0]"))
+    latest = by_name.agg(*named(set="max(struct(position, field))"))
+    of_row = latest.groupBy(*BY_KEY).agg(*named(sets="sort_array(collect_list(set))"))
+    current = "filter(coalesce(sets, array()), set -> last_delete IS NULL OR set.position > last_delete)"
+    members = f"transform({current}, set -> substr(set.field, 2, length(set.field) - 2))"
+    return merged.join(of_row, BY_KEY, "left").selectExpr(
+        "* EXCEPT (sets, last_delete)",
+        f"concat('{{', array_join({members}, ','), '}}') AS extras",
+        f"size({current}) AS extra_count",
     )
 
 

@@ -1,16 +1,21 @@
 """The broker's side of the change log: committed positions, lag, gaps and redeliveries. No JSON is read."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from keyferry.catalog import CONSUMER_GROUP
 from keyferry.functions.bitsets import bit_of, word_of
-from keyferry.functions.expressions import named, one_row_each, record
+from keyferry.functions.expressions import MAX_LONG, named, one_row_each, over, record
 from keyferry.operators.decode import MESSAGE, PARTITION, SUBSCRIBED
 from keyferry.operators.layout import union_all
 from keyferry.operators.ordered import look_along, max_before, previous, runs
 from keyferry.operators.skew import lookup
 
+# A scan is given at most so many bounds of single partitions.
+SCAN_BOUNDS = 200
+
 
 def committed_positions(commits: DataFrame, group: str = CONSUMER_GROUP) -> DataFrame:
     """Per subscribed partition, the next offset to read by the group's latest commit, unless that is negative."""
@@ -25,10 +30,34 @@ def with_consumed(log: DataFrame, positions: DataFrame) -> DataFrame:
     return located.selectExpr(*log.columns, "(offset_no < committed_offset) IS TRUE AS consumed")
 
 
-def offset_words(log: DataFrame) -> DataFrame:
-    """The set of delivered offsets of each partition, 64 to a row."""
-    words = log.groupBy(*PARTITION, *named(word=word_of("offset_no")))
-    return words.agg(*named(bits=f"bit_or({bit_of('offset_no')})"))
+def unconsumed(log: DataFrame, positions: DataFrame) -> DataFrame:
+    """The deliveries from each partition's committed position on. The furthest positions also go to the scan."""
+    furthest = positions.orderBy(F.desc("committed_offset")).limit(SCAN_BOUNDS).collect()
+    bounds = [f"NOT ({_equals(row, PARTITION)} AND offset_no < {row.committed_offset}L)" for row in furthest]
+    return with_consumed(log.where(" AND ".join(["true", *bounds])), positions).where("NOT consumed").drop("consumed")
+
+
+def within_extents(rows: DataFrame, by: Sequence[str], number: str, open_ended: bool = False) -> str:
+    """A condition for a scan that admits, group by group, the range of ``number`` that ``rows`` span.
+
+    With ``open_ended`` it admits all above that range too. Too many groups are merged, which only admits more.
+    """
+    spans = rows.groupBy(*by).agg(*named(low=f"min({number})", high=f"max({number})"))
+    extents = spans.limit(SCAN_BOUNDS + 1).collect()
+    if len(extents) > SCAN_BOUNDS:
+        return within_extents(rows, by[:-1], number, open_ended)
+    bounds = [
+        f"{_equals(row, by)} AND {number} >= {row.low}L AND {number} <= {MAX_LONG if open_ended else row.high}L"
+        for row in extents
+    ]
+    return " OR ".join(["false", *bounds])
+
+
+def offset_words(log: DataFrame, **subsets: str) -> DataFrame:
+    """The set of delivered offsets of each partition, 64 to a row, and the subset that meets each condition."""
+    bit = bit_of("offset_no")
+    sets = {name: f"bit_or(IF({condition}, {bit}, 0L))" for name, condition in subsets.items()}
+    return log.groupBy(*PARTITION, *named(word=word_of("offset_no"))).agg(*named(bits=f"bit_or({bit})", **sets))
 
 
 def redelivered_stretches(log: DataFrame) -> DataFrame:
@@ -77,6 +106,22 @@ def partition_lag(log: DataFrame, positions: DataFrame) -> DataFrame:
     return lags.withColumn("total_lag", lags.selectExpr("coalesce(sum(lag), 0)").scalar())
 
 
+def group_lags(ends: DataFrame, commits: DataFrame, group: str = CONSUMER_GROUP) -> DataFrame:
+    """Every group's lag and backlog in every partition of ``ends``, also where it has never committed.
+
+    ``ends`` has each partition's ``low_offset`` and ``high_offset``, ``commits`` each group's ``latest`` commit.
+    """
+    groups = commits.select(F.array_union(F.collect_set("group_name"), F.lit([group]))).scalar()
+    positions = commits.select("group_name", *PARTITION, "latest.committed_offset").where("committed_offset >= 0")
+    watched = ends.withColumn("groups", groups).withColumn("group_name", F.explode("groups")).drop("groups")
+    lags = watched.join(positions, ["group_name", *PARTITION], "left").selectExpr(
+        "*",
+        "high_offset - committed_offset AS lag",
+        "greatest(high_offset - greatest(low_offset, committed_offset), 0) AS backlog",
+    )
+    return lags.selectExpr("*", f"sum(backlog) {over(['group_name'])} AS total_backlog")
+
+
 def lag_history(log: DataFrame, commits: DataFrame, group: str = CONSUMER_GROUP) -> DataFrame:
     """The group's backlog at each of its commits, and whether the commit moved backwards.
 
@@ -111,3 +156,9 @@ def lag_history(log: DataFrame, commits: DataFrame, group: str = CONSUMER_GROUP)
             rewound="(committed_offset < last_commit.committed_offset) IS TRUE",
         ),
     )
+
+
+def _equals(row: Row, names: Sequence[str]) -> str:
+    """The condition that columns hold the row's integers or texts. Texts go in as bytes, so none needs escaping."""
+    values = (f"string(X'{row[n].encode().hex()}')" if isinstance(row[n], str) else f"{row[n]}L" for n in names)
+    return " AND ".join(["true", *map("{} = {}".format, names, values)])

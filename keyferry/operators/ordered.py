@@ -27,6 +27,12 @@ def in_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
     return computed_once(rows.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id()))
 
 
+def one_task_per_block(blocked: DataFrame) -> DataFrame:
+    """Rows from ``in_blocks``, ready for a window over their blocks. Hashing would give some tasks several."""
+    blocks = int(blocked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocked.repartitionById(blocks, "_block")
+
+
 @dataclass(frozen=True)
 class Look:
     """What a row learns about ``value`` in other rows of its group.
@@ -75,8 +81,8 @@ def look_along(rows: DataFrame, by: Sequence[str], order: Sequence[str], **looks
         merged[name] = look.merge.format(near=f"_near_{name}", far=f"_far_{name}")
     carried = blocked.groupBy(*in_block).agg(*named(**summaries)).select(*in_block, *named(**far))
     two_per_block = carried.where(" OR ".join(f"{name} IS NOT NULL" for name in far))
-    joined = blocked.select("*", *named(**near)).join(F.broadcast(two_per_block), in_block, "left")
-    return joined.select(*rows.columns, *named(**merged))
+    looked = one_task_per_block(blocked).select("*", *named(**near))
+    return looked.join(F.broadcast(two_per_block), in_block, "left").select(*rows.columns, *named(**merged))
 
 
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

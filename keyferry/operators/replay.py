@@ -47,14 +47,15 @@ def resolve_log(log: DataFrame, columns: Sequence[str], **maxima: str) -> DataFr
     return resolve(computed_once(delivered_changes(log, [*columns, *GUARD_COLUMNS])), **maxima)
 
 
-def contenders(applied: DataFrame) -> DataFrame:
+def contenders(applied: DataFrame, *within: str) -> DataFrame:
     """The changes that can still decide their row, whichever other changes arrive later, in any order.
 
     Keeping just the current winner would not do: a delete that arrives late can cut it off and promote an
     upsert that it had beaten. A change is spent only once a delete, or an upsert at least as new, follows it.
     That holds among any of a row's changes, so a hot row is thinned out share by share. Redeliveries go too.
+    Changes that differ in the expressions ``within`` do not spend each other.
     """
-    later = over([*BY_KEY, "_salt"], _LATEST_FIRST, ROWS_BEFORE)
+    later = over([*BY_KEY, "_salt", *within], _LATEST_FIRST, ROWS_BEFORE)
     spent = f"bool_or(deleted) {later} OR (NOT deleted AND source_ts <= max(source_ts) {later})"
     judged = with_salt(applied, BY_KEY, "offset_no").selectExpr("*", f"{spent} AS _spent")
     return judged.where("_spent IS NOT TRUE").drop("_salt", "_spent")

@@ -1,13 +1,16 @@
 """Setting snapshot rows against stored rows and changes, without ever replacing a newer version."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyferry.catalog import BY_KEY, KEY, VERSION_COLUMNS
-from keyferry.functions.expressions import first_label, named
-from keyferry.operators.decode import LOG_ORDER, delivered_changes
+from keyferry.functions.expressions import first_label, instant, named, seconds_between
+from keyferry.operators.decode import SUBSCRIBED, delivered_changes
 from keyferry.operators.layout import FLAW_MASKS, prefixed
 from keyferry.operators.replay import GUARD_COLUMNS
+from keyferry.operators.skew import salted_join
 from keyferry.storage.scratch import computed_once
 
 
@@ -63,17 +66,29 @@ def with_liveness(keyed: DataFrame, stored: DataFrame) -> DataFrame:
     return held.selectExpr(*keyed.columns, "is_stored IS NOT NULL AS live", "source_ts")
 
 
-def uncaptured_writes(snapshot: DataFrame, log: DataFrame) -> DataFrame:
-    """The snapshot rows written since the log's first message for which the log has no upsert of that time.
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of ``after`` that are not exactly those of ``before``, flagged ``added`` or ``deleted`` where so."""
+    old = prefixed(before.select(*KEY, *VERSION_COLUMNS), "old_", "true AS was_there")
+    paired = after.selectExpr(*KEY, *VERSION_COLUMNS, "true AS is_there").join(old, BY_KEY, "full")
+    same = " AND ".join(["is_there <=> was_there", *(f"{name} <=> old_{name}" for name in VERSION_COLUMNS)])
+    flags = named(added="was_there IS NULL", deleted="is_there IS NULL")
+    return paired.where(f"NOT ({same})").select(*KEY, *VERSION_COLUMNS, *flags)
+
 
-    ``superseded`` tells whether a later change makes up for the lost one.
+def uncaptured_writes(
+    snapshot: DataFrame, log: DataFrame, since: datetime | None = None, tolerance_seconds: float = 1
+) -> DataFrame:
+    """The snapshot rows written ``since`` capture began for which the log has no upsert of that time.
+
+    By default capture began with the first message on a subscribed topic. An upsert whose image has no clock
+    counts if it was committed within ``tolerance_seconds`` of the row's time. ``superseded`` tells whether a
+    later change makes up for the lost one.
     """
-    capture_start = log.selectExpr("min(msg_ts)").scalar()
-    recent = snapshot.where(F.coalesce("updated_at", "created_at") >= capture_start).select(*KEY, "source_ts")
-    # Reduced to one row per key or version before each join, since a hot row has a great many changes.
-    versions = computed_once(delivered_changes(log, GUARD_COLUMNS).drop(*LOG_ORDER).distinct())
-    lost = recent.join(versions.where("NOT deleted"), [*KEY, "source_ts"], "anti")
-    newest = versions.groupBy(*BY_KEY).agg(*named(newest_ts="max(source_ts)"))
-    return lost.join(newest, BY_KEY, "left").selectExpr(
-        *KEY, "source_ts AS row_clock", "(newest_ts > source_ts) IS TRUE AS superseded"
-    )
+    start = F.expr(instant(since)) if since else log.where(SUBSCRIBED).selectExpr("min(msg_ts)").scalar()
+    recent = snapshot.where(F.coalesce("updated_at", "created_at") >= start).selectExpr(*KEY, "source_ts AS row_clock")
+    versions = computed_once(delivered_changes(log, [*GUARD_COLUMNS, "time_origin"]))
+    close = f"abs({seconds_between('row_clock', 'source_ts')}) <= IF(time_origin = 'row', 0, {tolerance_seconds})"
+    evidence = named(captured=f"bool_or(NOT deleted AND {close})", later="bool_or(source_ts > row_clock)")
+    found = salted_join(versions, recent, BY_KEY, "offset_no").groupBy(*BY_KEY).agg(*evidence)
+    lost = recent.join(found, BY_KEY, "left").where("captured IS NOT TRUE")
+    return lost.selectExpr(*KEY, "row_clock", "later IS TRUE AS superseded")

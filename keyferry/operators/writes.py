@@ -40,7 +40,7 @@ def new_rows(inserts: DataFrame, keys: DataFrame) -> DataFrame:
         "request_id",
         "table_name",
         "highest + ahead + 1 AS id",
-        *(f"{_or_default(slot)} AS {slot}" for slot in DATA_SLOTS),
+        *(f"{or_default(slot)} AS {slot}" for slot in DATA_SLOTS),
         "requested_at AS created_at",
         f"IF({_HAS_UPDATED_AT}, requested_at, NULL) AS updated_at",
     )
@@ -52,7 +52,7 @@ def upserted(rows: DataFrame, table: Table, upserts: DataFrame, on_conflict: Seq
     An upsert inserts its whole payload; if the id exists it sets only ``on_conflict`` and updated_at.
     """
     columns = [column.name for column in table.data_columns]
-    values = {name: _or_default(SLOT_OF[name]) if name in columns else "requested_at" for name in table.column_names}
+    values = {name: or_default(SLOT_OF[name]) if name in columns else "requested_at" for name in table.column_names}
     reset = {name: value for name, value in values.items() if name in {*on_conflict, "updated_at"}}
     net = with_payload(upserts.where("id IS NOT NULL")).groupBy("id")
     net = net.agg(
@@ -90,7 +90,7 @@ def delete_outcomes(keys: DataFrame, deletes: DataFrame) -> DataFrame:
     return judged.select("request_id", "table_name", *named(row_id="id", outcome=outcome))
 
 
-def _or_default(slot: str) -> str:
+def or_default(slot: str) -> str:
     """Only an absent field takes its column's default; a null or unfit one stays null."""
     defaults = {t.name: c.default for t in TABLES for c in t.columns if c.default and SLOT_OF[c.name] == slot}
     return f"IF({in_mask('absent', slot)}, {choose('table_name', defaults)}, {slot})" if defaults else slot

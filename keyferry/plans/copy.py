@@ -2,6 +2,7 @@
 
 A table is copied in *waves*: ascending id ranges, each large enough to fill a cluster and small enough to be
 redone after a crash. A wave's rows, its chunk records and the table's checkpoint are committed together.
+The source is scanned once however many waves there are, and every file is written in id order.
 """
 
 import json
@@ -9,6 +10,7 @@ import logging
 import math
 import time
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -16,7 +18,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 
-from keyferry.catalog import CHUNK_WIDTH, KEY, TABLES, Table
+from keyferry.catalog import CHUNK_WIDTH, COPY_WORKERS, KEY, TABLES, Table
 from keyferry.functions.expressions import MAX_LONG, MIN_LONG, instant, named
 from keyferry.operators.chunks import CHUNK, balanced_cuts, finished_chunks, with_chunk
 from keyferry.operators.layout import TOTAL, in_tables, unpack
@@ -25,6 +27,7 @@ from keyferry.session import overlapped
 from keyferry.sources.logs import CHECKPOINT_FILES, CHUNK_LOG
 from keyferry.sources.tables import Source
 from keyferry.storage.files import write_report
+from keyferry.storage.scratch import Workspace
 from keyferry.storage.store import ConflictError, Dataset, Transaction
 from keyferry.storage.target import BASE, Target
 
@@ -40,11 +43,12 @@ CHUNKS = Dataset("chunk_log", f"{CHUNK_LOG}, run_no bigint, " + ", ".join(f"{n}
 
 @dataclass(frozen=True)
 class Wave:
-    """The ids from ``first_id`` to ``last_id``, both included, of one table."""
+    """The ``rows`` with ids from ``first_id`` to ``last_id``, both included, of one table."""
 
     table: Table
     first_id: int
     last_id: int
+    rows: DataFrame
 
 
 @dataclass(frozen=True)
@@ -62,6 +66,7 @@ class BulkCopy:
     """One copy run. Running it again continues it; a higher ``run_no`` disregards the earlier checkpoints.
 
     ``earlier_attempts`` is the chunk log of another tool's interrupted copy, whose finished chunks are skipped.
+    Up to ``workers`` waves are written at a time.
     """
 
     source: Source
@@ -70,6 +75,7 @@ class BulkCopy:
     earlier_attempts: DataFrame | None = None
     chunk_width: int = CHUNK_WIDTH
     wave_rows: int | None = None
+    workers: int = COPY_WORKERS
 
     def run(self) -> list[dict[str, Any]]:
         """Copy what is left. Returns and reports records, seconds and rate per table and in total."""
@@ -78,10 +84,12 @@ class BulkCopy:
         seconds = dict.fromkeys(TABLES, 0.0)
         unfinished = [table for table in TABLES if self.checkpoint(table).get("status") != "complete"]
         # Waves are written side by side but committed in order: parents before children, low ids first.
-        writes = [partial(self._write, wave) for wave in self._plan(unfinished)]
-        for written in overlapped(self.source.spark, writes, at_once=len(TABLES)):
-            self._commit(written)
-            seconds[written.wave.table] += written.seconds
+        with Workspace(self.source.spark) as work:
+            writes = [partial(self._write, wave) for wave in self._plan(unfinished, work)]
+            with closing(overlapped(self.source.spark, writes, at_once=self.workers)) as results:
+                for written in results:
+                    self._commit(written)
+                    seconds[written.wave.table] += written.seconds
         summary = [throughput(t.name, self.checkpoint(t)["records_processed"], seconds[t]) for t in TABLES]
         summary.append(throughput(TOTAL, sum(line["records"] for line in summary), time.monotonic() - started))
         write_report(self.source.spark, self.target.reports, "copy", {"run_no": self.run_no, "tables": summary})
@@ -97,7 +105,7 @@ class BulkCopy:
         held = with_chunk(self.target.keys(), self.chunk_width).groupBy(*CHUNK).count()
         return chunks.join(held, CHUNK, "left").selectExpr(*chunks.columns, "coalesce(count, 0) AS target_rows")
 
-    def _plan(self, tables: Sequence[Table]) -> list[Wave]:
+    def _plan(self, tables: Sequence[Table], work: Workspace) -> list[Wave]:
         """Cut what lies beyond each table's checkpoint into waves of similar size that end on chunk borders."""
         if not tables:
             return []
@@ -110,14 +118,16 @@ class BulkCopy:
             cuts = balanced_cuts(self.source.keys([table]), shares).collect() if shares > 1 else []
             borders = {(cut.cut_id // self.chunk_width + 1) * self.chunk_width - 1 for cut in cuts}
             ends = [*sorted(border for border in borders if done < border < MAX_LONG), MAX_LONG]
-            waves += [Wave(table, before + 1, end) for before, end in zip([done, *ends], ends)]
+            ranges = [(before + 1, end) for before, end in zip([done, *ends], ends)]
+            contents = self.source.rows_by_range(table, ranges, work)
+            waves += [Wave(table, *ids, rows) for ids, rows in zip(ranges, contents)]
         return waves
 
     def _write(self, wave: Wave) -> _WrittenWave:
         started_at, started = datetime.now(UTC), time.monotonic()
         table, transaction = wave.table, Transaction(self.target)
         in_wave = f"id >= {wave.first_id}L AND id <= {wave.last_id}L"
-        rows = self.source.rows([table]).where(in_wave)
+        rows = wave.rows
         if self.earlier_attempts is not None:
             finished = finished_chunks(self.earlier_attempts.where(in_tables([table])))
             rows = with_chunk(rows, self.chunk_width).join(finished, "chunk_id", "anti").drop("chunk_id")
@@ -125,10 +135,11 @@ class BulkCopy:
         # Rows beyond everything copied so far cannot clash, so they go to the base without a shuffle.
         appended = wave.first_id > self.target.copied_up_to(table)
         if appended:
-            stored = transaction.append(BASE, unpack(rows, table), table).selectExpr(*KEY, "'inserted' AS action")
+            stored = transaction.append(BASE, unpack(rows, table).sortWithinPartitions("id"), table)
+            stored = stored.selectExpr(*KEY, "'inserted' AS action")
         else:
             offered = with_offer_actions(rows, self.target.rows(table, in_wave))
-            stored = self.target.offer(transaction, offered, table)
+            stored = self.target.offer(transaction, offered.sortWithinPartitions("id"), table)
 
         chunks = with_chunk(stored, self.chunk_width).groupBy(*CHUNK)
         attempts = chunks.agg(*named(**CHUNK_COUNTS, max_id="max(id)")).select(

@@ -1,48 +1,112 @@
-"""Jobs that write plain folders for other tools. A folder appears whole, and a second run leaves it alone."""
+"""Jobs that write plain folders for other tools. A folder appears whole and is never changed afterwards."""
 
 import time
 from collections.abc import Mapping
+from datetime import UTC, datetime
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyferry.catalog import TABLES, Table
-from keyferry.operators.documents import to_documents
-from keyferry.operators.layout import in_tables, union_all
+from keyferry.catalog import KEY, ROW_SCHEMA, TABLES, VERSION_COLUMNS
+from keyferry.functions.expressions import choose, named
+from keyferry.operators.documents import ID_FIELD, document_text
+from keyferry.operators.layout import in_tables, pack, union_all, unpack
 from keyferry.operators.replay import compact_log
+from keyferry.operators.snapshot import differences
 from keyferry.operators.synthetic import DEFAULT_SIZES, feasible_sizes, invent_table
 from keyferry.plans.copy import throughput
 from keyferry.session import side_by_side
 from keyferry.sources.logs import CHANGE_LOG
-from keyferry.sources.tables import table_path
+from keyferry.sources.tables import export_record_path, table_path
 from keyferry.storage.files import Files, parquet_writer, write_report
+from keyferry.storage.store import Dataset, Store
+
+EXPORTED = Dataset("exported", f"{ROW_SCHEMA}, source_ts timestamp")
+DELTAS = Dataset("deltas", f"{EXPORTED.schema}, export_no int, action string, doc string")
+_LAST_EXPORT_NOTE = "last_export"
 
 
 def export_documents(rows: DataFrame, folder: str) -> DataFrame:
-    """Write a source's or target's rows as JSON lines to ``<folder>/<table>``. Returns table_name and doc."""
+    """Write packed rows as JSON lines to ``<folder>/<next version>/<table>``. Returns table_name and doc."""
     spark = rows.sparkSession
-    files = Files(spark, folder)
+    lines = {table.name: rows.where(in_tables([table])).selectExpr(document_text(table)) for table in TABLES}
+    path = Files(spark, folder).publish_version(folder, partial(_write_lines, spark, lines))
+    return union_all(spark.read.text(f"{path}/{n}").selectExpr(f"'{n}' AS table_name", "value AS doc") for n in lines)
+
+
+class DeltaExport:
+    """Keeps a document store current with numbered exports of what has changed, in ``<folder>/exports``.
+
+    A line has the ``action``, upsert or delete, the ``_id`` and for an upsert the whole ``doc``, so applying an
+    export twice does no harm. The state last exported is stored in the same folder.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.store = Store(spark, folder)
+
+    @property
+    def last_export(self) -> int | None:
+        """The number of the last export; 0 for a state adopted as exported, and None before either."""
+        return self.store.notes.get(_LAST_EXPORT_NOTE)
 
-    def export(table: Table) -> DataFrame:
-        path = f"{folder}/{table.name}"
-        files.publish_once(path, to_documents(rows.where(in_tables([table])), table).write.text)
-        return spark.read.text(path).selectExpr(f"'{table.name}' AS table_name", "value AS doc")
+    def adopt(self, rows: DataFrame) -> None:
+        """Take ``rows`` as what the document store holds, unless that is known already."""
+        transaction = self.store.begin()
+        if self.last_export is None:
+            transaction.append(EXPORTED, unpack(rows.select(*KEY, *VERSION_COLUMNS)))
+            transaction.note(_LAST_EXPORT_NOTE, 0)
+            transaction.commit()
 
-    return union_all(side_by_side(spark, [partial(export, table) for table in TABLES]))
+    def export(self, rows: DataFrame) -> None:
+        """Export how packed ``rows`` differ from the last state. If they do not, the number gets no folder.
+
+        The differences are committed with the new state and then published, if need be by the next run.
+        """
+        with self.store.begin() as transaction:
+            self._publish_last()
+            number = (self.last_export or 0) + 1
+            state = transaction.replace(EXPORTED, unpack(rows.select(*KEY, *VERSION_COLUMNS)))
+            doc = choose("table_name", {table.name: document_text(table) for table in TABLES})
+            action = "IF(deleted, 'delete', 'upsert')"
+            described = named(export_no=str(number), action=action, doc=f"IF(deleted, NULL, {doc})")
+            changed = differences(pack(self.store.read(EXPORTED)), pack(state))
+            transaction.append(DELTAS, unpack(changed.select(*KEY, *VERSION_COLUMNS, *described)))
+            transaction.note(_LAST_EXPORT_NOTE, number)
+        self._publish_last()
+
+    def deltas(self) -> DataFrame:
+        """The upserts and deletes of all exports, in the named layout."""
+        return self.store.read(DELTAS)
+
+    def _publish_last(self) -> None:
+        folder = f"{self.store.path}/exports/{self.last_export or 0:06d}"
+        delta = self.deltas().where(f"export_no = {self.last_export or 0}")
+        if self.last_export and not self.store.files.exists(folder) and not delta.isEmpty():
+            line = f"""concat('{{"action":"', action, '","{ID_FIELD}":', id, coalesce(',"doc":' || doc, ''), '}}')"""
+            lines = {table.name: delta.where(in_tables([table])).selectExpr(line) for table in TABLES}
+            self.store.files.publish_once(folder, partial(_write_lines, self.store.spark, lines))
 
 
 def export_compacted_log(log: DataFrame, folder: str) -> DataFrame:
-    """Write the compacted log to ``folder`` and return it."""
-    Files(log.sparkSession, folder).publish_once(folder, parquet_writer(compact_log(log)).parquet)
-    return log.sparkSession.read.schema(CHANGE_LOG).parquet(folder)
+    """Write the compacted log to ``<folder>/<next version>`` and return it."""
+    path = Files(log.sparkSession, folder).publish_version(folder, parquet_writer(compact_log(log)).parquet)
+    return log.sparkSession.read.schema(CHANGE_LOG).parquet(path)
 
 
 def generate_tables(
     spark: SparkSession, folder: str, sizes: Mapping[str, int] = DEFAULT_SIZES, seed: int = 0
 ) -> list[dict[str, Any]]:
-    """Write invented tables, parents first, as a ``ParquetSource``. Returns and reports the rows written."""
+    """Write invented tables, parents first, as a ``ParquetSource``. Returns and reports the rows written.
+
+    A second run finishes the first. It fails if it asks for other sizes or another seed.
+    """
     sizes, files, summary = feasible_sizes(sizes), Files(spark, folder), []
+    record, recipe = export_record_path(folder), {"seed": seed, "sizes": dict(sizes)}
+    if not files.exists(record) and not any(files.exists(table_path(folder, table)) for table in TABLES):
+        files.write_json(record, {"exported_at": datetime.now(UTC).isoformat(), "recipe": recipe})
+    if not files.exists(record) or files.read_json(record).get("recipe") != recipe:
+        raise FileExistsError(f"{folder} holds other tables than those asked for; name a new folder")
     for table in TABLES:
         started = time.monotonic()
         writer = parquet_writer(invent_table(spark, table, sizes, seed))
@@ -50,3 +114,7 @@ def generate_tables(
         summary.append(throughput(table.name, written, time.monotonic() - started))
     write_report(spark, f"{folder}/reports", "generate", {"seed": seed, "tables": summary})
     return summary
+
+
+def _write_lines(spark: SparkSession, lines: Mapping[str, DataFrame], folder: str) -> None:
+    side_by_side(spark, [partial(text.write.text, f"{folder}/{name}") for name, text in lines.items()])

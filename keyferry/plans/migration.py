@@ -1,5 +1,6 @@
-"""A whole migration, and taking one over after another tool has crashed. Both can simply be run again."""
+"""A whole migration, and taking one over after another tool has crashed. Each can simply be run again."""
 
+import threading
 from collections.abc import Callable
 from functools import partial
 
@@ -7,38 +8,61 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import TABLES
+from keyferry.catalog import CONSUMER_GROUP, TABLES
 from keyferry.operators.compare import diff_summary, pair
 from keyferry.operators.layout import FLAW_MASKS
 from keyferry.operators.offsets import committed_positions
 from keyferry.plans.copy import BulkCopy
 from keyferry.plans.validate import Verdict, validate
+from keyferry.plans.writes import capture_writes, published_log
 from keyferry.session import side_by_side
-from keyferry.sources.feeds import Feed
+from keyferry.sources.feeds import ChangeFeed, Feed, FileFeed
 from keyferry.sources.inputs import Inputs
 from keyferry.sources.tables import Source
+from keyferry.storage.scratch import written
 from keyferry.storage.target import Target
-from keyferry.streaming.consumer import catch_up, consume, progress
+from keyferry.storage.working_copy import WorkingCopy
+from keyferry.streaming.consumer import catch_up, consume
+from keyferry.streaming.runner import Limits
 
 
 class UnreachableError(RuntimeError):
     """An input or the target cannot be used."""
 
 
-def migrate(source: Source, feed: Feed, target: Target) -> Verdict:
-    """Copy the tables, replay the feed until it is drained, and validate.
+def migrate(copy: BulkCopy, feed: ChangeFeed, group: str = CONSUMER_GROUP) -> Verdict:
+    """Run the copy, replay the feed into its target until it is drained, and validate.
 
     Capture must have begun before the source was exported, so that the feed holds all that the copy misses.
     Copied rows always rank before changes, so the backlog is replayed while the copy runs; what has arrived
     meanwhile is replayed afterwards.
     """
-    check_reachable(source, feed, target)
-    copy = BulkCopy(source, Target(target.spark, target.path))
-    side_by_side(target.spark, [copy.run, partial(consume, feed, target)])
-    if feed.lag(progress(target).get("deliveries", 0)) != 0:
-        consume(feed, target)
-    target.refresh()
-    return validate(source, target.rows(), target.reports)
+    check_reachable(copy.source, feed, copy.target)
+    target = Target(copy.target.spark, copy.target.path)
+    side_by_side(target.spark, [copy.run, partial(consume, feed, target, group=group)])
+    return _drain_and_validate(copy.source, feed, copy.target, group)
+
+
+def migrate_under_load(
+    copy: BulkCopy, live: WorkingCopy, requests: DataFrame, batch_size: int | None = None, group: str = CONSUMER_GROUP
+) -> Verdict:
+    """Migrate while ``live``, the source's writable self, takes ``requests``, and validate against its final state.
+
+    The consumer follows the published changes for as long as the copy or the writes go on.
+    """
+    spark, finished = copy.target.spark, threading.Event()
+    feed = FileFeed(spark, published_log(live), batch_size=batch_size)
+    check_reachable(copy.source, feed, copy.target)
+
+    def copy_and_write() -> None:
+        try:
+            side_by_side(spark, [copy.run, partial(capture_writes, live, requests)])
+        finally:
+            finished.set()
+
+    follow = partial(consume, feed, Target(spark, copy.target.path), Limits(follow=True, stop=finished), group)
+    side_by_side(spark, [follow, copy_and_write])
+    return _drain_and_validate(live, feed, copy.target, group)
 
 
 def recover(inputs: Inputs, target: Target) -> DataFrame:
@@ -63,3 +87,8 @@ def check_reachable(source: Source, feed: Feed, target: Target) -> None:
             problems.append(f"{name}: {error}")
     if problems:
         raise UnreachableError("\n".join(problems))
+
+
+def _drain_and_validate(source: Source, feed: ChangeFeed, target: Target, group: str) -> Verdict:
+    consume(feed, target, group=group)
+    return validate(source, written(target.rows()), target.reports)

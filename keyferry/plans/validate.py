@@ -7,28 +7,34 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import KEY, ROW_SCHEMA
+from keyferry.catalog import KEY, ROW_SCHEMA, SLOTS
+from keyferry.functions.expressions import first_label
 from keyferry.operators.checksums import suspect_rows
 from keyferry.operators.compare import pair, repair_plan
 from keyferry.operators.layout import pack, unpack
+from keyferry.operators.offsets import with_consumed
+from keyferry.operators.replay import overlay, resolve_log
+from keyferry.operators.snapshot import differences
 from keyferry.operators.verdicts import ALL_TABLES, OVERALL, validation_checks
 from keyferry.sources.tables import Source
 from keyferry.storage.files import write_report
 from keyferry.storage.store import Dataset
-from keyferry.storage.target import Target
+from keyferry.storage.target import POSITIONS, Target
 
 logger = logging.getLogger(__name__)
 
 REPAIRS = Dataset("repairs", f"{ROW_SCHEMA}, source_ts timestamp, action string")
+RECOVERED = Dataset("recovered", f"{ROW_SCHEMA}, source_ts timestamp, fault string")
 
 
 @dataclass(frozen=True)
 class Verdict:
-    """The outcome of a validation, its checks, and the path of the JSON report."""
+    """The outcome of a validation, its checks, the path of the JSON report, and the target ``rows`` judged."""
 
     passed: bool
     checks: DataFrame
     report: str
+    rows: DataFrame
 
 
 def validate(source: Source, target_rows: DataFrame, report_folder: str, screen: bool = False) -> Verdict:
@@ -49,7 +55,7 @@ def validate(source: Source, target_rows: DataFrame, report_folder: str, screen:
     content = {"status": status, "screened": screen, "seconds": time.monotonic() - started, "checks": report}
     path = write_report(source.spark, report_folder, "validation", content)
     logger.info("validation: %s, see %s", status, path)
-    return Verdict(status == "PASS", source.spark.createDataFrame(lines).drop("details"), path)
+    return Verdict(status == "PASS", source.spark.createDataFrame(lines).drop("details"), path, target_rows)
 
 
 def repair(source: Source, target: Target) -> tuple[DataFrame, Verdict]:
@@ -63,3 +69,22 @@ def repair(source: Source, target: Target) -> tuple[DataFrame, Verdict]:
         plan = pack(transaction.append(REPAIRS, unpack(plan)))
         target.overwrite(transaction, plan.where("action != 'skip'").selectExpr("*", "action = 'delete' AS deleted"))
     return plan.select(*KEY, "action"), validate(source, target.rows(), target.reports)
+
+
+def recover_lost_changes(log: DataFrame, target: Target) -> DataFrame:
+    """Apply again what an adopted target's consumer had committed but the target does not show.
+
+    Returns each mended row with its ``fault``: missing, undeleted or stale. Positions stay as they are. It has to
+    run before the consumer resumes, since an old delete would otherwise remove a row that was created anew.
+    """
+    target.compact()
+    with target.begin() as transaction:
+        if target.folders(POSITIONS):
+            raise RuntimeError("the consumer has already resumed; use repair instead")
+        consumed = with_consumed(log, target.positions()).where("consumed").drop("consumed")
+        due = overlay(target.base(), resolve_log(consumed, SLOTS))
+        fault = first_label(missing="added", undeleted="deleted", stale="true")
+        faults = differences(target.base(), due).selectExpr("* EXCEPT (added, deleted)", f"{fault} AS fault")
+        mended = transaction.append(RECOVERED, unpack(faults))
+        target.overwrite(transaction, pack(mended).selectExpr("*", "fault = 'undeleted' AS deleted"))
+    return mended

@@ -6,16 +6,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyferry.catalog import KEY, ROW_COLUMNS, TABLES, Table
-from keyferry.operators import constraints, writes
-from keyferry.operators.layout import in_tables, per_table, unpack
+from keyferry.catalog import KEY, ROW_COLUMNS, ROW_SCHEMA, TABLES, Table
+from keyferry.operators import capture, constraints, writes
+from keyferry.operators.decode import OPS
+from keyferry.operators.layout import in_tables, pack, per_table, unpack
 from keyferry.session import side_by_side
+from keyferry.sources.logs import CHANGE_LOG
+from keyferry.storage.files import write_report
 from keyferry.storage.store import Dataset, Transaction
 from keyferry.storage.working_copy import ROWS, WorkingCopy
 
 # Which id each insert request was given; a request listed here is not inserted again.
 INSERTED = Dataset("inserted", "request_id bigint, table_name string, id bigint")
 CASCADES = Dataset("cascades", "table_name string, id bigint, outcome string, depth int")
+HANDLED = Dataset("handled", "request_id bigint")
+CAPTURED = Dataset("captured", f"{ROW_SCHEMA}, request_id bigint, op string, change_no bigint, ts_ms bigint")
+OUTBOX = Dataset("outbox", CHANGE_LOG)
 
 
 def insert_rows(copy: WorkingCopy, requests: DataFrame) -> DataFrame:
@@ -68,6 +74,39 @@ def delete_cascading(copy: WorkingCopy, requests: DataFrame) -> DataFrame:
     return outcomes
 
 
+def capture_writes(copy: WorkingCopy, requests: DataFrame) -> DataFrame:
+    """Apply all requests not handled yet as one sequence, and publish their effects in ``published_log``.
+
+    Returns every change captured so far, and reports this run's numbers.
+    """
+    store = copy.store
+    log = copy.spark.read.schema(CHANGE_LOG).parquet(published_log(copy))
+    with store.begin() as transaction:
+        waiting = requests.join(store.read(HANDLED), "request_id", "anti")
+        handled = transaction.append(HANDLED, waiting.select("request_id").distinct())
+        changes = pack(transaction.append(CAPTURED, unpack(capture.effects(copy.rows(), waiting))))
+        side_by_side(
+            copy.spark,
+            [
+                lambda: copy.replace(transaction, unpack(capture.rows_after(copy.rows(), changes)), TABLES),
+                lambda: transaction.append(OUTBOX, capture.as_messages(changes, log)),
+            ],
+        )
+    published_log(copy)
+    by_op = dict(changes.groupBy("op").count().collect())
+    counts = {name: by_op.get(OPS[name], 0) for name in ("inserts", "updates", "deletes")}
+    counts["without_effect"] = handled.count() - sum(counts.values())
+    write_report(copy.spark, f"{store.path}/reports", "capture", counts)
+    return store.read(CAPTURED)
+
+
+def published_log(copy: WorkingCopy) -> str:
+    """The folder of the copy's change log, with all committed messages in it."""
+    folder = f"{copy.store.path}/change_log.parquet"
+    copy.store.release(OUTBOX, folder)
+    return folder
+
+
 def _remove(copy: WorkingCopy, transaction: Transaction, keys: DataFrame, tables: Sequence[Table]) -> None:
     def rewrite(table: Table) -> None:
         copy.replace(transaction, copy.read(table).join(keys.where(in_tables([table])), "id", "anti"), [table])

@@ -1,28 +1,63 @@
-"""Whole jobs: migrate, recover, validate, repair, and decide on the cutover."""
+"""Whole jobs: migrate, migrate_under_load, recover, validate, repair, and decide on the cutover."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyferry.catalog import KEY
+from keyferry.catalog import BY_KEY, CHUNK_WIDTH, CONSUMER_GROUP, COPY_WORKERS, KEY, SLOTS, VALUE_COLUMNS
+from keyferry.functions.expressions import record
 from keyferry.operators import progress, verdicts
 from keyferry.operators.compare import pair
 from keyferry.operators.documents import read_documents
 from keyferry.operators.layout import named_values
 from keyferry.operators.offsets import committed_positions
 from keyferry.operators.snapshot import with_liveness
+from keyferry.plans.copy import BulkCopy
 from keyferry.plans.export import generate_tables
-from keyferry.plans.migration import migrate, recover
-from keyferry.plans.validate import repair, validate
+from keyferry.plans.migration import migrate, migrate_under_load, recover
+from keyferry.plans.validate import recover_lost_changes, repair, validate
+from keyferry.plans.writes import CAPTURED
 from keyferry.sources.inputs import Inputs
 from keyferry.sources.tables import ParquetSource
 from keyferry.storage.scratch import scratch_folder
 from keyferry.storage.target import Target
+from keyferry.storage.working_copy import WorkingCopy
 
 
 def migration_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Copy the tables, replay the change log and validate. Returns the target's rows, whatever the verdict."""
     inputs, target = Inputs(spark, folder), Target(spark, output or scratch_folder(spark))
-    migrate(inputs.source, inputs.change_feed(), target)
-    return target.rows().selectExpr(*KEY, *named_values(), "source_ts")
+    verdict = migrate(BulkCopy(inputs.source, target), inputs.change_feed())
+    return verdict.rows.selectExpr(*KEY, *named_values(), "source_ts")
+
+
+def migration_under_load(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    workers: int = COPY_WORKERS,
+    chunk_width: int = CHUNK_WIDTH,
+    batch_size: int | None = None,
+    group: str = CONSUMER_GROUP,
+) -> DataFrame:
+    """Migrate while the source takes the write requests, then validate against the source as it ends up.
+
+    Returns the target's rows, each with its number of ``changes`` and whether it ``matches`` that source.
+    """
+    inputs, output = Inputs(spark, folder), output or scratch_folder(spark)
+    live = WorkingCopy(inputs.source, f"{output}/source")
+    copy = BulkCopy(inputs.source, Target(spark, f"{output}/target"), chunk_width=chunk_width, workers=workers)
+    rows = migrate_under_load(copy, live, inputs.write_requests(), batch_size, group).rows
+    final = live.rows().selectExpr(*KEY, f"{record(*SLOTS)} AS final")
+    counts = live.store.read(CAPTURED).groupBy(*BY_KEY).count()
+    judged = ["coalesce(count, 0) AS changes", f"final <=> {record(*SLOTS)} AS matches"]
+    compared = rows.join(counts, BY_KEY, "left").join(final, BY_KEY, "left")
+    return compared.selectExpr(*KEY, *named_values(), "source_ts", *judged)
+
+
+def lost_change_recovery(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """After an outage, apply again the changes that were committed but never stored. Returns the mended rows."""
+    inputs, target = Inputs(spark, folder), Target(spark, output or scratch_folder(spark))
+    target.adopt(inputs.documents(), committed_positions(inputs.offset_commits()))
+    return recover_lost_changes(inputs.change_log(), target).select(*KEY, "fault", *VALUE_COLUMNS, "source_ts")
 
 
 def crash_recovery(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyferry.catalog import KEY, ROW_COLUMNS
+from keyferry.catalog import KEY, ROW_COLUMNS, SLOTS, VALUE_COLUMNS
 from keyferry.functions.expressions import instant
 from keyferry.operators import history, replay
 from keyferry.operators.decode import CONTENT, MESSAGE, changes, classify, delivered_changes
@@ -13,10 +13,10 @@ from keyferry.operators.layout import named_values, unpack
 from keyferry.operators.replay import REPLAY_COLUMNS
 from keyferry.operators.snapshot import with_liveness
 from keyferry.plans.copy import land_late_snapshot
-from keyferry.plans.export import export_compacted_log
+from keyferry.plans.export import DeltaExport, export_compacted_log
 from keyferry.session import side_by_side
 from keyferry.sources.inputs import Inputs
-from keyferry.storage.scratch import scratch_folder
+from keyferry.storage.scratch import computed_once, scratch_folder
 from keyferry.storage.target import BASE, CHANGES, Target
 
 DEFAULT_RESTORE_POINT = datetime(2025, 3, 3, 10, 30, tzinfo=UTC)
@@ -52,10 +52,22 @@ def row_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_as_of(spark: SparkSession, folder: str, moment: datetime = DEFAULT_RESTORE_POINT) -> DataFrame:
     """The tables as the snapshot and the changes published before ``moment`` leave them."""
-    inputs = Inputs(spark, folder)
-    published = changes(inputs.change_log().where(f"msg_ts < {instant(moment)}"), REPLAY_COLUMNS)
-    restored = replay.overlay(inputs.source.rows(), replay.resolve(published))
-    return restored.selectExpr(*KEY, *named_values(), "source_ts")
+    return _state(Inputs(spark, folder), before=moment).selectExpr(*KEY, *named_values(), "source_ts")
+
+
+def document_delta_export(
+    spark: SparkSession, folder: str, output: str | None = None, moment: datetime = DEFAULT_RESTORE_POINT
+) -> DataFrame:
+    """With the snapshot taken as exported, export what changed before ``moment``, and then what changed since.
+
+    Each further run makes one more export. Returns the upserts and deletes of them all.
+    """
+    inputs, exports = Inputs(spark, folder), DeltaExport(spark, output or scratch_folder(spark))
+    exports.adopt(inputs.source.rows())
+    if not exports.last_export:
+        exports.export(_state(inputs, before=moment))
+    exports.export(_state(inputs))
+    return exports.deltas().select("export_no", *KEY, "action", *VALUE_COLUMNS, "source_ts", "doc")
 
 
 def replay_in_log_order(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -75,7 +87,7 @@ def snapshot_after_changes(spark: SparkSession, folder: str, output: str | None
     """Apply the log first and let the snapshot land afterwards. Returns each source row's fate and state."""
     inputs, target = Inputs(spark, folder), Target(spark, output or scratch_folder(spark))
     with target.begin() as transaction:
-        target.apply(transaction, changes(inputs.change_log(), REPLAY_COLUMNS))
+        target.apply(transaction, computed_once(delivered_changes(inputs.change_log(), REPLAY_COLUMNS)))
     fates = land_late_snapshot(inputs.source, target)
     return with_liveness(fates, target.rows())
 
@@ -99,6 +111,12 @@ def target_compaction(spark: SparkSession, folder: str, output: str | None = Non
     return replay.compaction_summary(base, applied, target.rows())
 
 
+def _state(inputs: Inputs, before: datetime | None = None) -> DataFrame:
+    """The snapshot after all changes, or after those published ``before`` an instant."""
+    published = inputs.change_log().where(f"msg_ts < {instant(before)}" if before else "true")
+    return replay.overlay(inputs.source.rows(), replay.resolve_log(published, SLOTS))
+
+
 def _as_target(rows: DataFrame, output: str | None) -> DataFrame:
     """Store ``rows`` as a target's base and read them back."""
     target = Target(rows.sparkSession, output or scratch_folder(rows.sparkSession))

@@ -1,18 +1,20 @@
 """Reading the change log as a stream. Each query runs until it has nothing left to read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keyferry.catalog import KEY
+from keyferry.catalog import CONSUMER_GROUP, KEY
 from keyferry.operators.layout import named_values
-from keyferry.operators.offsets import committed_positions, partition_lag
+from keyferry.operators.offsets import committed_positions
 from keyferry.operators.readings import QUIET_SECONDS
+from keyferry.plans.copy import BulkCopy
 from keyferry.sources.feeds import Feed
 from keyferry.sources.inputs import Inputs
 from keyferry.storage.scratch import scratch_folder
 from keyferry.storage.store import Store
-from keyferry.storage.target import Target
-from keyferry.streaming import delivery, monitors
-from keyferry.streaming.consumer import consume
+from keyferry.storage.target import FieldTarget, Target
+from keyferry.streaming import delivery, lag, monitors
+from keyferry.streaming.consumer import consume, partition_lags
 from keyferry.streaming.runner import Limits, stop_on_signals
 
 
@@ -38,16 +40,39 @@ def replay_timed_run(
     output: str | None = None,
     max_seconds: float = 3600,
     idle_seconds: float = QUIET_SECONDS,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Follow the live log until time is up, a signal arrives, or nothing has come for ``idle_seconds``.
 
-    Returns where each partition stands afterwards, and why the run ended as ``ended_by``.
+    The batch in hand is finished, so every run gets somewhere. Returns where each partition stands afterwards,
+    also if it has not been read from yet, and why the run ended as ``ended_by``.
     """
-    inputs, target = Inputs(spark, folder), Target(spark, output or scratch_folder(spark))
+    feed, target = Inputs(spark, folder).change_feed(batch_size), Target(spark, output or scratch_folder(spark))
     with stop_on_signals() as stop:
         limits = Limits(follow=True, max_seconds=max_seconds, idle_seconds=idle_seconds, stop=stop)
-        reason = consume(inputs.change_feed(), target, limits)
-    return partition_lag(inputs.delivery_positions(), target.positions()).selectExpr("*", f"'{reason}' AS ended_by")
+        reason = consume(feed, target, limits)
+    lags = partition_lags(feed, target)
+    return lags.withColumns({"total_lag": lags.selectExpr("sum(lag)").scalar(), "ended_by": F.lit(reason)})
+
+
+def stream_field_merge(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    batch_size: int | None = None,
+    group: str = CONSUMER_GROUP,
+) -> DataFrame:
+    """Copy the source and consume the log field by field, so neither sparse images nor new fields lose data."""
+    inputs, target = Inputs(spark, folder), FieldTarget(spark, output or scratch_folder(spark))
+    BulkCopy(inputs.source, target).run()
+    consume(inputs.change_feed(batch_size), target, group=group)
+    return target.rows().selectExpr(*KEY, *named_values(), "source_ts", "extras", "extra_count")
+
+
+def stream_group_lag(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Live lag and backlog of every consumer group in every partition, also where it has never committed."""
+    feed, store = _open(spark, folder, output)
+    return lag.watch_groups(feed, Inputs(spark, folder).commit_feed(), store)
 
 
 def stream_dedup_delivery(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyferry.catalog import ORDER_ITEMS, ORDERS, PAYMENTS
+from keyferry.catalog import KEY, ORDER_ITEMS, ORDERS, PAYMENTS, VALUE_COLUMNS
 from keyferry.operators.constraints import insert_violations
 from keyferry.operators.writes import requests_to
 from keyferry.plans import writes
@@ -44,6 +44,12 @@ def cascade_delete(spark: SparkSession, folder: str, output: str | None = None)
     return writes.delete_cascading(*_open(spark, folder, output))
 
 
+def write_capture(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Apply all requests in their order and publish what they do as a change log. Returns those changes."""
+    changes = writes.capture_writes(*_open(spark, folder, output))
+    return changes.select("request_id", *KEY, "op", "change_no", *VALUE_COLUMNS, "ts_ms")
+
+
 def _open(spark: SparkSession, folder: str, output: str | None) -> tuple[WorkingCopy, DataFrame]:
     inputs = Inputs(spark, folder)
     return WorkingCopy(inputs.source, output or scratch_folder(spark)), inputs.write_requests()

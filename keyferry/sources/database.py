@@ -5,21 +5,22 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyferry.catalog import CHUNK_WIDTH, TABLES, Table
-from keyferry.functions.expressions import floor_div, named
+from keyferry.catalog import CHUNK_WIDTH, COPY_WORKERS, TABLES, Table
+from keyferry.functions.expressions import MAX_LONG, MIN_LONG, named
 from keyferry.operators.ordered import look_along, sum_before
 from keyferry.sources.tables import Source
-from keyferry.storage.scratch import computed_once
+from keyferry.storage.scratch import Workspace, computed_once
 
 RANGE_ROWS = 1_000_000
+MAX_RANGES = 10_000
 
 
 class DatabaseSource(Source):
     """Tables read over JDBC, one task and one short transaction per key range, while writes continue.
 
     The ranges see different moments, so the copy is no consistent snapshot; replaying a log that was started
-    beforehand makes it one. The database's JDBC jar must be on the class path, and it gets as many
-    connections as the job has cores.
+    beforehand makes it one. The database's JDBC jar must be on the class path. One read opens at most
+    ``connections`` at a time.
     """
 
     def __init__(
@@ -28,17 +29,28 @@ class DatabaseSource(Source):
         url: str,
         properties: Mapping[str, str] | None = None,
         range_rows: int = RANGE_ROWS,
+        connections: int = COPY_WORKERS,
     ):
         super().__init__(spark, datetime.now(UTC))
         self.url = url
         self.properties = {"fetchsize": str(CHUNK_WIDTH), **(properties or {})}
         self.range_rows = range_rows
+        self.connections = connections
         self._ranges: dict[Table, list[tuple[int, int]]] = {}
 
     def read(self, table: Table) -> DataFrame:
-        cuts = [last_id for last_id, _ in self.key_ranges(table)[:-1]]
-        rows = self.spark.read.jdbc(self.url, table.name, predicates=range_predicates(cuts), properties=self.properties)
-        return rows.selectExpr("bigint(id) AS id", *(f"CAST({c.name} AS {c.type}) AS {c.name}" for c in table.columns))
+        return self._read_between(table, MIN_LONG, MAX_LONG)
+
+    def rows_by_range(self, table: Table, ranges: Sequence[tuple[int, int]], work: Workspace) -> list[DataFrame]:
+        """The database finds each range by its index, so nothing is staged."""
+        return [self._stamped(table, self._read_between(table, *ids)) for ids in ranges]
+
+    def _read_between(self, table: Table, first_id: int, last_id: int) -> DataFrame:
+        cuts = [cut for cut, _ in self.key_ranges(table)[:-1] if first_id <= cut < last_id]
+        predicates = [f"id >= {first_id} AND id <= {last_id} AND {inner}" for inner in range_predicates(cuts)]
+        rows = self.spark.read.jdbc(self.url, table.name, predicates=predicates, properties=self.properties)
+        columns = (f"CAST({column.name} AS {column.type}) AS {column.name}" for column in table.columns)
+        return rows.coalesce(self.connections).selectExpr("bigint(id) AS id", *columns)
 
     def sizes(self, tables: Sequence[Table] = TABLES) -> dict[str, int]:
         return {table.name: sum(rows for _, rows in self.key_ranges(table)) for table in tables}
@@ -46,14 +58,16 @@ class DatabaseSource(Source):
     def key_ranges(self, table: Table) -> list[tuple[int, int]]:
         """The last id and the size of ranges of about ``range_rows`` rows, however sparse the ids.
 
-        The database counts each chunk from its primary key index; no row is transferred.
+        The database counts each chunk from its primary key index; no row is transferred. Ranges grow where
+        there would be more than ``MAX_RANGES``.
         """
         if table not in self._ranges:
             counts = f"SELECT MAX(id) AS last_id, COUNT(*) AS n FROM {table.name} GROUP BY FLOOR(id / {CHUNK_WIDTH})"
             chunks = self.spark.read.jdbc(self.url, f"({counts}) chunks", properties=self.properties)
             chunks = computed_once(chunks.select(*named(last_id="bigint(last_id)", n="bigint(n)")))
             placed = look_along(chunks, [], ["last_id"], earlier=sum_before("n"))
-            ranges = placed.groupBy(*named(range_no=f"earlier DIV {self.range_rows}"))
+            rows = chunks.selectExpr("coalesce(sum(n), 0)").first()[0]
+            ranges = placed.groupBy(*named(range_no=f"earlier DIV {max(self.range_rows, rows // MAX_RANGES + 1)}"))
             bounds = ranges.agg(*named(last_id="max(last_id)", n="sum(n)")).collect()
             self._ranges[table] = sorted((bound.last_id, bound.n) for bound in bounds)
         return self._ranges[table]

@@ -1,100 +1,138 @@
-"""The change log as a stream of bounded batches, from files or from Kafka."""
+"""Logs as streams of bounded batches, from files or from Kafka."""
 
-import time
+import json
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keyferry.catalog import TOPICS
-from keyferry.operators.avro import from_avro_log
-from keyferry.sources.logs import CHANGE_LOG, spread_for_parsing
+from keyferry.functions.expressions import named
+from keyferry.operators.decode import PARTITION, SUBSCRIBED
+from keyferry.sources.logs import CHANGE_LOG
 from keyferry.storage.files import Files
 
 # Default batch sizes, per core of the cluster: large enough that a batch's fixed cost does not matter.
 BATCH_BYTES_PER_CORE = 64 << 20
-BATCH_MESSAGES_PER_CORE = 500_000
+BATCH_MESSAGES_PER_CORE = 2_000_000
 
-RECOUNT_SECONDS = 60
+# By topic and partition: the lowest offset, and the one after the highest.
+Extents = dict[tuple[str, int], tuple[int, int]]
 
 
 class Feed(ABC):
-    """A replayable stream of deliveries with the columns of the change log, from the earliest one."""
+    """A replayable stream, from its earliest row."""
 
     @abstractmethod
     def stream(self) -> DataFrame:
         """The streaming DataFrame. Fails if the feed cannot be found."""
 
-    def lag(self, deliveries_read: int) -> int | None:
-        """How many deliveries still wait, if the feed can tell."""
-        return None
+    def batches_in(self, intake: DataFrame) -> int:
+        """Into how many batches to cut what one trigger has read."""
+        return 1
 
+    def cut(self, intake: DataFrame, batches: int) -> DataFrame:
+        """``intake`` with one batch in each partition, low offsets first."""
+        return intake.repartitionByRange(batches, "offset_no", *PARTITION)
 
-class FileFeed(Feed):
-    """Parquet files that appear in a folder, or a single file. A batch holds at least one whole file."""
 
-    def __init__(self, spark: SparkSession, path: str, batch_bytes: int | None = None):
+class ChangeFeed(Feed):
+    """A feed of deliveries with the columns of the change log."""
+
+    @abstractmethod
+    def extents(self) -> Extents:
+        """The offsets published so far in the subscribed partitions, read or not."""
+
+
+class FileFeed(ChangeFeed):
+    """Parquet files that appear in a folder, or a single file.
+
+    A trigger reads whole files of about ``batch_bytes``, which are committed about ``batch_size`` rows at a time.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        batch_bytes: int | None = None,
+        batch_size: int | None = None,
+        schema: str = CHANGE_LOG,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        self._published = self._counted_bytes = 0
-        self._next_count = time.monotonic()
+        self.batch_size = batch_size or BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+        self.schema = schema
+        self._measured: set[str] = set()
+        self._extents: Extents = {}
 
     def stream(self) -> DataFrame:
+        if not Files(self.spark, self.path).exists(self.path):
+            raise FileNotFoundError(self.path)
         folder, slash, name = self.path.rpartition("/")
-        reader = self.spark.readStream.schema(CHANGE_LOG).option("maxBytesPerTrigger", self.batch_bytes)
+        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", self.batch_bytes)
         # Spark would skip files much older than the newest, and it streams a lone file only through a glob.
-        deliveries = reader.option("maxFileAge", "36500d").parquet(f"{folder}{slash}{{{name}}}")
-        return spread_for_parsing(deliveries, self.path)
+        return reader.option("maxFileAge", "36500d").parquet(f"{folder}{slash}{{{name}}}")
 
-    def lag(self, deliveries_read: int) -> int | None:
-        """Counting opens every file, so a growing log is counted once a minute and its lag is unknown between."""
-        size = Files(self.spark, self.path).size(self.path)
-        if size != self._counted_bytes:
-            if time.monotonic() < self._next_count:
-                return None
-            self._published = self.spark.read.schema(CHANGE_LOG).parquet(self.path).count()
-            self._counted_bytes, self._next_count = size, time.monotonic() + RECOUNT_SECONDS
-        return max(self._published - deliveries_read, 0)
+    def batches_in(self, intake: DataFrame) -> int:
+        return math.ceil(intake.count() / self.batch_size)
 
+    def extents(self) -> Extents:
+        """Reads the offsets of each file once, when it is new."""
+        reader = self.spark.read.schema(self.schema)
+        if new_files := set(reader.parquet(self.path).inputFiles()) - self._measured:
+            partitions = reader.parquet(*map(unquote, new_files)).where(SUBSCRIBED).groupBy(*PARTITION)
+            spans = partitions.agg(*named(low="min(offset_no)", high="max(offset_no)"))
+            for topic, number, low, high in spans.collect():
+                known_low, known_end = self._extents.get((topic, number), (low, high))
+                self._extents[topic, number] = min(low, known_low), max(high + 1, known_end)
+            self._measured |= new_files
+        return self._extents
 
-class KafkaFeed(Feed):
-    """The subscribed topics of a Kafka cluster. Needs Spark's Kafka connector on the class path.
 
-    Messages are JSON, or Avro if the registry's ``schemas`` are given. Spark itself reports this feed's lag,
-    as ``maxOffsetsBehindLatest`` in the query's progress.
-    """
+class KafkaFeed(ChangeFeed):
+    """The subscribed topics of a Kafka cluster, with JSON messages. Needs Spark's Kafka connector."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        servers: str,
-        schemas: DataFrame | None = None,
-        options: Mapping[str, str] | None = None,
+        self, spark: SparkSession, servers: str, batch_size: int | None = None, options: Mapping[str, str] | None = None
     ):
         self.spark = spark
-        self.schemas = schemas
         self.options = {
             "kafka.bootstrap.servers": servers,
             "subscribe": ",".join(TOPICS),
             "startingOffsets": "earliest",
-            "maxOffsetsPerTrigger": str(BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism),
+            "maxOffsetsPerTrigger": str(batch_size or BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism),
             **(options or {}),
         }
+        self._extents: Extents = {}
 
     def stream(self) -> DataFrame:
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.options).load(), self.schemas)
+        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.options).load())
+
+    def extents(self) -> Extents:
+        """The ends that Spark saw when it last planned a batch; nothing before the first."""
+        reports = filter(None, (query.lastProgress for query in self.spark.streams.active))
+        for source in (source for report in reports for source in report.sources):
+            if source.description.startswith("Kafka") and source.latestOffset:
+                self._extents |= from_kafka_offsets(source.latestOffset)
+        return self._extents
+
+
+def from_kafka_offsets(offsets: str) -> Extents:
+    """The JSON offsets of a progress report, taking each partition to begin at 0."""
+    ends = {topic: partitions for topic, partitions in json.loads(offsets).items() if topic in TOPICS}
+    return {(topic, int(number)): (0, end) for topic in ends for number, end in ends[topic].items()}
 
 
-def from_kafka_records(records: DataFrame, schemas: DataFrame | None = None) -> DataFrame:
+def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source with the columns of the change log."""
-    content_type = "string" if schemas is None else "binary"
-    log = records.selectExpr(
+    return records.selectExpr(
         "topic",
         "bigint(partition) AS partition_no",
         "offset AS offset_no",
-        f"{content_type}(key) AS msg_key",
-        f"{content_type}(value) AS msg_value",
+        "string(key) AS msg_key",
+        "string(value) AS msg_value",
         "timestamp AS msg_ts",
     )
-    return log if schemas is None else from_avro_log(log, schemas)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyferry.operators.layout import in_tables
 from keyferry.sources import logs
 from keyferry.sources.feeds import FileFeed
-from keyferry.sources.tables import ParquetSource
+from keyferry.sources.tables import ParquetSource, recorded_export_time
 
 EXPORT_TIME_SETTING = "spark.keyferry.exportedAt"
 DEFAULT_EXPORT_TIME = datetime(2025, 3, 3, 10, tzinfo=UTC)
@@ -16,30 +16,36 @@ DEFAULT_EXPORT_TIME = datetime(2025, 3, 3, 10, tzinfo=UTC)
 class Inputs:
     """The source export, the change log, a dump of the document store and the operational logs, as Parquet.
 
-    The time of the export is taken from the session setting ``spark.keyferry.exportedAt`` (ISO text).
+    The time of the export is taken from the session setting ``spark.keyferry.exportedAt`` (ISO text), else from
+    the folder's ``export.json``. Failing both, ``DEFAULT_EXPORT_TIME`` is assumed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        exported_at = spark.conf.get(EXPORT_TIME_SETTING, DEFAULT_EXPORT_TIME.isoformat())
-        self.source = ParquetSource(spark, folder, datetime.fromisoformat(exported_at))
+        given = spark.conf.get(EXPORT_TIME_SETTING, None)
+        exported_at = datetime.fromisoformat(given) if given else recorded_export_time(spark, folder)
+        self.source = ParquetSource(spark, folder, exported_at or DEFAULT_EXPORT_TIME)
 
     def change_log(self) -> DataFrame:
         """Every delivery from the broker."""
-        return self._read_json("change_log", logs.CHANGE_LOG)
+        return self._read("change_log", logs.CHANGE_LOG)
 
     def delivery_positions(self) -> DataFrame:
         """The change log without keys and values."""
         return self._read("change_log", logs.CHANGE_LOG).drop("msg_key", "msg_value")
 
-    def change_feed(self) -> FileFeed:
+    def change_feed(self, batch_size: int | None = None) -> FileFeed:
         """The change log as a stream."""
-        return FileFeed(self.spark, self._path("change_log"))
+        return FileFeed(self.spark, self._path("change_log"), batch_size=batch_size)
+
+    def commit_feed(self) -> FileFeed:
+        """The offset commits as a stream."""
+        return FileFeed(self.spark, self._path("offset_commits"), schema=logs.OFFSET_COMMITS)
 
     def documents(self) -> DataFrame:
         """``table_name``, ``id`` and ``doc`` of the migrated tables' documents."""
-        return self._read_json("target_docs", logs.DOCUMENTS).where(in_tables()).withColumnRenamed("doc_id", "id")
+        return self._read("target_docs", logs.DOCUMENTS).where(in_tables()).withColumnRenamed("doc_id", "id")
 
     def document_keys(self) -> DataFrame:
         """``table_name`` and ``id`` of the migrated tables' documents."""
@@ -70,6 +76,3 @@ class Inputs:
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))
-
-    def _read_json(self, name: str, schema: str) -> DataFrame:
-        return logs.spread_for_parsing(self._read(name, schema), self._path(name))

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyferry.storage.files import Files
-
 CHANGE_LOG = (
     "topic string, partition_no bigint, offset_no bigint, msg_key string, msg_value string, msg_ts timestamp"
 )
@@ -24,25 +22,6 @@ WRITE_REQUESTS = (
     "request_id bigint, table_name string, verb string, row_id bigint, payload string, requested_at timestamp"
 )
 
-# Spark gives a task at least 4 MB of a file, but a fraction of that in compressed JSON keeps a core busy.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_JSON_BYTES_PER_TASK = 128 << 10
-
-
-def spread_for_parsing(scan: DataFrame, path: str) -> DataFrame:
-    """Deal the JSON rows that ``scan`` reads from ``path`` out to all cores, if it is too small to occupy them.
-
-    A large table is never shuffled for this.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = Files(scan.sparkSession, path).size(path)
-    tasks = min(cores, size // _JSON_BYTES_PER_TASK)
-    if tasks <= 1 or size >= cores * _SMALLEST_SPLIT_BYTES:
-        return scan
-    numbered = scan.selectExpr("*", "_metadata.row_index")
-    # A stream's later batches may be larger than all that is there now.
-    return numbered.repartition(cores if scan.isStreaming else tasks, "row_index").drop("row_index")
-
 
 def read_checkpoint_folders(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``<folder>/run_no=<n>/<name>`` that copy runs have left, whatever they hold.

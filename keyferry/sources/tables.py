@@ -11,6 +11,7 @@ from keyferry.catalog import TABLES, Table
 from keyferry.functions.expressions import instant
 from keyferry.operators.layout import pack
 from keyferry.storage.files import Files
+from keyferry.storage.scratch import Workspace
 
 
 class Source(ABC):
@@ -39,11 +40,23 @@ class Source(ABC):
 
         The row clock is updated_at, else created_at, else the export time.
         """
-        return reduce(DataFrame.union, map(self._stamped, tables))
+        return reduce(DataFrame.union, (self._stamped(table, self.read(table)) for table in tables))
 
-    def _stamped(self, table: Table) -> DataFrame:
+    def rows_by_range(self, table: Table, ranges: Sequence[tuple[int, int]], work: Workspace) -> list[DataFrame]:
+        """A table's ``rows`` for each of some adjoining id ranges, both ends included.
+
+        Files need not be sorted by id, so for several ranges the table is dealt out in one scan.
+        """
+        rows = self.rows([table]).where(f"id >= {ranges[0][0]}L AND id <= {ranges[-1][1]}L")
+        if len(ranges) == 1:
+            return [rows]
+        ends = ", ".join(f"{last_id}L" for _, last_id in ranges)
+        dealt = work.keep(rows.selectExpr("*", f"size(filter(array({ends}), last -> id > last)) range_no"), "range_no")
+        return [dealt.where(f"range_no = {number}").drop("range_no") for number in range(len(ranges))]
+
+    def _stamped(self, table: Table, rows: DataFrame) -> DataFrame:
         row_clock = f"coalesce({table.clock}, created_at, {instant(self.exported_at)})"
-        return pack(self.read(table).selectExpr(f"'{table.name}' AS table_name", "*", f"{row_clock} AS source_ts"))
+        return pack(rows.selectExpr(f"'{table.name}' AS table_name", "*", f"{row_clock} AS source_ts"))
 
 
 class ParquetSource(Source):
@@ -65,7 +78,12 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder}/src_{table.name}.parquet"
 
 
-def export_time(spark: SparkSession, folder: str) -> datetime:
-    """When the first table of a Parquet export was written, for lack of a recorded time."""
-    files = Files(spark, folder)
-    return min(files.modified_at(table_path(folder, table)) for table in TABLES)
+def export_record_path(folder: str) -> str:
+    """A JSON file that describes an export. Its field ``exported_at`` is the time, as ISO text."""
+    return f"{folder}/export.json"
+
+
+def recorded_export_time(spark: SparkSession, folder: str) -> datetime | None:
+    """When a Parquet export was made, if it says so. File times would not do, since copying changes them."""
+    files, path = Files(spark, folder), export_record_path(folder)
+    return datetime.fromisoformat(files.read_json(path)["exported_at"]) if files.exists(path) else None

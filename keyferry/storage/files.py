@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable
 from datetime import UTC, datetime
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -24,13 +25,6 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
-
-    def modified_at(self, path: str) -> datetime:
-        return datetime.fromtimestamp(self._system.getFileStatus(self._path(path)).getModificationTime() / 1000, UTC)
-
     def names(self, folder: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
@@ -38,6 +32,10 @@ class Files:
         if not self._system.mkdirs(self._path(folder)):
             raise OSError(f"cannot create {folder}")
 
+    def move(self, path: str, new_path: str) -> None:
+        if not self._system.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"cannot publish {path} as {new_path}")
+
     def read_json(self, path: str) -> Any:
         stream = self._system.open(self._path(path))
         try:
@@ -63,10 +61,14 @@ class Files:
             return False
         draft = f"{folder.rstrip('/').rpartition('/')[0] or '.'}/_draft-{uuid4().hex}"
         write(draft)
-        if not self._system.rename(self._path(draft), self._path(folder)):
-            raise OSError(f"cannot publish {draft} as {folder}")
+        self.move(draft, folder)
         return True
 
+    def publish_version(self, folder: str, write: Callable[[str], object]) -> str:
+        """Publish the next of ``folder``'s subfolders v000001, v000002 and so on. Returns its path."""
+        paths = (f"{folder}/v{number:06d}" for number in count(1))
+        return next(path for path in paths if self.publish_once(path, write))
+
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer for Parquet that fails if its folder exists."""

@@ -53,17 +53,14 @@ class Workspace:
         self.spark = spark
         self._folder = scratch_folder(spark)
 
-    def keep(self, frame: DataFrame) -> DataFrame:
+    def keep(self, frame: DataFrame, *partition_by: str) -> DataFrame:
         """Compute ``frame`` now and return it as stored."""
-        return _written_to(f"{self._folder}/{uuid4().hex}", frame)
+        return _written_to(f"{self._folder}/{uuid4().hex}", frame, *partition_by)
 
     def __enter__(self) -> Self:
-        self._cleanup_before = self.spark.conf.get(_SHUFFLE_CLEANUP)
-        self.spark.conf.set(_SHUFFLE_CLEANUP, "true")
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.spark.conf.set(_SHUFFLE_CLEANUP, self._cleanup_before)
         own = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
         own.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(own, True)
 
@@ -73,6 +70,12 @@ def _folder_until_exit() -> TemporaryDirectory:
     return TemporaryDirectory(prefix="keyferry-", ignore_cleanup_errors=True)
 
 
-def _written_to(path: str, frame: DataFrame) -> DataFrame:
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def _written_to(path: str, frame: DataFrame, *partition_by: str) -> DataFrame:
+    spark = frame.sparkSession
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.partitionBy(*partition_by).parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -67,10 +67,6 @@ class Store:
         suffix = f"/table_name={table.name}" if table else ""
         return [f for f in self.live_folders if f.startswith(f"{dataset.name}/") and f.endswith(suffix)]
 
-    def size(self, dataset: Dataset, table: Table | None = None) -> int:
-        """The bytes in those folders."""
-        return sum(self.files.size(f"{self.path}/{folder}") for folder in self.folders(dataset, table))
-
     def read(self, dataset: Dataset, table: Table | None = None) -> DataFrame:
         """The rows of all live parts, as written."""
         return self.scan(dataset, self.folders(dataset, table))
@@ -103,6 +99,23 @@ class Store:
                     transaction.retire(folders)
                     transaction.append(dataset, dataset.fold(self.scan(dataset, folders)), tier=tier + 1)
 
+    def release(self, dataset: Dataset, folder: str) -> None:
+        """Hand a dataset's committed files over to ``folder``, for readers that know nothing of manifests.
+
+        No file is ever there twice or uncommitted, and a release that was cut short is finished by the next.
+        """
+        self.files.make_folder(folder)
+        transaction = self.begin()
+        for live in self.folders(dataset):
+            home = "/".join([folder, *live.split("/")[2:]])
+            self.files.make_folder(home)
+            for name in self.files.names(f"{self.path}/{live}"):
+                if name.endswith(".parquet"):
+                    self.files.move(f"{self.path}/{live}/{name}", f"{home}/{name}")
+        if self.folders(dataset):
+            transaction.retire(self.folders(dataset))
+            transaction.commit()
+
     def unused_parts(self) -> list[str]:
         """Parts that the newest manifest does not list. They can be expired while no job is running."""
         self.refresh()
@@ -159,6 +172,11 @@ class Transaction:
         self._added.extend(folders)
         return self.store.scan(dataset, folders, rows.schema).selectExpr(*rows.columns)
 
+    def replace(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the dataset's whole content, and return them as stored."""
+        self.retire(self.store.folders(dataset))
+        return self.append(dataset, rows)
+
     def retire(self, folders: Iterable[str]) -> None:
         """Stop listing ``folders``. Their files stay, for readers that still use them."""
         self._retired.update(folders)

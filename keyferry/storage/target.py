@@ -6,44 +6,40 @@ size. Readers apply the guard, and ``compact`` folds the changes into a new base
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keyferry.catalog import BY_KEY, KEY, ROW_SCHEMA, TABLES, VERSION_COLUMNS, Table
 from keyferry.functions.expressions import MAX_LONG, MIN_LONG, named, one_row_each, record
-from keyferry.operators.decode import LOG_ORDER, PARTITION
+from keyferry.operators.decode import EXTRA_FIELDS, LOG_ORDER, PARTITION
 from keyferry.operators.documents import read_documents
+from keyferry.operators.history import merge_fields, with_extra_fields, with_outcomes
 from keyferry.operators.layout import pack, union_all, unpack
-from keyferry.operators.replay import contenders, overlay, resolve
+from keyferry.operators.offsets import within_extents
+from keyferry.operators.replay import POSITION, REPLAY_COLUMNS, contenders, overlay, resolve
 from keyferry.storage.store import Dataset, Store, Transaction
 
-# While the base is this many times larger than the changes, and these number no more than the bound, readers
-# broadcast the changed keys and the rest of the base is not shuffled.
-MOSTLY_UNCHANGED = 10
-BROADCAST_CHANGES = 2_000_000
-
-
-def _furthest(positions: DataFrame) -> DataFrame:
-    return positions.groupBy(*PARTITION).agg(*named(committed_offset="max(committed_offset)"))
-
-
+_COMPACTED_NOTE = "compacted_version"
 _POSITION_SCHEMA = "topic string, partition_no bigint, committed_offset bigint"
+_CHANGE_SCHEMA = f"{ROW_SCHEMA}, source_ts timestamp, deleted boolean, offset_no bigint, partition_no bigint"
 
 BASE = Dataset("base", f"{ROW_SCHEMA}, source_ts timestamp, absent bigint, unfit bigint", by_table=True)
-CHANGES = Dataset(
-    "changes",
-    f"{ROW_SCHEMA}, source_ts timestamp, deleted boolean, offset_no bigint, partition_no bigint",
-    by_table=True,
-    fold=contenders,
+CHANGES = Dataset("changes", _CHANGE_SCHEMA, by_table=True, fold=contenders)
+# For each row that a compaction changed, what it takes to decide the row again. Readers never open it.
+FOLDED = Dataset("folded", _CHANGE_SCHEMA, by_table=True)
+FIELD_CHANGES = Dataset(
+    "field_changes", f"{_CHANGE_SCHEMA}, absent bigint, extras array<string>", by_table=True, fold=lambda rows: rows
 )
-# The next offset to read in each partition.
-POSITIONS = Dataset("positions", _POSITION_SCHEMA, fold=_furthest)
-# The base already reflects the messages below these positions, so they must not be applied again.
-FLOOR = Dataset("floor", _POSITION_SCHEMA, fold=_furthest)
+# The next offset to read in each partition, and how far that is from the partition's end.
+POSITIONS = Dataset("positions", f"{_POSITION_SCHEMA}, high_offset bigint, lag bigint")
+# An adopted base already reflects the messages below these positions, so they must not be applied again.
+FLOOR = Dataset("floor", _POSITION_SCHEMA)
 
 
 class Target(Store):
     """One keyed table per source table. A copy and a consumer may write to it at the same time."""
 
+    # What ``apply`` needs of a decoded message, besides its key and position.
+    change_columns = REPLAY_COLUMNS
+
     @property
     def reports(self) -> str:
         """The folder for reports about this target."""
@@ -61,13 +57,7 @@ class Target(Store):
         base = self.base(table).where(ids)
         if not self.folders(CHANGES, table):
             return base.selectExpr("*", *(f"bigint(NULL) AS {name}" for name in LOG_ORDER))
-        changes = self.changes(table).where(ids)
-        mostly_unchanged = self.size(BASE, table) > MOSTLY_UNCHANGED * self.size(CHANGES, table)
-        if mostly_unchanged and changes.count() <= BROADCAST_CHANGES:
-            touched = F.broadcast(changes.select(*KEY))
-            changed = overlay(base.join(touched, BY_KEY, "semi"), resolve(changes))
-            return union_all([changed, base.join(touched, BY_KEY, "anti")])
-        return overlay(base, resolve(changes))
+        return overlay(base, resolve(self.changes(table).where(ids)))
 
     def base(self, table: Table | None = None) -> DataFrame:
         return pack(self.read(BASE, table))
@@ -80,7 +70,8 @@ class Target(Store):
 
     def positions(self) -> DataFrame:
         """The next offset to read in each partition that has been read from."""
-        return _furthest(self.read(POSITIONS).union(self.read(FLOOR)))
+        known = union_all([self.read(POSITIONS), self.read(FLOOR)]).where("committed_offset IS NOT NULL")
+        return known.groupBy(*PARTITION).agg(*named(committed_offset="max(committed_offset)"))
 
     def copied_up_to(self, table: Table) -> int:
         """The id up to which a snapshot of ``table`` has landed. The base holds no higher id."""
@@ -108,14 +99,19 @@ class Target(Store):
 
     def rebase(self, transaction: Transaction, rows: DataFrame) -> DataFrame:
         """Replace the base of all tables with packed ``rows``. Returns them as stored, in the named layout."""
-        transaction.retire(self.folders(BASE))
         for table in TABLES:
             self.note_copied(transaction, table)
-        return transaction.append(BASE, unpack(rows))
+        return transaction.replace(BASE, unpack(rows))
 
     def apply(self, transaction: Transaction, changes: DataFrame) -> None:
-        """Merge distinct decoded changes. They may arrive in any order and any number of times."""
-        transaction.append(CHANGES, unpack(contenders(changes)))
+        """Merge decoded changes, which are read more than once. They may arrive in any order, any number of times."""
+        arrived = transaction.append(CHANGES, unpack(contenders(changes)))
+        if self.folders(FOLDED):
+            earliest = arrived.groupBy(*BY_KEY).agg(*named(earliest=f"min({POSITION})"))
+            later = self._folded().where(within_extents(arrived, ["table_name"], "offset_no", open_ended=True))
+            overtaken = later.join(earliest, BY_KEY).where(f"{POSITION} > earliest").select(*KEY)
+            if not overtaken.isEmpty():
+                transaction.append(CHANGES, self._folded().join(overtaken, KEY, "semi"))
 
     def offer(self, transaction: Transaction, rows: DataFrame, table: Table | None = None) -> DataFrame:
         """Upsert snapshot rows under the guard, and return them as stored."""
@@ -132,22 +128,57 @@ class Target(Store):
         transaction.append(CHANGES, unpack(writes))
 
     def compact(self) -> None:
-        """Fold the changes into a new base, dropping delete markers and superseded versions.
+        """Fold the changes into a new base without delete markers or superseded versions.
 
-        Compact once the log is drained: from then on, messages below the positions reached are ignored.
+        It is safe at any time. A message may still arrive that precedes folded changes of its row, so each
+        changed row's starting state and contenders are set aside, and come back into play if one does.
         """
         transaction = self.begin()
         if not self.folders(CHANGES):
             return
         if any(self.copied_up_to(table) < MAX_LONG for table in TABLES):
             raise RuntimeError("delete markers are needed until the copy has finished")
+        folded = pack(self._folded())
+        first_time = self.changes().select(*KEY).distinct().join(folded, BY_KEY, "anti")
+        starts = union_all(
+            [
+                first_time.selectExpr(*KEY, "true AS deleted", "-2L AS partition_no"),
+                self.base().join(first_time, BY_KEY, "semi").selectExpr("*", "false AS deleted", "-1L AS partition_no"),
+            ]
+        )
+        starts = starts.selectExpr(*KEY, *REPLAY_COLUMNS, f"{MIN_LONG}L AS offset_no", "partition_no")
+        transaction.replace(FOLDED, unpack(contenders(union_all([folded, starts, self.changes()]))))
         transaction.retire(self.folders(CHANGES))
+        transaction.note(_COMPACTED_NOTE, self.version)
         self.rebase(transaction, self.rows().drop(*LOG_ORDER))
-        if self.folders(POSITIONS):
-            transaction.retire(self.folders(FLOOR) + self.folders(POSITIONS))
-            transaction.append(FLOOR, self.positions())
         transaction.commit()
 
+    def _folded(self) -> DataFrame:
+        """What compactions have set aside, but not for rows that a copy or a repair has written anew since."""
+        compacted = self.notes.get(_COMPACTED_NOTE, 0)
+        since = f"offset_no > {MIN_LONG + compacted}L AND offset_no <= {MIN_LONG + self.version}L"
+        return self.read(FOLDED).join(self.read(CHANGES).where(since), KEY, "anti")
+
     def _before_the_log(self) -> str:
         """The offset of writes that rank after the base and after earlier such writes, but before any message."""
         return f"{MIN_LONG + self.version}L AS offset_no"
+
+
+class FieldTarget(Target):
+    """A target that merges like a document store: an upsert sets only the fields it holds, undeclared ones too.
+
+    A late delete can revive any rejected upsert, and each may hold a field that no other does. So every change
+    is kept, and there is nothing to compact.
+    """
+
+    change_columns = [*REPLAY_COLUMNS, "absent", f"{EXTRA_FIELDS} AS extras"]
+
+    def apply(self, transaction: Transaction, changes: DataFrame) -> None:
+        """Add changes that no earlier call had."""
+        transaction.append(FIELD_CHANGES, unpack(changes.distinct()))
+
+    def rows(self, table: Table | None = None, ids: str = "true") -> DataFrame:
+        """The live packed rows with ``source_ts``, the JSON object ``extras`` and its ``extra_count``."""
+        base = self.base(table).where(ids)
+        judged = with_outcomes(pack(self.read(FIELD_CHANGES, table)).where(ids), base)
+        return with_extra_fields(merge_fields(base, judged), judged)

@@ -6,106 +6,127 @@ from datetime import UTC, datetime
 from functools import partial
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
-from keyferry.catalog import KEY, SLOTS
+from keyferry.catalog import CONSUMER_GROUP, KEY, SLOTS
 from keyferry.functions.expressions import instant, named
-from keyferry.operators.decode import CONTENT, LOG_ORDER, MESSAGE, PARTITION, SUBSCRIBED, dead_letters, decode
-from keyferry.operators.offsets import with_consumed
-from keyferry.operators.replay import REPLAY_COLUMNS
+from keyferry.operators.decode import CONTENT, MESSAGE, PARTITION, SUBSCRIBED, dead_letters, decode
+from keyferry.operators.layout import union_all
+from keyferry.operators.offsets import offset_words, unconsumed
 from keyferry.session import side_by_side
-from keyferry.sources.feeds import Feed
+from keyferry.sources.feeds import ChangeFeed, Extents
 from keyferry.storage.quarantine import DEAD_LETTERS
 from keyferry.storage.store import Transaction
 from keyferry.storage.target import FLOOR, POSITIONS, Target
 from keyferry.streaming.runner import UNTIL_DRAINED, Limits, run_stream
+from keyferry.streaming.seen import seen_offsets, with_is_new
 
 logger = logging.getLogger(__name__)
 
 _PROGRESS_NOTE = "consumer"
-_COUNTERS = {
-    "deliveries": "count(*)",
-    "events": "count_if(kind != 'tombstone')",
-    "applied": "count_if(kind = 'change')",
-    "errors": "count_if(kind = 'dead_letter')",
-}
+_SEEN = seen_offsets("consumer")
+_COUNTERS = {"events": "kind != 'tombstone'", "applied": "kind = 'change'", "errors": "kind = 'dead_letter'"}
+_EXTENTS = pa.schema({"topic": pa.string(), **dict.fromkeys(["partition_no", "low_offset", "high_offset"], pa.int64())})
 
 
-def consume(feed: Feed, target: Target, limits: Limits = UNTIL_DRAINED) -> str:
-    """Apply the feed to the target, from where the last run stopped. Returns why this run ended.
+def consume(feed: ChangeFeed, target: Target, limits: Limits = UNTIL_DRAINED, group: str = CONSUMER_GROUP) -> str:
+    """Apply the feed to the target, from where the ``group``'s last run stopped. Returns why this run ended.
 
-    Each batch commits its changes, its dead letters, the new positions and the running counters in one step.
+    Each batch commits its changes, its dead letters, the new positions with their lag and the running counters
+    in one step. The target takes a message once, whichever group offers it.
     """
 
     def write(batch: DataFrame, transaction: Transaction, batch_no: int) -> None:
-        started = time.monotonic()
-        counts = _apply(batch, target, transaction)
+        started, unread = time.monotonic(), _unread(batch, target)
+        counts, lag = side_by_side(
+            target.spark,
+            [
+                lambda: _apply(unread, target, transaction),
+                lambda: _advance(unread, target, transaction, feed.extents()),
+            ],
+        )
         reading = {name: progress(target).get(name, 0) + count for name, count in counts.items()}
         reading |= {
+            "group": group,
             "batch_no": batch_no,
             "rate": counts["applied"] / (time.monotonic() - started),
-            "lag": feed.lag(reading["deliveries"]),
+            "lag": lag,
             "read_at": datetime.now(UTC).isoformat(),
         }
         transaction.note(_PROGRESS_NOTE, reading)
         logger.info("%(events)d events, %(applied)d applied, %(errors)d errors, %(rate).0f/s, lag %(lag)s", reading)
 
-    return run_stream(feed, target, "consumer", write, limits)
+    return run_stream(feed, target, group, write, limits)
 
 
 def catch_up(log: DataFrame, target: Target, before: datetime | None = None) -> None:
-    """Apply a whole log at rest in one step, or only the messages published ``before`` an instant."""
+    """Apply a log at rest in one step, or only the messages published ``before`` an instant."""
+    due = f"msg_ts < {instant(before)}" if before else "true"
     with target.begin() as transaction:
-        _apply(log, target, transaction, before)
+        unread = _unread(log, target)
+        advance = partial(_advance, unread, target, transaction, {}, due)
+        side_by_side(target.spark, [partial(_apply, unread.where(due), target, transaction), advance])
 
 
 def progress(target: Target) -> dict[str, Any]:
-    """The consumer's counters over all its runs, with the last batch's rate and lag. Redeliveries count."""
+    """The consumer's counters of distinct messages over all its runs, with the last batch's rate and total lag."""
     return target.notes.get(_PROGRESS_NOTE, {})
 
 
-def _apply(
-    deliveries: DataFrame, target: Target, transaction: Transaction, before: datetime | None = None
-) -> dict[str, int]:
-    """Decode the deliveries once and write all that follows from them. Returns their counters."""
-    if target.folders(FLOOR):
-        deliveries = with_consumed(deliveries, target.folded(FLOOR))
-    else:
-        deliveries = deliveries.withColumn("consumed", F.lit(False))
-    postponed = f"NOT consumed AND msg_ts >= {instant(before)}" if before else "false"
-    # Without its value, a message that is not due passes as a tombstone: counted, but not decoded.
-    due = deliveries.withColumns(
-        {"postponed": F.expr(postponed), "msg_value": F.expr(f"IF(consumed OR {postponed}, NULL, msg_value)")}
-    )
-    decoded = decode(due, SLOTS).selectExpr(
+def partition_lags(feed: ChangeFeed, target: Target) -> DataFrame:
+    """Each partition's position, end and lag as of now. One that was never read from lags by all that it holds."""
+    return _lags(target.positions(), feed.extents())
+
+
+def _unread(deliveries: DataFrame, target: Target) -> DataFrame:
+    return unconsumed(deliveries, target.read(FLOOR)) if target.folders(FLOOR) else deliveries
+
+
+def _apply(deliveries: DataFrame, target: Target, transaction: Transaction) -> dict[str, int]:
+    """Decode the messages that are new, once, and write all that follows from them. Returns their counters."""
+    fresh = with_is_new(deliveries, offset_words(deliveries), target, _SEEN).where("is_new")
+    decoded = decode(fresh, SLOTS).selectExpr(
         *MESSAGE,
         *KEY,
-        *REPLAY_COLUMNS,
-        "postponed",
+        *target.change_columns,
         "kind",
         "reason",
         *(f"IF(kind = 'dead_letter', {name}, NULL) AS {name}" for name in CONTENT),
     )
     decoded.persist()
     try:
-        counts = _stage_positions(decoded, transaction)
-        changes = decoded.where("kind = 'change'").selectExpr(*KEY, *LOG_ORDER, *REPLAY_COLUMNS).distinct()
+        totals = Observation()
+        sizes = named(**{name: f"coalesce(sum(bit_count({name})), 0)" for name in _COUNTERS})
+        transaction.append(_SEEN, offset_words(decoded, **_COUNTERS).observe(totals, *sizes).drop(*_COUNTERS))
+        changes = decoded.where("kind = 'change'").drop("topic", "kind", "reason", *CONTENT)
         writes = {
             "applied": partial(target.apply, transaction, changes),
             "errors": partial(transaction.append, DEAD_LETTERS, dead_letters(decoded)),
         }
-        side_by_side(target.spark, [write for counter, write in writes.items() if counts[counter]])
+        side_by_side(target.spark, [write for counter, write in writes.items() if totals.get[counter]])
     finally:
         decoded.unpersist()
-    return counts
+    return totals.get
 
 
-def _stage_positions(decoded: DataFrame, transaction: Transaction) -> dict[str, int]:
-    """A partition's position moves past its last delivery, but never past one that was postponed."""
-    position = "least(max(offset_no) + 1, min(IF(postponed, offset_no, NULL)))"
-    partitions = decoded.groupBy(*PARTITION).agg(*named(committed_offset=position, **_COUNTERS))
-    totals = Observation()
-    counted = partitions.observe(totals, *named(**{name: f"coalesce(sum({name}), 0)" for name in _COUNTERS}))
-    transaction.append(POSITIONS, counted.where(SUBSCRIBED).drop(*_COUNTERS))
-    return totals.get
+def _advance(
+    deliveries: DataFrame, target: Target, transaction: Transaction, extents: Extents, due: str = "true"
+) -> int | None:
+    """Move each position past the last delivery, but never past one that is not ``due``. Returns the total lag."""
+    position = f"least(max(offset_no) + 1, min(IF({due}, NULL, offset_no)))"
+    reached = deliveries.where(SUBSCRIBED).groupBy(*PARTITION).agg(*named(committed_offset=position))
+    total = Observation()
+    lags = _lags(reached.unionByName(target.positions()), extents)
+    transaction.replace(POSITIONS, lags.observe(total, *named(lag="sum(lag)")))
+    return total.get["lag"]
+
+
+def _lags(positions: DataFrame, extents: Extents) -> DataFrame:
+    listed = [dict(zip(_EXTENTS.names, (*partition, *ends))) for partition, ends in extents.items()]
+    known = union_all([positions, positions.sparkSession.createDataFrame(pa.Table.from_pylist(listed, _EXTENTS))])
+    start = "least(greatest(max(committed_offset), max(low_offset)), max(high_offset))"
+    return known.groupBy(*PARTITION).agg(
+        *named(committed_offset="max(committed_offset)", high_offset="max(high_offset)"),
+        *named(lag=f"max(high_offset) - {start}"),
+    )

@@ -1,14 +1,10 @@
-"""Streams that take each message once, however late it or its redeliveries come.
-
-No watermark could promise that, so the offsets seen are remembered for good. They are kept as bitmaps, which
-need a 64th of the rows that ``dropDuplicates`` would keep in its state.
-"""
+"""Streams that take each message once, however late it or its redeliveries come."""
 
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from keyferry.functions.bitsets import holds, word_of
 from keyferry.functions.expressions import named, window_start
 from keyferry.operators.decode import CONTENT, MESSAGE, PARTITION, SUBSCRIBED, TABLE_OF_TOPIC, classify
 from keyferry.operators.offsets import offset_words
@@ -17,8 +13,8 @@ from keyferry.sources.feeds import Feed
 from keyferry.sources.logs import CHANGE_LOG
 from keyferry.storage.store import Dataset, Store, Transaction
 from keyferry.streaming.runner import UNTIL_DRAINED, Limits, run_stream
+from keyferry.streaming.seen import seen_offsets, with_is_new
 
-_WORD = [*PARTITION, "word"]
 _WINDOW = ["table_name", "window_start"]
 _MESSAGE_KINDS = {
     "events": "kind != 'tombstone'",
@@ -28,10 +24,6 @@ _MESSAGE_KINDS = {
 }
 
 
-def _merge_words(words: DataFrame) -> DataFrame:
-    return words.groupBy(*_WORD).agg(*named(bits="bit_or(bits)"))
-
-
 def _add_windows(windows: DataFrame) -> DataFrame:
     return windows.groupBy(*_WINDOW).agg(*named(**{name: f"sum({name})" for name in OP_COUNTS}))
 
@@ -43,7 +35,7 @@ def _add_counters(counters: DataFrame) -> DataFrame:
     )
 
 
-MESSAGES = Dataset("messages", f"{CHANGE_LOG}, table_name string", by_table=True, fold=lambda rows: rows)
+LANDING = Dataset("landing", f"{CHANGE_LOG}, table_name string", by_table=True)
 WINDOW_COUNTS = Dataset(
     "op_counts",
     "table_name string, window_start timestamp, " + ", ".join(f"{name} bigint" for name in OP_COUNTS),
@@ -63,15 +55,16 @@ BATCHES = Dataset(
 
 
 def land_messages(feed: Feed, store: Store, limits: Limits = UNTIL_DRAINED) -> DataFrame:
-    """Land each subscribed message once, in a folder per table. Returns all that has landed."""
+    """Land each subscribed message once in ``<store>/messages``, a plain folder per table. Returns all of them."""
+    folder = f"{store.path}/messages"
 
     def write(batch: DataFrame, transaction: Transaction, _: int) -> None:
-        messages = _with_is_new(batch.where(SUBSCRIBED).distinct(), batch, transaction, MESSAGES)
-        landed = messages.where("is_new").selectExpr(*MESSAGE, *CONTENT, f"{TABLE_OF_TOPIC} AS table_name")
-        transaction.append(MESSAGES, landed)
+        messages = _with_is_new(batch.where(SUBSCRIBED), batch, transaction, LANDING).where("is_new").distinct()
+        transaction.append(LANDING, messages.selectExpr(*MESSAGE, *CONTENT, f"{TABLE_OF_TOPIC} AS table_name"))
 
-    run_stream(feed, store, MESSAGES.name, write, limits)
-    return store.read(MESSAGES).select(*MESSAGE, "table_name", *CONTENT)
+    store.release(LANDING, folder)
+    run_stream(feed, store, LANDING.name, write, limits, after_commit=partial(store.release, LANDING, folder))
+    return store.spark.read.schema(LANDING.schema).parquet(folder).select(*MESSAGE, "table_name", *CONTENT)
 
 
 def count_operations(feed: Feed, store: Store, seconds: int = 5, limits: Limits = UNTIL_DRAINED) -> DataFrame:
@@ -107,14 +100,6 @@ def count_deliveries(feed: Feed, store: Store, limits: Limits = UNTIL_DRAINED) -
 
 def _with_is_new(messages: DataFrame, batch: DataFrame, transaction: Transaction, output: Dataset) -> DataFrame:
     """Add to a batch's ``messages`` whether no earlier batch for ``output`` had them, and remember its offsets."""
-    store = transaction.store
-    schema = "topic string, partition_no bigint, word bigint, bits bigint"
-    seen = Dataset(f"{output.name}_seen", schema, fold=_merge_words)
-    batch_words = transaction.append(seen, offset_words(batch.where(SUBSCRIBED)))
-    if not store.folders(seen):
-        return messages.selectExpr("*", "true AS is_new")
-    # Offsets rise, so this bound lets the scan skip old parts by their Parquet statistics.
-    lowest = batch_words.selectExpr("coalesce(min(word), 0)").first()[0]
-    earlier = _merge_words(store.read(seen).where(f"word >= {lowest}L").join(batch_words, _WORD, "semi"))
-    placed = messages.selectExpr("*", f"{word_of('offset_no')} AS word").join(earlier, _WORD, "left")
-    return placed.selectExpr(*messages.columns, f"{holds('bits', 'offset_no')} IS NOT TRUE AS is_new")
+    seen = seen_offsets(output.name)
+    words = transaction.append(seen, offset_words(batch.where(SUBSCRIBED)))
+    return with_is_new(messages, words, transaction.store, seen)

@@ -17,10 +17,13 @@ from keyferry.operators.replay import GUARD_COLUMNS, contenders, key_states, res
 from keyferry.operators.skew import lookup
 from keyferry.session import side_by_side
 from keyferry.sources.feeds import Feed
+from keyferry.storage.scratch import computed_once
 from keyferry.storage.store import Dataset, Store, Transaction
 from keyferry.streaming.runner import UNTIL_DRAINED, Limits, run_stream
 
 _BEAT_GROUP = ["window_start", "partition_no", "word"]
+# The audit can take up a row's history at every 8,192nd offset.
+_BLOCK_START = "shiftleft(shiftright(offset_no, 13), 13)"
 
 
 def _net_findings(findings: DataFrame) -> DataFrame:
@@ -42,7 +45,7 @@ KEY_STATES = Dataset(
     " last_delete_offset bigint, last_offset bigint, batch_no bigint",
     fold=lambda states: first_per_group(states, BY_KEY, ["batch_no DESC"]),
 )
-AUDIT_GUARDS = Dataset("late_change_guards", _GUARD_SCHEMA, fold=contenders)
+AUDIT_GUARDS = Dataset("late_change_guards", _GUARD_SCHEMA, fold=lambda guards: contenders(guards, _BLOCK_START))
 AUDIT_TRAIL = Dataset("late_change_trail", f"{_GUARD_SCHEMA}, op string", fold=lambda trail: trail.distinct())
 # A finding has weight 1; one that a later arrival disproves is cancelled by a copy with weight -1.
 LATE_CHANGES = Dataset(
@@ -63,7 +66,7 @@ def track_key_states(feed: Feed, store: Store, limits: Limits = UNTIL_DRAINED) -
     """Emit the new replay state of each row that a batch changes. Returns every row's latest state."""
 
     def write(batch: DataFrame, transaction: Transaction, batch_no: int) -> None:
-        guards = transaction.append(STATE_GUARDS, contenders(changes(batch, GUARD_COLUMNS)))
+        guards = transaction.append(STATE_GUARDS, contenders(computed_once(delivered_changes(batch, GUARD_COLUMNS))))
         if store.folders(STATE_GUARDS):
             touched = guards.select(*KEY).distinct()
             guards = guards.unionByName(lookup(store.read(STATE_GUARDS), touched, BY_KEY, "offset_no", "inner"))
@@ -82,7 +85,7 @@ def audit_late_changes(feed: Feed, store: Store, limits: Limits = UNTIL_DRAINED)
             store.spark,
             [
                 partial(transaction.append, LATE_CHANGES, _revised_findings(store, arrived)),
-                partial(transaction.append, AUDIT_GUARDS, contenders(arrived.drop("op"))),
+                partial(transaction.append, AUDIT_GUARDS, AUDIT_GUARDS.fold(arrived.drop("op"))),
             ],
         )
 
@@ -130,14 +133,14 @@ def _revised_findings(store: Store, arrived: DataFrame) -> DataFrame:
     """
     if not store.folders(AUDIT_TRAIL):
         return late_changes(arrived).selectExpr("*", "1L AS weight")
-    block_start = "min(offset_no)"
+    block_start = f"min({_BLOCK_START})"
     reopened = arrived.groupBy(*BY_KEY).agg(*named(since=block_start))
     recent = f"offset_no >= {arrived.selectExpr(f'coalesce({block_start}, 0)').first()[0]}L"
 
     def of_touched_rows(stored: DataFrame, condition: str) -> DataFrame:
         return lookup(stored, reopened, BY_KEY, "offset_no", "inner").where(condition).drop("since")
 
-    start = resolve(of_touched_rows(store.read(AUDIT_TRAIL), "offset_no < since")).where("NOT deleted")
+    start = resolve(of_touched_rows(store.read(AUDIT_GUARDS), "offset_no < since")).where("NOT deleted")
     trail = of_touched_rows(store.read(AUDIT_TRAIL).where(recent), "offset_no >= since")
     found = late_changes(trail.unionByName(arrived).distinct(), start).selectExpr("*", "1L AS weight")
     earlier = of_touched_rows(store.read(LATE_CHANGES).where(recent), "offset_no >= since")

@@ -1,18 +1,23 @@
 """Running a feed into a store, each batch exactly once.
 
-Spark's checkpoint makes sure that a batch is repeated with the same content until it succeeds. The batch's
-number is committed together with its output, so a repeat of a batch that did get stored is skipped.
+Spark's checkpoint makes sure that an *intake*, what it reads in one trigger, is repeated with the same content
+until it succeeds. Its number is committed together with its output, so a repeat of one that did get stored is
+skipped. An intake beyond the feed's batch size, such as one large file, is stored as a queue of batches first.
 """
 
 import logging
+import math
 import signal
 import threading
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyferry.sources.feeds import Feed
@@ -43,35 +48,21 @@ class Limits:
 UNTIL_DRAINED = Limits()
 
 
-def run_stream(feed: Feed, store: Store, name: str, write: BatchWriter, limits: Limits = UNTIL_DRAINED) -> str:
+def run_stream(
+    feed: Feed,
+    store: Store,
+    name: str,
+    write: BatchWriter,
+    limits: Limits = UNTIL_DRAINED,
+    after_commit: Callable[[], None] = lambda: None,
+) -> str:
     """Hand each new batch, a transaction and the batch's number to ``write``, continuing the stream ``name``.
 
-    Returns why it ended: drained, idle, timeout or stopped. A batch that is cut short leaves no trace and is
-    read again by the next run. An error in ``write`` ends the run and is raised.
+    Returns why it ended: drained, idle, timeout or stopped. A run ends only between commits, and not before its
+    first if there is anything to read, so it overruns a limit by one batch at most. An error in ``write`` ends
+    the run and is raised; that batch leaves no trace and is read again by the next run.
     """
-    progress_note = f"stream/{name}"
-
-    def store_batch(batch: DataFrame, batch_no: int) -> None:
-        transaction = store.begin()
-        if batch_no <= store.notes.get(progress_note, -1):
-            return
-        transaction.note(progress_note, batch_no)
-        write(batch, transaction, batch_no)
-        transaction.commit()
-        for dataset in transaction.datasets:
-            store.consolidate(dataset)
-
-    checkpoint = f"{store.path}/streams/{name}"
-    store.refresh()
-    if progress_note in store.notes and not store.files.exists(checkpoint):
-        raise RuntimeError(f"{checkpoint} is gone, so new batches cannot be told from stored ones")
-    trigger = {"processingTime": _POLL_INTERVAL} if limits.follow else {"availableNow": True}
-    writer = feed.stream().writeStream.foreachBatch(store_batch).option("checkpointLocation", checkpoint)
-    query = writer.trigger(**trigger).start()
-    try:
-        reason = _watch(query, limits, lambda: store.notes.get(progress_note))
-    finally:
-        query.stop()
+    reason = _Run(feed, store, name, write, limits, after_commit).until_ended()
     logger.info("stream %s ended: %s", name, reason)
     return reason
 
@@ -89,19 +80,97 @@ def stop_on_signals() -> Iterator[threading.Event]:
             signal.signal(number, handler)
 
 
-def _watch(query: StreamingQuery, limits: Limits, last_batch: Callable[[], int | None]) -> str:
-    """Wait until the query ends by itself or a limit applies, and say which."""
-    started = active_at = time.monotonic()
-    seen_batch = last_batch()
-    while not query.awaitTermination(_WATCH_SECONDS):
-        now = time.monotonic()
-        if limits.stop is not None and limits.stop.is_set():
+@dataclass
+class _Run:
+    feed: Feed
+    store: Store
+    name: str
+    write: BatchWriter
+    limits: Limits
+    after_commit: Callable[[], None]
+
+    def __post_init__(self) -> None:
+        self._started = self._active_at = time.monotonic()
+        self._commits = 0
+        self._busy, self._closed = threading.Lock(), threading.Event()
+        self._query: StreamingQuery | None = None
+
+    def until_ended(self) -> str:
+        checkpoint = f"{self.store.path}/streams/{self.name}"
+        self.store.refresh()
+        if self._noted("stream") is not None and not self.store.files.exists(checkpoint):
+            raise RuntimeError(f"{checkpoint} is gone, so new batches cannot be told from stored ones")
+        self._work_off_queue()
+        if self._commits and (reason := self._limit_reached()):
+            return reason
+        trigger = {"processingTime": _POLL_INTERVAL} if self.limits.follow else {"availableNow": True}
+        writer = self.feed.stream().writeStream.foreachBatch(self._take).option("checkpointLocation", checkpoint)
+        self._query = writer.trigger(**trigger).start()
+        try:
+            return self._watch(self._query)
+        finally:
+            with self._busy:
+                self._closed.set()
+            self._query.stop()
+
+    def _take(self, intake: DataFrame, intake_no: int) -> None:
+        with self._busy:
+            if self._closed.is_set():
+                raise InterruptedError("the run has ended; the next one reads this again")
+            if intake_no > self._noted("stream", -1):
+                transaction = self.store.begin()
+                transaction.note(f"stream/{self.name}", intake_no)
+                if (batches := self.feed.batches_in(intake)) > 1:
+                    self._enqueue(self.feed.cut(intake, batches), transaction)
+                    self._work_off_queue()
+                else:
+                    self._commit(intake, transaction)
+        # Spark would start on the next intake at once, and stopping it there is not clean.
+        while self._commits and self._limit_reached() and (self._query is None or self._query.isActive):
+            time.sleep(_WATCH_SECONDS)
+
+    def _enqueue(self, batches: DataFrame, transaction: Transaction) -> None:
+        folder = f"{self.store.path}/streams/_queue-{uuid4().hex}"
+        batches.withColumn("batch", F.spark_partition_id()).write.partitionBy("batch").parquet(folder)
+        numbers = sorted(int(name.partition("=")[2]) for name in self.store.files.names(folder) if "=" in name)
+        transaction.note(f"queue/{self.name}", {"folder": folder, "batches": numbers})
+        transaction.commit()
+
+    def _work_off_queue(self) -> None:
+        while (queue := self._noted("queue", {})).get("batches") and not (self._commits and self._limit_reached()):
+            first, *rest = queue["batches"]
+            transaction = self.store.begin()
+            transaction.note(f"queue/{self.name}", queue | {"batches": rest})
+            self._commit(self.store.spark.read.parquet(f"{queue['folder']}/batch={first}"), transaction)
+
+    def _commit(self, batch: DataFrame, transaction: Transaction) -> None:
+        batch_no = self._noted("batch", -1) + 1
+        transaction.note(f"batch/{self.name}", batch_no)
+        self.write(batch, transaction, batch_no)
+        transaction.commit()
+        self.after_commit()
+        for dataset in transaction.datasets:
+            self.store.consolidate(dataset)
+        self._commits, self._active_at = self._commits + 1, time.monotonic()
+
+    def _noted(self, kind: str, default: Any = None) -> Any:
+        return self.store.notes.get(f"{kind}/{self.name}", default)
+
+    def _limit_reached(self) -> str | None:
+        if self.limits.stop is not None and self.limits.stop.is_set():
             return "stopped"
-        if limits.max_seconds is not None and now - started >= limits.max_seconds:
+        if self.limits.max_seconds is not None and time.monotonic() - self._started >= self.limits.max_seconds:
             return "timeout"
-        if limits.idle_seconds is not None:
-            if query.lastProgress is None or query.status["isDataAvailable"] or last_batch() != seen_batch:
-                active_at, seen_batch = now, last_batch()
-            elif now - active_at >= limits.idle_seconds:
+        return None
+
+    def _watch(self, query: StreamingQuery) -> str:
+        """Wait until the query ends by itself or a limit applies, and say which."""
+        while not query.awaitTermination(_WATCH_SECONDS):
+            idle = query.lastProgress is not None and not query.status["isDataAvailable"]
+            if (self._commits or idle) and (reason := self._limit_reached()):
+                return reason
+            if not idle:
+                self._active_at = time.monotonic()
+            elif time.monotonic() - self._active_at >= (self.limits.idle_seconds or math.inf):
                 return "idle"
-    return "drained"
+        return "drained"

@@ -18,7 +18,7 @@ def test_a_rehearsal(spark, tmp_path, capsys):
     assert main(["migrate", source, log, target], spark) == 0
 
     publish(tmp_path, [delete(1, 3)])
-    assert main(["replay", log, target], spark) == 0
+    assert main(["replay", log, target, "--batch-size=1", "--group=second"], spark) == 0
     assert main(["validate", source, target], spark) == 1
     assert main(["validate", source, target, "--screen"], spark) == 1
     capsys.readouterr()
@@ -29,7 +29,9 @@ def test_a_rehearsal(spark, tmp_path, capsys):
     assert main(["compact", target], spark) == 0
     assert f"{tmp_path}/target/changes/part=" in capsys.readouterr().out
     assert main(["export", target, f"--output={tmp_path}/documents"], spark) == 0
-    assert spark.read.json(f"{tmp_path}/documents/orders").count() == 20
+    assert spark.read.json(f"{tmp_path}/documents/v000001/orders").count() == 20
+    assert main(["export", target, "--delta", f"--output={tmp_path}/deltas"], spark) == 0
+    assert spark.read.json(f"{tmp_path}/deltas/exports/000001/orders").count() == 20
 
 
 def test_a_query_can_be_saved(spark, awkward_folder, tmp_path):
@@ -49,3 +51,8 @@ def test_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
     assert set(QUERIES) <= set(capsys.readouterr().out.split())
+
+
+def test_an_export_without_a_recorded_time_is_refused(spark, empty_folder, tmp_path):
+    with pytest.raises(SystemExit, match="--exported-at"):
+        main(["copy", f"--source={empty_folder}", f"--target={tmp_path}"], spark)

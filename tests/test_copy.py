@@ -1,8 +1,10 @@
 """The bulk copy survives crashes, leaves no gaps and never overwrites a newer row."""
 
 import json
+import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from keyferry.catalog import ORDERS, ROW_COLUMNS, TABLE_NAMES, TABLES
@@ -42,6 +44,22 @@ def test_a_crashed_copy_continues_after_its_last_wave(spark, awkward_folder, tmp
     assert target.version == version
 
 
+def test_an_unsorted_table_is_scanned_once_for_all_waves_and_written_in_id_order(spark, tmp_path, monkeypatch):
+    ids = random.Random(1).sample(range(400), 400)
+    folder = write_inputs(tmp_path / "in", src_orders=[order(row_id) for row_id in ids])
+    write, read_by_waves = BulkCopy._write, []
+
+    def noting_inputs(copy, wave):
+        read_by_waves.extend(wave.rows.inputFiles())
+        return write(copy, wave)
+
+    monkeypatch.setattr(BulkCopy, "_write", noting_inputs)
+    BulkCopy(Inputs(spark, folder).source, Target(spark, f"{tmp_path}/target"), chunk_width=10, wave_rows=100).run()
+    assert not any("src_orders" in path for path in read_by_waves)
+    files = [pq.read_table(path)["id"].to_pylist() for path in tmp_path.glob("target/base/*/*=orders/*.parquet")]
+    assert len(files) >= 4 and sum(sorted(files), []) == sorted(ids)
+
+
 def test_an_unreadable_table_fails_the_run_and_its_children_stay_unpublished(spark, tmp_path):
     folder = write_inputs(tmp_path / "in")
     copy = BulkCopy(Inputs(spark, folder).source, Target(spark, f"{tmp_path}/target"))
@@ -86,6 +104,7 @@ def test_checkpoint_folders_are_read_whatever_their_files_hold(spark, tmp_path):
     run = tmp_path / "run_no=2"
     run.mkdir()
     (run / "orders.json").write_text('{"status": "in_progress", "last_processed_id": 20000}')
+    (run / "customers.json").write_text('{"status": ":complete"}')
     (run / "payments.json").write_text('{"status": "comp')
     states = checkpoint_states(read_checkpoint_folders(spark, str(tmp_path))).where("state != 'PENDING'")
     found = rows(states, "run_no", "table_name", "state", "resume_id")

@@ -12,12 +12,13 @@ import pytest
 from keyferry.catalog import FOREIGN_KEYS, ORDERS, TABLE_NAMES, TABLES
 from keyferry.operators import synthetic
 from keyferry.operators.replay import compact_log
-from keyferry.plans.export import export_compacted_log
-from keyferry.queries import copying, migration
+from keyferry.plans.export import export_compacted_log, generate_tables
+from keyferry.queries import copying, migration, replay
 from keyferry.sources.inputs import Inputs
 from tests.support.awkward import awkward_tables
+from tests.support.faults import crash_after
 from tests.support.results import assert_same, records, rows, select, stated
-from tests.support.tables import write_inputs
+from tests.support.tables import order, upsert, write_inputs
 
 
 def as_document(row):
@@ -43,7 +44,41 @@ def test_each_row_is_exported_once_as_its_document(request, spark, tmp_path, inp
         assert fields == expected[table_name, doc_id]
         assert money == next((value for value in fields.values() if isinstance(value, float)), None)
         assert times == [fields.get(name) for name in ("created_at", "updated_at", "_source_ts")]
-    assert {path.name for path in tmp_path.iterdir()} == set(TABLE_NAMES)
+    assert {path.name for path in (tmp_path / "v000002").iterdir()} == set(TABLE_NAMES)
+
+
+def test_a_second_export_holds_the_changed_input(spark, tmp_path):
+    for size in (1, 2):
+        tables = {"src_orders": map(order, range(size)), "change_log": (upsert(n, n, 0) for n in range(size))}
+        folder = write_inputs(tmp_path / str(size), **{name: list(content) for name, content in tables.items()})
+        assert copying.document_export(spark, folder, f"{tmp_path}/documents").count() == size
+        assert replay.change_log_compaction(spark, folder, f"{tmp_path}/compacted").count() == size
+
+
+def test_generating_other_tables_into_the_same_folder_fails(spark, tmp_path):
+    for _ in range(2):
+        generate_tables(spark, str(tmp_path), {"customers": 3})
+    with pytest.raises(FileExistsError):
+        generate_tables(spark, str(tmp_path), {"customers": 4})
+
+
+def test_delta_exports_lead_from_state_to_state_even_after_a_crash(spark, awkward_folder, tmp_path):
+    def documents(query):
+        return {(row["table_name"], row["id"]): as_document(row) for row in stated(awkward_folder, query).to_pylist()}
+
+    with crash_after(commits=2):
+        replay.document_delta_export(spark, awkward_folder, str(tmp_path))
+    first, again = (rows(replay.document_delta_export(spark, awkward_folder, str(tmp_path))) for _ in range(2))
+    assert first == again
+    held, exports = documents("bulk_copy"), sorted(tmp_path.glob("exports/0*"))
+    for number, export, state in zip((1, 2), exports, map(documents, ("target_as_of", "migration_run")), strict=True):
+        differing = {key for key in held | state if held.get(key) != state.get(key)}
+        assert [row[1:3] for row in first if row[0] == number] == sorted(differing)
+        for path in 2 * list(export.glob("*/part-*")):
+            for line in map(json.loads, path.read_bytes().splitlines()):
+                held.pop((path.parent.name, line["_id"]), None)
+                held |= {(path.parent.name, line["_id"]): line["doc"]} if line["action"] == "upsert" else {}
+        assert held == state
 
 
 def test_exported_times_are_exact_at_the_ends_of_the_calendar_and_when_clocks_change(spark, tmp_path):

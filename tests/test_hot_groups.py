@@ -6,13 +6,17 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from keyferry.catalog import CONSUMER_GROUP
 from keyferry.operators import ordered, skew
+from keyferry.operators.history import with_outcomes
+from keyferry.operators.offsets import lag_history
 from keyferry.operators.ordered import following, look_along, max_before, previous, runs, sum_before
+from keyferry.operators.replay import contenders, resolve
+from tests.support.models import random_history, replay_one_by_one
 from tests.support.results import rows
 from tests.support.tables import frame
 
 SCHEMA = "grp int, position bigint, value bigint"
-TINY_BLOCKS = "shiftright(position, 3)"
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +29,7 @@ def points():
     ]
 
 
-def test_look_along_equals_a_window(spark, points):
+def test_look_along_equals_a_window(shuffling, points):
     looks = {look.__name__: look("value") for look in (sum_before, max_before, previous, following)}
     expected = []
     for group, position, value in points:
@@ -33,7 +37,7 @@ def test_look_along_equals_a_window(spark, points):
         later = [v for g, p, v in points if g == group and p > position]
         seen = sum(earlier), max(earlier, default=None), [None, *earlier][-1], [*later, None][0]
         expected.append((group, position, value, *seen))
-    assert rows(look_along(frame(spark, SCHEMA, points), ["grp"], ["position"], **looks)) == expected
+    assert rows(look_along(frame(shuffling, SCHEMA, points), ["grp"], ["position"], **looks)) == expected
 
 
 def test_runs_span_blocks(spark, points, monkeypatch):
@@ -80,3 +84,49 @@ def test_lookup_shuffles_facts_beyond_the_broadcast_bound(shuffling, monkeypatch
     joined = skew.lookup(children, facts, ["k"], "id")
     assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
     assert fingerprint(joined) == fingerprint(children.join(facts, "k", "left"))
+
+
+def hot_row(session, stride):
+    """200,000 changes of one row within a second, ever older, so that none makes an earlier one spent."""
+    return session.range(200_000).selectExpr(
+        *("'orders' AS table_name", "id DIV 1000000 AS id", f"id * {stride} AS offset_no", "0L AS partition_no"),
+        *("id = 9 AS deleted", "timestamp_micros(-id) AS source_ts"),
+    )
+
+
+def largest_task(session, action):
+    """The most rows that any task of ``action`` reads from a shuffle."""
+    context = session.sparkContext
+    context.setJobGroup(group := f"measured-{random.random()}", "")
+    try:
+        action().write.format("noop").mode("append").save()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    tasks = [own.apply(at) for own in (store.taskList(stage, 0, 100) for stage in stages) for at in range(own.size())]
+    return max(task.taskMetrics().get().shuffleReadMetrics().recordsRead() for task in tasks)
+
+
+def numbered(changes):
+    return look_along(changes, ["id"], ["offset_no"], earlier=sum_before("1"))
+
+
+def lag_of_one_commit(changes):
+    log = changes.selectExpr("'topic' AS topic", "partition_no", "offset_no", "source_ts AS msg_ts")
+    commit = f"SELECT '{CONSUMER_GROUP}' group_name, 'topic' topic, 0L partition_no, 5L committed_offset"
+    return lag_history(log, log.sparkSession.sql(f"{commit}, timestamp_micros(0) committed_at"))
+
+
+@pytest.mark.parametrize("stride", [1, 10_000])
+@pytest.mark.parametrize("operator", [resolve, contenders, with_outcomes, numbered, lag_of_one_commit])
+def test_no_task_gets_a_hot_row_whole_however_sparse_its_offsets(shuffling, operator, stride):
+    assert 0 < largest_task(shuffling, lambda: operator(hot_row(shuffling, stride))) < 70_000
+
+
+def test_outcomes_carry_over_from_block_to_block(shuffling):
+    history = random_history(seed=7)
+    changes = shuffling.createDataFrame(history, hot_row(shuffling, 1).schema)
+    judged = rows(with_outcomes(changes), "offset_no", "partition_no", "stored_ts", "outcome")
+    assert judged == replay_one_by_one(history, {})

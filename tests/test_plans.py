@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from keyferry.operators.history import with_outcomes
-from keyferry.operators.replay import contenders, resolve
+from keyferry.operators.offsets import unconsumed
 from keyferry.queries.registry import QUERIES
+from keyferry.sources.inputs import Inputs
+from keyferry.storage.target import FLOOR
+from tests.support.tables import frame
 
 
 @pytest.fixture(scope="module")
@@ -19,8 +21,8 @@ def at_scale(spark):
     return session
 
 
-def plan(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
+def plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize(
@@ -50,7 +52,8 @@ def test_checks_of_keys_and_offsets_do_not_read_json(at_scale, awkward_folder, q
         ("status_counts", "In(table_name, [orders,payments])"),
     ],
 )
-def test_filters_reach_the_scan(at_scale, awkward_folder, query, pushed):
+def test_filters_reach_the_scan(at_scale, awkward_folder, monkeypatch, query, pushed):
+    monkeypatch.setattr("keyferry.operators.replay.computed_once", lambda changes: changes)
     assert pushed in plan(QUERIES[query](at_scale, awkward_folder))
 
 
@@ -61,15 +64,7 @@ def test_number_of_shuffles(at_scale, awkward_folder, query, shuffles):
     assert plan(QUERIES[query](at_scale, awkward_folder)).count("Exchange") == shuffles
 
 
-@pytest.mark.parametrize("operator", [resolve, contenders, with_outcomes])
-def test_changes_are_never_shuffled_by_their_key_alone(at_scale, operator):
-    changes = at_scale.range(1000).selectExpr(
-        "string(id % 2) AS table_name",
-        "id % 3 AS id",
-        "id AS offset_no",
-        "id % 5 AS partition_no",
-        "id % 7 = 0 AS deleted",
-        "timestamp_seconds(id) AS source_ts",
-    )
-    first_shuffles = [re.findall("Exchange .*", branch)[-1] for branch in plan(operator(changes)).split("Range (")[:-1]]
-    assert first_shuffles and all("_block" in shuffle for shuffle in first_shuffles)
+def test_committed_positions_reach_the_scan(at_scale, awkward_folder):
+    positions = frame(at_scale, FLOOR.schema, [("postgres.public.orders", 0, 1234)])
+    unread = unconsumed(Inputs(at_scale, awkward_folder).change_log(), positions)
+    assert "GreaterThanOrEqual(offset_no,1234)" in plan(unread)

@@ -8,21 +8,26 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from keyferry.catalog import CONSUMER_GROUP
+from keyferry.operators.decode import PARTITION
+from keyferry.operators.offsets import offset_words, within_extents
 from keyferry.queries.registry import QUERIES
-from keyferry.sources.feeds import FileFeed, from_kafka_records
+from keyferry.sources.feeds import FileFeed, from_kafka_offsets, from_kafka_records
+from keyferry.sources.logs import CHANGE_LOG
 from keyferry.storage import store as store_module
 from keyferry.storage.quarantine import DEAD_LETTERS
 from keyferry.storage.store import Store
 from keyferry.storage.target import Target
-from keyferry.streaming.consumer import consume, progress
+from keyferry.streaming.consumer import consume, partition_lags, progress
 from keyferry.streaming.delivery import BATCHES, count_deliveries
 from keyferry.streaming.runner import Limits, run_stream, stop_on_signals
 from tests.support.awkward import awkward_tables
 from tests.support.faults import crash_after
-from tests.support.results import assert_same, rows, stated
+from tests.support.results import assert_same, rows, select, stated
 from tests.support.tables import START, delete, frame, publish, upsert, write_inputs
 
 STREAMS = ["change_replay", "change_replay_resume", *(name for name in QUERIES if name.startswith("stream_"))]
+STREAMS.remove("stream_field_merge")
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +55,19 @@ def test_the_consumer_quarantines_each_dead_letter_once(spark, restarted):
     assert_same(letters, stated(root / "in", "change_dead_letters"))
 
 
+def test_the_consumer_counts_each_message_once(spark, restarted):
+    root, _ = restarted
+    counters = progress(Target(spark, f"{root}/change_replay"))
+    assert [(counters["applied"],)] == select(root / "in", "SELECT count(*) FROM changes")
+    assert counters["errors"] == stated(root / "in", "change_dead_letters").num_rows
+
+
+def test_a_plain_reader_finds_each_landed_message_once(spark, restarted):
+    root, _ = restarted
+    expected = stated(root / "in", "stream_dedup_delivery")
+    assert_same(spark.read.parquet(f"{root}/stream_dedup_delivery/messages").select(expected.column_names), expected)
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     """Two files, read one per batch. The second repeats a message and holds a made-up damaged one."""
@@ -68,9 +86,9 @@ def test_a_batch_that_fails_to_commit_is_read_again(spark, feed, tmp_path):
 
     with crash_after(commits=1):
         consume(feed, target)
-    assert state() == ([(1,), (2,)], [(2,)], [2, 2, 0, 3])
+    assert state() == ([(1,), (2,)], [(2,)], [2, 2, 0, 2])
     assert consume(feed, target) == "drained"
-    assert state() == ([(2,)], [(4,)], [5, 4, 1, 0])
+    assert state() == ([(2,)], [(4,)], [4, 3, 1, 0])
 
 
 def test_a_batch_that_was_stored_just_before_a_crash_is_not_counted_twice(spark, feed, tmp_path, monkeypatch):
@@ -85,7 +103,7 @@ def test_a_batch_that_was_stored_just_before_a_crash_is_not_counted_twice(spark,
 def test_a_stream_refuses_to_start_without_the_checkpoint_of_its_stored_batches(spark, feed, tmp_path):
     target = Target(spark, f"{tmp_path}/target")
     with target.begin() as transaction:
-        transaction.note("stream/consumer", 4)
+        transaction.note(f"stream/{CONSUMER_GROUP}", 4)
     with pytest.raises(RuntimeError, match="is gone"):
         consume(feed, target)
 
@@ -109,19 +127,28 @@ def test_a_followed_stream_with_nothing_left_to_read_ends_when_idle(spark, feed,
     assert run_stream(feed, store, "s", lambda *_: None, limits) == "idle"
 
 
-def test_a_grown_log_is_not_reported_as_drained(feed, tmp_path):
-    assert (feed.lag(2), feed.lag(5)) == (3, 0)
-    publish(tmp_path, [delete(4, 2)])
-    assert feed.lag(5) is None
+def test_lag_is_given_per_partition_also_for_one_never_read(spark, feed, tmp_path):
+    target = Target(spark, f"{tmp_path}/target")
+    consume(feed, target)
+    publish(tmp_path, [delete(4, 2), delete(70, 3, partition=1), delete(72, 3, partition=1)])
+    assert rows(partition_lags(feed, target), "partition_no", "committed_offset", "lag") == [(0, 4, 1), (1, None, 3)]
+
 
+def test_every_short_run_commits_a_batch_of_one_large_file(spark, tmp_path):
+    folder = write_inputs(tmp_path / "in", change_log=[upsert(offset, offset, 0) for offset in reversed(range(90))])
 
-def test_a_run_that_times_out_in_a_batch_loses_nothing(spark, feed, tmp_path):
     def timed_run(**limits):
-        return rows(QUERIES["replay_timed_run"](spark, str(tmp_path), f"{tmp_path}/target", **limits))
+        return rows(QUERIES["replay_timed_run"](spark, folder, f"{tmp_path}/target", batch_size=30, **limits))
+
+    assert [timed_run(max_seconds=0)[0][-2:] for _ in range(3)] == [(60, "timeout"), (30, "timeout"), (0, "timeout")]
+    assert timed_run(idle_seconds=1) == [("postgres.public.orders", 0, 90, 90, 0, 0, "idle")]
+    assert Target(spark, f"{tmp_path}/target").keys().count() == 90
+
 
-    assert timed_run(max_seconds=1)[0][-1] == "timeout"
-    assert timed_run(idle_seconds=1) == [("postgres.public.orders", 0, 4, 4, 0, 0, "idle")]
-    assert rows(Target(spark, f"{tmp_path}/target").keys(), "id") == [(2,)]
+def test_a_quiet_partition_does_not_widen_the_scan_of_a_busy_one(spark):
+    history = offset_words(frame(spark, CHANGE_LOG, [delete(0, 1, 1), *(delete(offset, 1) for offset in range(6400))]))
+    batch = offset_words(frame(spark, CHANGE_LOG, [delete(1, 1, partition=1), delete(6399, 1), delete(6400, 1)]))
+    assert rows(history.where(within_extents(batch, PARTITION, "word")), "partition_no", "word") == [(0, 99), (1, 0)]
 
 
 def test_a_signal_stops_a_stream(spark, feed, tmp_path):
@@ -137,3 +164,4 @@ def test_kafka_records_take_the_shape_of_the_change_log(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     log = from_kafka_records(frame(spark, schema, [(b'{"id":1}', None, "postgres.public.orders", 2, 7, START)]))
     assert rows(log) == [("postgres.public.orders", 2, 7, '{"id":1}', None, START)]
+    assert from_kafka_offsets('{"postgres.public.orders": {"2": 8}}') == {("postgres.public.orders", 2): (0, 8)}

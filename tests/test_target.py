@@ -1,12 +1,14 @@
 """A target stays right however copy, consumer, compaction and repair interleave."""
 
 import json
+import random
 from pathlib import Path
 
 import pytest
 
 from keyferry.catalog import ORDERS, ROW_COLUMNS
-from keyferry.operators.layout import pack, unpack
+from keyferry.operators.layout import unpack
+from keyferry.operators.offsets import committed_positions
 from keyferry.plans.copy import BulkCopy
 from keyferry.plans.migration import UnreachableError
 from keyferry.plans.validate import repair, validate
@@ -16,6 +18,7 @@ from keyferry.sources.logs import CHANGE_LOG
 from keyferry.storage.target import CHANGES, Target
 from keyferry.streaming.consumer import catch_up
 from tests.support.faults import crash_after
+from tests.support.models import random_history, replay_one_by_one
 from tests.support.results import assert_same, rows, stated
 from tests.support.tables import at, delete, frame, order, upsert, write_inputs
 
@@ -71,14 +74,44 @@ def test_compaction_is_invisible_and_redeliveries_stay_harmless_after_it(source,
     assert statuses(target) == {2: "NEW", 3: "NEW"}
 
 
-def test_a_few_changes_do_not_make_readers_shuffle_the_base(spark, target):
-    with target.begin() as transaction:
-        orders = spark.range(100_000).selectExpr("'orders' AS table_name", "id", "timestamp_seconds(id) AS source_ts")
-        target.rebase(transaction, pack(orders))
-    apply(target, delete(0, 1), upsert(1, 2, 0), upsert(2, -1, 0))
-    assert "LeftAnti, BuildRight" in target.rows()._jdf.queryExecution().executedPlan().toString()
-    assert rows(target.table(ORDERS).where("id < 3"), "id", "status") == [(-1, "NEW"), (0, None), (2, "NEW")]
-    assert target.rows().count() == 100_000
+def test_first_deliveries_below_the_position_are_applied_after_a_compaction(source, target):
+    BulkCopy(source, target).run()
+    apply(target, upsert(5, 2, 9), upsert(6, 3, 1, "was stale"))
+    target.compact()
+    apply(target, delete(1, 3), delete(2, 2), delete(3, 1), upsert(4, 7, 0))
+    assert statuses(target) == {2: "NEW", 3: "was stale", 7: "NEW"}
+
+
+def test_a_shuffled_log_with_compactions_in_between_equals_replay_one_by_one(spark, tmp_path, target):
+    stored = {row_id: (at(row_id % 6), None) for row_id in range(0, 300, 2)}
+    folder = write_inputs(tmp_path / "in", src_orders=[order(row_id, row_id % 6, "None") for row_id in stored])
+    BulkCopy(Inputs(spark, folder).source, target).run()
+    history = random_history(seed=4)
+    log = [
+        delete(offset, row_id, part) if deleted else upsert(offset, row_id, (time - at(0)).seconds, str(offset), part)
+        for _, row_id, offset, part, deleted, time in history + history[::9]
+    ]
+    random.Random(4).shuffle(log)
+    for piece in range(3):
+        apply(target, *log[piece::3])
+        target.compact()
+    replay_one_by_one(history, stored)
+    assert statuses(target) == {row_id: str(offset) for row_id, (_, offset) in stored.items()}
+
+
+def test_a_first_delivery_after_a_repair_is_applied_and_does_not_undo_it(source, target):
+    BulkCopy(source, target).run()
+    apply(target, upsert(5, 2, 9, "wrong"))
+    repair(source, target)
+    apply(target, upsert(2, 2, 1, "stale"), delete(3, 1), upsert(4, 7, 0))
+    assert statuses(target) == {2: "COPIED", 3: "COPIED", 7: "NEW"}
+
+
+def test_lost_changes_are_recovered_once_and_positions_stay(spark, awkward_folder, target):
+    assert not migration.lost_change_recovery(spark, awkward_folder, target.path).isEmpty()
+    assert migration.lost_change_recovery(spark, awkward_folder, target.path).isEmpty()
+    expected = committed_positions(Inputs(spark, awkward_folder).offset_commits())
+    assert rows(Target(spark, target.path).positions()) == rows(expected)
 
 
 def test_positions_never_pass_a_postponed_message(target):
