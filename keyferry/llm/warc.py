@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keyferry.functions.expressions import first_label, named, record
 from keyferry.llm.frames import let
 from keyferry.operators.ordered import look_along, max_before
-from keyferry.storage.scratch import Workspace, written
+from keyferry.storage.scratch import written
 
 # Header fields that concern one connection only, and those that describe the payload as it is stored.
 HOP_BY_HOP = (
@@ -89,7 +89,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     The first two get the original's ``payload`` and the merged ``headers``; the first three its ``original_id``
     and ``original_at``. A full response has status 200 and is not truncated; of simultaneous ones the greatest
     record id counts. A repeated response counts once, a repeated revisit gives a row each. Other columns are
-    ignored. Only payloads that are needed are stored, and no URL's history has to fit into one task.
+    ignored. Records are read once and payloads shuffled once, and no URL's history has to fit into one task.
     """
     visits = records.select(
         *("record_id", "url", "fetched_at", "payload_digest", "header_lines", "payload"),
@@ -99,15 +99,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         *named(
             is_full="(record_type = 'response' AND status = 200 AND truncated IS NOT TRUE) IS TRUE",
             is_revisit="record_type = 'revisit' AND coalesce(endswith(profile, 'not-modified'), status = 304)",
-            fetch="struct(record_id, fetched_at, xxhash64(url, header_lines) AS content)",
+            row_no="monotonically_increasing_id()",
         ),
     )
-    with Workspace(records.sparkSession) as work:
-        heads = work.keep(visits.where("is_full OR is_revisit").drop("payload", "is_revisit"))
-        judged = written(_judged(heads))
-        needed = judged.where("usable IS NOT NULL").selectExpr("usable AS fetch").distinct()
-        originals = visits.where("is_full").join(needed, "fetch", "left_semi").dropDuplicates(["fetch"])
-        originals = written(originals.selectExpr("fetch AS usable", "header_lines AS stored_lines", "payload"))
+    visits = written(visits)
+    judged = written(_judged(visits.where("is_full OR is_revisit").drop("payload", "is_revisit")))
+    originals = visits.where("is_full").selectExpr("row_no AS usable", "header_lines AS stored_lines", "payload")
     headers = _merged(_headers(F.col("stored_lines")), _headers(F.col("header_lines")))
     resolved = judged.where("usable IS NOT NULL").join(originals, "usable").withColumn("headers", headers)
     return resolved.unionByName(judged.where("usable IS NULL"), allowMissingColumns=True).select(
@@ -124,9 +121,9 @@ def _field(lines: Column, name: str) -> Column:
 def _judged(heads: DataFrame) -> DataFrame:
     """The as-of join: responses and revisits lie on one time line per URL, revisits first within an instant."""
     placed = "canonical_url IS NOT NULL AND fetched_at IS NOT NULL"
-    offered = record("fetched_at", "fetch", "etag", "last_modified", "payload_digest")
+    offered = record("fetched_at", "record_id", "etag", "last_modified", "payload_digest", "row_no")
     latest = max_before(f"IF(is_full, {offered}, NULL)")
-    timeline = look_along(heads.where(placed), ["canonical_url"], ["fetched_at", "is_full", "fetch"], original=latest)
+    timeline = look_along(heads.where(placed), ["canonical_url"], ["fetched_at", "is_full", "row_no"], original=latest)
     revisits = timeline.unionByName(heads.where(f"NOT ({placed})"), allowMissingColumns=True).where("NOT is_full")
     same_version = "coalesce(etag = original.etag, last_modified = original.last_modified)"
     same_payload = "payload_digest = original.payload_digest"
@@ -139,9 +136,9 @@ def _judged(heads: DataFrame) -> DataFrame:
     return revisits.withColumn("outcome", F.expr(outcome)).select(
         *("record_id", "url", "canonical_url", "fetched_at", "header_lines", "outcome"),
         *named(
-            original_id="original.fetch.record_id",
+            original_id="original.record_id",
             original_at="original.fetched_at",
-            usable="IF(outcome IN ('validated', 'unvalidated'), original.fetch, NULL)",
+            usable="IF(outcome IN ('validated', 'unvalidated'), original.row_no, NULL)",
         ),
     )
 
