@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +29,19 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("keyferry").config(map=RECOMMENDED_SETTINGS)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        # If the value was in force already, it may be that of an overlapping block, which will put it back.
+        if before != value:
+            spark.conf.set(name, before)
+
+
 def overlapped(spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = 8) -> Iterator[Result]:
     """Yield the results of ``jobs`` in order while later ones already run, so the cluster never idles.
 

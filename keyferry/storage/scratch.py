@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyferry.session import setting
+
 _SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -71,11 +73,6 @@ def _folder_until_exit() -> TemporaryDirectory:
 
 
 def _written_to(path: str, frame: DataFrame, *partition_by: str) -> DataFrame:
-    spark = frame.sparkSession
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(frame.sparkSession, _SHUFFLE_CLEANUP, "true"):
         frame.write.partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyferry.session import setting
 from keyferry.sources.feeds import Feed
 from keyferry.storage.store import Store, Transaction
 
@@ -105,7 +106,10 @@ class _Run:
             return reason
         trigger = {"processingTime": _POLL_INTERVAL} if self.limits.follow else {"availableNow": True}
         writer = self.feed.stream().writeStream.foreachBatch(self._take).option("checkpointLocation", checkpoint)
-        self._query = writer.trigger(**trigger).start()
+        # A run stopped while Spark logs its first intake leaves a temporary file, and Spark would then refuse the
+        # folder for fear of stale state. These streams keep no state there.
+        with setting(self.store.spark, "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart", "false"):
+            self._query = writer.trigger(**trigger).start()
         try:
             return self._watch(self._query)
         finally:

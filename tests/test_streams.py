@@ -108,6 +108,13 @@ def test_a_stream_refuses_to_start_without_the_checkpoint_of_its_stored_batches(
         consume(feed, target)
 
 
+def test_a_run_stopped_while_its_first_intake_was_logged_can_be_restarted(spark, feed, tmp_path):
+    offsets = tmp_path / "s/streams/s/offsets"
+    offsets.mkdir(parents=True)
+    (offsets / ".0.interrupted.tmp").write_text("v1")
+    assert run_stream(feed, Store(spark, f"{tmp_path}/s"), "s", lambda *_: None) == "drained"
+
+
 def test_a_followed_stream_reads_what_arrives_and_ends_when_idle(spark, feed, tmp_path):
     sizes = []
 
