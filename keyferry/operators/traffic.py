@@ -9,7 +9,6 @@ from keyferry.operators.decode import LOG_ORDER, MESSAGE, OPS, SUBSCRIBED, chang
 from keyferry.operators.layout import per_table, with_total
 from keyferry.operators.ordered import look_along, sum_before
 from keyferry.operators.sketches import quantiles_per_table
-from keyferry.storage.scratch import computed_once
 
 OP_COUNTS = {name: f"count_if(op = '{op}')" for name, op in OPS.items()} | {"unusable": "count_if(op IS NULL)"}
 

@@ -63,7 +63,10 @@ def run_stream(
     first if there is anything to read, so it overruns a limit by one batch at most. An error in ``write`` ends
     the run and is raised; that batch leaves no trace and is read again by the next run.
     """
-    reason = _Run(feed, store, name, write, limits, after_commit).until_ended()
+    # A run stopped while Spark logs its first intake leaves a temporary file, and Spark would then refuse the
+    # folder for fear of stale state. These streams keep no state there.
+    with setting(store.spark, "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart", "false"):
+        reason = _Run(feed, store, name, write, limits, after_commit).until_ended()
     logger.info("stream %s ended: %s", name, reason)
     return reason
 
@@ -106,10 +109,7 @@ class _Run:
             return reason
         trigger = {"processingTime": _POLL_INTERVAL} if self.limits.follow else {"availableNow": True}
         writer = self.feed.stream().writeStream.foreachBatch(self._take).option("checkpointLocation", checkpoint)
-        # A run stopped while Spark logs its first intake leaves a temporary file, and Spark would then refuse the
-        # folder for fear of stale state. These streams keep no state there.
-        with setting(self.store.spark, "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart", "false"):
-            self._query = writer.trigger(**trigger).start()
+        self._query = writer.trigger(**trigger).start()
         try:
             return self._watch(self._query)
         finally:
