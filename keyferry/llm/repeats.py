@@ -14,7 +14,7 @@ narrowed in ways that lose nothing:
 Texts, phrases and edge windows are identified by hashes of 128, 63 and 96 bits.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -46,17 +46,19 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     documents. Null, empty and short texts have no spans. Repeated rows repeat each other, so they are covered
     whole. No other column is read. A task needs memory in proportion to its longest text.
     """
-    if min_bytes < 3 * _CUT_BYTES:
-        raise ValueError(f"min_bytes must be at least {3 * _CUT_BYTES}")
-    long_enough = docs.select(text_bytes().alias("text")).where(F.length("text") >= min_bytes)
-    with Workspace(docs.sparkSession) as work:
-        texts = work.keep(_fingerprinted(long_enough, min_bytes))
-        regions = work.keep(_regions(distinct_texts(long_enough, _shared_ranges(work, texts)), min_bytes))
-        candidates = work.keep(_candidates(regions, longest_matches(work, regions, _DEPTH), min_bytes))
-        found = _covered(regions, candidates, _unique_windows(work, regions, candidates, min_bytes), min_bytes)
-        copied = texts.where("copies > 1").selectExpr("digest", "array(struct(0 AS start, size AS end)) AS whole")
-        spans = written(found.join(copied, "digest", "full").selectExpr("digest", "coalesce(whole, spans) AS spans"))
-    return with_facts(docs, text_digest(), spans).withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
+    return _with_spans(docs, F.octet_length("text") >= min_bytes, min_bytes, lambda work, regions, spans: spans)
+
+
+def with_repeated_passages(docs: DataFrame, min_words: int = 51, min_bytes: int = 400) -> DataFrame:
+    """Like ``with_repeated_spans``, but a shorter passage is found too if it has ``min_words`` words.
+
+    The windows are as short as so many words can be. One of their spans is listed, whole, if ``min_words`` words
+    in a row of it also stand elsewhere, or if it has ``min_bytes``, which serves scripts without blanks. Words
+    are what ASCII white space separates; the part of a word at the edge of a span counts as one.
+    """
+    wordy = F.col("text").rlike(rf"^\s*+(?:\S++\s++){{{min_words - 1}}}\S")
+    window, choose = min(2 * min_words - 1, min_bytes), partial(_passages, min_words=min_words, min_bytes=min_bytes)
+    return _with_spans(docs, (F.octet_length("text") >= min_bytes) | wordy, window, choose)
 
 
 def kept_bytes() -> Column:
@@ -81,6 +83,24 @@ def kept_text() -> Column:
     return F.when(F.size("spans") > 0, _outside(F.transform("spans", widened))).otherwise(F.col("text"))
 
 
+def _with_spans(
+    docs: DataFrame, is_long: Column, window: int, choose: Callable[[Workspace, DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Add the spans of the texts that are long enough: all of a copied text, else those that ``choose`` leaves."""
+    if window < 3 * _CUT_BYTES:
+        raise ValueError(f"a repeat must have at least {3 * _CUT_BYTES} bytes")
+    long_enough = docs.where(is_long).select(text_bytes().alias("text"))
+    with Workspace(docs.sparkSession) as work:
+        texts = work.keep(_fingerprinted(long_enough, window))
+        regions = work.keep(_regions(distinct_texts(long_enough, _shared_ranges(work, texts)), window))
+        candidates = work.keep(_candidates(regions, longest_matches(work, regions, _DEPTH), window))
+        covered = _covered(regions, candidates, _unique_windows(work, regions, candidates, window), window)
+        found = choose(work, regions, covered).groupBy("digest").agg(F.expr("sort_array(collect_list(span)) AS spans"))
+        copied = texts.where("copies > 1").selectExpr("digest", "array(struct(0 AS start, size AS end)) AS whole")
+        spans = written(found.join(copied, "digest", "full").selectExpr("digest", "coalesce(whole, spans) AS spans"))
+    return with_facts(docs, text_digest(), spans).withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
+
+
 def _outside(spans: Column) -> Column:
     data = text_bytes()
     starts, ends = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.length(data))
@@ -127,7 +147,7 @@ def _shared_ranges(work: Workspace, texts: DataFrame) -> DataFrame:
     marks = texts.select("digest", F.inline("marks"))
     shared = work.keep(marks.groupBy("mark").agg(F.sum("places").alias("places")).where("places > 1").select("mark"))
     ranges = F.sort_array(F.collect_list(F.struct("start", "end")))
-    return marks.join(shared, "mark", "left_semi").groupBy("digest").agg(ranges.alias("ranges"))
+    return work.keep(marks.join(shared, "mark", "left_semi").groupBy("digest").agg(ranges.alias("ranges")))
 
 
 def _regions(texts: DataFrame, window: int) -> DataFrame:
@@ -207,14 +227,12 @@ def _unique_windows(work: Workspace, regions: DataFrame, candidates: DataFrame,
     windows = pieces.selectExpr("*", "explode(sequence(first, last)) AS start").selectExpr(
         "string_id", "start", f"substring(piece, start - first + 1, {window}) AS bytes"
     )
-    counted = windows.groupBy(F.xxhash64("bytes"), F.hash("bytes")).agg(
-        F.count("*").alias("places"), F.min("string_id").alias("string_id"), F.min("start").alias("start")
-    )
-    return counted.where("places = 1").groupBy("string_id").agg(F.collect_list("start").alias("unique"))
+    unique = _occurring_once(windows, F.xxhash64("bytes"), F.hash("bytes"))
+    return unique.groupBy("string_id").agg(F.collect_list("start").alias("unique"))
 
 
 def _covered(regions: DataFrame, candidates: DataFrame, unique: DataFrame, window: int) -> DataFrame:
-    """Per text, the spans of the candidate windows that are not unique."""
+    """A row for each span of the candidate windows that are not unique."""
 
     @F.arrow_udf(_SPANS)
     def covered_spans(origins: pa.Array, ranges: pa.Array, unique_starts: pa.Array) -> pa.Array:
@@ -231,5 +249,30 @@ def _covered(regions: DataFrame, candidates: DataFrame, unique: DataFrame, windo
 
     ranges = candidates.groupBy("string_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     found = regions.select("string_id", "digest", "start").join(ranges, "string_id").join(unique, "string_id", "left")
-    spans = found.select("digest", F.explode(covered_spans("start", "ranges", "unique")).alias("span"))
-    return spans.groupBy("digest").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    return found.select("string_id", "digest", F.explode(covered_spans("start", "ranges", "unique")).alias("span"))
+
+
+def _passages(work: Workspace, regions: DataFrame, spans: DataFrame, min_words: int, min_bytes: int) -> DataFrame:
+    """The spans that are long, or of whose runs of ``min_words`` words not all are unique.
+
+    That spares short repeats, such as common lines, that merely happen to stand side by side.
+    """
+    piece = "string(substring(text, span.start - start + 1, span.end - span.start))"
+    worded = spans.join(regions.select("string_id", "start", "text"), "string_id").selectExpr(
+        "string_id", "digest", "span", "span.start", rf"regexp_extract_all({piece}, r'\S+', 0) AS words"
+    )
+    worded = work.keep(worded.where(f"span.end - start >= {min_bytes} OR size(words) >= {min_words}"))
+    n_runs = f"size(words) - {min_words - 1}"
+    run = f"explode(transform(sequence(1, {n_runs}), at -> xxhash64(slice(words, at, {min_words})))) AS run"
+    runs = worded.where(f"{n_runs} > 0").selectExpr("string_id", "start", run)
+    unique = _occurring_once(runs, F.col("run")).groupBy("string_id", "start").count()
+    judged = worded.selectExpr("* EXCEPT (words)", f"{n_runs} AS runs").join(unique, ["string_id", "start"], "left")
+    return judged.where(f"span.end - start >= {min_bytes} OR coalesce(count, 0) < runs")
+
+
+def _occurring_once(places: DataFrame, *content: Column) -> DataFrame:
+    """The ``string_id`` and ``start`` of the places whose content no other has. Common content shrinks in each task."""
+    counted = places.groupBy(*content).agg(
+        F.count("*").alias("places"), F.min("string_id").alias("string_id"), F.min("start").alias("start")
+    )
+    return counted.where("places = 1")
