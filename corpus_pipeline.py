@@ -12,7 +12,7 @@ from keyferry.llm.jaccard import with_jaccard_components
 from keyferry.llm.packing import pack_documents, pieces_of
 from keyferry.llm.quality import fit_quality, quality_score
 from keyferry.llm.queries import END_OF_DOCUMENT, MIN_QUALITY, TOKENIZER, read_table
-from keyferry.llm.repeats import kept_text, with_repeated_spans
+from keyferry.llm.repeats import kept_text, with_repeated_passages
 from keyferry.llm.tokens import tokenizer_file
 from keyferry.operators.ordered import first_per_group
 from keyferry.storage.scratch import written
@@ -35,11 +35,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 400 bytes that occurs twice, and drop the documents of which that leaves nothing.
+    """Cut every repeated passage of over 50 words or of 400 bytes, and drop the documents that this empties.
 
     ``n_chars`` follows the new text. Documents without such a passage, null and empty ones too, stay as they are.
     """
-    marked = with_repeated_spans(_boxed(docs))
+    marked = with_repeated_passages(_boxed(docs))
     cut = marked.select("row", F.expr("size(spans) > 0 AS changed"), kept_text().alias("text"))
     changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
