@@ -59,3 +59,11 @@ def test_cutting_updates_the_length_and_drops_what_is_emptied(spark):
     passage = prose(random.Random(3), 100)
     docs = documents(spark, [f"é{passage}", f"{passage}\n"]).selectExpr("*", "bigint(length(text)) AS n_chars")
     assert rows(corpus_pipeline.cut_repeated_passages(spark, docs, "")) == [(0, "é", 1)]
+
+
+def test_a_passage_of_51_short_words_is_cut_and_one_of_50_stays(spark):
+    rng = random.Random(4)
+    over, under = (" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=count)) for count in (51, 50))
+    texts = [f"1 {over} 2", f"3 {over} 4", f"5 {under} 6", f"7 {under} 8"]
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), "")
+    assert rows(cut) == [(0, "12"), (1, "34"), (2, texts[2]), (3, texts[3])]
