@@ -56,7 +56,7 @@ def with_repeated_passages(docs: DataFrame, min_words: int = 51, min_bytes: int
     in a row of it also stand elsewhere, or if it has ``min_bytes``, which serves scripts without blanks. Words
     are what ASCII white space separates; the part of a word at the edge of a span counts as one.
     """
-    wordy = F.col("text").rlike(rf"^\s*+(?:\S++\s++){{{min_words - 1}}}\S")
+    wordy = F.col("text").cast("string").rlike(rf"^\s*+(?:\S++\s++){{{min_words - 1}}}\S")
     window, choose = min(2 * min_words - 1, min_bytes), partial(_passages, min_words=min_words, min_bytes=min_bytes)
     return _with_spans(docs, (F.octet_length("text") >= min_bytes) | wordy, window, choose)
 
@@ -86,17 +86,19 @@ def kept_text() -> Column:
 def _with_spans(
     docs: DataFrame, is_long: Column, window: int, choose: Callable[[Workspace, DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
-    """Add the spans of the texts that are long enough: all of a copied text, else those that ``choose`` leaves."""
+    """Add all of a copied text as its span, and for the others the spans that ``choose`` leaves.
+
+    ``is_long`` says whether ``text`` has room for a repeat that counts. Texts and regions without are not sorted.
+    """
     if window < 3 * _CUT_BYTES:
         raise ValueError(f"a repeat must have at least {3 * _CUT_BYTES} bytes")
     long_enough = docs.where(is_long).select(text_bytes().alias("text"))
     with Workspace(docs.sparkSession) as work:
-        texts = work.keep(_fingerprinted(long_enough, window))
-        regions = work.keep(_regions(distinct_texts(long_enough, _shared_ranges(work, texts)), window))
+        copied, ranges = _screened(work, long_enough, window)
+        regions = work.keep(_regions(distinct_texts(long_enough, ranges), window).where(is_long))
         candidates = work.keep(_candidates(regions, longest_matches(work, regions, _DEPTH), window))
         covered = _covered(regions, candidates, _unique_windows(work, regions, candidates, window), window)
         found = choose(work, regions, covered).groupBy("digest").agg(F.expr("sort_array(collect_list(span)) AS spans"))
-        copied = texts.where("copies > 1").selectExpr("digest", "array(struct(0 AS start, size AS end)) AS whole")
         spans = written(found.join(copied, "digest", "full").selectExpr("digest", "coalesce(whole, spans) AS spans"))
     return with_facts(docs, text_digest(), spans).withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 
@@ -108,6 +110,14 @@ def _outside(spans: Column) -> Column:
     return F.array_join(pieces, "")
 
 
+def _screened(work: Workspace, docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """The texts that have copies, and the ranges that may repeat. The fingerprints' disk is given back."""
+    with Workspace(work.spark) as screening:
+        texts = screening.keep(_fingerprinted(docs, window))
+        copied = texts.where("copies > 1").selectExpr("digest", "array(struct(0 AS start, size AS end)) AS whole")
+        return work.keep(copied), work.keep(_shared_ranges(screening, texts))
+
+
 def _fingerprinted(docs: DataFrame, window: int) -> DataFrame:
     """Each distinct text's number of copies and its fingerprints."""
     returns = "array<struct<mark: bigint, start: int, end: int, places: int>>"
@@ -147,7 +157,7 @@ def _shared_ranges(work: Workspace, texts: DataFrame) -> DataFrame:
     marks = texts.select("digest", F.inline("marks"))
     shared = work.keep(marks.groupBy("mark").agg(F.sum("places").alias("places")).where("places > 1").select("mark"))
     ranges = F.sort_array(F.collect_list(F.struct("start", "end")))
-    return work.keep(marks.join(shared, "mark", "left_semi").groupBy("digest").agg(ranges.alias("ranges")))
+    return marks.join(shared, "mark", "left_semi").groupBy("digest").agg(ranges.alias("ranges"))
 
 
 def _regions(texts: DataFrame, window: int) -> DataFrame:

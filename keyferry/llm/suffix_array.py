@@ -54,11 +54,12 @@ def _ranks(work: Workspace, strings: DataFrame, stride: int, depth: int) -> Data
 
 
 def _comparable(work: Workspace, strings: DataFrame, stride: int, depth: int, *more: str) -> DataFrame:
-    """One row per suffix with all that comparing it takes."""
-    ranks = _sample_ranks(work, strings, stride, depth)
-    ranks = ranks.groupBy("string_id", F.expr(f"pos % {stride} AS first")).agg(_in_order("rank").alias("ranks"))
+    """One row per suffix with all that comparing it takes. The disk of the deeper levels is given back."""
+    with Workspace(work.spark) as deeper:
+        ranks = _sample_ranks(deeper, strings, stride, depth)
+        ranks = ranks.groupBy("string_id", F.expr(f"pos % {stride} AS first")).agg(_in_order("rank").alias("ranks"))
+        ranked = work.keep(strings.join(ranks, ["string_id", "first"], "left"))
     rank_at = "IF((at + {0}) % 3 = 0, -1, coalesce(get(ranks, int(at + {0} - (at + {0}) DIV 3 - 1)), -1)) AS rank{0}"
-    ranked = work.keep(strings.join(ranks, ["string_id", "first"], "left"))
     return _suffixes(ranked, stride, 2, *map(rank_at.format, range(3)), *more)
 
 
