@@ -9,6 +9,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -27,7 +28,7 @@ from keyferry.sources.database import DatabaseSource
 from keyferry.sources.feeds import ChangeFeed, FileFeed, KafkaFeed
 from keyferry.sources.inputs import EXPORT_TIME_SETTING
 from keyferry.sources.tables import ParquetSource, Source, recorded_export_time
-from keyferry.storage.target import FIELD_CHANGES, FieldTarget, Target
+from keyferry.storage.target import FIELD_CHANGES, LOG_ORDER_NOTE, FieldTarget, LogOrderTarget, Target
 from keyferry.streaming.consumer import consume, progress
 from keyferry.streaming.runner import Limits, stop_on_signals
 
@@ -130,10 +131,12 @@ def _source(spark: SparkSession, options: Options) -> Source:
 
 def _target(spark: SparkSession, options: Options) -> Target:
     """A target keeps the way of merging that its consumer began with."""
-    target, asked = Target(spark, options.target), getattr(options, "merge_fields", False)
-    if asked and progress(target).get("applied") and not target.folders(FIELD_CHANGES):
-        raise SystemExit(f"{options.target} has been merging whole rows, so --merge-fields needs a new target")
-    return FieldTarget(spark, options.target) if asked or target.folders(FIELD_CHANGES) else target
+    target, asked = Target(spark, options.target), getattr(options, "merging", None)
+    begun = FieldTarget if target.folders(FIELD_CHANGES) else Target
+    begun = LogOrderTarget if target.notes.get(LOG_ORDER_NOTE) else begun
+    if asked not in (None, begun) and progress(target).get("applied"):
+        raise SystemExit(f"{options.target} has been merging in another way, so this one needs a new target")
+    return (asked or begun)(spark, options.target)
 
 
 def _bulk_copy(spark: SparkSession, options: Options) -> BulkCopy:
@@ -164,7 +167,9 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--kafka", metavar="SERVERS", help="the bootstrap servers of a Kafka cluster")
     feed.add_argument("--batch-size", type=int, metavar="MESSAGES", help="about how many to commit at a time")
     feed.add_argument("--group", default=CONSUMER_GROUP, help="the consumer group; a new one reads from the start")
-    feed.add_argument("--merge-fields", action="store_true", help="let an upsert set only the fields that it holds")
+    merging = partial(feed.add_mutually_exclusive_group().add_argument, action="store_const", dest="merging")
+    merging("--merge-fields", const=FieldTarget, help="let an upsert set only the fields that it holds")
+    merging("--log-order", const=LogOrderTarget, help="let a row's last change decide, whatever its clock")
     copy.add_argument("--run", type=int, default=1, help="a new number disregards the checkpoints of earlier runs")
     copy.add_argument("--chunk-width", type=int, default=CHUNK_WIDTH, help="ids per recorded chunk")
     copy.add_argument("--workers", type=int, default=COPY_WORKERS, help="database connections, or waves at a time")

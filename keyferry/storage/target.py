@@ -14,9 +14,10 @@ from keyferry.operators.documents import read_documents
 from keyferry.operators.history import merge_fields, with_extra_fields, with_outcomes
 from keyferry.operators.layout import pack, union_all, unpack
 from keyferry.operators.offsets import within_extents
-from keyferry.operators.replay import POSITION, REPLAY_COLUMNS, contenders, overlay, resolve
+from keyferry.operators.replay import POSITION, REPLAY_COLUMNS, contenders, overlay, replay_by_position, resolve
 from keyferry.storage.store import Dataset, Store, Transaction
 
+LOG_ORDER_NOTE = "in_log_order"
 _COMPACTED_NOTE = "compacted_version"
 _POSITION_SCHEMA = "topic string, partition_no bigint, committed_offset bigint"
 _CHANGE_SCHEMA = f"{ROW_SCHEMA}, source_ts timestamp, deleted boolean, offset_no bigint, partition_no bigint"
@@ -164,6 +165,20 @@ class Target(Store):
         return f"{MIN_LONG + self.version}L AS offset_no"
 
 
+class LogOrderTarget(Target):
+    """A target in which each row's last change decides, for a source whose row clocks cannot be trusted.
+
+    The last change is always among the contenders, so it stores and compacts like any other target.
+    """
+
+    def apply(self, transaction: Transaction, changes: DataFrame) -> None:
+        transaction.note(LOG_ORDER_NOTE, True)
+        super().apply(transaction, changes)
+
+    def rows(self, table: Table | None = None, ids: str = "true") -> DataFrame:
+        return replay_by_position(self.base(table).where(ids), self.changes(table).where(ids))
+
+
 class FieldTarget(Target):
     """A target that merges like a document store: an upsert sets only the fields it holds, undeclared ones too.
 

@@ -2,9 +2,12 @@
 
 import pytest
 
+from keyferry.catalog import ORDERS
 from keyferry.cli import main
 from keyferry.queries.registry import QUERIES
-from tests.support.tables import delete, publish, write_inputs
+from keyferry.storage.target import LogOrderTarget
+from tests.support.results import rows
+from tests.support.tables import delete, order, publish, upsert, write_inputs
 
 
 def test_a_rehearsal(spark, tmp_path, capsys):
@@ -56,3 +59,18 @@ def test_help_lists_every_query(capsys):
 def test_an_export_without_a_recorded_time_is_refused(spark, empty_folder, tmp_path):
     with pytest.raises(SystemExit, match="--exported-at"):
         main(["copy", f"--source={empty_folder}", f"--target={tmp_path}"], spark)
+
+
+def test_a_target_in_log_order_stays_so_through_compaction_and_late_changes(spark, tmp_path):
+    folder = write_inputs(tmp_path, src_orders=[order(1, 5), order(2, 5), order(3, 5)], change_log=None)
+    target, log = f"--target={tmp_path}/target", f"--log={tmp_path}/change_log.parquet"
+    main(["copy", f"--source={folder}", "--exported-at=2030-01-01T00:00Z", target], spark)
+    publish(folder, [upsert(0, 1, 9, "newest"), upsert(2, 1, 1, "last")])
+    main(["replay", log, target, "--log-order"], spark)
+    main(["compact", target], spark)
+    publish(folder, [upsert(1, 1, 20, "late"), upsert(3, 2, 1, "stale")])
+    main(["replay", log, target], spark)
+    orders = LogOrderTarget(spark, f"{tmp_path}/target").table(ORDERS)
+    assert rows(orders, "id", "status") == [(1, "last"), (2, "stale"), (3, "COPIED")]
+    with pytest.raises(SystemExit, match="another way"):
+        main(["replay", log, target, "--merge-fields"], spark)
