@@ -13,6 +13,7 @@ from keyferry.functions.expressions import named
 from keyferry.operators.decode import PARTITION, SUBSCRIBED
 from keyferry.sources.logs import CHANGE_LOG
 from keyferry.storage.files import Files
+from keyferry.storage.scratch import written
 
 # Default batch sizes, per core of the cluster: large enough that a batch's fixed cost does not matter.
 BATCH_BYTES_PER_CORE = 64 << 20
@@ -25,6 +26,9 @@ Extents = dict[tuple[str, int], tuple[int, int]]
 class Feed(ABC):
     """A replayable stream, from its earliest row."""
 
+    # Whether the stream aggregates in Spark's state store, and so yields the groups that a trigger has updated.
+    stateful = False
+
     @abstractmethod
     def stream(self) -> DataFrame:
         """The streaming DataFrame. Fails if the feed cannot be found."""
@@ -120,6 +124,17 @@ class KafkaFeed(ChangeFeed):
         return self._extents
 
 
+def cut_at_rest(deliveries: DataFrame, batch_size: int | None = None) -> list[DataFrame]:
+    """``deliveries`` as one or more batches of about ``batch_size``, low offsets first. Several are staged at once."""
+    batch_size = batch_size or BATCH_MESSAGES_PER_CORE * deliveries.sparkSession.sparkContext.defaultParallelism
+    batches = math.ceil(deliveries.count() / batch_size)
+    if batches <= 1:
+        return [deliveries]
+    dealt = deliveries.repartitionByRange(batches, "offset_no", *PARTITION)
+    staged = written(dealt.selectExpr("*", "spark_partition_id() AS batch"), "batch")
+    return [staged.where(f"batch = {number}").drop("batch") for number in range(batches)]
+
+
 def from_kafka_offsets(offsets: str) -> Extents:
     """The JSON offsets of a progress report, taking each partition to begin at 0."""
     ends = {topic: partitions for topic, partitions in json.loads(offsets).items() if topic in TOPICS}

@@ -39,9 +39,9 @@ def computed_once(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def written(frame: DataFrame) -> DataFrame:
+def written(frame: DataFrame, *partition_by: str) -> DataFrame:
     """``frame`` as Parquet in the shared folder. Unlike a checkpoint, it is compact and read column by column."""
-    return _written_to(scratch_folder(frame.sparkSession), frame)
+    return _written_to(scratch_folder(frame.sparkSession), frame, *partition_by)
 
 
 class Workspace:

@@ -15,7 +15,7 @@ from keyferry.operators.decode import CONTENT, MESSAGE, PARTITION, SUBSCRIBED, d
 from keyferry.operators.layout import union_all
 from keyferry.operators.offsets import offset_words, unconsumed
 from keyferry.session import side_by_side
-from keyferry.sources.feeds import ChangeFeed, Extents
+from keyferry.sources.feeds import ChangeFeed, Extents, cut_at_rest
 from keyferry.storage.quarantine import DEAD_LETTERS
 from keyferry.storage.store import Transaction
 from keyferry.storage.target import FLOOR, POSITIONS, Target
@@ -60,13 +60,23 @@ def consume(feed: ChangeFeed, target: Target, limits: Limits = UNTIL_DRAINED, gr
     return run_stream(feed, target, group, write, limits)
 
 
-def catch_up(log: DataFrame, target: Target, before: datetime | None = None) -> None:
-    """Apply a log at rest in one step, or only the messages published ``before`` an instant."""
+def catch_up(log: DataFrame, target: Target, before: datetime | None = None, batch_size: int | None = None) -> None:
+    """Apply a log at rest, or only the messages published ``before`` an instant, about ``batch_size`` to a commit.
+
+    The positions move with the last commit. After a crash, the messages of the earlier ones are not decoded again.
+    """
     due = f"msg_ts < {instant(before)}" if before else "true"
+    target.refresh()
+    unread = _unread(log, target)
+    *earlier, last = cut_at_rest(unread.where(due), batch_size)
+    for batch in earlier:
+        with target.begin() as transaction:
+            _apply(batch, target, transaction)
+        for dataset in transaction.datasets:
+            target.consolidate(dataset)
     with target.begin() as transaction:
-        unread = _unread(log, target)
         advance = partial(_advance, unread, target, transaction, {}, due)
-        side_by_side(target.spark, [partial(_apply, unread.where(due), target, transaction), advance])
+        side_by_side(target.spark, [partial(_apply, last, target, transaction), advance])
 
 
 def progress(target: Target) -> dict[str, Any]:

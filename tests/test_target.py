@@ -163,3 +163,13 @@ def test_a_migration_names_all_missing_inputs_before_it_starts(spark, tmp_path,
     with pytest.raises(UnreachableError, match=r"(?s)table payments.*change feed"):
         migration.migration_run(spark, folder, target.path)
     assert Target(spark, target.path).version == 0
+
+
+def test_a_long_catch_up_keeps_what_it_committed_before_a_crash(target):
+    log = frame(target.spark, CHANGE_LOG, [upsert(offset, offset, 0) for offset in reversed(range(30))])
+    with crash_after(commits=1):
+        catch_up(log, target, batch_size=10)
+    assert (sorted(statuses(target)), rows(target.positions())) == (list(range(10)), [])
+    catch_up(log, target, batch_size=10)
+    assert sorted(statuses(target)) == list(range(30))
+    assert (target.read(CHANGES).count(), rows(target.positions(), "committed_offset")) == (30, [(30,)])
