@@ -23,6 +23,9 @@ from keyferry.storage.scratch import computed_once
 
 POSITION = record(*LOG_ORDER)
 GUARD_COLUMNS = ["deleted", "source_ts"]
+GUARD_SCHEMA = (
+    "table_name string, id bigint, offset_no bigint, partition_no bigint, deleted boolean, source_ts timestamp"
+)
 REPLAY_COLUMNS = [*SLOTS, *GUARD_COLUMNS]
 
 _LATEST_FIRST = [f"{column} DESC" for column in LOG_ORDER]

@@ -13,7 +13,7 @@ from keyferry.sources.inputs import Inputs
 from keyferry.storage.scratch import scratch_folder
 from keyferry.storage.store import Store
 from keyferry.storage.target import FieldTarget, Target
-from keyferry.streaming import delivery, lag, monitors
+from keyferry.streaming import delivery, key_state, lag, monitors
 from keyferry.streaming.consumer import consume, partition_lags
 from keyferry.streaming.runner import Limits, stop_on_signals
 
@@ -92,7 +92,7 @@ def stream_consumer_counters(spark: SparkSession, folder: str, output: str | Non
 
 def stream_key_state(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each row's replay state: live or deleted, its guard time and its log positions."""
-    return monitors.track_key_states(*_open(spark, folder, output))
+    return key_state.track_key_states(*_open(spark, folder, output))
 
 
 def stream_late_changes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

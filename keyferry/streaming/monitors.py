@@ -1,4 +1,4 @@
-"""Streams that watch the replay: each row's state, the changes that come too late, and the marker order.
+"""Streams that watch the replay: the changes that come too late, and the marker order.
 
 Their results depend on log order, not on arrival order, so a batch can revise what earlier ones concluded.
 """
@@ -7,17 +7,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from keyferry.catalog import BY_KEY, IS_MARKER, KEY, MARKER_ID, ORDERS, SLOT_OF
+from keyferry.catalog import BY_KEY, IS_MARKER, MARKER_ID, ORDERS, SLOT_OF
 from keyferry.functions.bitsets import bit_of, word_of
 from keyferry.functions.expressions import named, record, seconds_between, window_start
 from keyferry.operators.decode import LOG_ORDER, changes, delivered_changes
 from keyferry.operators.history import late_changes
-from keyferry.operators.ordered import first_per_group
-from keyferry.operators.replay import GUARD_COLUMNS, contenders, key_states, resolve
+from keyferry.operators.replay import GUARD_COLUMNS, GUARD_SCHEMA, contenders, resolve
 from keyferry.operators.skew import lookup
 from keyferry.session import side_by_side
 from keyferry.sources.feeds import Feed
-from keyferry.storage.scratch import computed_once
 from keyferry.storage.store import Dataset, Store, Transaction
 from keyferry.streaming.runner import UNTIL_DRAINED, Limits, run_stream
 
@@ -35,18 +33,8 @@ def _merge_beats(beats: DataFrame) -> DataFrame:
     return beats.groupBy(*_BEAT_GROUP).agg(*named(bits="bit_or(bits)", newest="max(newest)", delay="max(delay)"))
 
 
-_GUARD_SCHEMA = (
-    "table_name string, id bigint, offset_no bigint, partition_no bigint, deleted boolean, source_ts timestamp"
-)
-STATE_GUARDS = Dataset("key_state_guards", _GUARD_SCHEMA, fold=contenders)
-KEY_STATES = Dataset(
-    "key_states",
-    "table_name string, id bigint, live boolean, source_ts timestamp, winner_offset bigint,"
-    " last_delete_offset bigint, last_offset bigint, batch_no bigint",
-    fold=lambda states: first_per_group(states, BY_KEY, ["batch_no DESC"]),
-)
-AUDIT_GUARDS = Dataset("late_change_guards", _GUARD_SCHEMA, fold=lambda guards: contenders(guards, _BLOCK_START))
-AUDIT_TRAIL = Dataset("late_change_trail", f"{_GUARD_SCHEMA}, op string", fold=lambda trail: trail.distinct())
+AUDIT_GUARDS = Dataset("late_change_guards", GUARD_SCHEMA, fold=lambda guards: contenders(guards, _BLOCK_START))
+AUDIT_TRAIL = Dataset("late_change_trail", f"{GUARD_SCHEMA}, op string", fold=lambda trail: trail.distinct())
 # A finding has weight 1; one that a later arrival disproves is cancelled by a copy with weight -1.
 LATE_CHANGES = Dataset(
     "late_changes",
@@ -62,20 +50,6 @@ MARKER_BEATS = Dataset(
 )
 
 
-def track_key_states(feed: Feed, store: Store, limits: Limits = UNTIL_DRAINED) -> DataFrame:
-    """Emit the new replay state of each row that a batch changes. Returns every row's latest state."""
-
-    def write(batch: DataFrame, transaction: Transaction, batch_no: int) -> None:
-        guards = transaction.append(STATE_GUARDS, contenders(computed_once(delivered_changes(batch, GUARD_COLUMNS))))
-        if store.folders(STATE_GUARDS):
-            touched = guards.select(*KEY).distinct()
-            guards = guards.unionByName(lookup(store.read(STATE_GUARDS), touched, BY_KEY, "offset_no", "inner"))
-        transaction.append(KEY_STATES, key_states(guards).selectExpr("*", f"{batch_no}L AS batch_no"))
-
-    run_stream(feed, store, KEY_STATES.name, write, limits)
-    return store.folded(KEY_STATES).drop("batch_no")
-
-
 def audit_late_changes(feed: Feed, store: Store, limits: Limits = UNTIL_DRAINED) -> DataFrame:
     """Keep a table of the upserts that the guard rejects. Returns it."""
 

@@ -64,7 +64,7 @@ def run_stream(
     the run and is raised; that batch leaves no trace and is read again by the next run.
     """
     # A run stopped while Spark logs its first intake leaves a temporary file, and Spark would then refuse the
-    # folder for fear of stale state. These streams keep no state there.
+    # folder for fear of stale state. There is none before an intake has been logged.
     with setting(store.spark, "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart", "false"):
         reason = _Run(feed, store, name, write, limits, after_commit).until_ended()
     logger.info("stream %s ended: %s", name, reason)
@@ -109,7 +109,7 @@ class _Run:
             return reason
         trigger = {"processingTime": _POLL_INTERVAL} if self.limits.follow else {"availableNow": True}
         writer = self.feed.stream().writeStream.foreachBatch(self._take).option("checkpointLocation", checkpoint)
-        self._query = writer.trigger(**trigger).start()
+        self._query = writer.outputMode("update" if self.feed.stateful else "append").trigger(**trigger).start()
         try:
             return self._watch(self._query)
         finally:
@@ -129,6 +129,9 @@ class _Run:
                     self._work_off_queue()
                 else:
                     self._commit(intake, transaction)
+            elif self.feed.stateful:
+                # The output is stored already, but the state store moves on only if the intake is computed.
+                intake.write.format("noop").mode("append").save()
         # Spark would start on the next intake at once, and stopping it there is not clean.
         while self._commits and self._limit_reached() and (self._query is None or self._query.isActive):
             time.sleep(_WATCH_SECONDS)
