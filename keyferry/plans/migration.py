@@ -38,7 +38,7 @@ def migrate(copy: BulkCopy, feed: ChangeFeed, group: str = CONSUMER_GROUP) -> Ve
     meanwhile is replayed afterwards.
     """
     check_reachable(copy.source, feed, copy.target)
-    target = Target(copy.target.spark, copy.target.path)
+    target = copy.target.reopened()
     side_by_side(target.spark, [copy.run, partial(consume, feed, target, group=group)])
     return _drain_and_validate(copy.source, feed, copy.target, group)
 
@@ -60,7 +60,7 @@ def migrate_under_load(
         finally:
             finished.set()
 
-    follow = partial(consume, feed, Target(spark, copy.target.path), Limits(follow=True, stop=finished), group)
+    follow = partial(consume, feed, copy.target.reopened(), Limits(follow=True, stop=finished), group)
     side_by_side(spark, [follow, copy_and_write])
     return _drain_and_validate(live, feed, copy.target, group)
 

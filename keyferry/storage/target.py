@@ -5,6 +5,8 @@ them. A batch therefore only appends its contending changes, at a cost that does
 size. Readers apply the guard, and ``compact`` folds the changes into a new base from time to time.
 """
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 
 from keyferry.catalog import BY_KEY, KEY, ROW_SCHEMA, TABLES, VERSION_COLUMNS, Table
@@ -19,6 +21,7 @@ from keyferry.storage.store import Dataset, Store, Transaction
 
 LOG_ORDER_NOTE = "in_log_order"
 _COMPACTED_NOTE = "compacted_version"
+_BEYOND_PARTITIONS = MAX_LONG // 2
 _POSITION_SCHEMA = "topic string, partition_no bigint, committed_offset bigint"
 _CHANGE_SCHEMA = f"{ROW_SCHEMA}, source_ts timestamp, deleted boolean, offset_no bigint, partition_no bigint"
 
@@ -46,6 +49,10 @@ class Target(Store):
         """The folder for reports about this target."""
         return f"{self.path}/reports"
 
+    def reopened(self) -> Self:
+        """The same target, merging the same way, with a view of its own for another thread."""
+        return type(self)(self.spark, self.path)
+
     def table(self, table: Table, ids: str = "true") -> DataFrame:
         """Like ``rows``, but with the table's own columns, as an application reads them."""
         return unpack(self.rows(table, ids), table).selectExpr("id", *table.column_names, "source_ts")
@@ -195,5 +202,23 @@ class FieldTarget(Target):
     def rows(self, table: Table | None = None, ids: str = "true") -> DataFrame:
         """The live packed rows with ``source_ts``, the JSON object ``extras`` and its ``extra_count``."""
         base = self.base(table).where(ids)
-        judged = with_outcomes(pack(self.read(FIELD_CHANGES, table)).where(ids), base)
+        judged = with_outcomes(self.changes(table).where(ids), base)
         return with_extra_fields(merge_fields(base, judged), judged)
+
+    def changes(self, table: Table | None = None) -> DataFrame:
+        """The logged changes, and the rows that a later copy has offered, which hold every field."""
+        offered = super().changes(table).selectExpr("*", "0L AS absent")
+        return union_all([pack(self.read(FIELD_CHANGES, table)), offered])
+
+    def overwrite(self, transaction: Transaction, rows: DataFrame) -> None:
+        """Store or remove ``rows`` by a delete and an upsert that rank right after each row's last change."""
+        last = self.changes().groupBy(*BY_KEY).agg(*named(last=f"max({POSITION})"))
+        after = f"greatest(last.partition_no, {_BEYOND_PARTITIONS}L)"
+        steps = [record(deleted="true", partition_no=f"{after} + 1"), record("deleted", partition_no=f"{after} + 2")]
+        offset = f"coalesce(last.offset_no, {MIN_LONG + self.version}L) AS offset_no"
+        placed = rows.join(last, BY_KEY, "left")
+        writes = placed.selectExpr(*KEY, *VERSION_COLUMNS, "0L AS absent", offset, one_row_each(steps))
+        transaction.append(FIELD_CHANGES, unpack(writes))
+
+    def compact(self) -> None:
+        """Leave every change in place."""

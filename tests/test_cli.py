@@ -5,7 +5,7 @@ import pytest
 from keyferry.catalog import ORDERS
 from keyferry.cli import main
 from keyferry.queries.registry import QUERIES
-from keyferry.storage.target import LogOrderTarget
+from keyferry.storage.target import FieldTarget, LogOrderTarget
 from tests.support.results import rows
 from tests.support.tables import delete, order, publish, upsert, write_inputs
 
@@ -74,3 +74,33 @@ def test_a_target_in_log_order_stays_so_through_compaction_and_late_changes(spar
     assert rows(orders, "id", "status") == [(1, "last"), (2, "stale"), (3, "COPIED")]
     with pytest.raises(SystemExit, match="another way"):
         main(["replay", log, target, "--merge-fields"], spark)
+
+
+@pytest.mark.parametrize("merging, status", [("--merge-fields", "newest"), ("--log-order", "last")])
+def test_a_migration_merges_as_asked_and_later_commands_follow_it(spark, tmp_path, merging, status):
+    log = [upsert(0, 1, 9, "newest"), upsert(1, 1, 1, "last"), delete(2, 2)]
+    folder = write_inputs(tmp_path / "in", src_orders=[order(1, 5), order(2, 5)], change_log=log)
+    source, target = [f"--source={folder}", "--exported-at=2030-01-01T00:00Z"], f"--target={tmp_path}/target"
+    assert main(["migrate", *source, f"--log={folder}/change_log.parquet", target, merging], spark) == 1
+    main(["export", target, f"--output={tmp_path}/documents"], spark)
+    assert rows(spark.read.json(f"{tmp_path}/documents/v000001/orders"), "_id", "status") == [(1, status)]
+
+
+def test_a_target_that_merges_fields_takes_a_second_copy_and_a_repair(spark, tmp_path):
+    log = [upsert(0, 1, 9, "drifted"), delete(1, 2), upsert(2, 4, 1)]
+    first = write_inputs(tmp_path / "first", src_orders=[order(1), order(2), order(3)], change_log=None)
+    second = write_inputs(tmp_path / "second", src_orders=[order(1), order(2), order(3, 7, "RECOPIED")])
+    target, exported_at = f"--target={tmp_path}/target", "--exported-at=2030-01-01T00:00Z"
+
+    def statuses_after(*command):
+        main([*command, target], spark)
+        return dict(rows(FieldTarget(spark, f"{tmp_path}/target").table(ORDERS), "id", "status"))
+
+    main(["copy", f"--source={first}", exported_at, target], spark)
+    publish(first, log)
+    main(["replay", f"--log={first}/change_log.parquet", "--merge-fields", target], spark)
+    main(["copy", f"--source={second}", exported_at, "--run=2", target], spark)
+    assert statuses_after("compact") == {1: "drifted", 3: "RECOPIED", 4: "NEW"}
+    assert statuses_after("repair", f"--source={second}", exported_at) == {1: "COPIED", 2: "COPIED", 3: "RECOPIED"}
+    publish(first, [upsert(3, 1, 2, "after"), delete(4, 3)])
+    assert statuses_after("replay", f"--log={first}/change_log.parquet") == {1: "after", 2: "COPIED"}
