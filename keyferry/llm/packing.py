@@ -16,10 +16,10 @@ from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +38,9 @@ _SEQUENCES_PER_BATCH = 512
 class Layout:
     """Window sizes in ascending order, and the shape of a training step.
 
-    In a step, each of ``replicas`` gets ``replica_tokens`` tokens. A task packs ``shard_docs`` documents on
-    average, about ``pool_tokens`` tokens at a time.
+    In a step, each of ``replicas`` gets ``replica_tokens`` tokens. A shard has ``shard_docs`` documents on
+    average and is packed about ``pool_tokens`` tokens at a time. The shards are dealt to at most ``max_tasks``
+    tasks, which keeps the shuffle of a huge corpus manageable and does not change the result.
     """
 
     tiers: tuple[int, ...] = (256, 512, 1024, 2048)
@@ -47,12 +48,15 @@ class Layout:
     replica_tokens: int = 4096
     shard_docs: int = 4096
     pool_tokens: int = 1 << 23
+    max_tasks: int = 50_000
 
     def __post_init__(self) -> None:
         if not self.tiers or self.tiers[0] < 1 or list(self.tiers) != sorted(set(self.tiers)):
             raise ValueError("tiers must be positive and ascending")
         if self.replicas < 1 or self.replica_tokens < self.tiers[-1]:
             raise ValueError("a step needs a replica that can hold the longest window")
+        if min(self.shard_docs, self.pool_tokens, self.max_tasks) < 1:
+            raise ValueError("shard_docs, pool_tokens and max_tasks must be positive")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, layout: Layout = Layout()) -> DataFrame:
@@ -65,17 +69,19 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, layout: La
     """
     encoder = broadcast_model(docs.sparkSession, Encoder(tokenizer_path))
 
-    def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_id = TaskContext.get().partitionId() << 32
-        for pool in _pools(batches, encoder.value, layout.pool_tokens):
-            sequences = _packed(pool, end_id, layout, next_id)
-            next_id += len(sequences)
-            yield from sequences.to_batches(_SEQUENCES_PER_BATCH)
+    def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, own_batches in groupby(_cut_between_shards(batches), lambda batch: batch["shard"][0].as_py()):
+            next_id = shard << 32
+            for pool in _pools(own_batches, encoder.value, layout.pool_tokens):
+                sequences = _packed(pool, end_id, layout, next_id)
+                next_id += len(sequences)
+                yield from sequences.to_batches(_SEQUENCES_PER_BATCH)
 
     shards = max(math.ceil(docs.count() / layout.shard_docs), 1)
     rows = docs.selectExpr("bigint(doc_id) doc_id", "make_valid_utf8(text) text", "xxhash64(doc_id, text) lot")
-    dealt = rows.repartitionById(shards, F.pmod("lot", F.lit(shards)).cast("int")).sortWithinPartitions("lot", "doc_id")
-    return dealt.mapInArrow(pack_shard, _SEQUENCES)
+    rows, tasks = rows.selectExpr("*", f"int(pmod(lot, {shards})) AS shard"), min(shards, layout.max_tasks)
+    dealt = rows.repartitionById(tasks, F.col("shard") % tasks).sortWithinPartitions("shard", "lot", "doc_id")
+    return dealt.mapInArrow(pack_shards, _SEQUENCES)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
@@ -84,6 +90,12 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return sequences.select("*", F.inline("pieces")).drop("pieces").withColumn("token_ids", own_ids)
 
 
+def _cut_between_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, end in pairwise(arrays.run_offsets(batch["shard"].to_numpy()).tolist()):
+            yield batch.slice(first, end - first)
+
+
 def _pools(batches: Iterator[pa.RecordBatch], encoder: Encoder, pool_tokens: int) -> Iterator[pa.RecordBatch]:
     pool, size = [], 0
     for batch in batches:

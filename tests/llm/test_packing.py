@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -88,8 +89,16 @@ def test_result_does_not_depend_on_the_partitioning(spark, sequences, texts, tok
     assert rows(again, "sequence_id", "token_ids") == rows(sequences, "sequence_id", "token_ids")
 
 
+def test_shards_that_share_a_task_are_packed_as_if_alone(spark, sequences, texts, tokenizer_path):
+    again = pack_documents(documents(spark, texts), tokenizer_path, 1, replace(SMALL, max_tasks=2))
+    assert rows(again.selectExpr("spark_partition_id() AS task").distinct()) == [(0,), (1,)]
+    compared = ("sequence_id", "step_id", "replica", "token_ids")
+    assert rows(again, *compared) == rows(sequences, *compared)
+
+
 def test_null_and_repeated_rows_and_clashing_columns(spark, tokenizer_path):
-    docs = documents(spark, ["one two", "one two", None], [3, 3, None], **clashing(3, "lot", "start", "pieces"))
+    extra = clashing(3, "lot", "shard", "start", "pieces")
+    docs = documents(spark, ["one two", "one two", None], [3, 3, None], **extra)
     assert rows(pieces_of(pack_documents(docs, tokenizer_path, 1)), "doc_id", "length") == [(None, 1), (3, 3), (3, 3)]
 
 
