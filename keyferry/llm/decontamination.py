@@ -2,7 +2,7 @@
 
 Texts and items are compared with A-Z in lower case and each run of ASCII white space as one blank. Hash tables
 over CGK embeddings propose places, and the exact edit distance, in bytes, between the item and the item-sized
-window around a place decides. The corpus is never shuffled: the benchmark goes to it, in shards of bounded size.
+window around a place decides. The search shuffles no text: the benchmark goes to it, in shards of bounded size.
 """
 
 from collections import defaultdict
@@ -11,13 +11,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyferry.llm import arrays
 from keyferry.llm.cgk import SizeClass, infix_distance, window_size
-from keyferry.llm.frames import broadcast_model, per_text, text_bytes
-from keyferry.storage.scratch import computed_once
+from keyferry.llm.frames import broadcast_model, per_text, text_bytes, text_digest, with_facts
+from keyferry.operators.layout import union_all
+from keyferry.storage.scratch import written
 
 _LEAKS = "array<struct<item_id: bigint, distance: int>>"
 _SLICE_BYTES = 1 << 20
@@ -53,13 +55,19 @@ def with_leaks(
     and a null id is listed as null.
 
     No more than ``shard_bytes`` of items are indexed at a time, in about 30 times that much memory. A larger
-    benchmark takes a pass over the corpus for each shard, with a checkpoint in between.
+    benchmark takes a scan of the corpus for each shard. Only the finds are stored in between, and joined back once.
     """
-    found = docs.withColumn("leaks", F.array().cast(_LEAKS))
-    for number, items in enumerate(_shards(benchmark, shard_bytes)):
-        found = computed_once(found) if number else found
-        found = found.withColumn("leaks", F.concat("leaks", _leaks_of(docs, _Index(items, tolerance))))
-    return found.withColumn("leaks", F.sort_array("leaks"))
+    nothing, index, finds = F.array().cast(_LEAKS), None, []
+    for items in _shards(benchmark, shard_bytes):
+        if index:
+            finds.append(written(docs.select(text_digest().alias("digest"), F.explode(_leaks_of(index)).alias("leak"))))
+            index.destroy()
+        index = broadcast_model(docs.sparkSession, _Index(items, tolerance))
+    leaks = _leaks_of(index) if index else nothing
+    if finds:
+        earlier = written(union_all(finds).groupBy("digest").agg(F.collect_set("leak").alias("leaks")))
+        docs, leaks = with_facts(docs, text_digest(), earlier), F.concat(F.coalesce("leaks", nothing), leaks)
+    return docs.withColumn("leaks", F.sort_array(F.array_distinct(leaks)))
 
 
 def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list[tuple[int | None, bytes]]]:
@@ -75,9 +83,8 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list[tuple[int |
         yield shard
 
 
-def _leaks_of(docs: DataFrame, index: "_Index") -> Column:
-    shared = broadcast_model(docs.sparkSession, index)
-    return per_text(lambda texts: shared.value.search(texts), _LEAKS, F.col("text"), _SLICE_BYTES)
+def _leaks_of(index: Broadcast) -> Column:
+    return per_text(lambda texts: index.value.search(texts), _LEAKS, F.col("text"), _SLICE_BYTES)
 
 
 class _Index:
@@ -99,8 +106,8 @@ class _Index:
     def search(self, texts: pa.BinaryArray) -> pa.ListArray:
         data, offsets = _normalised(texts)
         distances: list[dict[bytes, int]] = [{} for _ in range(len(texts))]
-        for items, size_class in self._classes:
-            for text, number, place in set(size_class.candidates(data, offsets)):
+        for items, tables in self._classes:
+            for text, number, place in set(tables.candidates(data, offsets)):
                 item, known = items[number], distances[text]
                 if known.get(item) != 0:
                     allowed = int(self._max_edit_rate * len(item))

@@ -90,6 +90,17 @@ def test_repeated_rows_clashing_columns_and_empty_tables(spark):
     assert leaks(spark, [item], []) == [{}] and leaks(spark, [], [(1, item)]) == []
 
 
+def test_shards_keep_every_row_and_list_an_item_once_whichever_shards_hold_it(spark):
+    rng = random.Random(7)
+    short, long = prose(rng, 20), prose(rng, 40)
+    items = spark.createDataFrame([(1, short), (1, f"{short} "), (2, long), (2, f"{long}\n")], ITEMS)
+    texts = [short, short, f"{long} {short}", *ODD_TEXTS]
+    docs = documents(spark, texts, [None] * len(texts), **clashing(len(texts), "leaks", "digest"))
+    found = records(with_leaks(docs, items, shard_bytes=1))
+    listed = sorted((row["digest"], [leak["item_id"] for leak in row["leaks"]]) for row in found)
+    assert listed == [("mine", [])] * len(ODD_TEXTS) + [("mine", [1])] * 2 + [("mine", [1, 2])]
+
+
 def test_query_on_the_sample(spark, sample_folder):
     items = [item["text"] for item in sample_table(sample_folder, "benchmark")]
     found = by_id(benchmark_leaks(spark, sample_folder))
