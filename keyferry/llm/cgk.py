@@ -3,7 +3,8 @@
 The CGK embedding (Chakraborty, Goldenberg and Koucký, 2016) walks along a string: each step writes the current
 byte, and a coin that depends on the step and the byte says whether to move on. Two walks that an edit has put out
 of step fall back into step, so a small edit distance becomes a small Hamming distance. Sampling positions of
-the embedding is a locality-sensitive hash for that distance.
+the embedding is a locality-sensitive hash for that distance. The differences come in bursts, one per edit, so
+each sampling draws its positions from one stretch of the walk, which has a good chance to lie between two bursts.
 
 Items are classed by size. Each class tiles the text with the longest windows of which any copy of its items is
 sure to hold a whole one, and an item is indexed under every window that a tiling could cut from it.
@@ -17,8 +18,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from keyferry.llm import arrays
 
-MAX_WALKS = 64
-_SAMPLINGS_PER_WALK, _POSITIONS_PER_SAMPLING = 6, 12
+MAX_WALKS = 32
+_STRETCH_STEPS, _POSITIONS_PER_SAMPLING = 44, 20
+_MIN_SAMPLINGS, _BYTES_PER_SAMPLING = 4, 16
 _TRIALS = 1_000
 _FILTER_BITS = 18
 
@@ -33,10 +35,12 @@ class Walk:
 
     def __init__(self, window: int, random: np.random.Generator):
         # The coin is the top bit of the byte times an odd number. The zero that pads a window never moves on.
-        self._coins = random.integers(0, 128, 2 * window, np.uint8) * 2 + 1
-        self._samplings = [
-            random.permutation(2 * window)[:_POSITIONS_PER_SAMPLING] for _ in range(_SAMPLINGS_PER_WALK)
-        ]
+        # A walk takes two steps per byte on average, so this one seldom gets as far as that padding.
+        steps = window * 7 // 4
+        self._coins = random.integers(0, 128, steps, np.uint8) * 2 + 1
+        stretch, samplings = min(_STRETCH_STEPS, window * 5 // 4), max(window // _BYTES_PER_SAMPLING, _MIN_SAMPLINGS)
+        firsts = np.linspace(0, steps - stretch, samplings).astype(int)
+        self._samplings = [first + random.permutation(stretch)[:_POSITIONS_PER_SAMPLING] for first in firsts]
 
     def embed(self, windows: np.ndarray) -> np.ndarray:
         """A column of walk output for each row of ``windows``, which must end with a zero."""
@@ -61,8 +65,8 @@ class Walk:
 class SizeClass:
     """The hash tables of items that share a window size.
 
-    Walks are added until the tables find ``target_recall`` of trial copies of the items, placed at random and
-    with random edits at ``edit_rate`` per byte. A copy without edits is always found.
+    Up to ``MAX_WALKS`` are added until the tables find ``target_recall`` of trial copies of the items, placed at
+    random and with random edits at ``edit_rate`` per byte. A copy without edits is always found.
     """
 
     def __init__(self, window: int, items: list[bytes], edit_rate: float, target_recall: float, seed: int):
@@ -81,9 +85,7 @@ class SizeClass:
         trial = np.searchsorted(trial_offsets, trial_starts, "right") - 1
         item_windows, trial_windows = self._windows(data, starts), self._windows(trial_data, trial_starts)
         found = np.zeros(_TRIALS, bool)
-        while not self._tables or found.mean() < target_recall:
-            if len(self._tables) == MAX_WALKS:
-                raise ValueError(f"{MAX_WALKS} walks reach a recall of only {found.mean():.2f} at this edit rate")
+        while not self._tables or (found.mean() < target_recall and len(self._tables) < MAX_WALKS):
             self._tables.append(_table(Walk(window, random), item_windows))
             hit, entry = _collisions(*self._tables[-1], trial_windows)
             found[trial[hit][self._item[entry] == originals[trial[hit]]]] = True
@@ -112,6 +114,15 @@ class SizeClass:
         return windows
 
 
+def size_class(window: int, items: list[bytes], edit_rate: float, target_recall: float, seed: int) -> SizeClass:
+    """Index ``items``, halving the window for as long as the edits are too dense to reach the recall with it."""
+    while (tables := SizeClass(window, items, edit_rate, target_recall, seed)).recall < target_recall:
+        if window == 1:
+            raise ValueError(f"a recall of only {tables.recall:.2f} can be reached at this edit rate")
+        window //= 2
+    return tables
+
+
 def edited(item: bytes, rate: float, random: np.random.Generator) -> bytes:
     """``item`` after insertions, deletions and substitutions at random places."""
     result = bytearray(item)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyferry.llm import arrays
-from keyferry.llm.cgk import SizeClass, infix_distance, window_size
+from keyferry.llm.cgk import infix_distance, size_class, window_size
 from keyferry.llm.frames import broadcast_model, per_text, text_bytes, text_digest, with_facts
 from keyferry.operators.layout import union_all
 from keyferry.storage.scratch import written
@@ -36,7 +36,7 @@ class Tolerance:
     """
 
     max_edit_rate: float = 0.15
-    recall_edit_rate: float = 0.04
+    recall_edit_rate: float = 0.1
     target_recall: float = 0.95
     seed: int = 0
 
@@ -46,7 +46,7 @@ class Tolerance:
 
 
 def with_leaks(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), shard_bytes: int = 1 << 22
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), shard_bytes: int = 1 << 21
 ) -> DataFrame:
     """Add ``leaks``: the ``item_id`` and least edit ``distance`` of each item found in ``text``, sorted by id.
 
@@ -54,7 +54,7 @@ def with_leaks(
     hold none. An item is listed once per document, also if its row repeats; items with equal texts are all listed,
     and a null id is listed as null.
 
-    No more than ``shard_bytes`` of items are indexed at a time, in about 30 times that much memory. A larger
+    No more than ``shard_bytes`` of items are indexed at a time, in some 25 to 250 times that much memory. A larger
     benchmark takes a scan of the corpus for each shard. Only the finds are stored in between, and joined back once.
     """
     nothing, index, finds = F.array().cast(_LEAKS), None, []
@@ -99,7 +99,7 @@ class _Index:
         for text in filter(None, self._ids):
             by_window[window_size(len(text))].append(text)
         self._classes = [
-            (texts, SizeClass(window, texts, tolerance.recall_edit_rate, tolerance.target_recall, tolerance.seed))
+            (texts, size_class(window, texts, tolerance.recall_edit_rate, tolerance.target_recall, tolerance.seed))
             for window, texts in by_window.items()
         ]
 

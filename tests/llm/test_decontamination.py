@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from keyferry.llm.cgk import Walk, infix_distance
+from keyferry.llm.cgk import Walk, infix_distance, size_class, window_size
 from keyferry.llm.decontamination import Tolerance, with_leaks
 from keyferry.llm.queries import benchmark_leaks
 from tests.llm.support import ODD_TEXTS, by_id, clashing, documents, prose, sample_table
@@ -61,7 +61,7 @@ def test_exact_copies_of_any_size_are_always_found_also_in_shards(spark):
     assert found == [{item_id: 0 for item_id, item in items if item in text} for text in texts]
 
 
-@pytest.mark.parametrize("rate, least_recall", [(0.02, 0.97), (0.04, 0.92)])
+@pytest.mark.parametrize("rate, least_recall", [(0.02, 0.99), (0.04, 0.98), (0.1, 0.92)])
 def test_recall_of_edited_copies_and_exact_distances(spark, rate, least_recall):
     rng = random.Random(4)
     items = [(item_id, prose(rng, rng.randint(12, 60))) for item_id in range(100)]
@@ -73,6 +73,13 @@ def test_recall_of_edited_copies_and_exact_distances(spark, rate, least_recall):
         assert not own or own[item_id] == table_distance(item.encode(), " ".join(text.split()).encode())
 
 
+@pytest.mark.parametrize("size", [1, 3, 10, 18, 20, 36, 40, 72, 144, 288, 2400])
+def test_items_of_any_size_reach_the_target_recall(size):
+    rng = random.Random(size)
+    items = [prose(rng, size).encode()[:size] for _ in range(5)]
+    assert size_class(window_size(size), items, edit_rate=0.1, target_recall=0.95, seed=0).recall >= 0.95
+
+
 def test_odd_items_odd_texts_and_partial_copies(spark):
     rng = random.Random(5)
     item = "What is the " + prose(rng, 30)
