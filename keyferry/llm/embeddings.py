@@ -1,8 +1,9 @@
 """Exact near-duplicate classes of vectors by cosine, screened with int8 tile products.
 
 A unit vector ``x`` is stored as int8 codes times a scale, with the length ``e(x)`` of what rounding left over.
-By the Cauchy-Schwarz inequality, the cosine of two vectors exceeds the product of their quantised forms by at
-most ``e(x) + e(y) + e(x) e(y)``. So the screen loses no pair.
+By the Cauchy-Schwarz inequality, the cosine of two vectors differs from the product of their quantised forms by at
+most ``e(x) + e(y) + e(x) e(y)``. So the screen loses no pair, and only the pairs whose product lies within that
+margin of the threshold are computed again in double precision.
 
 Vectors are dealt into blocks by hash, and every two blocks form a *tile*. Only codes travel to all tiles. Full
 vectors follow just for the rows that are in a possible pair, and a tile returns counts and a spanning forest
@@ -27,19 +28,22 @@ from keyferry.storage.scratch import Workspace, written
 _CODE_MAX = 127
 # Far more than the rounding errors of the few single-precision steps of the screen.
 _ROUNDING_SLACK = 1e-5
-_STRIP_ROWS = 64
-_EXACT_VALUES_AT_ONCE = 1 << 18
+# A strip of products stays in the processor's cache, however large its tile is.
+_STRIP_ROWS, _STRIP_COLUMNS = 64, 4096
+_BLOCK_CODES = 1 << 22
+_TILES_PER_CORE = 4
+_EXACT_VALUES_AT_ONCE = 1 << 17
 _TILE = ("dimensions", "low", "high")
 
 
-def with_cosine_components(vectors: DataFrame, threshold: float = 0.9, block_rows: int = 4096) -> DataFrame:
+def with_cosine_components(vectors: DataFrame, threshold: float = 0.9, block_rows: int = 1 << 16) -> DataFrame:
     """Add ``n_links``, ``component_id`` and ``kept`` to rows that have ``vec_id`` and ``embedding``.
 
     Two rows link if their cosine, in double precision, is at least ``threshold``. ``n_links`` counts a row's
     direct links, ``component_id`` is the smallest id that links lead to, and the row with that id is ``kept``.
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing; nor do vectors
     of different lengths. Repeated rows link with each other. A row with a null id links like any other, and is
-    kept only if its component has no id at all.
+    kept only if its component has no id at all. ``block_rows`` bounds a task's memory and never changes the result.
     """
     if not threshold <= 1 or block_rows < 1:
         raise ValueError("threshold must be at most 1 and block_rows positive")
@@ -50,7 +54,7 @@ def with_cosine_components(vectors: DataFrame, threshold: float = 0.9, block_row
         quantise = F.arrow_udf(_quantised, "struct<codes: binary, scale: double, error: double>")
         nodes = distinct.withColumns({"node": F.monotonically_increasing_id(), "int8": quantise("embedding")})
         nodes = work.keep(nodes.select("*", "int8.*").drop("int8"))
-        blocks = max(math.ceil(nodes.count() / block_rows), 1)
+        blocks = _block_count(nodes, block_rows)
         nodes = nodes.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)))
         found = work.keep(_tile_links(nodes, _suspects(nodes, blocks, threshold), threshold))
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -62,13 +66,21 @@ def with_cosine_components(vectors: DataFrame, threshold: float = 0.9, block_row
     return rows.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def _block_count(nodes: DataFrame, block_rows: int) -> int:
+    """As few blocks as fit a task and keep the cores busy, since every vector's codes are shuffled once per block."""
+    rows, codes = nodes.selectExpr("count(*)", "coalesce(sum(length(codes)), 0)").first()
+    busy = math.isqrt(2 * _TILES_PER_CORE * nodes.sparkSession.sparkContext.defaultParallelism)
+    return math.ceil(max(rows / block_rows, codes / _BLOCK_CODES, min(busy, rows / _STRIP_COLUMNS), 1))
+
+
 def _suspects(nodes: DataFrame, blocks: int, threshold: float) -> DataFrame:
     """Per tile, the nodes that are in a pair whose upper bound reaches the threshold."""
 
     def screen(tile: pa.Table) -> pa.Table:
         suspect = np.zeros(len(tile), bool)
-        for left, right in _possible_pairs(tile, threshold):
-            suspect[left] = suspect[right] = True
+        for rows, columns, possible, _ in _bounded_strips(tile, threshold):
+            suspect[rows] |= possible.any(axis=1)
+            suspect[columns] |= possible.any(axis=0)
         return tile.select([*_TILE, "node"]).filter(suspect)
 
     dealt = nodes.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS partner").selectExpr(
@@ -88,12 +100,15 @@ def _tile_links(nodes: DataFrame, suspects: DataFrame, threshold: float) -> Data
         dot = partial(np.einsum, "ij,ij->i")
         lengths, copies = np.sqrt(dot(values, values)), tile["copies"].to_numpy()
         links, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        for pairs in _possible_pairs(tile, threshold):
-            for left, right in np.array_split(pairs, pairs.size * values.shape[1] // _EXACT_VALUES_AT_ONCE + 1, 1):
-                close = dot(values[left], values[right]) / (lengths[left] * lengths[right]) >= threshold
-                left, right = left[close], right[close]
-                np.add.at(links, left, copies[right])
-                np.add.at(links, right, copies[left])
+        for rows, columns, possible, linked in _bounded_strips(tile, threshold):
+            doubtful = np.flatnonzero(possible & ~linked)
+            for pairs in _pieces(doubtful, _EXACT_VALUES_AT_ONCE // values.shape[1] + 1):
+                left, right = rows[pairs // len(columns)], columns[pairs % len(columns)]
+                linked.flat[pairs] = dot(values[left], values[right]) / (lengths[left] * lengths[right]) >= threshold
+            links[rows] += np.einsum("ij,j->i", linked, copies[columns])
+            links[columns] += np.einsum("ij,i->j", linked, copies[rows])
+            if len(joining := np.flatnonzero(linked & (root[rows, None] != root[columns]))):
+                left, right = rows[joining // len(columns)], columns[joining % len(columns)]
                 root = local_roots(len(tile), root[left], root[right])[root]
         return pa.table({"node": tile["node"], "root": tile["node"].take(root), "links": links}).filter(links > 0)
 
@@ -101,24 +116,35 @@ def _tile_links(nodes: DataFrame, suspects: DataFrame, threshold: float) -> Data
     return tiles.applyInArrow(confirm, "node bigint, root bigint, links bigint")
 
 
-def _possible_pairs(tile: pa.Table, threshold: float) -> Iterator[np.ndarray]:
-    """Strip by strip, the row numbers of the tile's pairs that the int8 product cannot rule out."""
+def _bounded_strips(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Strip by strip: row and column numbers in the tile, and which of their pairs possibly and certainly link."""
     codes = arrays.flat_bytes(tile["codes"].combine_chunks().cast(pa.binary()))[0].view(np.int8).reshape(len(tile), -1)
     # Sums of int8 products are whole numbers, which the fast floating-point product gets exactly while they fit.
     codes = codes.astype(np.float32 if codes.shape[1] * _CODE_MAX**2 < 2**24 else np.float64)
     scale, error = (tile[name].to_numpy().astype(np.float32) for name in ("scale", "error"))
     block, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
-    rows, columns = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    column_codes, column_scale, column_error = codes[columns].T.copy(), scale[columns], error[columns]
-    for first in range(0, len(rows), _STRIP_ROWS):
-        strip = rows[first : first + _STRIP_ROWS]
-        bound = codes[strip] @ column_codes
-        bound *= scale[strip, None]
-        bound *= column_scale
-        bound += column_error * (1 + error[strip].max())
-        possible = np.flatnonzero(bound >= threshold - _ROUNDING_SLACK - error[strip, None])
-        pairs = np.stack([strip[possible // max(len(columns), 1)], columns[possible % max(len(columns), 1)]])
-        yield pairs[:, pairs[0] < pairs[1]] if low == high else pairs
+    for columns in _pieces(np.flatnonzero(block == high), _STRIP_COLUMNS):
+        column_codes, column_scale, column_error = codes[columns].T.copy(), scale[columns], error[columns]
+        worst_error = column_error.max()
+        for strip in _pieces(np.flatnonzero(block == low) if low < high else np.arange(columns[-1]), _STRIP_ROWS):
+            product = codes[strip] @ column_codes
+            product *= column_scale
+            near = product.max(axis=1) * scale[strip] + _margin(error[strip], worst_error) >= threshold
+            if len(rows := strip[near]):
+                excess = product[near] * scale[rows, None] - threshold
+                if low == high:
+                    excess[rows[:, None] >= columns] = -np.inf
+                margin = _margin(error[rows, None], column_error)
+                yield rows, columns, excess >= -margin, excess >= margin
+
+
+def _margin(error: np.ndarray, other_error: np.ndarray) -> np.ndarray:
+    """The most by which a cosine can differ from its int8 estimate."""
+    return (1 + error) * other_error + (error + _ROUNDING_SLACK)
+
+
+def _pieces(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[first : first + size] for first in range(0, len(values), size))
 
 
 def _rescaled(embeddings: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

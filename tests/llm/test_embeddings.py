@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from keyferry.llm import embeddings
 from keyferry.llm.embeddings import with_cosine_components
 from tests.llm.support import clashing, smallest_reachable
 from tests.support.results import rows
@@ -44,6 +45,15 @@ def test_pairs_closer_to_the_threshold_than_int8_can_tell(spark, dimensions, blo
     assert classes(vectors(spark, values.tolist()), block_rows=block_rows) == brute_force(values)
 
 
+def test_a_third_of_all_vectors_in_one_crowd_over_tiles_of_several_strips(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "_STRIP_COLUMNS", 40)
+    monkeypatch.setattr(embeddings, "_TILES_PER_CORE", 0)
+    rng = np.random.default_rng(1)
+    crowd = rng.normal(size=32) + rng.normal(size=(300, 32)) * rng.uniform(0.01, 0.5, (300, 1))
+    values = rng.permutation(np.vstack([crowd, crowd[:30], rng.normal(size=(660, 32))])).astype(np.float32)
+    assert classes(vectors(spark, values.tolist()), block_rows=500) == brute_force(values)
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
     values = [*unusable, [1.0, 0.0], [1e300, -0.0], [1e-300, 0.0], [1.0, 0.0, 0.0], [-1.0, 0.0]]
