@@ -51,6 +51,13 @@ def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def united(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges with ascending starts, with those that overlap or touch made one."""
+    ends = np.maximum.accumulate(ends)
+    apart = np.flatnonzero(starts[1:] > ends[:-1])
+    return np.concatenate([starts[:1], starts[apart + 1]]), np.concatenate([ends[apart], ends[-1:]])
+
+
 def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
@@ -108,17 +115,36 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return item_sums(mixed(blocks + left.view(np.uint64) * GOLDEN), offsets_of(counts))
 
 
+def head_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of at most the first eight bytes of each ``data[start:end]``."""
+    return mixed(_eight_bytes_from_each(data)[starts] & _LOW_BYTES[np.minimum(ends - starts, 8)])
+
+
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of every ``width`` consecutive bytes, by doubling the width covered."""
+    """A 64-bit hash of every ``width`` consecutive bytes."""
     covered = min(width, 8)
     hashes = mixed((_eight_bytes_from_each(data) & _LOW_BYTES[covered]) + GOLDEN)
+    return widened(hashes, covered, width)[: max(len(data) - width + 1, 0)]
+
+
+def widened(hashes: np.ndarray, covered: int, width: int) -> np.ndarray:
+    """The hashes of every ``width`` items in a row from those of ``covered`` items, by doubling."""
     while covered < width:
         step = min(covered, width - covered)
         wider = hashes[:-step] * _FIRST_MULTIPLIER
         wider ^= wider >> 32
         wider += hashes[step:]
         hashes, covered = wider, covered + step
-    return hashes[: max(len(data) - width + 1, 0)]
+    return hashes
+
+
+def least_places(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every ``width`` hashes in a row, the place of the first whose upper half is least."""
+    least, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return least.astype(np.uint32)
 
 
 def _eight_bytes_from_each(data: np.ndarray) -> np.ndarray:

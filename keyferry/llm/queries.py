@@ -18,7 +18,7 @@ from keyferry.llm.license_templates import BASE_PHRASES
 from keyferry.llm.licenses import with_licenses
 from keyferry.llm.packing import pack_documents, pieces_of
 from keyferry.llm.quality import fit_quality, quality_score
-from keyferry.llm.repeats import kept_bytes, with_repeated_spans
+from keyferry.llm.repeats import kept_bytes, with_repeated_spans_and_runs
 from keyferry.llm.tokens import tokenizer_file
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -55,13 +55,22 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, how much of it lies in repeated strings of 400 bytes, and a digest of the rest."""
-    return with_repeated_spans(read_table(spark, folder, "documents")).select(
+    """For every document, how much of it lies in repeated strings of 400 bytes, and a digest of the rest.
+
+    ``n_passage_bytes`` and ``n_passages`` also count the shorter repeats that have over 50 words.
+    """
+
+    def bytes_in(spans: str) -> Column:
+        return F.expr(f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start)")
+
+    return with_repeated_spans_and_runs(read_table(spark, folder, "documents")).select(
         "doc_id",
         F.length(text_bytes()).cast("bigint").alias("n_bytes"),
-        F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)").alias("n_removed"),
+        bytes_in("spans").alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2(kept_bytes(), 256).alias("kept_sha256"),
+        bytes_in("passages").alias("n_passage_bytes"),
+        F.size("passages").cast("bigint").alias("n_passages"),
     )
 
 
