document_delta_export: decode the change log once

Symptom: Each of the two exports read the change log and parsed its JSON, so most messages were decoded twice.
Evidence: On the large input the two decoding stages read 792,442 and 905,643 rows and took 22 and 29 of the job's 80 JVM CPU seconds.
Fix: Decode the log once, keeping the publish time, and replay both states from that checkpoint; the first state filters it by time.
Effect: at 1 GB of input CPU 952 -> 817 s, shuffle 3.48 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.94 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 354 -> 354 MB; at 6 GB of input CPU 4438 -> 2912 s, shuffle 20.99 -> 20.99 GB, spill 0.00 -> 0.00 GB, read 20.63 -> 18.09 GB, longest task 63 -> 38 s, peak JVM execution memory of a task 508 -> 508 MB; with hot keys, at 1 GB of input CPU 982 -> 778 s, shuffle 3.47 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.06 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 354 -> 354 MB.

@@ -45,9 +45,15 @@ def resolve(applied: DataFrame, **maxima: str) -> DataFrame:
     return first_per_group(marked.where(f"last_delete IS NULL OR {POSITION} >= last_delete"), BY_KEY, _BEST_FIRST)
 
 
+def decoded_log(log: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The changes of a raw log with ``columns``, stored so that any number of replays share one decoding."""
+    return computed_once(delivered_changes(log, [*columns, *GUARD_COLUMNS]))
+
+
 def resolve_log(log: DataFrame, columns: Sequence[str], **maxima: str) -> DataFrame:
-    """``resolve`` for the changes of a raw log, with ``columns``. The log is decoded once."""
-    return resolve(computed_once(delivered_changes(log, [*columns, *GUARD_COLUMNS])), **maxima)
+    """``resolve`` for the changes of a log, with ``columns``. A raw log is decoded once, a ``decoded_log`` no more."""
+    decoded = decoded_log(log, columns) if "msg_value" in log.columns else log
+    return resolve(decoded.select(*KEY, *LOG_ORDER, *columns, *GUARD_COLUMNS), **maxima)
 
 
 def contenders(applied: DataFrame, *within: str) -> DataFrame:

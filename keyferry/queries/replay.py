@@ -52,7 +52,8 @@ def row_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_as_of(spark: SparkSession, folder: str, moment: datetime = DEFAULT_RESTORE_POINT) -> DataFrame:
     """The tables as the snapshot and the changes published before ``moment`` leave them."""
-    return _state(Inputs(spark, folder), before=moment).selectExpr(*KEY, *named_values(), "source_ts")
+    inputs = Inputs(spark, folder)
+    return _state(inputs, inputs.change_log(), before=moment).selectExpr(*KEY, *named_values(), "source_ts")
 
 
 def document_delta_export(
@@ -64,9 +65,10 @@ def document_delta_export(
     """
     inputs, exports = Inputs(spark, folder), DeltaExport(spark, output or scratch_folder(spark))
     exports.adopt(inputs.source.rows())
+    log = replay.decoded_log(inputs.change_log(), [*SLOTS, "msg_ts"])
     if not exports.last_export:
-        exports.export(_state(inputs, before=moment))
-    exports.export(_state(inputs))
+        exports.export(_state(inputs, log, before=moment))
+    exports.export(_state(inputs, log))
     return exports.deltas().select("export_no", *KEY, "action", *VALUE_COLUMNS, "source_ts", "doc")
 
 
@@ -111,9 +113,9 @@ def target_compaction(spark: SparkSession, folder: str, output: str | None = Non
     return replay.compaction_summary(base, applied, target.rows())
 
 
-def _state(inputs: Inputs, before: datetime | None = None) -> DataFrame:
-    """The snapshot after all changes, or after those published ``before`` an instant."""
-    published = inputs.change_log().where(f"msg_ts < {instant(before)}" if before else "true")
+def _state(inputs: Inputs, log: DataFrame, before: datetime | None = None) -> DataFrame:
+    """The snapshot after all changes of a raw or decoded ``log``, or after those published ``before`` an instant."""
+    published = log.where(f"msg_ts < {instant(before)}" if before else "true")
     return replay.overlay(inputs.source.rows(), replay.resolve_log(published, SLOTS))
 
 

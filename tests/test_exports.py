@@ -18,7 +18,8 @@ from keyferry.sources.inputs import Inputs
 from tests.support.awkward import awkward_tables
 from tests.support.faults import crash_after
 from tests.support.results import assert_same, records, rows, select, stated
-from tests.support.tables import order, upsert, write_inputs
+from tests.support.tables import at, delete, order, upsert, write_inputs
+from tests.support.work import executed_plans
 
 
 def as_document(row):
@@ -81,6 +82,37 @@ def test_delta_exports_lead_from_state_to_state_even_after_a_crash(spark, awkwar
         assert held == state
 
 
+def test_both_delta_exports_share_one_decoding_of_the_log(spark, tmp_path):
+    folder = write_inputs(tmp_path, src_orders=[order(1)], change_log=[upsert(0, 1, 5)])
+    with executed_plans(spark) as plans:
+        replay.document_delta_export(spark, folder)
+    assert sum("msg_value:string" in plan for plan in plans) == 1
+
+
+def test_delta_exports_with_overtaken_repeated_and_odd_messages(spark, tmp_path):
+    def published(delivery, time):
+        return (*delivery[:-1], time)
+
+    log = [
+        *(upsert(0, 1, 9, "newer"), published(delete(1, 1), at(100)), upsert(2, 1, 5, "promoted")),
+        *(delete(3, 2), delete(3, 2), published(upsert(4, 3, 5, None), None), upsert(5, None, 5)),
+        # A made-up damaged message.
+        ("postgres.public.orders", 0, 6, None, '{"op":', at(0)),
+    ]
+    folder = write_inputs(tmp_path, src_orders=[order(1), order(2), order(2), order(3)], change_log=log)
+    assert rows(replay.document_delta_export(spark, folder, moment=at(100)), "export_no", "id", "action", "status") == [
+        (1, 1, "upsert", "newer"),
+        *2 * [(1, 2, "delete", None)],
+        (2, 1, "upsert", "promoted"),
+        (2, 3, "upsert", None),
+    ]
+
+
+def test_empty_tables_give_no_delta_export(spark, empty_folder, tmp_path):
+    assert replay.document_delta_export(spark, empty_folder, str(tmp_path)).isEmpty()
+    assert not (tmp_path / "exports").exists()
+
+
 def test_exported_times_are_exact_at_the_ends_of_the_calendar_and_when_clocks_change(spark, tmp_path):
     clock_changes = [datetime(1582, 10, 10), datetime(2025, 3, 9, 2, 30), datetime(2025, 11, 2, 4, 45)]
     times = [time.replace(tzinfo=UTC) for time in (datetime.min, *clock_changes, datetime.max)]
