@@ -3,35 +3,41 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyferry.catalog import BY_KEY, KEY, SLOTS
 from keyferry.functions.expressions import ROWS_BEFORE, ROWS_SO_FAR, first_label, named, over, record, seconds_between
 from keyferry.operators.decode import LOG_ORDER, changes
 from keyferry.operators.fields import latest_fields, patched_values
-from keyferry.operators.layout import named_values, per_table, union_all, with_total
+from keyferry.operators.layout import in_mask, named_values, per_table, slot_mask, union_all, with_total
 from keyferry.operators.ordered import following, in_blocks, look_along, one_task_per_block, sum_before
 from keyferry.operators.replay import GUARD_COLUMNS, POSITION, REPLAY_COLUMNS
 
 OUTCOMES = ["inserted", "updated", "rejected", "deleted", "delete_noop"]
 
+_MAX_ROW_NUMBER = 2**31 - 1
+
 
 def with_outcomes(applied: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """Add to distinct changes their ``outcome`` and ``stored_ts``, the row's source time just before.
 
     ``base`` holds the key and source time of the rows stored at the start. Each block of a row's changes is
     replayed on its own; replaying the blocks' net effects then tells each block the state it starts from.
+    Also adds ``step_no``, which rises, with gaps, along a row's changes.
     """
-    in_block = [*BY_KEY, "_block"]
-    steps = one_task_per_block(in_blocks(applied, BY_KEY, LOG_ORDER)).select(
-        "*", *named(_resets="deleted", _offers="IF(deleted, NULL, source_ts)")
-    )
-    steps = _with_guard(steps, in_block, LOG_ORDER)
-    effects = steps.groupBy(*in_block).agg(*named(_resets="bool_or(_resets)", _offers="max(_own).ts"))
-    if base is not None:
-        effects = union_all([effects, base.selectExpr(*KEY, "source_ts AS _offers")])
+    in_block, blocked = [*BY_KEY, "_block"], in_blocks(applied, BY_KEY, LOG_ORDER)
+    steps = one_task_per_block(blocked).select("*", *named(_resets="deleted", _offers="IF(deleted, NULL, source_ts)"))
+    steps = _with_guard(steps, in_block, LOG_ORDER).selectExpr("*", f"row_number() {over(in_block, LOG_ORDER)} _place")
+    if base is None:
+        effects, to_blocks = _effects_at_edges(blocked), F.broadcast
+    else:
+        effects = steps.groupBy(*in_block).agg(*named(_resets="bool_or(_resets)", _offers="max(_own).ts"))
+        effects, to_blocks = union_all([effects, base.selectExpr(*KEY, "source_ts AS _offers")]), one_task_per_block
     starts = _with_guard(effects, BY_KEY, ["_block"]).selectExpr(*in_block, "_guard.ts AS _start_ts")
-    stored = steps.join(one_task_per_block(starts.where("_start_ts IS NOT NULL")), in_block, "left").selectExpr(
-        *applied.columns, "IF(_guard.life > 0, _guard.ts, greatest(_guard.ts, _start_ts)) AS stored_ts"
+    stored = steps.join(to_blocks(starts.where("_start_ts IS NOT NULL")), in_block, "left").selectExpr(
+        *applied.columns,
+        f"_block * {_MAX_ROW_NUMBER}L + _place AS step_no",
+        "IF(_guard.life > 0, _guard.ts, greatest(_guard.ts, _start_ts)) AS stored_ts",
     )
     outcome = first_label(
         delete_noop="deleted AND stored_ts IS NULL",
@@ -70,7 +76,7 @@ def late_changes(applied: DataFrame, base: DataFrame | None = None) -> DataFrame
 
 def row_versions(log: DataFrame) -> DataFrame:
     """Every version that an initially empty target held, numbered per row, with when and how it ended."""
-    effective = log_outcomes(log, SLOTS).where("outcome != 'rejected'")
+    effective = log_outcomes(log, SLOTS).where("outcome != 'rejected'").drop("step_no")
     linked = look_along(
         effective,
         BY_KEY,
@@ -90,34 +96,67 @@ def row_versions(log: DataFrame) -> DataFrame:
 
 def replay_by_field(base: DataFrame, log: DataFrame) -> DataFrame:
     """The live rows if an accepted upsert sets only the fields that its image holds."""
-    return merge_fields(base, log_outcomes(log, [*SLOTS, "absent"], base)).drop("last_delete")
+    return merge_fields(base, log_outcomes(log, [*SLOTS, "absent"]))
 
 
 def merge_fields(base: DataFrame, judged: DataFrame) -> DataFrame:
-    """``base`` after changes with outcomes have set the fields they hold. Adds the position of the ``last_delete``."""
+    """``base`` after changes with outcomes have set the fields they hold, and their ``extras`` if they carry any.
+
+    The outcomes may be those on an empty target. Until a row is deleted its accepted upserts never get older, so
+    if the last one to set a field is older than the base row, all are, and the field keeps the base's value.
+    """
     # A delete sets every column to null.
     writes = judged.where("outcome != 'rejected'").selectExpr(
-        *KEY, *REPLAY_COLUMNS, "IF(deleted, 0L, absent) AS absent", f"{POSITION} AS position"
+        *KEY, *REPLAY_COLUMNS, "IF(deleted, 0L, absent) AS absent", f"{POSITION} AS position", "step_no"
     )
-    last = f"max_by({record(*GUARD_COLUMNS)}, position)"
-    merged = latest_fields(writes, "position", SLOTS, last=last, last_delete="max(IF(deleted, position, NULL))")
-    live = base.join(merged, BY_KEY, "full").where("last.deleted IS NOT TRUE")
-    return live.selectExpr(*KEY, *patched_values(SLOTS), "coalesce(last.source_ts, source_ts) source_ts", "last_delete")
+    last = f"max_by({record(*GUARD_COLUMNS)}, step_no)"
+    times = {f"{slot}_ts": f"max(IF({in_mask('absent', slot)}, NULL, source_ts))" for slot in SLOTS}
+    merged = latest_fields(writes, "step_no", SLOTS, last=last, last_delete="max(IF(deleted, position, NULL))", **times)
+    extras = []
+    if "extras" in judged.columns:
+        merged, extras = with_extra_fields(merged, judged), _current_extras()
+    # Should the base repeat a key, its newest row guards them all.
+    guarding = base.selectExpr("*", f"max(source_ts) {over(BY_KEY)} AS base_ts")
+    live = guarding.join(merged, BY_KEY, "full").where("last.deleted IS NOT TRUE")
+    too_old = slot_mask(lambda slot: _loses_to_base(f"{slot}_ts"))
+    guarded = live.withColumn("unwritten", F.expr(f"unwritten | {too_old}"))
+    source_ts = f"IF({_loses_to_base('last.source_ts')}, source_ts, coalesce(last.source_ts, source_ts)) AS source_ts"
+    return guarded.selectExpr(*KEY, *patched_values(SLOTS), source_ts, *extras)
 
 
 def with_extra_fields(merged: DataFrame, judged: DataFrame) -> DataFrame:
-    """Add to ``merge_fields`` the latest value of each of the changes' ``extras`` since the row's last delete."""
-    fields = judged.where("outcome != 'rejected'").selectExpr(*KEY, f"{POSITION} AS position", "explode(extras) field")
+    """Add to each row ``sets``: the latest value of each of the changes' ``extras``, with its position and time."""
+    accepted = judged.where("outcome != 'rejected'")
+    fields = accepted.selectExpr(*KEY, f"{POSITION} AS position", "source_ts", "explode(extras) field")
     by_name = fields.groupBy(*BY_KEY, *named(name="json_object_keys(field)[0]"))
-    latest = by_name.agg(*named(set="max(struct(position, field))"))
+    latest = by_name.agg(*named(set="max(struct(position, field, source_ts))"))
     of_row = latest.groupBy(*BY_KEY).agg(*named(sets="sort_array(collect_list(set))"))
-    current = "filter(coalesce(sets, array()), set -> last_delete IS NULL OR set.position > last_delete)"
+    return merged.join(of_row, BY_KEY, "left")
+
+
+def _current_extras() -> list[str]:
+    """The JSON object ``extras`` and its ``extra_count``, of the ``sets`` that neither base nor a delete overrules."""
+    stands = f"NOT {_loses_to_base('set.source_ts')} AND (last_delete IS NULL OR set.position > last_delete)"
+    current = f"filter(coalesce(sets, array()), set -> {stands})"
     members = f"transform({current}, set -> substr(set.field, 2, length(set.field) - 2))"
-    return merged.join(of_row, BY_KEY, "left").selectExpr(
-        "* EXCEPT (sets, last_delete)",
-        f"concat('{{', array_join({members}, ','), '}}') AS extras",
-        f"size({current}) AS extra_count",
-    )
+    return [f"concat('{{', array_join({members}, ','), '}}') AS extras", f"size({current}) AS extra_count"]
+
+
+def _loses_to_base(time: str) -> str:
+    """Whether the base row, of the time ``base_ts``, was never deleted and rejects an upsert of this source time."""
+    return f"(last_delete IS NULL AND base_ts IS NOT NULL AND ({time} >= base_ts) IS NOT TRUE)"
+
+
+def _effects_at_edges(blocked: DataFrame) -> DataFrame:
+    """The net effect of each block on its last row, which alone can go on in the next. No change is shuffled.
+
+    The other rows with a block's first or last id are listed only to be told the state that they start from.
+    """
+    last_row = record(*BY_KEY, reset=f"IF(deleted, {POSITION}, NULL)")
+    edges = blocked.groupBy("_block").agg(*named(_first_id="min(id)", _last=f"max({last_row})"))
+    at_edges = blocked.join(F.broadcast(edges), "_block").where("id IN (_first_id, _last.id)")
+    offer = f"IF(deleted OR {POSITION} < _last.reset, NULL, source_ts)"
+    return at_edges.groupBy(*BY_KEY, "_block").agg(*named(_resets="bool_or(deleted)", _offers=f"max({offer})"))
 
 
 def _with_guard(steps: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:

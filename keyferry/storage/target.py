@@ -13,7 +13,7 @@ from keyferry.catalog import BY_KEY, KEY, ROW_SCHEMA, TABLES, VERSION_COLUMNS, T
 from keyferry.functions.expressions import MAX_LONG, MIN_LONG, named, one_row_each, record
 from keyferry.operators.decode import EXTRA_FIELDS, LOG_ORDER, PARTITION
 from keyferry.operators.documents import read_documents
-from keyferry.operators.history import merge_fields, with_extra_fields, with_outcomes
+from keyferry.operators.history import merge_fields, with_outcomes
 from keyferry.operators.layout import pack, union_all, unpack
 from keyferry.operators.offsets import within_extents
 from keyferry.operators.replay import POSITION, REPLAY_COLUMNS, contenders, overlay, replay_by_position, resolve
@@ -201,9 +201,7 @@ class FieldTarget(Target):
 
     def rows(self, table: Table | None = None, ids: str = "true") -> DataFrame:
         """The live packed rows with ``source_ts``, the JSON object ``extras`` and its ``extra_count``."""
-        base = self.base(table).where(ids)
-        judged = with_outcomes(self.changes(table).where(ids), base)
-        return with_extra_fields(merge_fields(base, judged), judged)
+        return merge_fields(self.base(table).where(ids), with_outcomes(self.changes(table).where(ids)))
 
     def changes(self, table: Table | None = None) -> DataFrame:
         """The logged changes, and the rows that a later copy has offered, which hold every field."""

@@ -1,9 +1,12 @@
 """The consumer that merges field by field."""
 
 import json
+import random
 
+from keyferry.catalog import ORDERS
 from keyferry.functions.expressions import epoch_micros
 from keyferry.queries import streams
+from keyferry.storage.target import FieldTarget
 from tests.support.awkward import awkward_tables
 from tests.support.results import assert_same, rows, stated
 from tests.support.tables import START, at, delete, order, publish, write_inputs
@@ -36,3 +39,47 @@ def test_extra_fields_keep_their_types_until_the_row_is_deleted(spark, tmp_path)
         (2, None, None, 1, {"Status": "kept"}),
         (3, 1, "COPIED", 0, {}),
     ]
+
+
+def test_a_read_scans_the_base_once_and_carries_a_hot_row_from_block_to_block(spark, tmp_path):
+    dice, log = random.Random(3), []
+    for offset in range(600):
+        row_id = max(0, dice.randrange(-60, 90))
+        sparse = sets(offset, row_id, dice.randrange(20), **{dice.choice(["status", "customer_id"]): offset})
+        log.append(delete(offset, row_id) if dice.random() < 0.02 else sparse)
+    folder = write_inputs(tmp_path / "in", src_orders=[order(n, n % 20) for n in range(70)], change_log=log)
+    streams.stream_field_merge(spark, folder, f"{tmp_path}/target")
+
+    at_scale = spark.newSession()
+    at_scale.conf.set("spark.sql.adaptive.enabled", "false")
+    at_scale.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    target = FieldTarget(at_scale, f"{tmp_path}/target")
+    plan = target.rows()._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "/target/base/" in line for line in plan.splitlines()) == 1
+    columns = ["id", "customer_id", "status", "source_ts"]
+    assert rows(target.table(ORDERS), *columns) == rows(stated(folder, "replay_field_merge"), *columns)
+
+
+def test_the_base_guards_each_field_also_with_repeated_ids_and_changes_without_a_time(spark, tmp_path):
+    def timeless(offset, row_id):
+        return (*sets(offset, row_id, 0, updated_at=None, status="timeless", note=1)[:-1], None)
+
+    log = [
+        *(sets(0, 1, 3, customer_id=7, stale=1), *2 * [sets(1, 1, 5, status=None, tied=1)]),
+        *(sets(2, 2, 6, status="between"), timeless(3, 3), timeless(4, 4), sets(5, None, 9)),
+        *(delete(6, 5), sets(7, 5, 1, status="anew")),
+    ]
+    orders = [order(1, 5), order(2, 5), order(2, 7), order(3, 5), order(5, 5), order(None, 5)]
+    merged = streams.stream_field_merge(spark, write_inputs(tmp_path, src_orders=orders, change_log=log))
+    assert rows(merged, "id", "customer_id", "status", "source_ts", "extras") == [
+        (1, 1, None, at(5), '{"tied":1}'),
+        (2, 1, "COPIED", at(5), "{}"),
+        (2, 1, "COPIED", at(7), "{}"),
+        (3, 1, "COPIED", at(5), "{}"),
+        (4, None, "timeless", None, '{"note":1}'),
+        (5, None, "anew", at(1), "{}"),
+    ]
+
+
+def test_empty_tables_give_an_empty_target(spark, empty_folder):
+    assert streams.stream_field_merge(spark, empty_folder).isEmpty()
