@@ -24,3 +24,8 @@ def members(word: str, bits: str) -> str:
     """The array of the numbers that a word holds."""
     first = f"shiftleft({word}, 6)"
     return f"filter(sequence({first}, {first} + 63), member -> {holds(bits, 'member')})"
+
+
+def highest(word: str, bits: str) -> str:
+    """The highest number in a word that holds any."""
+    return f"(shiftleft({word}, 6) + (length(bin({bits})) - 1))"

@@ -2,14 +2,17 @@
 
 import logging
 import time
+from contextlib import ExitStack
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from keyferry.catalog import CONSUMER_GROUP, KEY, SLOTS
+from keyferry.functions.bitsets import highest
 from keyferry.functions.expressions import instant, named
 from keyferry.operators.decode import CONTENT, MESSAGE, PARTITION, SUBSCRIBED, dead_letters, decode
 from keyferry.operators.layout import union_all
@@ -39,13 +42,10 @@ def consume(feed: ChangeFeed, target: Target, limits: Limits = UNTIL_DRAINED, gr
 
     def write(batch: DataFrame, transaction: Transaction, batch_no: int) -> None:
         started, unread = time.monotonic(), _unread(batch, target)
-        counts, lag = side_by_side(
-            target.spark,
-            [
-                lambda: _apply(unread, target, transaction),
-                lambda: _advance(unread, target, transaction, feed.extents()),
-            ],
-        )
+        apply = partial(_apply, unread, target, transaction)
+        (counts, words), extents = side_by_side(target.spark, [apply, feed.extents])
+        last_offsets = words.select(*PARTITION, *named(offset_no=highest("word", "bits")))
+        lag = _advance(last_offsets, target, transaction, extents)
         reading = {name: progress(target).get(name, 0) + count for name, count in counts.items()}
         reading |= {
             "group": group,
@@ -93,31 +93,36 @@ def _unread(deliveries: DataFrame, target: Target) -> DataFrame:
     return unconsumed(deliveries, target.read(FLOOR)) if target.folders(FLOOR) else deliveries
 
 
-def _apply(deliveries: DataFrame, target: Target, transaction: Transaction) -> dict[str, int]:
-    """Decode the messages that are new, once, and write all that follows from them. Returns their counters."""
-    fresh = with_is_new(deliveries, offset_words(deliveries), target, _SEEN).where("is_new")
-    decoded = decode(fresh, SLOTS).selectExpr(
-        *MESSAGE,
-        *KEY,
-        *target.change_columns,
-        "kind",
-        "reason",
-        *(f"IF(kind = 'dead_letter', {name}, NULL) AS {name}" for name in CONTENT),
-    )
-    decoded.persist()
-    try:
+def _apply(deliveries: DataFrame, target: Target, transaction: Transaction) -> tuple[dict[str, int], DataFrame]:
+    """Decode the messages that are new, once, and write all that follows from them.
+
+    Returns their counters, and the ``offset_words`` of all deliveries as stored.
+    """
+    with ExitStack() as cleanup:
+        delivered = offset_words(deliveries).persist()
+        cleanup.callback(delivered.unpersist)
+        marked = with_is_new(deliveries, delivered, target, _SEEN)
+        # Without its value a redelivery passes as a tombstone: it leaves its offset and nothing else.
+        decoded = decode(marked.withColumn("msg_value", F.expr("IF(is_new, msg_value, NULL)")), SLOTS).selectExpr(
+            *MESSAGE,
+            *KEY,
+            *target.change_columns,
+            "kind",
+            "reason",
+            *(f"IF(kind = 'dead_letter', {name}, NULL) AS {name}" for name in CONTENT),
+        )
+        decoded.persist()
+        cleanup.callback(decoded.unpersist)
         totals = Observation()
         sizes = named(**{name: f"coalesce(sum(bit_count({name})), 0)" for name in _COUNTERS})
-        transaction.append(_SEEN, offset_words(decoded, **_COUNTERS).observe(totals, *sizes).drop(*_COUNTERS))
+        words = transaction.append(_SEEN, offset_words(decoded, **_COUNTERS).observe(totals, *sizes).drop(*_COUNTERS))
         changes = decoded.where("kind = 'change'").drop("topic", "kind", "reason", *CONTENT)
         writes = {
             "applied": partial(target.apply, transaction, changes),
             "errors": partial(transaction.append, DEAD_LETTERS, dead_letters(decoded)),
         }
         side_by_side(target.spark, [write for counter, write in writes.items() if totals.get[counter]])
-    finally:
-        decoded.unpersist()
-    return totals.get
+    return totals.get, words
 
 
 def _advance(

@@ -20,3 +20,14 @@ def executed_plans(spark):
         if execution.executionId() <= last_before:
             break
         plans.append(execution.physicalPlanDescription())
+
+
+def rows_read(spark, action):
+    """How many rows the scans of all of ``action``'s jobs read, those of its streams included."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first_job = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = filter(None, map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs())))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

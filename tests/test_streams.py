@@ -18,13 +18,14 @@ from keyferry.storage import store as store_module
 from keyferry.storage.quarantine import DEAD_LETTERS
 from keyferry.storage.store import Store
 from keyferry.storage.target import Target
-from keyferry.streaming.consumer import consume, partition_lags, progress
+from keyferry.streaming.consumer import catch_up, consume, partition_lags, progress
 from keyferry.streaming.delivery import BATCHES, count_deliveries
 from keyferry.streaming.runner import Limits, run_stream, stop_on_signals
 from tests.support.awkward import awkward_tables
 from tests.support.faults import crash_after
 from tests.support.results import assert_same, rows, select, stated
-from tests.support.tables import START, delete, frame, publish, upsert, write_inputs
+from tests.support.tables import START, at, delete, frame, publish, upsert, write_inputs
+from tests.support.work import rows_read
 
 STREAMS = ["change_replay", "change_replay_resume", *(name for name in QUERIES if name.startswith("stream_"))]
 STREAMS.remove("stream_field_merge")
@@ -141,6 +142,35 @@ def test_lag_is_given_per_partition_also_for_one_never_read(spark, feed, tmp_pat
     assert rows(partition_lags(feed, target), "partition_no", "committed_offset", "lag") == [(0, 4, 1), (1, None, 3)]
 
 
+def test_a_batch_is_not_scanned_over_and_over_for_its_offsets(spark, tmp_path):
+    feed, target = FileFeed(spark, f"{tmp_path}/change_log.parquet"), Target(spark, f"{tmp_path}/target")
+    scans = []
+    for first in (0, 2000):
+        publish(tmp_path, [upsert(offset, 1, 0) for offset in range(first, first + 2000)])
+        scans.append(rows_read(spark, lambda: consume(feed, target)) // 2000)
+    # The feed counts and measures each file. The consumer decodes it, and from the second on looks for redeliveries.
+    assert scans == [3, 4]
+
+
+def test_a_redelivery_moves_the_position_but_is_not_applied_again(spark, tmp_path):
+    log = [(*upsert(0, 1, 0)[:-1], at(100)), upsert(63, 2, 0)]
+    target = Target(spark, f"{tmp_path}/target")
+    catch_up(frame(spark, CHANGE_LOG, log), target, before=at(100))
+    publish(tmp_path, 2 * log)
+    consume(FileFeed(spark, f"{tmp_path}/change_log.parquet"), target)
+    assert rows(target.positions(), "committed_offset") == [(64,)]
+    assert (progress(target)["applied"], target.changes().count()) == (1, 2)
+
+
+def test_positions_follow_odd_messages(spark, tmp_path):
+    tombstone, foreign = ("postgres.public.orders", 1, 64, None, None, START), ("elsewhere", *delete(9, 3)[1:])
+    publish(tmp_path, [tombstone, foreign, delete(-65, 3, 2), delete(None, 3, 2), delete(5, 3, None)])
+    target = Target(spark, f"{tmp_path}/target")
+    consume(FileFeed(spark, f"{tmp_path}/change_log.parquet"), target)
+    assert rows(target.positions(), "partition_no", "committed_offset") == [(None, 6), (1, 65), (2, -64)]
+    assert [progress(target)[name] for name in ("events", "applied", "errors", "lag")] == [3, 2, 1, 0]
+
+
 def test_every_short_run_commits_a_batch_of_one_large_file(spark, tmp_path):
     folder = write_inputs(tmp_path / "in", change_log=[upsert(offset, offset, 0) for offset in reversed(range(90))])
 
